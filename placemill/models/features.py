@@ -1,0 +1,23 @@
+"""Inputs that the models share."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Every fifth id is held out, so a row stays on its side of the split as the data grows.
+TEST_EVERY = 5
+
+
+def split_by(id_column: str, label_column: str) -> Column:
+    """'unlabelled', 'test' or 'train'."""
+    return F.expr(
+        f"""CASE WHEN {label_column} IS NULL THEN 'unlabelled'
+                 WHEN {id_column} % {TEST_EVERY} = 0 THEN 'test'
+                 ELSE 'train' END"""
+    )
+
+
+def words(text: Column | str, prefix: str = "") -> Column:
+    """The distinct lower-cased words of a text, none for null; `prefix` tells inputs apart."""
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    found = F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"\p{L}+"), 0))
+    return F.transform(found, lambda word: F.concat(F.lit(prefix), word)) if prefix else found
