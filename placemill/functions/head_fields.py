@@ -35,7 +35,6 @@ OG_TAG = element("meta", property=equals("og:description"))
 # An og description as it stands in the source, for pages where it is not a live element.
 _OG_IN_SOURCE = r"""property=["']og:description["']\s+content=["']([^"']+)["']"""
 
-_COMMA_WITH_SPACING = r"(?U)(?:(?<!\s)\s++)?,\s*"
 _DEGREES = r"(-?[0-9]+(?:\.[0-9]+)?)"
 
 
@@ -50,8 +49,8 @@ def title_fields(site: Site) -> dict[str, Field]:
 
 def _title_parts(title: Column, site: Site) -> Column:
     """The title without the site's suffix, its trimmed parts joined by ', '."""
-    bare = F.regexp_replace(title, rf"(?iU)[—–-]\s*{re.escape(site.title_suffix)}\z", "")
-    return F.regexp_replace(trimmed(bare), _COMMA_WITH_SPACING, ", ")
+    bare = F.regexp_replace(title, rf"(?isU)\A(.*)[—–-]\s*{re.escape(site.title_suffix)}\z", "$1")
+    return F.array_join(F.transform(F.split(bare, ","), trimmed), ", ")
 
 
 def _title_address(parts: Column, site: Site) -> Column:

@@ -81,7 +81,11 @@ def _field(search: Search) -> Field:
 
 @dataclass(frozen=True)
 class Match:
-    """A test of a text. Each passing text holds one of `fragments`, which the parser pre-checks."""
+    """A Java pattern to find in a text.
+
+    Every text that it is found in must hold one of `fragments`, in some case. The parser drops the
+    texts that don't.
+    """
 
     pattern: str
     fragments: tuple[str, ...] = ("",)
@@ -106,7 +110,7 @@ def contains(*fragments: str) -> Match:
 
 def mentions(*words: str) -> Match:
     """Contains one of `words` in any case, even inside a longer word."""
-    return Match(f"(?i){any_word(words)}")
+    return Match(f"(?i){any_word(words)}", words)
 
 
 def has_token(*tokens: str) -> Match:
@@ -177,7 +181,7 @@ def element(tag: str | None = None, **attributes: Match) -> Selector:
         f"node.tag = {sql_string(tag)}" if tag else "node.tag IS NOT NULL",
         *(match.sql(_attribute(name)) for name, match in tests.items()),
     ]
-    needs = [Need(tag, name, part) for name, match in tests.items() for part in match.fragments]
+    needs = [Need(tag, name, match.fragments) for name, match in tests.items()]
     return Selector(" AND ".join(conditions), tuple(needs or [Need(tag)]))
 
 
@@ -188,7 +192,7 @@ def block(*class_fragments: str) -> Selector:
 
 def string(match: Match) -> Selector:
     """Matching text runs and comments, the contents of scripts and styles included."""
-    return Selector(match.sql("node.text"), (Need(strings=True),))
+    return Selector(match.sql("node.text"), (Need(fragments=match.fragments, strings=True),))
 
 
 def _attribute(name: str) -> str:

@@ -29,7 +29,8 @@ def trimmed(text: Column | str) -> Column:
 
 
 def null_if_empty(text: Column | str) -> Column:
-    return F.nullif(text, F.lit(""))
+    # `nullif` evaluates its argument twice in a conditional branch, and that doubles at each level.
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def without(text: Column | str, fragment: str) -> Column:

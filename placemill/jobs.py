@@ -40,6 +40,8 @@ _ALL = (
     fetching.fetch_pages_live,
     fetching.fetch_failure_spells,
     fetching.approx_fetch_quantiles,
+    fetching.retry_outcomes,
+    fetching.closed_places,
     folders.page_folder_compact,
     folders.folder_reconcile,
     folders.duplicate_places,
@@ -78,11 +80,13 @@ _ALL = (
     places.place_master_upsert,
     places.place_history,
     places.place_coordinates,
+    places.opening_hours,
     places.crawl_diff,
     places.contact_directory,
     places.review_growth,
     probes.probe_page_count,
     probes.probe_param_paging,
+    probes.paging_method_check,
     quality.parse_summary,
     quality.first_errors,
     quality.catalogue_completeness,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.body_fields import about_text
 from placemill.functions.head_fields import NUMBER_FACTS
-from placemill.models.features import split_by, words
+from placemill.models.training import load_or_train, split_by, words
 from placemill.plans.places import read_city_places
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.scratch import stage
@@ -33,14 +33,13 @@ _LARGEST_LOG_BILL = 43
 
 def train_bill_model(examples: DataFrame) -> PipelineModel | None:
     """A ridge regression of the bill's logarithm, which aims at the median bill of like places."""
-    low, high = examples.approxQuantile("avg_check", [_EXTREME_SHARE, 1 - _EXTREME_SHARE], 1e-4) or (
-        None,
-        None,
-    )
-    if low is None:
+    usual_range = examples.approxQuantile("avg_check", [_EXTREME_SHARE, 1 - _EXTREME_SHARE], 1e-4)
+    if not usual_range:
         return None
+    low, high = usual_range
     counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    vocabulary = [row.token for row in counts.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)]
+    commonest = counts.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)
+    vocabulary = [row.token for row in commonest]
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "token_counts"),
         VectorAssembler(inputCols=["token_counts", *_NUMBERS], outputCol="features"),
@@ -78,11 +77,8 @@ def bill_model(
 
     shown = ["place_id", "avg_check", "split"]
     with job_store(spark, out_dir, "bill_model").commit() as commit:
-        if model_dir:
-            model = PipelineModel.load(model_dir)
-        elif model := train_bill_model(train):
-            model.save(commit.folder("model"))
-        else:
+        model = load_or_train(commit, model_dir, lambda: train_bill_model(train))
+        if model is None:
             unknown = "CAST(NULL AS DOUBLE) AS predicted_check"
             return commit.write("predictions", rows.selectExpr(*shown, unknown))
 

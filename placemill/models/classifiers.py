@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.body_fields import about_text
-from placemill.models.features import split_by, words
+from placemill.models.training import load_or_train, split_by, words
 from placemill.plans.page_fields import IS_READABLE
 from placemill.plans.places import read_places
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.scratch import stage
-from placemill.sources.store import Commit, job_store
+from placemill.sources.store import job_store
 from placemill.sources.tables import read_pages, read_table
 
 HASHED_FEATURES = 1 << 14
@@ -25,6 +25,9 @@ HASHED_FEATURES = 1 << 14
 # A model holds a weight per label and feature, so only this many of the commonest are learnt.
 MAX_LABELS = 500
 
+# A page's source cut at white space and markup, which leaves words, tag names and class names.
+_SOURCE_TOKENS = """array_distinct(split(CAST(content AS STRING), '[ <>="\\n]+')) AS tokens"""
+
 
 def train_classifier(examples: DataFrame) -> PipelineModel | None:
     """Learn `label` from `tokens`; the model adds `predicted`. None if there are no examples."""
@@ -40,40 +43,29 @@ def train_classifier(examples: DataFrame) -> PipelineModel | None:
     return PipelineModel([hashing, fitted, naming])
 
 
-def classify(rows: DataFrame, commit: Commit, model_dir: str | None) -> DataFrame:
-    """Store `predicted` and `confidence` for rows with `tokens`, `label` and `split`.
-
-    The model is loaded from `model_dir`, or else learnt from the train rows and saved. The commit's
-    report gets its accuracy on the test rows.
-    """
-    if model_dir:
-        model = PipelineModel.load(model_dir)
-    elif model := train_classifier(stage(rows.where("split = 'train'").select("label", "tokens"))):
-        model.save(commit.folder("model"))
-    else:
-        unknown = "CAST(NULL AS STRING) AS predicted", "CAST(NULL AS DOUBLE) AS confidence"
-        return commit.write("predictions", rows.drop("tokens").selectExpr("*", *unknown))
-
+def classify(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Replace `tokens` by `predicted` and `confidence`, which are null without a model."""
+    kept = [name for name in rows.columns if name != "tokens"]
+    if model is None:
+        return rows.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    scored = model.transform(rows).select(*rows.drop("tokens").columns, "predicted", confidence)
-    predictions = commit.write("predictions", scored)
-    commit.report |= _accuracy(predictions.where("split = 'test'"), model.stages[-1].getLabels())
-    return predictions
-
-
-def _accuracy(tested: DataFrame, labels: list[str]) -> dict:
-    """Accuracy in all and per known label, beside that of always answering the commonest label."""
-    known_label = F.when(F.col("label").isin(labels), F.col("label"))
-    counts = tested.groupBy(known_label).agg(F.count("*"), F.expr("count_if(label = predicted)"))
-    by_label = {label: (rows, right) for label, rows, right in counts.take(len(labels) + 1)}
-    total = sum(rows for rows, _ in by_label.values())
+    return model.transform(rows).select(*kept, "predicted", confidence)
+
+
+def accuracy(predictions: DataFrame, model: PipelineModel | None) -> dict:
+    """Test accuracy in all and per learnt label, beside that of always answering the commonest."""
+    labels = model.stages[-1].getLabels() if model else []
+    learnt_label = F.when(F.col("label").isin(labels), F.col("label"))
+    counts = predictions.where("split = 'test'").groupBy(learnt_label)
+    tallies = counts.agg(F.count("*"), F.expr("count_if(label = predicted)")).take(len(labels) + 1)
+    total = sum(rows for _, rows, _ in tallies)
+    if not (total and labels):
+        return {"test_rows": total}
     return {
         "test_rows": total,
-        "accuracy": sum(right for _, right in by_label.values()) / total if total else None,
-        "baseline_accuracy": by_label.get(labels[0], (0, 0))[0] / total if total else None,
-        "accuracy_by_label": {
-            label: right / rows for label, (rows, right) in by_label.items() if label is not None
-        },
+        "accuracy": sum(right for _, _, right in tallies) / total,
+        "baseline_accuracy": sum(rows for label, rows, _ in tallies if label == labels[0]) / total,
+        "accuracy_by_label": {label: right / rows for label, rows, right in tallies if label},
     }
 
 
@@ -84,16 +76,27 @@ def page_kind_model(
 
     A page whose labels disagree counts as unlabelled. With `model_dir`, a saved model is used.
     """
+    split = {"split": split_by("file_id", "label")}
     labels = (
         read_table(spark, data_dir, "page_labels", optional=True)
         .groupBy("file_id")
         .agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label"))
     )
-    files = read_pages(spark, data_dir, "page_files").where(IS_READABLE)
-    pages = files.select("file_id", words(F.expr("CAST(content AS STRING)")).alias("tokens"))
-    rows = pages.join(labels, "file_id", "left").withColumn("split", split_by("file_id", "label"))
+    pages = read_pages(spark, data_dir, "page_files").where(IS_READABLE)
+
+    def train() -> PipelineModel | None:
+        examples = pages.join(labels.withColumns(split).where("split = 'train'"), "file_id")
+        return train_classifier(stage(examples.selectExpr("label", _SOURCE_TOKENS)))
+
     with job_store(spark, out_dir, "page_kind_model").commit() as commit:
-        return classify(rows, commit, model_dir)
+        model = load_or_train(commit, model_dir, train)
+        # Pages are scored where they are read, and only the answers are joined to the labels.
+        scored = classify(pages.selectExpr("file_id", _SOURCE_TOKENS), model)
+        rows = labels.join(scored, "file_id", "right").withColumns(split)
+        shown = rows.select("file_id", "label", "split", "predicted", "confidence")
+        predictions = commit.write("predictions", shown)
+        commit.report = accuracy(predictions, model)
+    return predictions
 
 
 def category_model(
@@ -108,10 +111,15 @@ def category_model(
     With `model_dir`, a saved model is used.
     """
     places = read_places(spark, data_dir, site, "name", "categories", about=about_text(site))
-    rows = places.select(
+    described = places.select(
         "place_id",
         F.lower(F.substring_index("categories", ", ", 1)).alias("label"),
         F.concat(words("name", "name:"), words("about")).alias("tokens"),
-    ).withColumn("split", split_by("place_id", "label"))
+    )
+    rows = stage(described.withColumn("split", split_by("place_id", "label")))
+    examples = rows.where("split = 'train'")
     with job_store(spark, out_dir, "category_model").commit() as commit:
-        return classify(stage(rows), commit, model_dir).drop("confidence")
+        model = load_or_train(commit, model_dir, lambda: train_classifier(examples))
+        predictions = commit.write("predictions", classify(rows, model))
+        commit.report = accuracy(predictions, model)
+    return predictions.drop("confidence")

@@ -1,10 +1,13 @@
 """Group places into market segments by rating, popularity and price."""
 
+from math import isfinite
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placemill.operators.joins import lookup
 from placemill.plans.places import read_places
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.scratch import stage
@@ -44,7 +47,7 @@ def place_segments(
     with job_store(spark, out_dir, "place_segments").commit() as commit:
         centres = commit.write("centres", assigned.groupBy("segment").agg(*map(F.expr, figures)))
         squares = " + ".join(f"pow(point[{n}] - centre[{n}], 2)" for n in range(len(_AXES)))
-        members = assigned.join(F.broadcast(centres), "segment").selectExpr(
+        members = lookup(assigned, centres, ["segment"]).selectExpr(
             "place_id", "complete", "segment", f"sqrt({squares}) AS distance"
         )
         others = places.where("NOT complete").select("place_id", "complete")
@@ -53,16 +56,19 @@ def place_segments(
 
 def _assign(places: DataFrame, segments: int) -> DataFrame:
     """Add each place's standardised `point` and its `segment`."""
-    spreads = {axis: f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES}
-    scale = totals(places, places="count(*)", **spreads)
-    if not scale.pop("places"):
-        return places.selectExpr("*", "array(0D) AS point", "0 AS segment")
-
-    coordinates = ", ".join(
-        f"({axis} - {mean!r}D) / {deviation!r}D" if 0 < deviation < float("inf") else "0D"
-        for axis, (mean, deviation) in scale.items()
-    )
+    scales = totals(places, **{a: f"struct(avg({a}), stddev_pop({a}))" for a in _AXES})
+    varying = {
+        axis: f"({axis} - {mean!r}D) / {deviation!r}D"
+        for axis, (mean, deviation) in scales.items()
+        if deviation and isfinite(deviation)
+    }
+    coordinates = ", ".join(varying.get(axis, "0D") for axis in _AXES)
     points = places.selectExpr("*", f"array({coordinates}) AS point")
+
+    # Spark's k-means fails when it finds fewer distinct points than it was asked for clusters.
+    clusters = points.select("point").distinct().limit(segments).count()
+    if clusters < 2:
+        return points.withColumn("segment", F.lit(0))
     points = points.withColumn("features", array_to_vector(F.col("point")))
-    kmeans = KMeans(predictionCol="segment", k=segments, seed=_SEED, maxIter=100, tol=0.01)
+    kmeans = KMeans(predictionCol="segment", k=clusters, seed=_SEED, maxIter=100, tol=0.01)
     return kmeans.fit(points).transform(points)

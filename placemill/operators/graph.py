@@ -1,10 +1,11 @@
 """Graph algorithms as iterated joins. Edges are rows of (source, target); nodes are rows of (node).
 
-Each iteration is staged in the shared folder, so plans stay short and a lost executor costs at
-most one iteration. Hubs are reduced by partial aggregates and never gathered in one task.
+Progress is staged in the shared folder every few steps, so plans stay short and a lost executor
+costs only those steps. Hubs are reduced by partial aggregates and never gathered in one task.
 """
 
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from placemill.operators.joins import lookup
 from placemill.sources.scratch import stage
 
-_LEVELS_PER_MERGE = 16
-_WALK_STEPS_PER_STAGE = 5
+_LEVELS_PER_STAGE = 4
+_LEVELS_PER_MERGE = 8 * _LEVELS_PER_STAGE
+_WALK_STEPS_PER_STAGE = 7
 
 
 def path_ends(successors: DataFrame) -> DataFrame:
@@ -75,53 +77,58 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def depths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, depth) for all nodes reachable from the distinct `seeds`; stage `edges` first."""
+    """(node, depth) for all nodes that can be reached from the distinct `seeds`."""
+    # A loop keeps a node in place while the search moves on, so several levels fit into one plan.
+    links = stage(edges.union(edges.select("target", "target").distinct()))
     depth = 0
     reached = frontier = stage(seeds.selectExpr("node", "0 AS depth"))
     while not frontier.isEmpty():
-        depth += 1
-        leaving = lookup(edges, frontier.selectExpr("node AS source"), ["source"], "left_semi")
-        found = leaving.selectExpr("target AS node").distinct()
-        unseen = lookup(found, reached, ["node"]).where("depth IS NULL")
-        frontier = stage(unseen.selectExpr("node", f"{depth} AS depth"))
-        reached = reached.union(frontier)
+        found = frontier
+        for _ in range(_LEVELS_PER_STAGE):
+            moves = lookup(links, found.toDF("source", "depth"), ["source"], "inner")
+            arrivals = moves.where(f"source = target OR depth = {depth}").groupBy("target")
+            found = arrivals.agg(F.expr("min(depth + int(source != target))")).toDF("node", "depth")
+            depth += 1
+        new = stage(found.join(reached, "node", "left_anti"))
+        reached, frontier = reached.union(new), new.where(f"depth = {depth}")
         if depth % _LEVELS_PER_MERGE == 0:
             reached = stage(reached.hint("rebalance"))
             done = reached.selectExpr("node AS target")
-            edges = stage(lookup(edges, done, ["target"], "left_anti"))
+            links = stage(lookup(links, done, ["target"], "left_anti"))
     return reached
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Add `score` to the staged `nodes`: PageRank over the distinct `edges` after `iterations`.
+    """(node, score): PageRank after `iterations` over distinct `edges` between different `nodes`.
 
     Nodes without edges share their score with all. In each iteration every node thus gets an equal
     amount, which then travels along the edges; so a score is a weighted sum of what walks of each
     length bring to the node. The walks need no global sum between their steps, and the weights
     follow afterwards from one total per length.
     """
-    degrees = edges.groupBy("source").count()
-    shares = stage(
-        lookup(edges, degrees, ["source"]).selectExpr(
-            "source AS node", "target", f"{damping}D / count AS share"
-        )
+    shares = lookup(edges, edges.groupBy("source").count(), ["source"]).selectExpr(
+        "source AS node", "target", f"{damping}D / count AS share"
     )
-    arrivals = nodes.selectExpr("node", "1D AS mass")
-    walks = [arrivals.selectExpr("*", "0 AS length")]
-    for done in range(0, iterations, _WALK_STEPS_PER_STAGE):
-        steps = []
-        for length in range(done + 1, min(done + _WALK_STEPS_PER_STAGE, iterations) + 1):
-            passed = lookup(shares, arrivals, ["node"], "inner").groupBy("target")
-            arrivals = passed.agg(F.expr("sum(mass * share)")).toDF("node", "mass")
-            steps.append(arrivals.selectExpr("*", f"{length} AS length"))
-        walks.append(stage(reduce(DataFrame.union, steps)))
-        arrivals = walks[-1].where(f"length = {length}").drop("length")
-
-    all_walks = reduce(DataFrame.union, walks)
-    mass_by_length = dict(all_walks.groupBy("length").sum("mass").collect())
-    weights = ", ".join(f"{weight!r}D" for weight in _walk_weights(mass_by_length, iterations))
-    score = F.expr(f"sum(mass * array({weights})[length]) AS score")
-    return nodes.join(all_walks.groupBy("node").agg(score), "node")
+    # A loop without a share carries a node's earlier results through the next step.
+    routes = stage(shares.union(nodes.selectExpr("node", "node", "0D")))
+
+    walks = nodes.selectExpr("node", "1D AS walk_0")
+    masses = [walks.selectExpr("node", "0 AS length", "walk_0 AS mass")]
+    for lengths in batched(range(1, iterations + 1), _WALK_STEPS_PER_STAGE):
+        for length in lengths:
+            earlier = (f"walk_{n}" for n in range(lengths[0], length))
+            columns = [f"sum(if(node = target, {name}, 0)) AS {name}" for name in earlier]
+            columns.append(f"sum(walk_{length - 1} * share) AS walk_{length}")
+            arrivals = lookup(routes, walks, ["node"], "inner").groupBy("target")
+            walks = arrivals.agg(*map(F.expr, columns)).withColumnRenamed("target", "node")
+        walks = stage(walks)
+        by_length = ", ".join(f"{length}, walk_{length}" for length in lengths)
+        masses.append(walks.selectExpr("node", f"stack({len(lengths)}, {by_length})"))
+
+    all_masses = reduce(DataFrame.union, masses)
+    totals = dict(all_masses.groupBy("length").sum("mass").take(iterations + 1))
+    weights = ", ".join(f"{weight!r}D" for weight in _walk_weights(totals, iterations))
+    return all_masses.groupBy("node").agg(F.expr(f"sum(mass * array({weights})[length]) AS score"))
 
 
 def _walk_weights(mass_by_length: dict[int, float], iterations: int) -> list[float]:

@@ -11,7 +11,7 @@ blank ones dropped. The contents of script and style have the kind `code` and st
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from html import unescape
 from html.entities import html5
@@ -74,13 +74,13 @@ class Need(NamedTuple):
     """Nodes that a search will look at. Only those are handed from the parser to Spark.
 
     An element is needed if it has `tag` (any, if None) and its `attribute` (if one is named)
-    contains `fragment`. With `subtree`, so are its span and the strings inside it. `strings` asks
-    instead for all runs and comments of the page.
+    holds one of `fragments` in any case. With `subtree`, so are its span and the strings inside it.
+    `strings` asks instead for the runs and comments that hold one of `fragments`.
     """
 
     tag: str | None = None
     attribute: str | None = None
-    fragment: str = ""
+    fragments: tuple[str, ...] = ("",)
     subtree: bool = False
     strings: bool = False
 
@@ -110,18 +110,22 @@ def _parse_batches(
     for batch in batches:
         for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
             pages = batch.slice(start, _PAGES_PER_BATCH)
-            nodes, errors = _parse_pages(pages.column("html"), _Tokens(needs, trim))
+            nodes, errors = parse_pages(pages.column("html"), needs, trim)
             carried = pages.drop_columns("html")
             yield pa.record_batch(
                 [*carried.columns, nodes, errors], [*carried.schema.names, "nodes", "parse_error"]
             )
 
 
-def _parse_pages(pages: pa.Array, tokens: "_Tokens") -> tuple[pa.Array, pa.Array]:
+def parse_pages(
+    pages: pa.Array, needs: tuple[Need, ...], trim: bool = True
+) -> tuple[pa.Array, pa.Array]:
+    """The nodes and the errors of one batch of pages."""
+    tokens = _Tokens(needs, trim)
     picks, spans, ends, errors = [], [], [0], []
     for content in pages.cast(pa.large_binary()).to_pylist():
         try:
-            page_picks, page_spans = _nest((content or b"").decode(), tokens, tokens.all_strings)
+            page_picks, page_spans = _nest((content or b"").decode(), tokens, tokens.reads_strings)
             picks += page_picks
             spans += page_spans
             errors.append(None)
@@ -147,7 +151,7 @@ def _nest(page: str, tokens: "_Tokens", whole: bool) -> tuple[list[int], list[in
     """
     picks, spans, stack = [], [], []
     open_count = defaultdict(int)
-    in_subtree = tokens.all_strings
+    in_subtree = False
     for source in _TOKEN.findall(page) if whole else tokens.skim(page, stack):
         role, tag, pick, inner = tokens[source]
         if role == _OPEN and (whole or inner or stack):
@@ -163,7 +167,7 @@ def _nest(page: str, tokens: "_Tokens", whole: bool) -> tuple[list[int], list[in
                 open_count[closed] -= 1
                 if at is not None:
                     spans[at] = len(picks) - at - 1
-        if pick is not None and (in_subtree or role != _STRING):
+        if pick is not None and (in_subtree or inner or role != _STRING):
             has_code = role == _EMPTY and inner is not None
             picks += (pick, inner) if has_code else (pick,)
             spans += (1, 0) if has_code else (0,)
@@ -177,15 +181,16 @@ class _Tokens(dict):
     """The meaning of each piece of source, worked out once: pages of a site share most markup.
 
     A meaning is (role, tag, pick, inner). `pick` is the piece's index in `nodes`, or None if it is
-    not needed. For an opening tag, `inner` says whether its subtree is needed; for a script or
-    style element it is the pick of the contents.
+    not needed. `inner` says of an opening tag that its subtree is needed, and of a string that it
+    is needed wherever it stands; for a script or style element it is the pick of the contents.
     """
 
     def __init__(self, needs: tuple[Need, ...], trim: bool) -> None:
         self.nodes: list[tuple] = []
-        self.all_strings = any(need.strings for need in needs)
-        self._needs = [need for need in needs if not need.strings]
+        self.reads_strings = any(need.strings for need in needs)
         self._trim = trim
+        self._string_test = _finder(part for n in needs if n.strings for part in n.fragments)
+        self._needs = {need: _finder(need.fragments) for need in needs if not need.strings}
         starts = dict.fromkeys(
             (re.escape(need.tag) if need.tag else r"[a-z][^\s/>]*+")
             + (r"[\s/]" if need.attribute else r"[\s/>]")
@@ -195,7 +200,7 @@ class _Tokens(dict):
         self._next_needed = re.compile(f"{unneeded}({_TOKEN.pattern})", _TOKEN.flags)
 
     def skim(self, page: str, stack: list) -> Iterator[str]:
-        """Every piece while `stack` holds open elements, else only start tags that may be needed."""
+        """Every piece while `stack` holds open elements, else only start tags of interest."""
         at = 0
         while found := (_TOKEN if stack else self._next_needed).match(page, at):
             at = found.end()
@@ -205,11 +210,11 @@ class _Tokens(dict):
         if start := _START_TAG.match(source):
             meaning = self._element(*start.groups())
         elif not _MARKUP.match(source):
-            meaning = _STRING, None, self._string("text", _decoded(source)), None
+            meaning = self._string("text", _decoded(source))
         elif end := _END_TAG.match(source):
             meaning = _CLOSE, end[1].lower(), None, None
         elif comment := _COMMENT.fullmatch(source):
-            meaning = _STRING, None, self._string("comment", comment[1]), None
+            meaning = self._string("comment", comment[1])
         else:
             meaning = _STRING, None, None, None
         self[source] = meaning
@@ -222,24 +227,29 @@ class _Tokens(dict):
             attrs = {key: _ENTITY.sub(_attribute_entity, value) for key, value in attrs.items()}
         subtrees = [
             subtree
-            for wanted, key, fragment, subtree, _ in self._needs
-            if wanted in (None, tag) and (key is None or key in attrs and fragment in attrs[key])
+            for (wanted, key, _, subtree, _), test in self._needs.items()
+            if wanted in (None, tag) and (not key or key in attrs and test(attrs[key].casefold()))
         ]
         pick = self._add("element", tag, attrs, None) if subtrees else None
         if not (self_closed or tag in _VOID_TAGS or tag in ("script", "style")):
             return _OPEN, tag, pick, any(subtrees)
-        contents = self._string("code", code) if self.all_strings else None
-        return (_EMPTY, tag, pick, contents) if subtrees else (_STRING, None, contents, None)
+        contents = self._string("code", code if self.reads_strings else "")
+        return (_EMPTY, tag, pick, contents[2]) if subtrees else contents
 
-    def _string(self, kind: str, text: str) -> int | None:
+    def _string(self, kind: str, text: str) -> tuple:
         text = text.strip(WHITE_SPACE) if self._trim else text
-        return self._add(kind, None, None, text) if text else None
+        pick = self._add(kind, None, None, text) if text else None
+        return _STRING, None, pick, self.reads_strings and bool(self._string_test(text.casefold()))
 
     def _add(self, *node: object) -> int:
         self.nodes.append(node)
         return len(self.nodes) - 1
 
 
+def _finder(fragments: Iterable[str]) -> Callable[[str], re.Match | None]:
+    return re.compile("|".join(re.escape(fragment.casefold()) for fragment in fragments)).search
+
+
 def _decoded(text: str) -> str:
     # Eight digits are already past the last code point, and Python won't convert thousands.
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text

@@ -22,7 +22,10 @@ _PARTITION_STEP = 1 << 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, by `order` with nulls first."""
+    """Number all rows from 1 without gaps, by `order` with nulls first.
+
+    Each sorted partition numbers its own rows. Only one count per partition is collected.
+    """
     marked = _sorted_and_marked(rows, order)
     partition = f"CAST(_mark DIV {_PARTITION_STEP} AS INT)"
     sizes = dict(marked.groupBy(F.expr(partition)).count().collect())
@@ -37,11 +40,16 @@ def _sorted_and_marked(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 class Measure(NamedTuple):
-    """A window function split into the part inside a slice and the part across slices."""
+    """A window function, split into four steps.
+
+    `inside` is its value within a slice. `summary` aggregates the slice, given that value and the
+    row's position. `across` is a window over the group's summaries, given their column's name.
+    `merge` makes the final value from those of `inside` and `across`.
+    """
 
     inside: Callable[[WindowSpec], Column]
     summary: Callable[[Column, Column], Column]
-    across: Callable[[Column, WindowSpec], Column]
+    across: Callable[[str, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
 
 
@@ -71,7 +79,7 @@ class Ordering:
             carry = f"_carry_{name}"
             inside[name] = measure.inside(in_slice)
             summaries.append(measure.summary(F.col(name), position).alias(carry))
-            across[carry] = measure.across(F.col(carry), in_group)
+            across[carry] = measure.across(carry, in_group)
             merged[name] = measure.merge(F.col(name), F.col(carry))
 
         local = sliced.withColumns(inside)
@@ -85,7 +93,7 @@ def running_total(value: str = "1L") -> Measure:
     return Measure(
         inside=lambda rows: F.sum(term).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
         summary=lambda inside, position: F.sum(term),
-        across=lambda total, slices: F.sum(total).over(slices) - total,
+        across=lambda total, slices: F.sum(total).over(slices) - F.col(total),
         merge=lambda inside, before: inside + before,
     )
 
@@ -105,7 +113,7 @@ def preceding(value: str, count: int = 1) -> Measure:
     """A SQL expression's values, nulls too, in the up to `count` rows before; nearest first."""
     boxed = F.expr(f"named_struct('value', {value})")
 
-    def nearest_first(values: Column, window: WindowSpec) -> Column:
+    def nearest_first(values: Column | str, window: WindowSpec) -> Column:
         return F.reverse(F.collect_list(values).over(window.rowsBetween(-count, -1)))
 
     def joined(near: Column, far: Column) -> Column:
@@ -128,3 +136,14 @@ def following(value: str) -> Measure:
         across=lambda first, slices: F.lead(first).over(slices),
         merge=lambda inside, after: F.coalesce(inside, after)["value"],
     )
+
+
+def next_present(value: str) -> Measure:
+    """A SQL expression's value in the next row in which it is not null."""
+    term = F.expr(value)
+    return Measure(
+        inside=lambda rows: F.expr(f"lead({value}) IGNORE NULLS").over(rows),
+        summary=lambda inside, position: F.min_by(term, F.when(F.isnotnull(term), position)),
+        across=lambda first, slices: F.expr(f"lead({first}) IGNORE NULLS").over(slices),
+        merge=F.coalesce,
+    )

@@ -81,10 +81,10 @@ def near_duplicates(items: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of items with similar token sets: (item_a, item_b, block, similarity).
 
     `items` has (item_id, block, tokens), with `tokens` a non-empty array of distinct strings. Only
-    items of one block pair up. Every pair is verified, and all with equal sets are found; others are
-    proposed by MinHash bands tuned for thresholds of 0.8 and above.
+    items of one block pair up. Every pair is verified, and all with equal sets are found; others
+    are proposed by MinHash bands tuned for thresholds of 0.8 and above.
     """
-    digest = F.expr("sha2(to_json(struct(block, array_sort(tokens) AS tokens)), 256)")
+    digest = F.expr("sha2(to_json(struct(block, sort_array(tokens) AS tokens)), 256)")
     items = stage(items.withColumn("digest", digest))
     sets = stage(
         items.groupBy("digest", "block").agg(
@@ -126,7 +126,8 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     band_hashes = F.arrow_udf(_band_hashes, "ARRAY<BIGINT>")
     bands = band_hashes(F.expr("transform(tokens, token -> xxhash64(block, token))"))
     entries = sets.select("set_id", F.explode(bands).alias("bucket"))
-    shared = stage(lookup(entries, entries.groupBy("bucket").count(), ["bucket"]).where("count > 1"))
+    sizes = entries.groupBy("bucket").count().where("count > 1")
+    shared = stage(lookup(entries, sizes, ["bucket"], "inner"))
 
     roomy = shared.where(f"count <= {CROWDED_BUCKET}").select("bucket", "set_id")
     pairs = roomy.toDF("bucket", "set_a").join(roomy.toDF("bucket", "set_b"), "bucket")
@@ -146,7 +147,7 @@ def _band_hashes(token_hashes: pa.Array) -> pa.Array:
     tokens = token_hashes.flatten().to_numpy().view(np.uint64)
     sizes = token_hashes.value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
-    draws = np.random.RandomState(1).randint(1 << 63, size=(BANDS, HASHES_PER_BAND), dtype=np.uint64)
+    draws = np.random.RandomState(1).randint(0, 1 << 63, (BANDS, HASHES_PER_BAND), np.uint64)
     bands = np.zeros((len(sizes), BANDS), np.uint64)
     for band, multipliers in enumerate(draws * 2 + 1):
         for multiplier in multipliers:

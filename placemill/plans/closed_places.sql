@@ -1,0 +1,21 @@
+-- The places that have answered 404 or 410 since their page last loaded.
+-- DuckDB SQL; the tests compare the Spark job of the same name with it.
+WITH answers AS (
+    SELECT DISTINCT try_cast(regexp_extract(url, '/firm/([0-9]*)', 1) AS BIGINT) AS place_id,
+           fetched_at, fetch_id, http_status = 200 AS loaded
+    FROM fetch_log
+    WHERE error_kind IS NULL AND http_status IN (200, 404, 410) AND place_id IS NOT NULL
+), recent AS (
+    SELECT *
+    FROM answers
+    QUALIFY count(*) FILTER (loaded) OVER (
+        PARTITION BY place_id ORDER BY fetched_at, fetch_id
+        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) = 0
+)
+SELECT place_id,
+       max(fetched_at) FILTER (loaded) AS last_loaded_at,
+       min(fetched_at) FILTER (NOT loaded) AS gone_since,
+       count(*) FILTER (NOT loaded) AS gone_answers
+FROM recent
+GROUP BY place_id
+HAVING gone_answers > 0

@@ -36,7 +36,8 @@ def beside_previous_crawl(places: DataFrame, crawls: DataFrame, value: str) -> D
         "place_id",
         f"""stack(2,
             crawl_id, get(earlier, 0), {value}, NULL,
-            next_crawl_id, crawl_id, NULL, {value}) AS (crawl_id, previous_crawl_id, now, before)""",
+            next_crawl_id, crawl_id, NULL, {value}
+        ) AS (crawl_id, previous_crawl_id, now, before)""",
     )
     return (
         both_roles.where("crawl_id IS NOT NULL")

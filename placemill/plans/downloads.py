@@ -21,7 +21,7 @@ from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
 from placemill.sources.exports import write_metadata
 from placemill.sources.scratch import stage
 from placemill.sources.store import Commit, job_store, totals
-from placemill.sources.tables import read_pages, read_table
+from placemill.sources.tables import FILE_ID, read_pages, read_table
 
 log = logging.getLogger(__name__)
 
@@ -130,7 +130,7 @@ def _store_bodies(commit: Commit, chosen: DataFrame, fetch_log: DataFrame) -> Da
         "fetch_id", "CAST(body AS BINARY) AS content", "fetched_at AS saved_at"
     )
     pages = lookup(chosen, bodies.dropDuplicates(["fetch_id"]), ["fetch_id"], "inner")
-    return commit.write("page_files", pages.withColumn("file_id", F.xxhash64("crawl_id", "filename")))
+    return commit.write("page_files", pages.selectExpr(f"{FILE_ID} AS file_id", "*"))
 
 
 def _store_metadata(commit: Commit, entries: DataFrame) -> DataFrame:

@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.dates import utc_week
+from placemill.functions.urls import place_id_of
+from placemill.operators.joins import lookup
 from placemill.operators.ordered import Ordering, following, running_total
 from placemill.plans.downloads import ATTEMPT_ORDER, DOWNLOADER_ACCEPTS, IS_REFUSAL
 from placemill.plans.url_lists import list_entries
+from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.store import job_store, totals
 from placemill.sources.tables import read_table
 from placemill.sources.web import FetchPolicy, fetch
 
 DEFAULT_POLICY = FetchPolicy()
 
+# The bands of waiting time before a retry, each with the seconds at which it ends.
+WAITS = {"under_a_minute": 60, "under_ten_minutes": 600, "under_an_hour": 3600}
+
 # The sketch's rank error is one part in this many.
 QUANTILE_ACCURACY = 10_000
 
@@ -73,6 +79,62 @@ def fetch_failure_spells(spark: SparkSession, data_dir: str, least_failures: int
     return spells.where(f"failures >= {least_failures}").drop("spell")
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which failures are worth retrying, and after what wait, from the retries in the log.
+
+    A failed plain request's retry is the crawl's next plain request for the same URL.
+    """
+    failure = f"""
+        CASE WHEN {DOWNLOADER_ACCEPTS} THEN NULL
+             WHEN error_kind IS NOT NULL THEN error_kind
+             WHEN {IS_REFUSAL} THEN 'refused'
+             WHEN http_status >= 500 THEN 'server_error'
+             WHEN http_status >= 400 THEN 'client_error'
+             ELSE 'no_answer' END"""
+    requests = read_table(spark, data_dir, "fetch_log").where("client = 'http'")
+    attempts = requests.selectExpr("crawl_id", "url", *ATTEMPT_ORDER, f"{failure} AS failure")
+    at_url = Ordering(["crawl_id", "url"], ATTEMPT_ORDER)
+    ordered = at_url.scan(
+        at_url.slice(attempts.distinct()), retry=following("struct(fetched_at, failure)")
+    )
+    waited = "(unix_micros(retry.fetched_at) - unix_micros(fetched_at)) DIV 1000000"
+    bands = " ".join(f"WHEN {waited} < {seconds} THEN '{name}'" for name, seconds in WAITS.items())
+    wait = f"CASE WHEN retry IS NULL THEN 'not_retried' {bands} ELSE 'longer' END AS wait"
+    return (
+        ordered.where("failure IS NOT NULL")
+        .groupBy("failure", F.expr(wait))
+        .agg(
+            F.expr("count(*) AS failures"),
+            F.expr("count_if(retry IS NOT NULL AND retry.failure IS NULL) AS recovered"),
+        )
+        .selectExpr("*", "recovered / failures AS recovered_share")
+    )
+
+
+def closed_places(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """List the places that have answered 404 or 410 since their page last loaded.
+
+    The master table never deletes a place, so these are the rows to retire from it.
+    """
+    answers = (
+        read_table(spark, data_dir, "fetch_log")
+        .where("error_kind IS NULL AND http_status IN (200, 404, 410)")
+        .withColumn("place_id", place_id_of("url", site))
+        .where("place_id IS NOT NULL")
+        .selectExpr("place_id", "http_status", "struct(fetched_at, fetch_id) AS attempt")
+    )
+    loads = answers.where("http_status = 200")
+    loaded = loads.groupBy("place_id").agg(F.expr("max(attempt) AS ok"))
+    gone = answers.where("http_status != 200").distinct()
+    figures = [
+        "max(ok.fetched_at) AS last_loaded_at",
+        "min(attempt.fetched_at) AS gone_since",
+        "count(*) AS gone_answers",
+    ]
+    since_loaded = lookup(gone, loaded, ["place_id"]).where("ok IS NULL OR attempt > ok")
+    return since_loaded.groupBy("place_id").agg(*map(F.expr, figures))
+
+
 def approx_fetch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of request time per week and client."""
     timed = read_table(spark, data_dir, "fetch_log").where("elapsed_ms IS NOT NULL")

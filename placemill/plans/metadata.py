@@ -70,10 +70,10 @@ def _array_elements(files: DataFrame) -> DataFrame:
     # An element that is a string loses its quotes, so objects are told apart with strings emptied.
     shapes = f"""from_json(regexp_replace(json_text, {_JSON_STRING}, '""'), 'ARRAY<STRING>')"""
     elements = f"""
-        transform(arrays_zip(texts, shapes), (element, index) -> struct(
+        transform(arrays_zip(texts, shapes), (item, index) -> struct(
             index + 1 AS entry_no,
-            element.texts AS source,
-            if(element.shapes LIKE '{{%', from_json(element.texts, '{_ENTRY_SCHEMA}'), NULL) AS entry
+            item.texts AS source,
+            if(item.shapes LIKE '{{%', from_json(item.texts, '{_ENTRY_SCHEMA}'), NULL) AS entry
         ))"""
     whole_file = "array(struct(0 AS entry_no, json_text AS source, NULL AS entry))"
     return (

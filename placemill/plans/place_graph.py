@@ -79,10 +79,10 @@ def place_link_rank(
 ) -> DataFrame:
     """Score how prominent each place is in the directory's links between places, by PageRank."""
     links = _page_links(spark, data_dir, site)
-    places = links.groupBy("target").agg(F.expr("count_if(source != target)"))
-    places = stage(places.toDF("node", "in_links"))
+    in_links = F.expr("count_if(source != target) AS in_links")
+    places = links.groupBy(F.expr("target AS node")).agg(in_links)
     scores = graph.page_rank(places, links.where("source != target"), iterations, damping)
-    return scores.withColumnRenamed("node", "place_id")
+    return places.join(scores, "node").withColumnRenamed("node", "place_id")
 
 
 def similar_places(
@@ -94,7 +94,7 @@ def similar_places(
     """
     places = read_city_places(spark, data_dir, site, "name", "address")
     texts = places.withColumn("text", plain_words(F.expr("concat(name, ' ', address)")))
-    pieces = "transform(sequence(1, length(text) - 2), start -> substring(text, start, 3))"
+    pieces = "regexp_extract_all(text, '(?=(...)).')"
     items = texts.where("city_id IS NOT NULL AND length(text) >= 3").selectExpr(
         "place_id AS item_id", "city_id AS block", f"array_distinct({pieces}) AS tokens"
     )
@@ -106,7 +106,8 @@ def _page_links(spark: SparkSession, data_dir: str, site: Site) -> DataFrame:
     """Distinct (source, target) links between places; a place with a page also links to itself."""
     hrefs = place_links(site).all_attrs("href")
     targets = hrefs.then(F.transform, lambda href: place_id_of(href, site))
-    links = place_pages(read_pages(spark, data_dir, "page_files"), site, targets=targets).selectExpr(
+    pages = place_pages(read_pages(spark, data_dir, "page_files"), site, targets=targets)
+    links = pages.selectExpr(
         "place_id AS source", "explode(array_append(targets, place_id)) AS target"
     )
     return stage(links.where("target IS NOT NULL").distinct())

@@ -98,10 +98,10 @@ def latest_contacts(files: DataFrame, site: Site, *names: str) -> DataFrame:
     return pages.groupBy("place_id").agg(*map(F.expr, newest))
 
 
-def latest_positions(files: DataFrame, site: Site) -> DataFrame:
-    """For each place, the map position from the latest page that has a valid one."""
-    pages = place_pages(files, site, centre=head_fields.map_position()).where("centre IS NOT NULL")
-    return latest(pages, ["place_id"], PAGE_ORDER).select("place_id", "file_id", "centre.*")
+def latest_stated(files: DataFrame, site: Site, details: Field) -> DataFrame:
+    """For each place, the members of a struct field from the latest page on which it isn't null."""
+    pages = place_pages(files, site, details=details).where("details IS NOT NULL")
+    return latest(pages, ["place_id"], PAGE_ORDER).select("place_id", "file_id", "details.*")
 
 
 @contextmanager
@@ -183,7 +183,17 @@ def contact_directory(spark: SparkSession, data_dir: str, site: Site = DEFAULT_S
 
 def place_coordinates(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Read each place's map position from the URL of its preview image."""
-    return latest_positions(read_pages(spark, data_dir, "page_files"), site)
+    files = read_pages(spark, data_dir, "page_files")
+    return latest_stated(files, site, head_fields.map_position())
+
+
+def opening_hours(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Turn each place's latest opening hours into numbers: days, times and hours open per week."""
+    files = read_pages(spark, data_dir, "page_files")
+    days = "pmod(last_day - first_day, 7) + 1"
+    minutes = "pmod(closes_minute - opens_minute - 1, 1440) + 1"
+    schedules = latest_stated(files, site, body_fields.weekly_schedule(site))
+    return schedules.selectExpr("*", f"({days}) * ({minutes}) / 60 AS weekly_hours")
 
 
 def review_growth(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.listing_fields import place_links
+from placemill.functions.urls import place_id_of
 from placemill.operators.extract import extract
 from placemill.plans.listing import read_links
 from placemill.settings import DEFAULT_SITE, Site
@@ -70,6 +71,36 @@ def probe_param_paging(
     )
 
 
+def paging_method_check(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE, max_pages: int = 20
+) -> DataFrame:
+    """Tell for each search and way of paging whether numbered URLs lead to different pages.
+
+    A site that ignores the number answers every URL with the same first place.
+    """
+    crawls = read_table(spark, data_dir, "crawls")
+    by_path = page_urls(crawls, PATH_PAGING, 1, max_pages)
+    by_parameter = page_urls(crawls, PARAMETER_PAGING, 0, max_pages)
+    first_place = {"first_place": place_links(site).attr("href").then(place_id_of, site)}
+    pages = read_pages(spark, data_dir, "probe_pages").select(*_PAGE, "html")
+    verdict = """
+        CASE WHEN pages_with_places < 2 THEN 'untested'
+             WHEN first_places = 1 THEN 'ignored'
+             WHEN first_places < pages_with_places THEN 'repeats'
+             ELSE 'works' END"""
+    return (
+        by_path.selectExpr(*_PAGE, "'path' AS method")
+        .union(by_parameter.selectExpr(*_PAGE, "'parameter'"))
+        .join(extract(pages, first_place).distinct(), _PAGE, "left")
+        .groupBy("crawl_id", "method")
+        .agg(
+            F.expr("count(first_place) AS pages_with_places"),
+            F.expr("count(DISTINCT first_place) AS first_places"),
+        )
+        .withColumn("verdict", F.expr(verdict))
+    )
+
+
 def _captures(spark: SparkSession, data_dir: str, paging: str) -> DataFrame:
     pages = read_pages(spark, data_dir, "probe_pages").select(*_PAGE, "html")
     return pages.where("html IS NOT NULL").where(F.contains("url", F.lit(paging)))

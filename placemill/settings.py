@@ -58,6 +58,7 @@ class Site:
     street_words: tuple[str, ...] = ("улица", "проспект", "микрорайон")
     always_open_words: tuple[str, ...] = ("круглосуточно",)
     weekday_words: tuple[str, ...] = ("пн", "вт", "ср", "чт", "пт", "сб", "вс")
+    review_words: tuple[str, ...] = ("отзыв",)
     price_words: tuple[str, ...] = ("средний чек", "₸")
 
     # Fragments of the class names of the body's blocks, in any case.

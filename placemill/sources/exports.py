@@ -1,23 +1,36 @@
-"""Text exports in one folder per crawl (`crawl_id=7/`): URL lists, metadata JSON and CSV tables.
+"""Text exports by crawl: numbered URL lists, metadata JSON and CSV tables.
 
-Rows are range-partitioned, so a large crawl is written by many tasks. Its files are in order when
-taken by name.
+Each crawl gets a folder of its own, such as `crawl_id=7/`. A run with more crawls than the setting
+`spark.placemill.maxExportFolders` would swamp the file system with tiny files, so its crawls go one
+after the other into large files under `packed/`, with the crawl's id first on every line. The
+readers take both layouts.
+
+Rows are range-partitioned either way: a large crawl is written by many tasks, and the files are in
+order when taken by name.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placemill.sources.filesystem import Location
+
+MAX_FOLDERS_SETTING = "spark.placemill.maxExportFolders"
+DEFAULT_MAX_FOLDERS = 256
+PACKED_FOLDER = "packed"
+
 METADATA_KEYS = ("id", "filename", "url", "quick_name", "collected_at")
 
-_JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"}
+_UTC_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"}
 
-# A fixed line separator keeps the CSV parser from rewriting line breaks inside values.
+# Quotes are doubled. Left to its defaults, the parser would also trim values, rewrite their line
+# breaks and take a NUL character before a quote for an escape.
 _CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -33,8 +46,10 @@ def list_line(number: str = "id") -> Column:
 
 
 def write_url_lists(entries: DataFrame, path: str) -> None:
-    """One numbered list per crawl from rows of crawl_id, id and url."""
-    _in_list_order(entries).select("crawl_id", list_line()).write.partitionBy("crawl_id").text(path)
+    """Each crawl's numbered list, from rows of crawl_id, id and url."""
+    rows, packed = _in_list_order(entries.select("crawl_id", "id", "url"), "url")
+    columns = [F.concat_ws("\t", "crawl_id", list_line())] if packed else ["crawl_id", list_line()]
+    _save(rows.select(columns).write.format("text"), path, packed)
 
 
 def write_url_list(entries: DataFrame, path: str, number: str = "id") -> None:
@@ -45,36 +60,56 @@ def write_url_list(entries: DataFrame, path: str, number: str = "id") -> None:
 def write_metadata(metadata: DataFrame, path: str) -> None:
     """Each crawl's metadata as JSON Lines sorted by id; non-ASCII text stays unescaped."""
     keys = [key for key in METADATA_KEYS if key in metadata.columns]
-    entries = _in_list_order(metadata.select("crawl_id", *keys), "url")
-    entries.write.partitionBy("crawl_id").options(**_JSON_TIME).json(path)
+    rows, packed = _in_list_order(metadata.select("crawl_id", *keys), "url")
+    _save(rows.write.format("json").options(**_UTC_TIMES), path, packed)
 
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     """Read back what `write_metadata` wrote."""
     schema = "id BIGINT, filename STRING, url STRING, quick_name STRING, collected_at TIMESTAMP"
-    reader = spark.read.schema(f"{schema}, crawl_id BIGINT").options(mode="FAILFAST", **_JSON_TIME)
-    return reader.json(path).select("crawl_id", *METADATA_KEYS)
+    reader = spark.read.schema(f"{schema}, crawl_id BIGINT").options(mode="FAILFAST", **_UTC_TIMES)
+    return reader.json(_packed_path(spark, path) or path).select("crawl_id", *METADATA_KEYS)
 
 
 def write_csv(table: DataFrame, headers: Mapping[str, str], path: str) -> None:
     """Each crawl's rows as UTF-8 CSV sorted by id; `headers` maps columns to their headings."""
-    headings = [*headers.values()]
-    headings[0] = _BYTE_ORDER_MARK + headings[0]
-    rows = _in_list_order(table.select("crawl_id", *headers), "filename")
-    writer = rows.toDF("crawl_id", *headings).write.partitionBy("crawl_id")
-    writer.options(emptyValue="", **_CSV, **_JSON_TIME).csv(path)
+    rows, packed = _in_list_order(table.select("crawl_id", *headers), "filename")
+    headings = ["crawl_id", *headers.values()]
+    first_in_file = 0 if packed else 1
+    headings[first_in_file] = _BYTE_ORDER_MARK + headings[first_in_file]
+    writer = rows.toDF(*headings).write.format("csv").options(emptyValue="", **_CSV, **_UTC_TIMES)
+    _save(writer, path, packed)
 
 
 def read_csv(spark: SparkSession, headers: Mapping[str, str], path: str) -> DataFrame:
     """Read back what `write_csv` wrote, as text. A file with other headings fails the job."""
-    schema = T.StructType([T.StructField(heading, T.StringType()) for heading in headers.values()])
-    reader = spark.read.schema(schema.add("crawl_id", T.LongType()))
-    rows = reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV).csv(path)
-    return rows.toDF(*headers, "crawl_id").select("crawl_id", *headers)
-
-
-def _in_list_order(rows: DataFrame, *tie_breakers: str) -> DataFrame:
-    # The work grows with the number of folders, not bytes, so small ranges are not coalesced.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["crawl_id", "id", *tie_breakers]
-    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    columns = [T.StructField(heading, T.StringType()) for heading in headers.values()]
+    reader = spark.read.schema(T.StructType([T.StructField("crawl_id", T.LongType()), *columns]))
+    reader = reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV)
+    rows = reader.csv(_packed_path(spark, path) or path)
+    names = {heading: name for name, heading in headers.items()}
+    return rows.withColumnsRenamed(names).select("crawl_id", *headers)
+
+
+def _in_list_order(rows: DataFrame, tie_breaker: str) -> tuple[DataFrame, bool]:
+    """The rows sorted for writing, and whether they have too many crawls for a folder each."""
+    settings = rows.sparkSession.conf
+    most = int(settings.get(MAX_FOLDERS_SETTING, str(DEFAULT_MAX_FOLDERS)))
+    order = ["crawl_id", "id", tie_breaker]
+    if rows.select("crawl_id").distinct().limit(most + 1).count() > most:
+        return rows.orderBy(*order), True
+    # Here the work grows with the number of folders, not bytes, so small ranges are not coalesced.
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order), False
+
+
+def _save(writer: DataFrameWriter, path: str, packed: bool) -> None:
+    if packed:
+        writer.save(f"{path}/{PACKED_FOLDER}")
+    else:
+        writer.partitionBy("crawl_id").save(path)
+
+
+def _packed_path(spark: SparkSession, path: str) -> str | None:
+    folder = Location(spark, path) / PACKED_FOLDER
+    return folder.uri if folder.exists() else None

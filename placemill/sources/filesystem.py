@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -57,11 +59,16 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"another writer has already created {self.uri}")
 
+
+class OwnFolder(Location):
+    """A folder made here and now under a random name: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
-
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)

@@ -17,27 +17,29 @@ from pyspark.sql import functions as F
 from placemill.functions.text import first_group
 from placemill.operators.ordered import Ordering, running_total
 from placemill.session import ship_with_tasks
+from placemill.sources.exports import PACKED_FOLDER
+from placemill.sources.tables import FILE_ID
 
 ship_with_tasks(__name__)
 
 _CRAWL_FOLDER = "([0-9]+)/[^/]*$"
 _LIST_FILES = "*.txt"
 _METADATA_FILES = r"[^._].*\.json"
-_PAGE_FILES = r"(?!.*\.(txt|json)$)[^._].*"
+_PAGE_FILES = r"(?s)(?!.*\.(txt|json)$)[^._].*"
 _FILES_PER_BATCH = 256
 
 
 def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     """The folders' files, other than lists and metadata, as the `page_files` table."""
     return _read_files(spark, root, _PAGE_FILES).selectExpr(
-        "xxhash64(crawl_id, filename) AS file_id", "crawl_id", "filename", "content", "saved_at"
+        f"{FILE_ID} AS file_id", "crawl_id", "filename", "content", "saved_at"
     )
 
 
 def read_metadata_files(spark: SparkSession, root: str) -> DataFrame:
     """The folders' JSON files as the `metadata_files` table."""
     return _read_files(spark, root, _METADATA_FILES).selectExpr(
-        "xxhash64(crawl_id, filename) AS upload_id",
+        f"{FILE_ID} AS upload_id",
         "crawl_id",
         "try_validate_utf8(CAST(content AS STRING)) AS json_text",
         "saved_at AS written_at",
@@ -45,16 +47,27 @@ def read_metadata_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_url_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The folders' text files as the `url_lines` table; a crawl's files follow each other by name."""
+    """The folders' text files, or packed URL lists, as the `url_lines` table.
+
+    Large files are split between tasks. A crawl's files follow each other in order of name.
+    """
     lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=_LIST_FILES).select(
-        first_group("_metadata.file_path", _CRAWL_FOLDER).try_cast("bigint").alias("crawl_id"),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
-        F.make_valid_utf8("value").alias("line_text"),
+        F.make_valid_utf8("value").alias("line"),
     )
+    packed = F.col("file_path").rlike(f"/{PACKED_FOLDER}/[^/]*$")
+    crawl = F.when(packed, F.substring_index("line", "\t", 1))
+    text = F.when(packed, F.regexp_replace("line", r"\A[^\t]*\t", ""))
+    # The path is percent-encoded, which would make the folder 'crawl 7' end in 207.
+    folder_number = first_group(F.url_decode("file_path"), _CRAWL_FOLDER)
+    columns = {
+        "crawl_id": crawl.otherwise(folder_number).try_cast("bigint"),
+        "line_text": text.otherwise(F.col("line")),
+    }
     in_files = Ordering(["crawl_id"], ["file_path", "file_block_start", "read_order"])
-    sliced = in_files.slice(lines.where("crawl_id IS NOT NULL"))
+    sliced = in_files.slice(lines.withColumns(columns).drop("line").where("crawl_id IS NOT NULL"))
     return in_files.scan(sliced, line_no=running_total()).select("crawl_id", "line_no", "line_text")
 
 

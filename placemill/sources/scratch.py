@@ -1,8 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A staged table outlives any executor, cuts the lineage of iterative jobs, and has a measured size,
-so Spark broadcasts it only when it really is small. Only folders that this module created under a
-fresh random name are ever removed.
+so Spark broadcasts it only when it really is small.
 """
 
 import tempfile
@@ -14,11 +13,11 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placemill.sources.filesystem import Location
+from placemill.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[Location | None] = ContextVar("staging_scope", default=None)
+_scope: ContextVar[OwnFolder | None] = ContextVar("staging_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -32,11 +31,6 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{_local_folder().name}"
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table that lasts as long as the application or staging scope."""
     scope = _scope.get()
@@ -49,7 +43,7 @@ def stage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Tables staged inside are read through `spark` and removed when the block ends."""
-    folder = Location(spark, fresh_folder(spark, "staged"))
+    folder = OwnFolder(spark, shared_folder(spark), "staged")
     token = _scope.set(folder)
     try:
         yield
@@ -61,8 +55,7 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
 def _application_folder(spark: SparkSession) -> str:
     key = spark.sparkContext.applicationId, shared_folder(spark)
     if key not in _application_folders:
-        folder = Location(spark, fresh_folder(spark, "staged"))
-        folder.make_folder()
+        folder = OwnFolder(spark, shared_folder(spark), "staged")
         folder.remove_at_exit()
         _application_folders[key] = folder.uri
     return _application_folders[key]

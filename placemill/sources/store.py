@@ -12,6 +12,7 @@ writer at a time.
 import json
 import logging
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from placemill.operators.joins import lookup
 from placemill.sources.filesystem import Location
-from placemill.sources.scratch import fresh_folder
+from placemill.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,7 @@ class Store:
         return f"{self.root.uri}/{self.outputs[name]['parts'][-1]['folder']}"
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """A table's current rows. Before its first commit it is empty, with the columns of `like`."""
+        """A table's current rows. Before its first commit it has none, in the shape of `like`."""
         if name not in self and like is not None:
             return like.limit(0)
         return self._read_parts(self.outputs[name], self.outputs[name]["parts"])
@@ -136,7 +137,8 @@ class Commit:
 
 def job_store(spark: SparkSession, out_dir: str | None, job: str) -> Store:
     """A job's store below `out_dir` or, without one, below a new folder in the shared folder."""
-    return Store(spark, f"{out_dir or fresh_folder(spark, 'output')}/{job}")
+    parent = out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return Store(spark, f"{parent}/{job}")
 
 
 def totals(rows: DataFrame, /, **aggregates: str) -> dict:

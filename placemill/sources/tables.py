@@ -27,6 +27,9 @@ SCHEMAS = {
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
+# SQL for the id that this library gives a file; a file saved anew under its old name gets another.
+FILE_ID = "xxhash64(crawl_id, filename, saved_at)"
+
 # By default Spark cuts no file into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -61,8 +64,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Read a table's files as they arrive."""
     # The file source accepts a table that is a single file only when it is named by a pattern.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # By default it would ignore a file dated a week before the newest, however late it came.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
 def stream_pages(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

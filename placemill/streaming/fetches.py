@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placemill.operators.picks import earliest, latest
+from placemill.operators.ordered import Ordering, next_present
+from placemill.operators.picks import latest
 from placemill.plans.crawls import of_kind
 from placemill.plans.downloads import ATTEMPT_ORDER, COLLECTOR_ACCEPTS, IS_REFUSAL
 from placemill.sources.scratch import stage
@@ -77,26 +78,18 @@ def stream_fetch_health(
 
 
 def match_fallbacks(requests: DataFrame, wait_minutes: int) -> DataFrame:
-    """Pair each failed plain request with the first browser request for its URL within the wait.
+    """Pair each failed plain request with the next browser request for its URL, if that came soon.
 
-    Time is cut into slots as long as the wait. A failure's fallback is then the next browser
-    request of its own slot or else the first of the next slot, and no pairs need be formed.
+    Both kinds are put on one timeline, so no pairs are formed however often a URL was tried.
     """
-    wait = wait_minutes * _MICROS_PER_MINUTE
-    slot = ["crawl_id", "url", "slot"]
-    slotted = requests.selectExpr(
-        "*", "unix_micros(fetched_at) AS micros", f"micros - pmod(micros, {wait}) AS slot"
-    )
-    openers = earliest(slotted.where("from_browser"), slot, ATTEMPT_ORDER)
-    timeline = slotted.union(openers.withColumn("slot", F.expr(f"slot - {wait}")))
-
-    backwards = [F.desc(name) for name in ("micros", "from_browser", "fetch_id")]
-    browser_request = F.expr("if(from_browser, struct(micros, fetch_id, has_body), NULL)")
-    upcoming = F.last(browser_request, ignorenulls=True)
+    timeline = Ordering(["crawl_id", "url"], ["fetched_at", "from_browser", "fetch_id"])
+    upcoming = next_present("if(from_browser, struct(fetched_at, fetch_id, has_body), NULL)")
+    waited = "unix_micros(upcoming.fetched_at) - unix_micros(fetched_at)"
+    fallback = f"if({waited} <= {wait_minutes * _MICROS_PER_MINUTE}, upcoming, NULL)"
     return (
-        timeline.withColumn("upcoming", upcoming.over(Window.partitionBy(slot).orderBy(backwards)))
+        timeline.scan(timeline.slice(requests), upcoming=upcoming)
         .where("NOT from_browser")
-        .withColumn("fallback", F.expr(f"if(upcoming.micros - micros <= {wait}, upcoming, NULL)"))
+        .withColumn("fallback", F.expr(fallback))
         .selectExpr(
             "fetch_id",
             "crawl_id",

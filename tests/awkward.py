@@ -82,6 +82,10 @@ BODY_PARTS = [
     '<section><div class="Rating-box">нет</section>5</div><div class="rating">4</div>',
     '<div class="rubric">Кафе</i> и <b>бар</div>',
     '<div class="work-hours">10–22</div>',
+    "<p>Ежедневно с 8:00 до 24:00</p>",
+    "<p>с 25:00 до 26:00</p><p>ПТ – вт 18:30–02:00</p>",
+    "<p>сб 10:00-10:00</p>",
+    "<b>Круглосуточно</b>",
     "<span>12 фото, 1207 ОТЗЫВОВ</span>",
     "<p>Средний чек 2 500 &#8376; на гостя без напитков и без платы за музыку",
     "<!-- раньше Круглосуточно -->",

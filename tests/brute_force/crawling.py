@@ -230,6 +230,22 @@ def probe_param_paging(tables):
             yield key[0], label, key[1], key in pages, len(links), *(links + [None] * 3)[:3]
 
 
+def paging_method_check(tables):
+    crawls, pages = _probes(tables)
+    for crawl in crawls:
+        for method, paging, start in ("path", "/page/", 1), ("parameter", "?p=", 0):
+            urls = [f"{crawl.base_url}{paging}{start + n}" for n in range(20)]
+            seen = Counter(place_of(first(pages.get((crawl.crawl_id, url), []))) for url in urls)
+            del seen[None]
+            verdicts = {
+                "untested": seen.total() < 2,
+                "ignored": len(seen) == 1,
+                "repeats": len(seen) < seen.total(),
+            }
+            verdict = first(filter(verdicts.get, verdicts), "works")
+            yield crawl.crawl_id, method, seen.total(), len(seen), verdict
+
+
 @cache
 def _attempts(tables):
     ordered = sorted(tables.fetch_log, key=lambda row: (row.fetched_at, row.fetch_id))

@@ -44,7 +44,7 @@ class Node:
         return self.all(tag, lambda node: set(names) & set(node["class"].split()))
 
     def divs(self, *fragments) -> list:
-        return self.all("div", lambda node: any(part in node["class"].lower() for part in fragments))
+        return self.all("div", lambda div: any(part in div["class"].lower() for part in fragments))
 
 
 def first(values, default=None):

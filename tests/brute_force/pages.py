@@ -156,8 +156,8 @@ def body_figures(page):
 def html_nodes(tables):
     for page in readable(tables):
         for pos, node in enumerate(page.dom.nodes, 1):
-            kind, attribute = node.kind.replace("code", "text"), node.attrs.get
-            yield page.file_id, pos, kind, node.tag, attribute("class"), attribute("href"), node.text
+            kind, shown = node.kind.replace("code", "text"), map(node.attrs.get, ["class", "href"])
+            yield page.file_id, pos, kind, node.tag, *shown, node.text
 
 
 def title_name_address(tables):

@@ -69,6 +69,26 @@ def place_coordinates(tables):
                 break
 
 
+def _schedule(line):
+    if line.lower() == "круглосуточно":
+        return 1, 7, 0, 1440, 168.0
+    times = re.search(r"\b(\d\d?):([0-5]\d)\D{1,6}(\d\d?):([0-5]\d)", line, re.ASCII)
+    if not times or max(int(times[1]), int(times[3])) > 24:
+        return None
+    week = "пн вт ср чт пт сб вс".split()
+    days = [week.index(word) + 1 for word in re.findall(r"\w+", line.lower()) if word in week]
+    start, end = (days[0], days[-1]) if days else (1, 7)
+    opens, closes = (int(times[n]) * 60 + int(times[n + 1]) for n in (1, 3))
+    minutes = closes - opens + 1440 * (closes <= opens)
+    return start, end, opens, closes, (end - start + 1 + 7 * (end < start)) * minutes / 60
+
+
+def opening_hours(tables):
+    for place, pages in pages_by_place(tables).items():
+        stated = [(p, first(filter(None, map(_schedule, p.dom.strings)))) for p in pages]
+        yield from [(place, page.file_id, *hours) for page, hours in stated if hours][-1:]
+
+
 def crawl_diff(tables):
     by_crawl = grouped(readable(tables), lambda page: page.crawl_id)
     for runs in runs_of_searches(crawl for crawl in tables.crawls if crawl.kind == "saved"):
@@ -105,6 +125,15 @@ def review_growth(tables):
             yield place, month, months[month].reviews, months[month].rating, previous, gained
 
 
+def stream_rating_changes(tables):
+    for place, pages in pages_by_place(tables).items():
+        rated = [page for page in pages if page.rating is not None]
+        runs = [list(run) for _, run in groupby(rated, lambda page: page.rating)]
+        for run in runs[-1:]:
+            previous = first(earlier[0].rating for earlier in runs[-2:-1])
+            yield place, run[0].rating, previous, run[0].saved_at, run[-1].saved_at
+
+
 def refresh_url_list(tables):
     urls = {place: url for *_, url, place in sightings(tables) if place is not None}
     saved = {place.place_id: place.saved_at for place in master(tables)}

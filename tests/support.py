@@ -1,13 +1,17 @@
 """Reading, writing and comparing small tables in tests."""
 
+import io
 import math
 from collections import defaultdict
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from placemill.sources.tables import SCHEMAS
 
@@ -53,6 +57,33 @@ def add_rows(folder, name: str, rows) -> str:
     return str(folder)
 
 
+def frame(spark, rows, schema: str):
+    """A DataFrame of tuples, which starts no Python workers when it is read."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
+@contextmanager
+def session_settings(spark, settings: dict):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def final_plan(rows) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def grouped(items, key) -> dict:
     groups = defaultdict(list)
     for item in items:
@@ -60,9 +91,9 @@ def grouped(items, key) -> dict:
     return groups
 
 
-def rows_of(frame) -> list[tuple]:
+def rows_of(table) -> list[tuple]:
     """A DataFrame's rows as tuples, with instants in UTC."""
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    return list(zip(*(column.to_pylist() for column in table.toArrow().columns)))
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -25,13 +25,13 @@ def results(request, spark):
     def run(job, folder):
         return rows_of(JOBS[job](spark, folder))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
     threads = ThreadPoolExecutor(4)
     yield {
         (case["job"], case["data"]): threads.submit(
             run, case["job"], request.getfixturevalue(case["data"]).folder
         )
-        for case in cases
+        for case in (item.callspec.params for item in selected)
     }
     threads.shutdown(cancel_futures=True)
 
