@@ -14,7 +14,9 @@ from placemill.sources.scratch import stage
 from placemill.sources.store import job_store, totals
 
 _AXES = {"rating": "rating", "log_reviews": "ln(1D + reviews)", "log_check": "ln(1D + avg_check)"}
-_SEED = 1
+
+# Far outliers can use up the default two seeding steps and leave a segment without a centre.
+_K_MEANS = {"seed": 1, "initSteps": 4, "maxIter": 100, "tol": 0.01}
 
 
 def place_segments(
@@ -65,10 +67,9 @@ def _assign(places: DataFrame, segments: int) -> DataFrame:
     coordinates = ", ".join(varying.get(axis, "0D") for axis in _AXES)
     points = places.selectExpr("*", f"array({coordinates}) AS point")
 
-    # Spark's k-means fails when it finds fewer distinct points than it was asked for clusters.
+    # Spark's k-means fails unless there are at least two distinct points.
     clusters = points.select("point").distinct().limit(segments).count()
     if clusters < 2:
         return points.withColumn("segment", F.lit(0))
     points = points.withColumn("features", array_to_vector(F.col("point")))
-    kmeans = KMeans(predictionCol="segment", k=clusters, seed=_SEED, maxIter=100, tol=0.01)
-    return kmeans.fit(points).transform(points)
+    return KMeans(predictionCol="segment", k=clusters, **_K_MEANS).fit(points).transform(points)

@@ -14,9 +14,11 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
 
     Spark splits a skewed join partition only if the join has shuffles of its own and nothing after
     it relies on them. That rules out a join to an aggregate, or before one, on the same key. The
-    extra hash key makes the join's partitioning unlike that of its neighbours. Keys must have the
-    same types on both sides.
+    extra hash key makes the join's partitioning unlike that of its neighbours.
     """
+    for key in keys:
+        if rows.schema[key].dataType.simpleString() != other.schema[key].dataType.simpleString():
+            raise TypeError(f"{key} must have one type on both sides, or its hashes would differ")
     key_hash = {"_key_hash": F.xxhash64(*keys)}
     joined = rows.withColumns(key_hash).join(other.withColumns(key_hash), [*key_hash, *keys], how)
     return joined.drop(*key_hash)

@@ -16,12 +16,12 @@ from placemill.operators.joins import lookup
 from placemill.operators.picks import latest
 from placemill.plans.crawls import of_kind
 from placemill.plans.listing import numbered_links, page_summaries, store_url_lists, walk
-from placemill.plans.url_lists import list_entries
+from placemill.plans.url_lists import list_entries, read_lines
 from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
 from placemill.sources.exports import write_metadata
 from placemill.sources.scratch import stage
 from placemill.sources.store import Commit, job_store, totals
-from placemill.sources.tables import FILE_ID, read_pages, read_table
+from placemill.sources.tables import FILE_ID, ROW_ADDRESS, read_pages, read_table
 
 log = logging.getLogger(__name__)
 
@@ -126,10 +126,13 @@ def store_collected_pages(
 
 def _store_bodies(commit: Commit, chosen: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """Write `chosen` with its responses' bodies, as a `page_files` table for the parsing jobs."""
-    bodies = fetch_log.where("body IS NOT NULL").selectExpr(
-        "fetch_id", "CAST(body AS BINARY) AS content", "fetched_at AS saved_at"
+    # One copy of each repeated log row is picked by its address, so bodies move at most once.
+    rows = fetch_log.selectExpr(
+        "fetch_id", f"{ROW_ADDRESS} AS copy", "binary(body) AS content", "fetched_at AS saved_at"
     )
-    pages = lookup(chosen, bodies.dropDuplicates(["fetch_id"]), ["fetch_id"], "inner")
+    first_copies = rows.groupBy("fetch_id").agg(F.expr("min(copy) AS copy"))
+    wanted = lookup(chosen, first_copies, ["fetch_id"])
+    pages = lookup(stage(wanted), rows, ["fetch_id", "copy"], "inner").drop("copy")
     return commit.write("page_files", pages.selectExpr(f"{FILE_ID} AS file_id", "*"))
 
 
@@ -140,12 +143,14 @@ def _store_metadata(commit: Commit, entries: DataFrame) -> DataFrame:
     return metadata
 
 
-def download_outcomes(spark: SparkSession, data_dir: str, site: Site) -> DataFrame:
-    """`judge_downloads` for the lists of all downloader crawls in a data folder."""
-    lines, crawls, fetch_log = (
-        read_table(spark, data_dir, name) for name in ("url_lines", "crawls", "fetch_log")
-    )
-    return judge_downloads(list_entries(of_kind(lines, crawls, "download")), fetch_log, site)
+def download_outcomes(
+    spark: SparkSession, data_dir: str, site: Site, lists_dir: str | None = None
+) -> DataFrame:
+    """`judge_downloads` for the list files in `lists_dir`, or else for all downloader crawls."""
+    lines = read_lines(spark, data_dir, lists_dir)
+    if lists_dir is None:
+        lines = of_kind(lines, read_table(spark, data_dir, "crawls"), "download")
+    return judge_downloads(list_entries(lines), read_table(spark, data_dir, "fetch_log"), site)
 
 
 def collector_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,16 +160,21 @@ def collector_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def download_pages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    site: Site = DEFAULT_SITE,
+    lists_dir: str | None = None,
 ) -> DataFrame:
     """Run the downloader: judge each listed URL's response, and store the pages with metadata.
 
     Where a list uses a number twice, the later line's page is the one stored under that name.
+    `lists_dir` names list files to take instead, such as those that `resume_download` writes.
     """
-    outcomes = stage(download_outcomes(spark, data_dir, site))
+    outcomes = stage(download_outcomes(spark, data_dir, site, lists_dir))
     counts = totals(outcomes, successes="count(filename)", errors="count(error)")
     if not any(counts.values()):
-        log.warning("nothing written: no URL list of a download crawl has a valid line")
+        log.warning("nothing written: no URL list to download has a valid line")
         return outcomes.drop("fetch_id")
 
     successes = outcomes.where("status = 'success'")

@@ -9,10 +9,9 @@ from placemill.plans import catalogue
 from placemill.plans.downloads import collector_pages, store_collected_pages
 from placemill.plans.listing import numbered_links, store_url_lists
 from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
-from placemill.sources.filesystem import Location
 from placemill.sources.scratch import stage, staging_scope
 from placemill.sources.store import Commit, job_store
-from placemill.sources.tables import check_schemas, read_table, table_path
+from placemill.sources.tables import check_schemas, fingerprint, read_table
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +53,7 @@ def crawl_to_catalogue(
     finished: dict[str, str] = {}
     for run_stage, inputs in stages:
         for name in inputs:
-            mark.update(Location(spark, table_path(data_dir, name)).fingerprint().encode())
+            mark.update(fingerprint(read_table(spark, data_dir, name)).encode())
         finished[run_stage.__name__] = mark.hexdigest()
         if finished.items() <= store.report.get("finished_stages", {}).items():
             log.info("stage %s is already finished", run_stage.__name__)

@@ -8,7 +8,7 @@ from placemill.functions.urls import place_id_of
 from placemill.operators.joins import lookup
 from placemill.operators.ordered import Ordering, following, running_total
 from placemill.plans.downloads import ATTEMPT_ORDER, DOWNLOADER_ACCEPTS, IS_REFUSAL
-from placemill.plans.url_lists import list_entries
+from placemill.plans.url_lists import list_entries, read_lines
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.store import job_store, totals
 from placemill.sources.tables import read_table
@@ -28,14 +28,16 @@ def fetch_pages_live(
     data_dir: str,
     out_dir: str | None = None,
     policy: FetchPolicy = DEFAULT_POLICY,
+    lists_dir: str | None = None,
 ) -> DataFrame:
     """Request the listed URLs from the live site and add the outcomes to a stored fetch log.
 
-    A rerun asks again only for the URLs that have no good response in that log yet.
+    A rerun asks again only for the URLs that have no good response in that log yet. `lists_dir`
+    names list files to take instead of `url_lines`, such as those that `collect_url_list` writes.
     """
     store = job_store(spark, out_dir, "fetch_pages_live")
     key = ["crawl_id", "url"]
-    urls = list_entries(read_table(spark, data_dir, "url_lines")).select(key).distinct()
+    urls = list_entries(read_lines(spark, data_dir, lists_dir)).select(key).distinct()
     if "fetch_log" in store:
         done = store.read("fetch_log").where(DOWNLOADER_ACCEPTS).select(key)
         urls = urls.join(done, key, "left_anti")

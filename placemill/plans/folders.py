@@ -9,12 +9,12 @@ from placemill.operators.joins import lookup
 from placemill.plans.catalogue import FILE_KEY
 from placemill.plans.crawls import of_kind
 from placemill.plans.metadata import ENTRY_KEY, ENTRY_VALUES, parse_entries
-from placemill.plans.page_fields import IS_READABLE
+from placemill.plans.page_fields import PAGE_TEXT
 from placemill.plans.url_lists import list_entries
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources import folders
 from placemill.sources.scratch import stage
-from placemill.sources.store import job_store
+from placemill.sources.store import Table, job_store
 from placemill.sources.tables import read_table
 
 # A sketch with 2^14 registers has a standard error below 1%.
@@ -47,18 +47,23 @@ def page_folder_compact(
     else:
         files = read_table(spark, data_dir, "page_files")
     numbered = files.withColumn("id", filename_id("filename", site)).where("id IS NOT NULL")
-    size = "CAST(length(content) AS BIGINT) AS size_bytes"
-    good = numbered.where(IS_READABLE).selectExpr(
-        *FILE_KEY, "id", "'success' AS status", size, "CAST(content AS STRING) AS html"
-    )
-    failure = "if(content IS NULL, 'unreadable', 'bad_encoding') AS status"
-    bad = numbered.where(f"{IS_READABLE} IS NOT true").selectExpr(
-        *FILE_KEY, "id", failure, size, "content"
+    checked = numbered.selectExpr(
+        *FILE_KEY,
+        "id",
+        f"{PAGE_TEXT} AS html",
+        "if(content IS NULL, 'unreadable', if(html IS NULL, 'bad_encoding', 'success')) AS status",
+        "CAST(length(content) AS BIGINT) AS size_bytes",
+        "if(html IS NULL, content, NULL) AS content",
     )
+    columns = [*FILE_KEY, "id", "status", "size_bytes"]
     # A scan packs small files into full-sized splits, so the pages need no shuffle to be compacted.
     with job_store(spark, out_dir, "page_folder_compact").commit() as commit:
-        pages = commit.write("pages", good)
-        quarantine = commit.write("quarantine", bad.hint("rebalance"))
+        pages, quarantine = commit.sift(
+            checked,
+            "status = 'success'",
+            good=Table("pages", [*columns, "html"]),
+            bad=Table("quarantine", [*columns, "content"]),
+        )
     return pages.unionByName(quarantine.drop("content"), allowMissingColumns=True)
 
 

@@ -12,8 +12,7 @@ from placemill.plans.url_lists import expected_files
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources import folders
 from placemill.sources.exports import write_metadata
-from placemill.sources.scratch import stage
-from placemill.sources.store import job_store
+from placemill.sources.store import Table, job_store
 from placemill.sources.tables import read_table
 
 ENTRY_KEY = ["crawl_id", "id"]
@@ -99,11 +98,15 @@ def metadata_json_load(
         files = folders.read_metadata_files(spark, data_dir)
     else:
         files = read_table(spark, data_dir, "metadata_files")
-    entries = stage(parse_entries(files))
+    origin = ["upload_id", "entry_no", "crawl_id", "status"]
     with job_store(spark, out_dir, "metadata_json_load").commit() as commit:
-        commit.write("entries", entries.where("status = 'ok'").drop("status", "source"))
-        commit.write("quarantine", entries.where("status != 'ok'").drop("id", *ENTRY_VALUES))
-    return entries.drop("written_at", "source")
+        entries, quarantine = commit.sift(
+            parse_entries(files),
+            "status = 'ok'",
+            good=Table("entries", [*origin, "id", *ENTRY_VALUES]),
+            bad=Table("quarantine", [*origin, "source"]),
+        )
+    return entries.unionByName(quarantine.drop("source"), allowMissingColumns=True)
 
 
 def metadata_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

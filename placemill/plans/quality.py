@@ -28,7 +28,7 @@ from placemill.plans.page_fields import (
 )
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.scratch import stage
-from placemill.sources.store import job_store
+from placemill.sources.store import Table, job_store
 from placemill.sources.tables import read_pages, read_table
 
 PARSE_ERRORS_SHOWN = 5
@@ -170,11 +170,13 @@ def page_validation(
     }
     failed = ", ".join(f"if({fails}, '{name}', NULL)" for name, fails in checks.items())
     reasons = f"if(error IS NULL, array_compact(array({failed})), array('unreadable')) AS reasons"
-    checked = stage(lookup(pages, listed, FILE_KEY).selectExpr(*keep, *facts, reasons))
-
     with job_store(spark, out_dir, "page_validation").commit() as commit:
-        commit.write("valid_pages", checked.where("size(reasons) = 0").drop("reasons"))
-        quarantine = commit.write("quarantine", checked.where("size(reasons) > 0"))
+        _, quarantine = commit.sift(
+            lookup(pages, listed, FILE_KEY).selectExpr("*", reasons),
+            "size(reasons) = 0",
+            good=Table("valid_pages", [*keep, *facts]),
+            bad=Table("quarantine", [*keep, *facts, "reasons"]),
+        )
     return quarantine.selectExpr("file_id", "explode(reasons) AS check_name", "crawl_id")
 
 

@@ -16,10 +16,17 @@ from placemill.plans.page_fields import PAGE_TEXT, place_pages
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources import folders
 from placemill.sources.exports import write_url_list, write_url_lists
-from placemill.sources.store import job_store
+from placemill.sources.store import Table, job_store
 from placemill.sources.tables import read_pages, read_table
 
 
+def read_lines(spark: SparkSession, data_dir: str, lists_dir: str | None) -> DataFrame:
+    """The lines of the list files in `lists_dir`, or else the data folder's `url_lines`."""
+    if lists_dir is None:
+        return read_table(spark, data_dir, "url_lines")
+    return folders.read_url_lines(spark, lists_dir)
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add `status` ('ok', 'blank' or 'malformed') and, for a valid 'N. URL', `id` and `url`."""
     # (?d) makes the line feed the only character that the dot refuses.
@@ -57,14 +64,14 @@ def url_list_load(
 
     With `from_folders`, `data_dir` holds crawl folders with list files instead of tables.
     """
-    if from_folders:
-        lines = folders.read_url_lines(spark, data_dir)
-    else:
-        lines = read_table(spark, data_dir, "url_lines")
-    checked = check_lines(lines)
+    checked = check_lines(read_lines(spark, data_dir, data_dir if from_folders else None))
     with job_store(spark, out_dir, "url_list_load").commit() as commit:
-        commit.write("entries", list_entries(lines))
-        commit.write("quarantine", checked.where("status = 'malformed'").select(lines.columns))
+        commit.sift(
+            checked.where("status != 'blank'"),
+            "status = 'ok'",
+            good=Table("entries", ["crawl_id", "line_no", "id", "url"]),
+            bad=Table("quarantine", ["crawl_id", "line_no", "line_text"]),
+        )
     return checked.drop("line_text")
 
 

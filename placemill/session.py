@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The iterative jobs run more distinct generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Call-site capture costs a dozen JVM calls per column operator while a plan is being built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

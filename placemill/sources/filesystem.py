@@ -35,11 +35,8 @@ class Location:
             files -= child.getLen() > 0
         return size > 0 and files > 0
 
-    def fingerprint(self) -> str:
-        """A text that changes when files below this location are added, removed or replaced."""
-        summary = self._fs.getContentSummary(self._path)
-        changed_at = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri}:{summary.getFileCount()}:{summary.getLength()}:{changed_at}"
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -65,7 +62,7 @@ class OwnFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -18,7 +18,8 @@ from placemill.functions.text import first_group
 from placemill.operators.ordered import Ordering, running_total
 from placemill.session import ship_with_tasks
 from placemill.sources.exports import PACKED_FOLDER
-from placemill.sources.tables import FILE_ID
+from placemill.sources.filesystem import Location
+from placemill.sources.tables import FILE_ID, InputError
 
 ship_with_tasks(__name__)
 
@@ -51,6 +52,8 @@ def read_url_lines(spark: SparkSession, root: str) -> DataFrame:
 
     Large files are split between tasks. A crawl's files follow each other in order of name.
     """
+    if not Location(spark, root).exists():
+        raise InputError(f"there is no folder of URL lists at {root}")
     lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=_LIST_FILES).select(
         "_metadata.file_path",
         "_metadata.file_block_start",
@@ -77,7 +80,8 @@ def _read_files(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
     Spark's own file sources index every file in one process and skip empty ones. Here tasks list
     the folders, and the names are reshuffled so that a huge folder is read by many tasks.
     """
-    files, top = fs.FileSystem.from_uri(root if urlsplit(root).scheme else abspath(root))
+    uri = re.sub("^s3a:", "s3:", root) if urlsplit(root).scheme else abspath(root)
+    files, top = fs.FileSystem.from_uri(uri)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     children = files.get_file_info(fs.FileSelector(top))
     paths = pa.array([child.path for child in children if not child.is_file], pa.string())

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ _COMMIT_FOLDER = re.compile(r"commit-([0-9]+)")
 MERGE_FAN_IN = 8
 
 
+class Table(NamedTuple):
+    name: str
+    columns: Sequence[str]
+
+
 class Store:
     """The committed outputs below one folder."""
 
@@ -106,7 +112,7 @@ class Commit:
     def folder(self, name: str) -> str:
         """The path for an output that is not a table, such as CSV files or a model."""
         self.outputs[name] = {"parts": [{"folder": f"{self.name}/{name}"}]}
-        return f"{self._store.root.uri}/{self.name}/{name}"
+        return self._path(name)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table; returns the rows as written."""
@@ -119,20 +125,46 @@ class Commit:
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let `rows` replace all stored rows with the same keys; returns the rows as written."""
-        table = {"schema": rows.schema.jsonValue(), "key": list(key)}
-        added = self._write_part(name, rows, increments=1)
+        folder = f"{name}.parquet"
+        rows.write.parquet(self._path(folder))
+        return self._add_part(name, folder, rows.schema, key)
+
+    def sift(
+        self, rows: DataFrame, passes: str, good: Table, bad: Table, append: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """In one pass, write the rows that meet a SQL condition to `good` and the rest to `bad`.
+
+        Returns the good and the bad rows as written.
+        """
+        folder = f"{good.name}-and-{bad.name}"
+        columns = dict.fromkeys([*good.columns, *bad.columns])
+        marked = rows.selectExpr(*columns, f"({passes}) IS true AS good")
+        marked.write.partitionBy("good").parquet(self._path(folder))
+
+        def add(table: Table, part: str) -> DataFrame:
+            Location(self._store.spark, self._path(part)).make_folder()
+            if not append:
+                self.outputs.pop(table.name, None)
+            return self._add_part(table.name, part, rows.select(*table.columns).schema, key=())
+
+        return add(good, f"{folder}/good=true"), add(bad, f"{folder}/good=false")
+
+    def _add_part(
+        self, name: str, folder: str, schema: StructType, key: Sequence[str]
+    ) -> DataFrame:
+        table = {"schema": schema.jsonValue(), "key": list(key)}
+        added = {"folder": f"{self.name}/{folder}", "increments": 1}
         parts = [*self.outputs.get(name, {}).get("parts", []), added]
         while _due_for_merge(tail := parts[-MERGE_FAN_IN:]):
             increments = sum(part["increments"] for part in tail)
-            merged = self._store._read_parts(table, tail)
-            parts[-MERGE_FAN_IN:] = [self._write_part(f"{name}-{increments}", merged, increments)]
+            merged = f"{name}-{increments}.parquet"
+            self._store._read_parts(table, tail).write.parquet(self._path(merged))
+            parts[-MERGE_FAN_IN:] = [{"folder": f"{self.name}/{merged}", "increments": increments}]
         self.outputs[name] = {**table, "parts": parts}
         return self._store._read_parts(table, [added])
 
-    def _write_part(self, name: str, rows: DataFrame, increments: int) -> dict:
-        folder = f"{self.name}/{name}.parquet"
-        rows.write.parquet(f"{self._store.root.uri}/{folder}")
-        return {"folder": folder, "increments": increments}
+    def _path(self, folder: str) -> str:
+        return f"{self._store.root.uri}/{self.name}/{folder}"
 
 
 def job_store(spark: SparkSession, out_dir: str | None, job: str) -> Store:

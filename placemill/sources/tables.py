@@ -30,6 +30,9 @@ SCHEMAS = {
 # SQL for the id that this library gives a file; a file saved anew under its old name gets another.
 FILE_ID = "xxhash64(crawl_id, filename, saved_at)"
 
+# SQL that tells equal rows of a table apart, the same way on every scan, by where they are stored.
+ROW_ADDRESS = "struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index)"
+
 # By default Spark cuts no file into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -87,6 +90,12 @@ def _spread_if_small(pages: DataFrame, path: str) -> DataFrame:
     return pages
 
 
+def fingerprint(table: DataFrame) -> str:
+    """A text that changes when a file with rows of the table is added, removed or rewritten."""
+    file = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
+    return str(table.selectExpr(f"sum(CAST(xxhash64({file}) AS DECIMAL(28)))").first()[0])
+
+
 def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Raise `InputError` unless each table exists with all its declared columns and types."""
     for name in names:

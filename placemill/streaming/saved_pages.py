@@ -9,8 +9,7 @@ from placemill.operators.picks import first_rows
 from placemill.plans.catalogue import FILE_KEY, parse_numbered_files
 from placemill.plans.page_fields import PAGE_ORDER, place_pages
 from placemill.settings import DEFAULT_SITE, Site
-from placemill.sources.scratch import stage
-from placemill.sources.store import Commit, job_store
+from placemill.sources.store import Commit, Table, job_store
 from placemill.sources.tables import stream_pages
 from placemill.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -28,9 +27,13 @@ def stream_catalogue(
     numbered = files.withColumn("id", filename_id("filename", site)).where("id IS NOT NULL")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        parsed = stage(batch)
-        commit.append("catalogue", parsed.where("error IS NULL").drop("error"))
-        commit.append("errors", parsed.where("error IS NOT NULL").select(*FILE_KEY, "id", "error"))
+        commit.sift(
+            batch,
+            "error IS NULL",
+            good=Table("catalogue", batch.drop("error").columns),
+            bad=Table("errors", [*FILE_KEY, "id", "error"]),
+            append=True,
+        )
 
     run_stream(parse_numbered_files(numbered, site), store, apply, pace)
     return store.read("catalogue")

@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC and off the full hour, so that any use of local time shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # On a few rows, compiling takes longer than running. `test_results` turns it back on.
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("placemill-tests", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -69,6 +69,11 @@ def test_a_hot_key_is_split_even_between_aggregates(spark):
     assert "skew=true" in split and "skew=true" not in plain
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="one type"):
+        joins.lookup(frame(spark, [], "key INT"), frame(spark, [], "key BIGINT"), ["key"])
+
+
 def test_lanes_spread_a_large_key_and_lose_no_pair(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 4)
     rows = [(1, 40, n) for n in range(40)] + [(2, 1, 40)]

@@ -67,6 +67,8 @@ def test_remaining_work_reads_back_as_url_lists(spark, run, awkward):
     entries = list_entries(folders.read_url_lines(spark, path)).orderBy("crawl_id", "line_no")
     expected = sorted(row[:3] for row in expected_rows("resume_download", awkward))
     assert rows_of(entries.drop("line_no")) == expected
+    report = run("download_pages", lists_dir=path).report
+    assert report["successes"] + report["errors"] == len(expected)
 
 
 def test_merged_and_planned_lists_are_in_order(spark, run, awkward):

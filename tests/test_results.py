@@ -7,7 +7,7 @@ import pytest
 from placemill.jobs import JOBS
 from placemill.sources.tables import SCHEMAS
 from tests.expected import EXACT_JOBS, expected_rows
-from tests.support import Tables, add_rows, assert_same_rows, rows_of
+from tests.support import Tables, add_rows, assert_same_rows, rows_of, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -26,14 +26,15 @@ def results(request, spark):
         return rows_of(JOBS[job](spark, folder))
 
     selected = [item for item in request.session.items if item.module is request.module]
-    threads = ThreadPoolExecutor(4)
-    yield {
-        (case["job"], case["data"]): threads.submit(
-            run, case["job"], request.getfixturevalue(case["data"]).folder
-        )
-        for case in (item.callspec.params for item in selected)
-    }
-    threads.shutdown(cancel_futures=True)
+    compiled = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+    with session_settings(spark, compiled), ThreadPoolExecutor(4) as threads:
+        yield {
+            (case["job"], case["data"]): threads.submit(
+                run, case["job"], request.getfixturevalue(case["data"]).folder
+            )
+            for case in (item.callspec.params for item in selected)
+        }
+        threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
