@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from placemill.functions.selectors import (
     Field,
-    Match,
     block,
     contains,
     element,
     first_of,
+    matches,
     mentions,
     starts_with,
     string,
@@ -45,7 +45,7 @@ def raw_heading(html: Column | str, tag_pattern: str, site: Site) -> Column:
 
 
 def rating_price_fields(site: Site) -> dict[str, Field]:
-    counts_reviews = Match(rf"(?i)\d\s*{any_word(site.review_words)}", site.review_words)
+    counts_reviews = matches(rf"(?i)\d\s*{any_word(site.review_words)}", site.review_words)
     return {
         "rating": block(*site.rating_classes).text().then(first_group, r"(\d+[.,]\d+|\d+)"),
         "reviews": string(counts_reviews).text().then(first_group, r"(\d+)"),
@@ -69,7 +69,7 @@ def weekly_schedule(site: Site) -> Field:
     A line that names no days holds for all of them. Null if the page states no hours.
     """
     always = rf"\A{any_word(site.always_open_words)}\z"
-    line = string(Match(f"(?i){always}|{_HOURS}", (":", *site.always_open_words))).text()
+    line = string(matches(f"(?i){always}|{_HOURS}", (":", *site.always_open_words))).text()
     return line.then(_days_and_minutes, site)
 
 
@@ -128,7 +128,8 @@ def dial_digits() -> Field:
 
 def outside_link(*own_hosts: str) -> Field:
     """The first web link that leads to none of `own_hosts`."""
-    return element("a", href=starts_with("http://", "https://", excluding=own_hosts)).attr("href")
+    elsewhere = starts_with("http://", "https://").unless(contains(*own_hosts))
+    return element("a", href=elsewhere).attr("href")
 
 
 def social_link(site: Site) -> Field:

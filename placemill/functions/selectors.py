@@ -81,41 +81,53 @@ def _field(search: Search) -> Field:
 
 @dataclass(frozen=True)
 class Match:
-    """A Java pattern to find in a text.
+    """A test of a text: `sql` turns the SQL for the text into a condition.
 
-    Every text that it is found in must hold one of `fragments`, in some case. The parser drops the
-    texts that don't.
+    Every passing text holds one of `fragments`, in some case, so the parser drops those that don't.
     """
 
-    pattern: str
-    fragments: tuple[str, ...] = ("",)
+    sql: Callable[[str], str]
+    fragments: tuple[str, ...]
 
-    def sql(self, subject: str) -> str:
-        return f"regexp_like({subject}, {sql_string('(?U)' + self.pattern)})"
+    def unless(self, other: Match) -> Match:
+        """The texts that pass this test but not the other."""
+        return Match(lambda text: f"({self.sql(text)} AND NOT {other.sql(text)})", self.fragments)
 
 
-def equals(value: str) -> Match:
-    return Match(rf"\A{any_word([value])}\z", (value,))
+def equals(*values: str) -> Match:
+    return _any_of("equal_null", values)
 
 
-def starts_with(*prefixes: str, excluding: tuple[str, ...] = ()) -> Match:
-    """Starts with one of `prefixes` and holds none of `excluding`."""
-    guard = f"(?!(?s:.*){any_word(excluding)})" if excluding else ""
-    return Match(rf"\A{guard}{any_word(prefixes)}", prefixes)
+def starts_with(*prefixes: str) -> Match:
+    return _any_of("startswith", prefixes)
 
 
 def contains(*fragments: str) -> Match:
-    return Match(any_word(fragments), fragments)
+    return _any_of("contains", fragments)
+
+
+def matches(pattern: str, fragments: tuple[str, ...] = ("",)) -> Match:
+    """Holds a match of a Java pattern; naming `fragments` as in `Match` makes the search faster."""
+    return Match(lambda text: f"regexp_like({text}, {sql_string('(?U)' + pattern)})", fragments)
 
 
 def mentions(*words: str) -> Match:
     """Contains one of `words` in any case, even inside a longer word."""
-    return Match(f"(?i){any_word(words)}", words)
+    return matches(f"(?i){any_word(words)}", words)
 
 
 def has_token(*tokens: str) -> Match:
     """One of `tokens` is in the white-space separated list, as for `class` and `rel`."""
-    return Match(rf"(?<!\S){any_word(tokens)}(?!\S)", tokens)
+    quick, exact = contains(*tokens), matches(rf"(?<!\S){any_word(tokens)}(?!\S)")
+    return Match(lambda text: f"({quick.sql(text)} AND {exact.sql(text)})", tokens)
+
+
+def _any_of(function: str, values: tuple[str, ...]) -> Match:
+    def sql(text: str) -> str:
+        tests = " OR ".join(f"{function}({text}, {sql_string(value)})" for value in values)
+        return f"({tests or 'false'})"
+
+    return Match(sql, values)
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,9 @@ from placemill.settings import Site
 _SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*:"
 _ORIGIN = rf"{_SCHEME}//[^/?#]+"
 
+# Most links: a path from the site's root in which no segment starts with a dot.
+_PLAIN_PATH = r"\A(?!//)(?:/(?!\.)[^/]*+)++\z"
+
 
 def place_id_of(url: Column | str, site: Site) -> Column:
     """The digits right after the URL's first link marker; null without any or beyond 64 bits."""
@@ -41,7 +44,8 @@ def absolute_url(href: Column | str, page_url: Column | str) -> Column:
         .otherwise(F.concat(origin, page_folder, F.lit("/"), href))
     )
     return (
-        F.when(_matches(href, _SCHEME) | ~_matches(page_url, _ORIGIN), F.concat(href))
+        F.when(_matches(href, _PLAIN_PATH), F.concat(origin, href))
+        .when(_matches(href, _SCHEME) | ~_matches(page_url, _ORIGIN), F.concat(href))
         .when(_matches(href, r"\A\?"), F.concat(_part(page_url, "([^?#]*)"), href))
         .when(_matches(href, r"\A(#|\z)"), F.concat(_part(page_url, "([^#]*)"), href))
         .when(_matches(F.concat_ws("/", page_url, href), r"/\."), _without_dot_segments(joined))

@@ -35,6 +35,7 @@ def join_in_lanes(
     lanes = f"least(ceil({size} / {ROWS_PER_LANE}), {MAX_LANES})"
     dealt = members.withColumn("_lane", F.expr(f"pmod(xxhash64({member}), {lanes})")).drop(size)
     visiting = rows.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
-    # A fixed partition count, since the input's size says nothing about the output's.
+    # The inputs' sizes say nothing about the output's, so neither coalesce nor broadcast them.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return visiting.repartition(tasks, key, "_lane").join(dealt, [key, "_lane"]).drop("_lane")
+    left, right = (side.repartition(tasks, key, "_lane") for side in (visiting, dealt))
+    return left.join(right.hint("merge"), [key, "_lane"]).drop("_lane")

@@ -44,6 +44,8 @@ _VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
+_NAME = r"[a-zA-Z][^\s/>]*+"
+
 # Every alternative also matches when the page ends inside it, which keeps the scan linear.
 _ATTRIBUTES = r"""[^>=/]*+(?:(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)|/(?!>))[^>=/]*+)*+"""
 _TOKEN = re.compile(
@@ -51,7 +53,7 @@ _TOKEN = re.compile(
       <(?: /[^>]*+>?
          | (?i: script(?=[\s/>]) {_ATTRIBUTES} > [^<]*+ (?:<(?!/script[\s/>])[^<]*+)*+ )
          | (?i: style(?=[\s/>]) {_ATTRIBUTES} > [^<]*+ (?:<(?!/style[\s/>])[^<]*+)*+ )
-         | [a-zA-Z][^\s/>]*+ {_ATTRIBUTES} /?>?
+         | {_NAME} {_ATTRIBUTES} /?>?
          | !--.*?(?:-->|\Z)
          | [!?][^>]*+>? )
     | (?: [^<]++ | <(?![a-zA-Z/!?]) )++
@@ -59,15 +61,15 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _MARKUP = re.compile(r"<[a-zA-Z/!?]")
-_START_TAG = re.compile(rf"<([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(/?)>(.*)", re.ASCII | re.DOTALL)
-_END_TAG = re.compile(r"</([a-zA-Z][^\s/>]*+)", re.ASCII)
+_START_TAG = re.compile(rf"<({_NAME})({_ATTRIBUTES})(/?)>(.*)", re.ASCII | re.DOTALL)
+_END_TAG = re.compile(rf"</({_NAME})", re.ASCII)
 _COMMENT = re.compile(r"<!--(.*)-->", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&#?\w++[;=]?", re.ASCII)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _PAGES_PER_BATCH = 2048
-_OPEN, _CLOSE, _EMPTY, _STRING = range(4)
+_OPEN, _CLOSE, _OTHER = range(3)
 
 
 class Need(NamedTuple):
@@ -153,12 +155,8 @@ def _nest(page: str, tokens: "_Tokens", whole: bool) -> tuple[list[int], list[in
     open_count = defaultdict(int)
     in_subtree = False
     for source in _TOKEN.findall(page) if whole else tokens.skim(page, stack):
-        role, tag, pick, inner = tokens[source]
-        if role == _OPEN and (whole or inner or stack):
-            stack.append((tag, len(picks) if inner else None, in_subtree))
-            open_count[tag] += 1
-            in_subtree = in_subtree or inner
-        elif role == _CLOSE:
+        role, tag, subtree, anywhere, in_subtrees = tokens[source]
+        if role == _CLOSE:
             if not (whole or open_count[tag]):
                 return _nest(page, tokens, whole=True)
             closed = None
@@ -167,10 +165,14 @@ def _nest(page: str, tokens: "_Tokens", whole: bool) -> tuple[list[int], list[in
                 open_count[closed] -= 1
                 if at is not None:
                     spans[at] = len(picks) - at - 1
-        if pick is not None and (in_subtree or inner or role != _STRING):
-            has_code = role == _EMPTY and inner is not None
-            picks += (pick, inner) if has_code else (pick,)
-            spans += (1, 0) if has_code else (0,)
+            continue
+        if role == _OPEN and (whole or subtree or stack):
+            stack.append((tag, len(picks) if subtree else None, in_subtree))
+            open_count[tag] += 1
+            in_subtree = in_subtree or subtree
+        if needed := in_subtrees if in_subtree else anywhere:
+            picks += needed
+            spans += (0,) if len(needed) == 1 else (1, 0)
     for _, at, _ in stack:
         if at is not None:
             spans[at] = len(picks) - at - 1
@@ -180,9 +182,9 @@ def _nest(page: str, tokens: "_Tokens", whole: bool) -> tuple[list[int], list[in
 class _Tokens(dict):
     """The meaning of each piece of source, worked out once: pages of a site share most markup.
 
-    A meaning is (role, tag, pick, inner). `pick` is the piece's index in `nodes`, or None if it is
-    not needed. `inner` says of an opening tag that its subtree is needed, and of a string that it
-    is needed wherever it stands; for a script or style element it is the pick of the contents.
+    A meaning is the piece's role, its tag, whether its subtree is needed, and the indexes in
+    `nodes` of what it gives anywhere and what it gives inside a needed subtree. Only a script or
+    style gives two nodes, the element and its contents.
     """
 
     def __init__(self, needs: tuple[Need, ...], trim: bool) -> None:
@@ -190,13 +192,12 @@ class _Tokens(dict):
         self.reads_strings = any(need.strings for need in needs)
         self._trim = trim
         self._string_test = _finder(part for n in needs if n.strings for part in n.fragments)
-        self._needs = {need: _finder(need.fragments) for need in needs if not need.strings}
-        starts = dict.fromkeys(
-            (re.escape(need.tag) if need.tag else r"[a-z][^\s/>]*+")
-            + (r"[\s/]" if need.attribute else r"[\s/>]")
-            for need in self._needs
-        )
-        unneeded = f"(?:(?!<(?i:{'|'.join(starts)}))(?:{_TOKEN.pattern}))*+"
+        self._tests = defaultdict(list)
+        starts = set()
+        for tag, attribute, fragments, subtree, _ in (need for need in needs if not need.strings):
+            self._tests[tag].append((attribute, _finder(fragments), subtree))
+            starts.add((re.escape(tag) if tag else _NAME) + (r"[\s/]" if attribute else r"[\s/>]"))
+        unneeded = f"(?:(?!<(?i:{'|'.join(sorted(starts))}))(?:{_TOKEN.pattern}))*+"
         self._next_needed = re.compile(f"{unneeded}({_TOKEN.pattern})", _TOKEN.flags)
 
     def skim(self, page: str, stack: list) -> Iterator[str]:
@@ -210,13 +211,13 @@ class _Tokens(dict):
         if start := _START_TAG.match(source):
             meaning = self._element(*start.groups())
         elif not _MARKUP.match(source):
-            meaning = self._string("text", _decoded(source))
+            meaning = _OTHER, None, False, *self._string("text", _decoded(source))
         elif end := _END_TAG.match(source):
-            meaning = _CLOSE, end[1].lower(), None, None
+            meaning = _CLOSE, end[1].lower(), False, (), ()
         elif comment := _COMMENT.fullmatch(source):
-            meaning = self._string("comment", comment[1])
+            meaning = _OTHER, None, False, *self._string("comment", comment[1])
         else:
-            meaning = _STRING, None, None, None
+            meaning = _OTHER, None, False, (), ()
         self[source] = meaning
         return meaning
 
@@ -227,23 +228,23 @@ class _Tokens(dict):
             attrs = {key: _ENTITY.sub(_attribute_entity, value) for key, value in attrs.items()}
         subtrees = [
             subtree
-            for (wanted, key, _, subtree, _), test in self._needs.items()
-            if wanted in (None, tag) and (not key or key in attrs and test(attrs[key].casefold()))
+            for key, test, subtree in self._tests[tag] + self._tests[None]
+            if key is None or (key in attrs and test(attrs[key].casefold()))
         ]
-        pick = self._add("element", tag, attrs, None) if subtrees else None
-        if not (self_closed or tag in _VOID_TAGS or tag in ("script", "style")):
-            return _OPEN, tag, pick, any(subtrees)
-        contents = self._string("code", code if self.reads_strings else "")
-        return (_EMPTY, tag, pick, contents[2]) if subtrees else contents
+        picks = self._add("element", tag, attrs, None) if subtrees else ()
+        if code and self.reads_strings:
+            picks += self._string("code", code)[0]
+        is_empty = self_closed or tag in _VOID_TAGS or tag in ("script", "style")
+        return _OTHER if is_empty else _OPEN, tag, any(subtrees), picks, picks
 
-    def _string(self, kind: str, text: str) -> tuple:
+    def _string(self, kind: str, text: str) -> tuple[tuple, tuple]:
         text = text.strip(WHITE_SPACE) if self._trim else text
-        pick = self._add(kind, None, None, text) if text else None
-        return _STRING, None, pick, self.reads_strings and bool(self._string_test(text.casefold()))
+        picks = self._add(kind, None, None, text) if text else ()
+        return picks if self.reads_strings and self._string_test(text.casefold()) else (), picks
 
-    def _add(self, *node: object) -> int:
+    def _add(self, *node: object) -> tuple[int]:
         self.nodes.append(node)
-        return len(self.nodes) - 1
+        return (len(self.nodes) - 1,)
 
 
 def _finder(fragments: Iterable[str]) -> Callable[[str], re.Match | None]:

@@ -21,6 +21,13 @@ SLICE_ROWS = 65_536
 _PARTITION_STEP = 1 << 33
 
 
+def sort_evenly(table: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Sort the rows of a stored table so that even a run of equal ones is shared between tasks."""
+    marked, keys = table.withColumn("_tie", F.monotonically_increasing_id()), [*order, "_tie"]
+    ranges = marked.repartitionByRange(tasks, *keys) if tasks else marked.repartitionByRange(*keys)
+    return ranges.drop("_tie").sortWithinPartitions(*order)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, by `order` with nulls first.
 

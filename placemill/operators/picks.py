@@ -1,7 +1,8 @@
 """Pick the best rows of each group. Every task keeps only its own best before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,3 +33,17 @@ def first_rows(
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, number).where(f"{name} <= {count}")
+
+
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """A stream's first row for each key, where rows with the same key are copies.
+
+    Spark's streaming deduplication shuffles every copy, so those that lie together go first.
+    """
+
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_in_batch, stream.schema.toNullable()).dropDuplicates([key])

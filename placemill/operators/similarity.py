@@ -17,7 +17,6 @@ ship_with_tasks(__name__)
 # Two sets of similarity 0.8 share a band with probability 1 - (1 - 0.8^8)^32, which is 99.7%.
 BANDS = 32
 HASHES_PER_BAND = 8
-CROWDED_BUCKET = 32
 
 
 def overlapping_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -122,24 +121,49 @@ def near_duplicates(items: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets that share a band. The sets of crowded buckets go through the exact join."""
-    band_hashes = F.arrow_udf(_band_hashes, "ARRAY<BIGINT>")
-    bands = band_hashes(F.expr("transform(tokens, token -> xxhash64(block, token))"))
+    """Pairs of sets that share a MinHash band and one of their rarest tokens, and look alike.
+
+    Only the bands can lose a similar pair. The rare token breaks up the crowded buckets that form
+    wherever a band is made of common tokens alone. Each token also flips one of the 64 bits of its
+    set's `parity`, so two sets differ in at least as many tokens as their parities do in bits.
+    """
+    hashes = F.expr("transform(tokens, token -> xxhash64(block, token))")
+    bands = F.arrow_udf(_band_hashes, "ARRAY<BIGINT>")(hashes)
     entries = sets.select("set_id", F.explode(bands).alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    shared = stage(lookup(entries, sizes, ["bucket"], "inner"))
 
-    roomy = shared.where(f"count <= {CROWDED_BUCKET}").select("bucket", "set_id")
-    pairs = roomy.toDF("bucket", "set_a").join(roomy.toDF("bucket", "set_b"), "bucket")
-    pairs = pairs.where("set_a < set_b").drop("bucket")
+    tokens = sets.select("set_id", F.explode(hashes).alias("token"))
+    spare = f"count(*) * {threshold.denominator - threshold.numerator} DIV {threshold.denominator}"
+    figures = [
+        f"slice(sort_array(collect_list(struct(count, token))).token, 1, int({spare}) + 1) AS rare",
+        "struct(count(*) AS size, bit_xor(shiftleft(1L, int(token & 63))) AS parity) AS outline",
+    ]
+    counted = lookup(tokens, tokens.groupBy("token").count(), ["token"])
+    refined = (
+        _in_shared_buckets(entries)
+        .join(counted.groupBy("set_id").agg(*map(F.expr, figures)), "set_id")
+        .selectExpr("*", "explode(rare) AS token")
+        .selectExpr("set_id", "outline", "xxhash64(bucket, token) AS bucket")
+    )
+    buckets = _in_shared_buckets(refined)
 
-    crowded = shared.where(f"count > {CROWDED_BUCKET}")
-    if not crowded.isEmpty():
-        members = sets.join(crowded, "set_id", "left_semi").selectExpr(
-            "set_id", "explode(transform(tokens, token -> concat(block, ':', token))) AS token"
-        )
-        pairs = pairs.union(overlapping_sets(stage(members), threshold).select("set_a", "set_b"))
-    return pairs.distinct()
+    def side(name: str) -> DataFrame:
+        return buckets.selectExpr("bucket", "count", f"set_id AS set_{name}", f"outline AS {name}")
+
+    most_shared = "(a.size + b.size - bit_count(a.parity ^ b.parity)) DIV 2"
+    return (
+        join_in_lanes(side("a"), side("b"), "bucket", "count", "set_b")
+        .where("set_a < set_b")
+        .where(_at_least(most_shared, threshold / (1 + threshold), "a.size + b.size"))
+        .select("set_a", "set_b")
+        .distinct()
+    )
+
+
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries of the buckets that hold more than one, with the bucket's `count`."""
+    entries = stage(entries)
+    sizes = entries.groupBy("bucket").count().where("count > 1")
+    return lookup(entries, sizes, ["bucket"], "inner")
 
 
 def _band_hashes(token_hashes: pa.Array) -> pa.Array:

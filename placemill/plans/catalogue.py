@@ -16,6 +16,7 @@ from placemill.functions.selectors import Field, first_of
 from placemill.functions.text import sql_string
 from placemill.functions.urls import filename_id
 from placemill.operators.joins import lookup
+from placemill.operators.ordered import sort_evenly
 from placemill.plans.page_fields import address_clues, read_fields_or_error, with_body_address
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.exports import read_csv, write_csv
@@ -145,7 +146,7 @@ def table_report(parsed: DataFrame, defaults: Mapping[str, str], *measures: str)
 def store_table(commit: Commit, name: str, parsed: DataFrame) -> None:
     """Write the good rows as the table `name` and as CSV, and set the failed ones aside."""
     rows = _good_rows(parsed)
-    commit.write(name, rows.orderBy("crawl_id", "id", "filename"))
+    commit.write(name, sort_evenly(rows, ["crawl_id", "id", "filename"]))
     commit.write("errors", parsed.where("error IS NOT NULL").select(*FILE_KEY, "id", "error"))
     write_csv(rows, _headings(rows.columns[1:]), commit.folder(f"{name}_csv"))
 
@@ -244,7 +245,8 @@ def _publish(
         with store.commit() as commit:
             store_table(commit, name, parsed)
             commit.report |= report
-    elif report["tasks"]:
+        return store.read(name)
+    if report["tasks"]:
         log.warning("nothing written: all %s pages for %s failed", report["tasks"], name)
     else:
         log.warning("nothing written: there is no metadata or page to build %s from", name)

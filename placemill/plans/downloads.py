@@ -15,13 +15,19 @@ from placemill.operators.extract import extract
 from placemill.operators.joins import lookup
 from placemill.operators.picks import latest
 from placemill.plans.crawls import of_kind
-from placemill.plans.listing import numbered_links, page_summaries, store_url_lists, walk
+from placemill.plans.listing import (
+    numbered_links,
+    page_summaries,
+    read_walkable_pages,
+    store_url_lists,
+    walk,
+)
 from placemill.plans.url_lists import list_entries, read_lines
 from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
 from placemill.sources.exports import write_metadata
 from placemill.sources.scratch import stage
 from placemill.sources.store import Commit, job_store, totals
-from placemill.sources.tables import FILE_ID, ROW_ADDRESS, read_pages, read_table
+from placemill.sources.tables import FILE_ID, ROW_ADDRESS, read_table
 
 log = logging.getLogger(__name__)
 
@@ -153,9 +159,9 @@ def download_outcomes(
     return judge_downloads(list_entries(lines), read_table(spark, data_dir, "fetch_log"), site)
 
 
-def collector_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result pages of all collector crawls in a data folder."""
-    pages = read_pages(spark, data_dir, "listing_pages")
+def collector_pages(spark: SparkSession, data_dir: str, limits: WalkLimits) -> DataFrame:
+    """The walkable result pages of all collector crawls in a data folder."""
+    pages = read_walkable_pages(spark, data_dir, limits)
     return of_kind(pages, read_table(spark, data_dir, "crawls"), "collect")
 
 
@@ -198,8 +204,9 @@ def collect_and_download(
     limits: WalkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Run the collector: list the links, and store each plain response or else the browser's."""
+    pages = collector_pages(spark, data_dir, limits)
     with job_store(spark, out_dir, "collect_and_download").commit() as commit:
-        links = store_url_lists(commit, collector_pages(spark, data_dir), site, limits)
+        links = store_url_lists(commit, pages, site, limits)
         return store_collected_pages(commit, links, read_table(spark, data_dir, "fetch_log"), site)
 
 
@@ -213,7 +220,8 @@ def download_summary(
     downloads = download_outcomes(spark, data_dir, site).selectExpr(
         "crawl_id", "if(status = 'success', 'http', 'failed') AS source"
     )
-    links = numbered_links(walk(page_summaries(collector_pages(spark, data_dir), site), limits))
+    pages = collector_pages(spark, data_dir, limits)
+    links = numbered_links(walk(page_summaries(pages, site), limits))
     collected = choose_responses(links, read_table(spark, data_dir, "fetch_log"))
     figures = [
         "count(*) AS tasks",

@@ -32,7 +32,7 @@ def crawl_to_catalogue(
     store = job_store(spark, out_dir, "crawl_to_catalogue")
 
     def collect_links(commit: Commit) -> None:
-        store_url_lists(commit, collector_pages(spark, data_dir), site, limits)
+        store_url_lists(commit, collector_pages(spark, data_dir, limits), site, limits)
 
     def store_pages(commit: Commit) -> None:
         links = numbered_links(store.read("walked_pages"))

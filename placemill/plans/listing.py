@@ -16,7 +16,7 @@ from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
 from placemill.sources.exports import list_line, write_url_lists
 from placemill.sources.scratch import stage
 from placemill.sources.store import Commit, job_store, totals
-from placemill.sources.tables import read_pages
+from placemill.sources.tables import read_pages, read_table
 
 PAGE_KEY = ["crawl_id", "page_no"]
 
@@ -48,6 +48,24 @@ def _one_row_per_link(pages: DataFrame, site: Site) -> DataFrame:
     )
 
 
+def read_walkable_pages(spark: SparkSession, data_dir: str, limits: WalkLimits) -> DataFrame:
+    """The result pages, less those numbered beyond any that a walk could look at.
+
+    A crawl that runs far past the page cap would otherwise be parsed to its end for nothing.
+    """
+    pages = read_pages(spark, data_dir, "listing_pages")
+    numbers = read_table(spark, data_dir, "listing_pages").select(PAGE_KEY)
+    if numbers.where(f"page_no > {2 * limits.max_pages}").isEmpty():
+        return pages
+    in_reach = first_rows(numbers.distinct(), ["crawl_id"], ["page_no"], limits.max_pages + 1, "n")
+    return pages.where(f"page_no <= {in_reach.agg(F.max('page_no')).first()[0]}")
+
+
+def read_walks(spark: SparkSession, data_dir: str, site: Site, limits: WalkLimits) -> DataFrame:
+    """`walk` for all crawls of a data folder."""
+    return walk(page_summaries(read_walkable_pages(spark, data_dir, limits), site), limits)
+
+
 def page_summaries(pages: DataFrame, site: Site) -> DataFrame:
     """One row per captured page with what the stop rules look at."""
     parsed = read_links(pages, site, pager=["active_page", "can_advance"])
@@ -144,8 +162,7 @@ def crawl_walk(
     limits: WalkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Apply the collector's stop rules to each crawl, with links per page and the running total."""
-    kept = walk(page_summaries(read_pages(spark, data_dir, "listing_pages"), site), limits)
-    return kept.select(
+    return read_walks(spark, data_dir, site, limits).select(
         *PAGE_KEY, "step", "active_page", "first_link", "link_count", "running_links", "stop_reason"
     )
 
@@ -191,6 +208,7 @@ def collect_url_list(
     limits: WalkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Turn each crawl's result pages into its numbered list of place URLs, and write the lists."""
+    pages = read_walkable_pages(spark, data_dir, limits)
     with job_store(spark, out_dir, "collect_url_list").commit() as commit:
-        links = store_url_lists(commit, read_pages(spark, data_dir, "listing_pages"), site, limits)
+        links = store_url_lists(commit, pages, site, limits)
     return links.withColumn("line_text", list_line())

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from placemill.functions import body_fields
 from placemill.functions.dates import utc_week
 from placemill.functions.head_fields import DESCRIPTION_TAG, OG_TAG, og_source
-from placemill.functions.selectors import Match, block, combine, element, first_of, source_match
-from placemill.functions.text import any_word, first_group, plain_words, sql_string
+from placemill.functions.selectors import (
+    block,
+    combine,
+    contains,
+    element,
+    first_of,
+    mentions,
+    source_match,
+)
+from placemill.functions.text import first_group, plain_words, sql_string
 from placemill.operators.joins import lookup
 from placemill.operators.picks import first_rows
 from placemill.plans.page_fields import place_pages, read_fields
@@ -177,7 +185,7 @@ def selector_repair(
 def _texts_by_place(files: DataFrame, site: Site, known: dict[str, tuple[str, ...]]) -> DataFrame:
     """When each place showed each text, held by a known field or by a block of an unknown class."""
     fragments = [*site.about_classes, *(part for parts in known.values() for part in parts)]
-    unknown_class = Match(rf"(?is)\A(?!.*{any_word(fragments)})")
+    unknown_class = contains("").unless(mentions(*fragments))
     fields = {name: block(*parts).text() for name, parts in known.items()}
     fields["address"] = first_of(*reversed(body_fields.marked_address_rules(site)))
     blocks = element("div", class_=unknown_class).all_elements(text=True)

@@ -81,8 +81,8 @@ def paging_method_check(
     crawls = read_table(spark, data_dir, "crawls")
     by_path = page_urls(crawls, PATH_PAGING, 1, max_pages)
     by_parameter = page_urls(crawls, PARAMETER_PAGING, 0, max_pages)
-    first_place = {"first_place": place_links(site).attr("href").then(place_id_of, site)}
-    pages = read_pages(spark, data_dir, "probe_pages").select(*_PAGE, "html")
+    pages = read_links(read_pages(spark, data_dir, "probe_pages"), site, _PAGE)
+    first_place = place_id_of(F.get("links", 0), site).alias("first_place")
     verdict = """
         CASE WHEN pages_with_places < 2 THEN 'untested'
              WHEN first_places = 1 THEN 'ignored'
@@ -91,7 +91,7 @@ def paging_method_check(
     return (
         by_path.selectExpr(*_PAGE, "'path' AS method")
         .union(by_parameter.selectExpr(*_PAGE, "'parameter'"))
-        .join(extract(pages, first_place).distinct(), _PAGE, "left")
+        .join(pages.select(*_PAGE, first_place).distinct(), _PAGE, "left")
         .groupBy("crawl_id", "method")
         .agg(
             F.expr("count(first_place) AS pages_with_places"),

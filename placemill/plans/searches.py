@@ -10,7 +10,7 @@ from placemill.operators.joins import lookup
 from placemill.operators.ordered import preceding
 from placemill.operators.similarity import overlapping_sets
 from placemill.plans.crawls import SEARCH_ORDER, beside_previous_crawl
-from placemill.plans.listing import link_sightings, numbered_links, page_summaries, walk
+from placemill.plans.listing import link_sightings, numbered_links, read_walks
 from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
 from placemill.sources.scratch import stage
 from placemill.sources.tables import read_pages, read_table
@@ -25,7 +25,7 @@ def crawl_yield_alerts(
     least_share: float = 0.5,
 ) -> DataFrame:
     """Flag crawls that collected far fewer links than the median of the search's last runs."""
-    kept = walk(page_summaries(read_pages(spark, data_dir, "listing_pages"), site), limits)
+    kept = read_walks(spark, data_dir, site, limits)
     yields = kept.groupBy("crawl_id").agg(F.expr("sum(link_count) AS links_collected"))
     crawls = read_table(spark, data_dir, "crawls").select("crawl_id", "search_id", "started_at")
     sliced = SEARCH_ORDER.slice(yields.join(crawls, "crawl_id"))
@@ -47,7 +47,7 @@ def listing_rank_moves(
     limits: WalkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Track each place's position in a search's results from one crawl to the next."""
-    kept = walk(page_summaries(read_pages(spark, data_dir, "listing_pages"), site), limits)
+    kept = read_walks(spark, data_dir, site, limits)
     # A crawl keeps at most `max_pages` pages, so its places fit one window.
     ranks = (
         numbered_links(kept)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placemill.operators.ordered import sort_evenly
 from placemill.sources.filesystem import Location
 
 MAX_FOLDERS_SETTING = "spark.placemill.maxExportFolders"
@@ -97,10 +98,9 @@ def _in_list_order(rows: DataFrame, tie_breaker: str) -> tuple[DataFrame, bool]:
     most = int(settings.get(MAX_FOLDERS_SETTING, str(DEFAULT_MAX_FOLDERS)))
     order = ["crawl_id", "id", tie_breaker]
     if rows.select("crawl_id").distinct().limit(most + 1).count() > most:
-        return rows.orderBy(*order), True
+        return sort_evenly(rows, order), True
     # Here the work grows with the number of folders, not bytes, so small ranges are not coalesced.
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order), False
+    return sort_evenly(rows, order, tasks=int(settings.get("spark.sql.shuffle.partitions"))), False
 
 
 def _save(writer: DataFrameWriter, path: str, packed: bool) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placemill.operators.ordered import Ordering, next_present
-from placemill.operators.picks import latest
+from placemill.operators.picks import latest, once_each
 from placemill.plans.crawls import of_kind
 from placemill.plans.downloads import ATTEMPT_ORDER, COLLECTOR_ACCEPTS, IS_REFUSAL
 from placemill.sources.scratch import stage
@@ -61,10 +61,11 @@ def stream_fetch_health(
         **{name: f"count_if(outcome = '{name}')" for name in outcomes},
         "mean_elapsed_ms": "avg(elapsed_ms)",
     }
+    requests = stream_table(spark, data_dir, "fetch_log", pace.files_per_batch).selectExpr(
+        "fetch_id", "fetched_at", "client", "elapsed_ms", f"{outcome} AS outcome"
+    )
     windows = (
-        stream_table(spark, data_dir, "fetch_log", pace.files_per_batch)
-        .selectExpr("fetch_id", "fetched_at", "client", "elapsed_ms", f"{outcome} AS outcome")
-        .dropDuplicates(["fetch_id"])
+        once_each(requests, "fetch_id")
         .groupBy(F.window("fetched_at", f"{window_minutes} minutes"), "client")
         .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
         .selectExpr("window.start AS window_start", "client", *figures)
@@ -186,5 +187,5 @@ def stream_fetch_sessions(
         stretches = new.unionByName(store.rows_of("sessions", new, ["crawl_id"]))
         commit.upsert("sessions", merge_sessions(stretches, gap_minutes), ["crawl_id"])
 
-    run_stream(requests.dropDuplicates(["fetch_id"]).drop("fetch_id"), store, apply, pace)
+    run_stream(once_each(requests, "fetch_id").drop("fetch_id"), store, apply, pace)
     return store.read("sessions")

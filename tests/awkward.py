@@ -218,7 +218,7 @@ class _Maker(Random):
 
     def listing_pages(self):
         special = {
-            1: [self.result_page(n, f"/t/firm/{n % 9}", 1) for n in range(503)],
+            1: [self.result_page(n, f"/t/firm/{n % 9}", 1) for n in range(800)],
             2: [self.result_page(n, f"/t/firm/{place}", 1) for n, place in enumerate("1222234")],
             3: [self.result_page(1, "/t/firm/5", 1) for _ in range(5)],
             4: [None, "", '<b class="_l934xo5">1234567890</b>', '<a class="_1x4k6z7x">'],
