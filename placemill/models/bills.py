@@ -12,7 +12,7 @@ from placemill.models.training import load_or_train, split_by, words
 from placemill.plans.places import read_city_places
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.scratch import stage
-from placemill.sources.store import job_store, totals
+from placemill.sources.store import job_store
 
 # Few enough features for Spark to solve the regression exactly in one pass.
 VOCABULARY_SIZE = 512
@@ -85,7 +85,7 @@ def bill_model(
         bill = f"expm1(least(greatest(prediction, 0), {_LARGEST_LOG_BILL})) AS predicted_check"
         predictions = commit.write("predictions", model.transform(rows).selectExpr(*shown, bill))
         median = train.selectExpr("approx_percentile(double(avg_check), 0.5)").scalar()
-        commit.report |= totals(
+        commit.count(
             predictions.where("split = 'test'").withColumn("median", median),
             test_rows="count(*)",
             mean_error="avg(abs(predicted_check - avg_check))",

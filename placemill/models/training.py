@@ -35,5 +35,5 @@ def load_or_train(
     if model_dir:
         return PipelineModel.load(model_dir)
     if model := train():
-        model.save(commit.folder("model"))
+        commit.meanwhile(model.save, commit.folder("model"))
     return model

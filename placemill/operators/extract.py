@@ -15,6 +15,10 @@ def extract(pages: DataFrame, fields: Mapping[str, Field], trim: bool = True) ->
     Catalyst can't prune columns or push filters through the parser, so select and filter first.
     `trim` is as in `parse_html`.
     """
+    carried = [name for name in pages.columns if name != "html"]
+    if taken := sorted(fields.keys() & carried):
+        raise ValueError(f"the pages already have columns named {', '.join(taken)}")
+
     searches = dict.fromkeys(search for field in fields.values() for search in field.searches)
     names = {search: f"_search_{number}" for number, search in enumerate(searches)}
     on_source = {name: F.expr(search.sql) for search, name in names.items() if not search.needs}
@@ -26,7 +30,6 @@ def extract(pages: DataFrame, fields: Mapping[str, Field], trim: bool = True) ->
         searched = parse_html(searched, needs, trim).withColumns(on_nodes)
 
     found = {search: F.col(name) for search, name in names.items()}
-    carried = [name for name in pages.columns if name != "html"]
     return searched.select(
         *carried, *(field.column(found).alias(name) for name, field in fields.items())
     )

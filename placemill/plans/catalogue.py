@@ -146,9 +146,10 @@ def table_report(parsed: DataFrame, defaults: Mapping[str, str], *measures: str)
 def store_table(commit: Commit, name: str, parsed: DataFrame) -> None:
     """Write the good rows as the table `name` and as CSV, and set the failed ones aside."""
     rows = _good_rows(parsed)
-    commit.write(name, sort_evenly(rows, ["crawl_id", "id", "filename"]))
-    commit.write("errors", parsed.where("error IS NOT NULL").select(*FILE_KEY, "id", "error"))
-    write_csv(rows, _headings(rows.columns[1:]), commit.folder(f"{name}_csv"))
+    errors = parsed.where("error IS NOT NULL").select(*FILE_KEY, "id", "error")
+    commit.meanwhile(write_csv, rows, _headings(rows.columns[1:]), commit.folder(f"{name}_csv"))
+    commit.meanwhile(commit.write, name, sort_evenly(rows, ["crawl_id", "id", "filename"]))
+    commit.meanwhile(commit.write, "errors", errors)
 
 
 def build_catalogue(

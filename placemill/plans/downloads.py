@@ -1,6 +1,6 @@
 """The downloader and the collector's second half: pick each link's response and store the page.
 
-Responses are judged on narrow columns. Page bodies are looked up by id afterwards.
+Responses are assessed on narrow columns. Page bodies are looked up by id afterwards.
 """
 
 import logging
@@ -13,7 +13,7 @@ from placemill.functions.text import single_spaced
 from placemill.functions.urls import page_filename
 from placemill.operators.extract import extract
 from placemill.operators.joins import lookup
-from placemill.operators.picks import latest
+from placemill.operators.picks import earliest, latest
 from placemill.plans.crawls import of_kind
 from placemill.plans.listing import (
     numbered_links,
@@ -26,7 +26,7 @@ from placemill.plans.url_lists import list_entries, read_lines
 from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
 from placemill.sources.exports import write_metadata
 from placemill.sources.scratch import stage
-from placemill.sources.store import Commit, job_store, totals
+from placemill.sources.store import Commit, job_store
 from placemill.sources.tables import FILE_ID, ROW_ADDRESS, read_table
 
 log = logging.getLogger(__name__)
@@ -45,9 +45,10 @@ SHORT_ERROR_LENGTH = 50
 DOWNLOAD_ERRORS_SHOWN = 10
 
 _METADATA = ("crawl_id", "id", "filename", "url", "quick_name")
+_RESPONSE = ("fetch_id", "log_row")
 
 
-def judge_downloads(entries: DataFrame, fetch_log: DataFrame, site: Site) -> DataFrame:
+def assess_downloads(entries: DataFrame, fetch_log: DataFrame, site: Site) -> DataFrame:
     """For each list entry, the outcome of its latest plain request and that request's fetch_id."""
     failure = f"""
         CASE WHEN {DOWNLOADER_ACCEPTS} THEN NULL
@@ -107,7 +108,8 @@ def store_collected_pages(
     commit: Commit, links: DataFrame, fetch_log: DataFrame, site: Site
 ) -> DataFrame:
     """Store the page and metadata of each link that got a response; returns a row per link."""
-    choices = commit.write("choices", choose_responses(links, fetch_log))
+    choices = commit.write("choices", _with_log_row(choose_responses(links, fetch_log), fetch_log))
+    commit.count(choices, downloaded="count(fetch_id)", errors="count_if(source != 'http')")
     chosen = choices.where("source != 'failed'").withColumn("filename", page_filename("id", site))
     columns = ["crawl_id", "id", "source", "url", "filename"]
     pages = _store_bodies(commit, chosen, fetch_log).selectExpr(
@@ -121,42 +123,41 @@ def store_collected_pages(
         "quick_name", raw_heading("html", COLLECTOR_TAGS, site)
     )
     metadata = _store_metadata(commit, from_http.drop("html").unionByName(from_browser))
-
-    commit.report |= totals(
-        choices, downloaded="count_if(source != 'failed')", errors="count_if(source != 'http')"
-    )
     failed = choices.where("source = 'failed'")
     results = metadata.unionByName(failed, allowMissingColumns=True)
     return results.select(*columns, "quick_name", "body_chars")
 
 
+def _with_log_row(responses: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Add the address of one log row with each fetch_id, so no body is moved to drop its copies."""
+    rows = fetch_log.selectExpr("fetch_id", f"{ROW_ADDRESS} AS log_row")
+    return lookup(responses, earliest(rows, ["fetch_id"], ["log_row"]), ["fetch_id"])
+
+
 def _store_bodies(commit: Commit, chosen: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """Write `chosen` with its responses' bodies, as a `page_files` table for the parsing jobs."""
-    # One copy of each repeated log row is picked by its address, so bodies move at most once.
-    rows = fetch_log.selectExpr(
-        "fetch_id", f"{ROW_ADDRESS} AS copy", "binary(body) AS content", "fetched_at AS saved_at"
+    """Write `chosen` with its log rows' bodies, as a `page_files` table for the parsing jobs."""
+    bodies = fetch_log.selectExpr(
+        "fetch_id", f"{ROW_ADDRESS} AS log_row", "binary(body) AS content", "fetched_at AS saved_at"
     )
-    first_copies = rows.groupBy("fetch_id").agg(F.expr("min(copy) AS copy"))
-    wanted = lookup(chosen, first_copies, ["fetch_id"])
-    pages = lookup(stage(wanted), rows, ["fetch_id", "copy"], "inner").drop("copy")
+    pages = lookup(chosen, bodies, _RESPONSE, "inner").drop("log_row")
     return commit.write("page_files", pages.selectExpr(f"{FILE_ID} AS file_id", "*"))
 
 
 def _store_metadata(commit: Commit, entries: DataFrame) -> DataFrame:
     unknown_time = F.expr("CAST(NULL AS TIMESTAMP)")
     metadata = commit.write("page_metadata", entries.withColumn("collected_at", unknown_time))
-    write_metadata(metadata.select(*_METADATA), commit.folder("metadata_json"))
+    commit.meanwhile(write_metadata, metadata.select(*_METADATA), commit.folder("metadata_json"))
     return metadata
 
 
 def download_outcomes(
     spark: SparkSession, data_dir: str, site: Site, lists_dir: str | None = None
 ) -> DataFrame:
-    """`judge_downloads` for the list files in `lists_dir`, or else for all downloader crawls."""
+    """`assess_downloads` for the list files in `lists_dir`, or else for all downloader crawls."""
     lines = read_lines(spark, data_dir, lists_dir)
     if lists_dir is None:
         lines = of_kind(lines, read_table(spark, data_dir, "crawls"), "download")
-    return judge_downloads(list_entries(lines), read_table(spark, data_dir, "fetch_log"), site)
+    return assess_downloads(list_entries(lines), read_table(spark, data_dir, "fetch_log"), site)
 
 
 def collector_pages(spark: SparkSession, data_dir: str, limits: WalkLimits) -> DataFrame:
@@ -172,28 +173,29 @@ def download_pages(
     site: Site = DEFAULT_SITE,
     lists_dir: str | None = None,
 ) -> DataFrame:
-    """Run the downloader: judge each listed URL's response, and store the pages with metadata.
+    """Run the downloader: check each listed URL's response, and store the pages with metadata.
 
     Where a list uses a number twice, the later line's page is the one stored under that name.
     `lists_dir` names list files to take instead, such as those that `resume_download` writes.
     """
-    outcomes = stage(download_outcomes(spark, data_dir, site, lists_dir))
-    counts = totals(outcomes, successes="count(filename)", errors="count(error)")
-    if not any(counts.values()):
+    assessed = download_outcomes(spark, data_dir, site, lists_dir)
+    fetch_log = read_table(spark, data_dir, "fetch_log")
+    outcomes = stage(_with_log_row(assessed, fetch_log))
+    if outcomes.isEmpty():
         log.warning("nothing written: no URL list to download has a valid line")
-        return outcomes.drop("fetch_id")
+        return outcomes.drop(*_RESPONSE)
 
     successes = outcomes.where("status = 'success'")
-    responses = successes.select("crawl_id", "filename", "line_no", "fetch_id")
+    responses = successes.select("crawl_id", "filename", "line_no", *_RESPONSE)
+    chosen = latest(responses, ["crawl_id", "filename"], ["line_no"])
     errors = outcomes.where("status = 'error'").orderBy("crawl_id", "id", "line_no")
     shown = errors.selectExpr("crawl_id", "id", f"left(error, {SHORT_ERROR_LENGTH}) AS message")
     with job_store(spark, out_dir, "download_pages").commit() as commit:
-        chosen = latest(responses, ["crawl_id", "filename"], ["line_no"])
-        _store_bodies(commit, chosen, read_table(spark, data_dir, "fetch_log"))
+        commit.meanwhile(_store_bodies, commit, chosen, fetch_log)
+        commit.count(outcomes, successes="count(filename)", errors="count(error)")
         _store_metadata(commit, successes.select(*_METADATA))
-        commit.report |= counts
         commit.report["first_errors"] = [row.asDict() for row in shown.take(DOWNLOAD_ERRORS_SHOWN)]
-    return outcomes.drop("fetch_id")
+    return outcomes.drop(*_RESPONSE)
 
 
 def collect_and_download(

@@ -10,7 +10,7 @@ from placemill.operators.ordered import Ordering, following, running_total
 from placemill.plans.downloads import ATTEMPT_ORDER, DOWNLOADER_ACCEPTS, IS_REFUSAL
 from placemill.plans.url_lists import list_entries, read_lines
 from placemill.settings import DEFAULT_SITE, Site
-from placemill.sources.store import job_store, totals
+from placemill.sources.store import job_store
 from placemill.sources.tables import read_table
 from placemill.sources.web import FetchPolicy, fetch
 
@@ -43,9 +43,7 @@ def fetch_pages_live(
         urls = urls.join(done, key, "left_anti")
     with store.commit() as commit:
         responses = commit.append("fetch_log", fetch(urls, policy))
-        commit.report |= totals(
-            responses, requests="count(*)", successes=f"count_if({DOWNLOADER_ACCEPTS})"
-        )
+        commit.count(responses, requests="count(*)", successes=f"count_if({DOWNLOADER_ACCEPTS})")
     return store.read("fetch_log")
 
 

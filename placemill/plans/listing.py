@@ -15,7 +15,7 @@ from placemill.operators.picks import first_rows
 from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
 from placemill.sources.exports import list_line, write_url_lists
 from placemill.sources.scratch import stage
-from placemill.sources.store import Commit, job_store, totals
+from placemill.sources.store import Commit, job_store
 from placemill.sources.tables import read_pages, read_table
 
 PAGE_KEY = ["crawl_id", "page_no"]
@@ -121,11 +121,10 @@ def numbered_links(kept: DataFrame) -> DataFrame:
 def store_url_lists(commit: Commit, pages: DataFrame, site: Site, limits: WalkLimits) -> DataFrame:
     """Walk the result pages, and write the collected links as a table and as list files."""
     kept = commit.write("walked_pages", walk(page_summaries(pages, site), limits))
-    write_url_lists(numbered_links(kept), commit.folder("url_lists"))
-    commit.report |= totals(
-        kept, pages_walked="count(*)", links_collected="coalesce(sum(link_count), 0)"
-    )
-    return numbered_links(kept)
+    links = numbered_links(kept)
+    commit.meanwhile(write_url_lists, links, commit.folder("url_lists"))
+    commit.count(kept, pages_walked="count(*)", links_collected="coalesce(sum(link_count), 0)")
+    return links
 
 
 def listing_links(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:

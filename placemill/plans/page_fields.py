@@ -19,7 +19,7 @@ from placemill.operators.extract import extract
 from placemill.operators.joins import lookup
 from placemill.operators.markup import parse_html
 from placemill.settings import DEFAULT_SITE, Site
-from placemill.sources.store import job_store, totals
+from placemill.sources.store import job_store
 from placemill.sources.tables import read_pages, read_table
 
 # SQL over a row of `page_files`. Bad bytes are never replaced: such a file has no text at all.
@@ -155,7 +155,7 @@ def place_facts(
     files = read_pages(spark, data_dir, "page_files")
     with job_store(spark, out_dir, "place_facts").commit() as commit:
         facts = commit.write("place_facts", read_facts(files, site, *head_fields.typed_facts(site)))
-        commit.report |= totals(facts, pages="count(*)", with_place="count(place_id)")
+        commit.count(facts, pages="count(*)", with_place="count(place_id)")
     return facts
 
 

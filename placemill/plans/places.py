@@ -130,8 +130,8 @@ def place_master_upsert(
     store = job_store(spark, out_dir, "place_master_upsert")
     files, crawls = read_pages(spark, data_dir, "page_files"), read_table(spark, data_dir, "crawls")
     with _new_pages(store, files, site, MASTER_FACTS) as (pages, commit):
-        placeless = pages.where("place_id IS NULL")
-        commit.append("set_aside", placeless.select("file_id", "crawl_id", "saved_at", "error"))
+        placeless = pages.where("place_id IS NULL").drop("place_id")
+        commit.meanwhile(commit.append, "set_aside", placeless)
         found = with_city(current_places(pages.where("place_id IS NOT NULL")), crawls)
         batch = found.select("place_id", "file_id", "city_id", *MASTER_FACTS, *_SIGHTINGS)
         stored = store.rows_of("places", pages, ["place_id"], like=batch)

@@ -13,11 +13,13 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,12 +32,15 @@ log = logging.getLogger(__name__)
 
 _MANIFEST = "_manifest.json"
 _COMMIT_FOLDER = re.compile(r"commit-([0-9]+)")
+_SIDE_JOBS = 4
 
 # This many increments of a table are merged into one, so it never has many parts to read.
 MERGE_FAN_IN = 8
 
 
 class Table(NamedTuple):
+    """One side of `Commit.sift`: a table's name and the columns that it keeps."""
+
     name: str
     columns: Sequence[str]
 
@@ -80,10 +85,13 @@ class Store:
     def commit(self) -> Iterator["Commit"]:
         """Everything written in the block becomes visible together, and only if the block ends."""
         self._last_number += 1
-        commit = Commit(self, _commit_folder(self._last_number))
-        yield commit
+        with ThreadPoolExecutor(_SIDE_JOBS) as threads:
+            commit = Commit(self, _commit_folder(self._last_number), threads)
+            yield commit
+        for side_job in commit.side_jobs:
+            side_job.result()
         manifest = {"report": commit.report, "outputs": commit.outputs}
-        text = json.dumps(manifest, ensure_ascii=False, indent=1)
+        text = json.dumps(manifest, ensure_ascii=False, indent=1, sort_keys=True)
         (self.root / f"{commit.name}/{_MANIFEST}").create_text(text)
         self.report, self.outputs = commit.report, commit.outputs
         log.info("committed %s/%s: %s", self.root.uri, commit.name, commit.report)
@@ -103,11 +111,22 @@ class Store:
 class Commit:
     """The writes of one commit. Add the job's figures to `report`."""
 
-    def __init__(self, store: Store, name: str) -> None:
+    def __init__(self, store: Store, name: str, threads: Executor) -> None:
         self.name = name
         self.report = dict(store.report)
         self.outputs = dict(store.outputs)
+        self.side_jobs: list[Future] = []
         self._store = store
+        self._threads = threads
+
+    def meanwhile(self, action: Callable, *arguments: object) -> None:
+        """Start a write that nothing else in the commit waits for; the commit itself does."""
+        in_session = inheritable_thread_target(self._store.spark)(action)
+        self.side_jobs.append(self._threads.submit(in_session, *arguments))
+
+    def count(self, rows: DataFrame, /, **aggregates: str) -> None:
+        """Add `totals` of `rows` to the report."""
+        self.meanwhile(lambda: self.report.update(totals(rows, **aggregates)))
 
     def folder(self, name: str) -> str:
         """The path for an output that is not a table, such as CSV files or a model."""

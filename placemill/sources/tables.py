@@ -1,10 +1,10 @@
 """The input tables: their declared schemas, and batch and stream readers for them.
 
 A data folder holds each table as `<name>.parquet`, which may be one file or a folder of files.
+Given several data folders, separated by commas, a table comes from the first that has it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from placemill.sources.filesystem import Location
 
@@ -36,37 +36,41 @@ ROW_ADDRESS = "struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index
 # By default Spark cuts no file into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+_ALSO_READS_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
+
 
 class InputError(Exception):
     """An input is missing or doesn't have the expected shape."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return Location(spark, table_path(data_dir, name)).exists()
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies; raises `InputError` if it is missing."""
+    for folder in [data_dir, *str(data_dir).split(",")]:
+        if (table := Location(spark, folder) / f"{name}.parquet").exists():
+            return table.uri
+    raise InputError(f"there is no table {name} in {data_dir}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """Read a table with its declared schema. An `optional` table that is missing is empty."""
-    if has_table(spark, data_dir, name):
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    if optional:
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+    except InputError:
+        if not optional:
+            raise
         return spark.createDataFrame([], SCHEMAS[name]).limit(0)
-    raise InputError(f"there is no table {name} in {data_dir}")
 
 
 def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_table` for a table whose HTML will be parsed."""
-    return _spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return _spread_if_small(read_table(spark, data_dir, name), table_path(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table's files as they arrive."""
     # The file source accepts a table that is a single file only when it is named by a pattern.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
+    folder, _, table = table_path(spark, data_dir, name).rpartition("/")
+    pattern = f"{folder}/{{{table}}}"
     # By default it would ignore a file dated a week before the newest, however late it came.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
@@ -75,7 +79,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def stream_pages(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """`stream_table` for a table whose HTML will be parsed."""
     pages = stream_table(spark, data_dir, name, files_per_batch)
-    return _spread_if_small(pages, table_path(data_dir, name))
+    return _spread_if_small(pages, table_path(spark, data_dir, name))
 
 
 def _spread_if_small(pages: DataFrame, path: str) -> DataFrame:
@@ -97,13 +101,10 @@ def fingerprint(table: DataFrame) -> str:
 
 
 def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Raise `InputError` unless each table exists with all its declared columns and types."""
+    """Raise `InputError` unless each table exists and can be read with its declared columns."""
     for name in names:
-        declared = _column_types(read_table(spark, data_dir, name).schema)
-        found = _column_types(spark.read.parquet(table_path(data_dir, name)).schema)
-        if lacking := [column for column in declared if column not in found]:
+        declared = read_table(spark, data_dir, name).dtypes
+        stored = spark.read.parquet(table_path(spark, data_dir, name)).dtypes
+        readable = {*stored, *((column, _ALSO_READS_AS.get(kind)) for column, kind in stored)}
+        if lacking := [" ".join(column) for column in declared if column not in readable]:
             raise InputError(f"table {name} lacks the columns {', '.join(lacking)}")
-
-
-def _column_types(schema: StructType) -> list[str]:
-    return [column.simpleString() for column in schema]

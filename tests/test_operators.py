@@ -1,5 +1,6 @@
 """The general operators against windows and plain Python, on small inputs with hot keys."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
@@ -54,6 +55,13 @@ def test_rows_are_numbered_across_partitions(spark):
     assert_same_rows(rows_of(numbered), [(x, n) for n, x in enumerate(values, 1)])
 
 
+def test_a_run_of_equal_rows_is_sorted_by_many_tasks(spark):
+    rows = spark.range(0, 8000, numPartitions=4).selectExpr("if(id % 2 = 0, 4001, id) AS key")
+    found = rows_of(ordered.sort_evenly(rows, ["key"], 8).select("key", F.spark_partition_id()))
+    assert [key for key, _ in found] == sorted([*range(1, 8000, 2), *[4001] * 4000])
+    assert max(Counter(task for _, task in found).values()) < 2000
+
+
 def test_a_hot_key_is_split_even_between_aggregates(spark):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
     sizes = rows.groupBy("key").count()

@@ -95,6 +95,8 @@ def test_the_downloader_stores_pages_that_the_catalogue_job_reads(spark, run, aw
 
     commit_folder = Path(store.folder("page_files")).parent
     assert run("build_catalogue", commit_folder).report["rows"] == len(good)
+    with_cities = f"{commit_folder},{awkward.folder}"
+    assert run("build_contact_table", with_cities).report["rows"] == len(good)
 
 
 def test_the_collector_counts_a_recovered_link_twice_and_stores_it_once(run, awkward):

@@ -46,6 +46,13 @@ def test_upserts_replace_whole_keys_and_survive_merging(spark, tmp_path, monkeyp
     assert rows_of(store.rows_of("t", asked, ["key"])) == [(1, 2)]
 
 
+def test_a_failing_side_job_fails_the_commit(spark, tmp_path):
+    with pytest.raises(Exception, match="BY_ZERO"), Store(spark, tmp_path).commit() as commit:
+        commit.write("table", spark.range(3))
+        commit.count(spark.range(3), broken="sum(1 / id)")
+    assert "table" not in Store(spark, tmp_path)
+
+
 def test_two_writers_cannot_both_commit(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     with first.commit() as commit:
