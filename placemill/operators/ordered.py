@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from placemill.sources.scratch import stage
 
-SLICE_ROWS = 65_536
+SLICE_ROWS = 8192
 
 # `monotonically_increasing_id` counts a partition's rows up from its index times this step.
 _PARTITION_STEP = 1 << 33

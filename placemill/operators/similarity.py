@@ -17,6 +17,7 @@ ship_with_tasks(__name__)
 # Two sets of similarity 0.8 share a band with probability 1 - (1 - 0.8^8)^32, which is 99.7%.
 BANDS = 32
 HASHES_PER_BAND = 8
+CROWDED_BUCKET = 32
 
 
 def overlapping_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -83,55 +84,53 @@ def near_duplicates(items: DataFrame, threshold: Fraction) -> DataFrame:
     items of one block pair up. Every pair is verified, and all with equal sets are found; others
     are proposed by MinHash bands tuned for thresholds of 0.8 and above.
     """
-    digest = F.expr("sha2(to_json(struct(block, sort_array(tokens) AS tokens)), 256)")
-    items = stage(items.withColumn("digest", digest))
-    sets = stage(
-        items.groupBy("digest", "block").agg(
-            F.expr("min(item_id) AS set_id"),
-            F.expr("count(*) AS copies"),
-            F.expr("first(tokens) AS tokens"),
+    hashed = stage(
+        items.selectExpr(
+            "item_id",
+            "block",
+            "sha2(to_json(struct(block, sort_array(tokens) AS tokens)), 256) AS digest",
+            "transform(tokens, token -> xxhash64(block, token)) AS tokens",
         )
     )
-
-    def side(name: str) -> DataFrame:
-        details = f"struct(digest, block, copies, tokens) AS {name}"
-        return sets.selectExpr(f"set_id AS set_{name}", details)
-
-    candidates = _candidates(sets, threshold)
-    compared = lookup(lookup(candidates, side("a"), ["set_a"]), side("b"), ["set_b"])
+    # Items with equal sets are compared as one, and only told apart again in the result.
+    figures = ["min(item_id) AS set_id", "count(*) AS copies", "first(tokens) AS tokens"]
+    sets = stage(hashed.groupBy("digest", "block").agg(*map(F.expr, figures)))
+    members = lookup(hashed, sets.select("digest", "set_id", "copies"), ["digest"])
+
+    compared = _candidates(sets, threshold)
+    for name in "ab":
+        side = sets.selectExpr(f"set_id AS set_{name}", f"struct(block, copies, tokens) AS {name}")
+        compared = lookup(compared, side, [f"set_{name}"], "inner")
     similar = (
         compared.withColumn("shared", F.expr("size(array_intersect(a.tokens, b.tokens))"))
-        .withColumn("either", F.expr("size(a.tokens) + size(b.tokens) - shared"))
-        .where(f"a.block = b.block AND {_at_least('shared', threshold, 'either')}")
-        .selectExpr("a.digest", "b.digest", "b.copies", "a.block", "shared / either")
+        .withColumn("sizes", F.expr("size(a.tokens) + size(b.tokens)"))
+        .where(_at_least("shared", threshold / (1 + threshold), "sizes"))
+        .selectExpr("set_a", "set_b", "b.copies", "a.block", "shared / (sizes - shared)")
     )
-    equal = sets.where("copies > 1").selectExpr("digest", "digest", "copies", "block", "1D")
-    set_pairs = similar.union(equal).toDF("digest_a", "digest_b", "copies", "block", "similarity")
+    equal = sets.where("copies > 1").selectExpr("set_id", "set_id", "copies", "block", "1D")
+    set_pairs = similar.union(equal).toDF("set_a", "set_b", "copies", "block", "similarity")
 
-    firsts = items.selectExpr("digest AS digest_a", "item_id AS a")
-    seconds = lookup(items, sets.select("digest", "copies"), ["digest"]).selectExpr(
-        "digest AS digest_b", "copies", "item_id AS b"
-    )
-    half = lookup(firsts, set_pairs, ["digest_a"], "inner")
+    firsts = members.selectExpr("set_id AS set_a", "item_id AS a")
+    seconds = members.selectExpr("set_id AS set_b", "copies", "item_id AS b")
+    halves = lookup(firsts, set_pairs, ["set_a"], "inner")
     return (
-        join_in_lanes(half, seconds, "digest_b", "copies", "b")
-        .where("digest_a != digest_b OR a < b")
+        join_in_lanes(halves, seconds, "set_b", "copies", "b")
+        .where("set_a != set_b OR a < b")
         .selectExpr("least(a, b) AS item_a", "greatest(a, b) AS item_b", "block", "similarity")
     )
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets that share a MinHash band and one of their rarest tokens, and look alike.
+    """Pairs of sets that share a MinHash band and pass two tests that no similar pair can fail.
 
-    Only the bands can lose a similar pair. The rare token breaks up the crowded buckets that form
-    wherever a band is made of common tokens alone. Each token also flips one of the 64 bits of its
-    set's `parity`, so two sets differ in at least as many tokens as their parities do in bits.
+    A band made of common tokens alone gives a crowded bucket, which is split by its sets' rarest
+    tokens. And each token flips one of the 64 bits of its set's `parity`, so two sets differ in at
+    least as many tokens as their parities do in bits.
     """
-    hashes = F.expr("transform(tokens, token -> xxhash64(block, token))")
-    bands = F.arrow_udf(_band_hashes, "ARRAY<BIGINT>")(hashes)
+    bands = F.arrow_udf(_band_hashes, "ARRAY<BIGINT>")("tokens")
     entries = sets.select("set_id", F.explode(bands).alias("bucket"))
 
-    tokens = sets.select("set_id", F.explode(hashes).alias("token"))
+    tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     spare = f"count(*) * {threshold.denominator - threshold.numerator} DIV {threshold.denominator}"
     figures = [
         f"slice(sort_array(collect_list(struct(count, token))).token, 1, int({spare}) + 1) AS rare",
@@ -141,7 +140,7 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     refined = (
         _in_shared_buckets(entries)
         .join(counted.groupBy("set_id").agg(*map(F.expr, figures)), "set_id")
-        .selectExpr("*", "explode(rare) AS token")
+        .selectExpr("*", f"explode(if(count > {CROWDED_BUCKET}, rare, array(0L))) AS token")
         .selectExpr("set_id", "outline", "xxhash64(bucket, token) AS bucket")
     )
     buckets = _in_shared_buckets(refined)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from placemill.functions.dates import utc_week
 from placemill.functions.urls import place_id_of
 from placemill.operators.joins import lookup
-from placemill.operators.ordered import Ordering, following, running_total
+from placemill.operators.ordered import Ordering, following, number_rows, running_total
 from placemill.plans.downloads import ATTEMPT_ORDER, DOWNLOADER_ACCEPTS, IS_REFUSAL
 from placemill.plans.url_lists import list_entries, read_lines
 from placemill.settings import DEFAULT_SITE, Site
-from placemill.sources.store import job_store
+from placemill.sources.store import job_store, totals
 from placemill.sources.tables import read_table
 from placemill.sources.web import FetchPolicy, fetch
 
@@ -32,8 +32,9 @@ def fetch_pages_live(
 ) -> DataFrame:
     """Request the listed URLs from the live site and add the outcomes to a stored fetch log.
 
-    A rerun asks again only for the URLs that have no good response in that log yet. `lists_dir`
-    names list files to take instead of `url_lines`, such as those that `collect_url_list` writes.
+    The log is committed in portions, so a stop or a lost executor repeats few requests, and a rerun
+    asks only for the URLs that have no good response in it yet. `lists_dir` names list files to
+    take instead of `url_lines`, such as those that `collect_url_list` writes.
     """
     store = job_store(spark, out_dir, "fetch_pages_live")
     key = ["crawl_id", "url"]
@@ -41,9 +42,14 @@ def fetch_pages_live(
     if "fetch_log" in store:
         done = store.read("fetch_log").where(DOWNLOADER_ACCEPTS).select(key)
         urls = urls.join(done, key, "left_anti")
-    with store.commit() as commit:
-        responses = commit.append("fetch_log", fetch(urls, policy))
-        commit.count(responses, requests="count(*)", successes=f"count_if({DOWNLOADER_ACCEPTS})")
+
+    queue = number_rows(urls, key, "turn")
+    for first in range(1, max(queue.count(), 1) + 1, policy.urls_per_commit):
+        portion = queue.where(f"turn >= {first} AND turn < {first + policy.urls_per_commit}")
+        with store.commit() as commit:
+            responses = commit.append("fetch_log", fetch(portion, policy))
+            added = totals(responses, requests="count(*)", good=f"count_if({DOWNLOADER_ACCEPTS})")
+            commit.report = {name: store.report.get(name, 0) + n for name, n in added.items()}
     return store.read("fetch_log")
 
 

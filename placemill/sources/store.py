@@ -65,7 +65,11 @@ class Store:
 
     def folder(self, name: str) -> str:
         """Where an output was last written."""
-        return f"{self.root.uri}/{self.outputs[name]['parts'][-1]['folder']}"
+        return self.folders(name)[-1]
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up an output, oldest first."""
+        return [f"{self.root.uri}/{part['folder']}" for part in self.outputs[name]["parts"]]
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table's current rows. Before its first commit it has none, in the shape of `like`."""

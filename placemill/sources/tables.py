@@ -1,12 +1,14 @@
 """The input tables: their declared schemas, and batch and stream readers for them.
 
 A data folder holds each table as `<name>.parquet`, which may be one file or a folder of files.
-Given several data folders, separated by commas, a table comes from the first that has it.
+A job's store can stand in for a data folder. Given several, separated by commas, a table comes from
+the first that has it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placemill.sources.filesystem import Location
+from placemill.sources.store import Store
 
 SCHEMAS = {
     "cities": "city_id BIGINT, slug STRING, city_name STRING",
@@ -43,18 +45,20 @@ class InputError(Exception):
     """An input is missing or doesn't have the expected shape."""
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """Where a table lies; raises `InputError` if it is missing."""
-    for folder in [data_dir, *str(data_dir).split(",")]:
+    for folder in dict.fromkeys([str(data_dir), *str(data_dir).split(",")]):
         if (table := Location(spark, folder) / f"{name}.parquet").exists():
-            return table.uri
+            return [table.uri]
+        if name in (store := Store(spark, folder)):
+            return store.folders(name)
     raise InputError(f"there is no table {name} in {data_dir}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """Read a table with its declared schema. An `optional` table that is missing is empty."""
     try:
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+        return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir, name))
     except InputError:
         if not optional:
             raise
@@ -63,15 +67,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
 
 def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_table` for a table whose HTML will be parsed."""
-    return _spread_if_small(read_table(spark, data_dir, name), table_path(spark, data_dir, name))
+    return _spread_if_small(read_table(spark, data_dir, name), table_paths(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table's files as they arrive."""
-    # The file source accepts a table that is a single file only when it is named by a pattern.
-    folder, _, table = table_path(spark, data_dir, name).rpartition("/")
+    """Read the files of a table in a data folder as they arrive."""
+    folder, _, table = table_paths(spark, data_dir, name)[0].rpartition("/")
+    if folder not in str(data_dir):
+        raise InputError(f"a stream can't follow the table {name} in a store")
+    # The file source accepts a table that is a single file only when it is named by a pattern. By
+    # default it would ignore a file dated a week before the newest, however late it came.
     pattern = f"{folder}/{{{table}}}"
-    # By default it would ignore a file dated a week before the newest, however late it came.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
@@ -79,17 +85,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def stream_pages(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """`stream_table` for a table whose HTML will be parsed."""
     pages = stream_table(spark, data_dir, name, files_per_batch)
-    return _spread_if_small(pages, table_path(spark, data_dir, name))
+    return _spread_if_small(pages, table_paths(spark, data_dir, name))
 
 
-def _spread_if_small(pages: DataFrame, path: str) -> DataFrame:
+def _spread_if_small(pages: DataFrame, paths: list[str]) -> DataFrame:
     """Deal a table with too few splits out to all cores; a large table is never shuffled for this.
 
     Pages compress well and cost far more to parse than to move.
     """
     spark = pages.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if Location(spark, path).is_smaller_than(cores * _SMALLEST_SPLIT_BYTES, files=cores):
+    size = cores * _SMALLEST_SPLIT_BYTES
+    if len(paths) == 1 and Location(spark, paths[0]).is_smaller_than(size, files=cores):
         return pages.repartition(cores)
     return pages
 
@@ -104,7 +111,7 @@ def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Raise `InputError` unless each table exists and can be read with its declared columns."""
     for name in names:
         declared = read_table(spark, data_dir, name).dtypes
-        stored = spark.read.parquet(table_path(spark, data_dir, name)).dtypes
+        stored = spark.read.parquet(*table_paths(spark, data_dir, name)).dtypes
         readable = {*stored, *((column, _ALSO_READS_AS.get(kind)) for column, kind in stored)}
         if lacking := [" ".join(column) for column in declared if column not in readable]:
             raise InputError(f"table {name} lacks the columns {', '.join(lacking)}")

@@ -46,6 +46,7 @@ class FetchPolicy:
     timeout_seconds: float = 15
     tasks: int = 8
     threads_per_task: int = 2
+    urls_per_commit: int = 100_000
     user_agent: str = "placemill"
     opener: Callable[[], OpenerDirector] = build_opener
 

@@ -93,9 +93,8 @@ def test_the_downloader_stores_pages_that_the_catalogue_job_reads(spark, run, aw
     entries = sorted((row[2], row[6], row[3], row[7]) for row in good if row[0] == 30)
     assert [tuple(json.loads(line).values()) for line in lines] == entries
 
-    commit_folder = Path(store.folder("page_files")).parent
-    assert run("build_catalogue", commit_folder).report["rows"] == len(good)
-    with_cities = f"{commit_folder},{awkward.folder}"
+    assert run("build_catalogue", store.root.uri).report["rows"] == len(good)
+    with_cities = f"{store.root.uri},{awkward.folder}"
     assert run("build_contact_table", with_cities).report["rows"] == len(good)
 
 

@@ -3,7 +3,6 @@
 import io
 import socket
 from email.message import Message
-from os.path import dirname
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
@@ -66,7 +65,7 @@ def test_a_list_split_between_tasks_keeps_its_order(spark, tmp_path):
 def test_imported_folders_serve_as_input_tables(spark, awkward, crawl_folders, tmp_path):
     files = JOBS["import_folders"](spark, crawl_folders, str(tmp_path))
     assert files.count() == sum(file.content is not None for file in awkward.page_files)
-    tables = dirname(job_store(spark, str(tmp_path), "import_folders").folder("page_files"))
+    tables = f"{tmp_path}/import_folders"
     assert {row[1] for row in rows_of(JOBS["parse_summary"](spark, tables))} == {"metadata", "scan"}
 
 
@@ -101,10 +100,16 @@ def test_every_outcome_of_a_request_is_logged_and_only_failures_are_retried(spar
         for n, url in enumerate([*outcomes] * 2)
     ]
     data = add_rows(tmp_path / "data", "url_lines", lines)
+    policy = FetchPolicy(opener=MadeUpSite, urls_per_commit=4)
     for _ in range(2):
-        log = JOBS["fetch_pages_live"](spark, data, str(tmp_path), FetchPolicy(opener=MadeUpSite))
+        log = JOBS["fetch_pages_live"](spark, data, str(tmp_path), policy)
 
     expected = [(url, *outcome) for url, outcome in outcomes.items()]
     found = log.select("url", "http_status", "final_url", "body", "error_kind")
     assert_same_rows(rows_of(found), expected + expected[1:])
     assert log.select("fetch_id").distinct().count() == 11
+    assert job_store(spark, str(tmp_path), "fetch_pages_live").report == {"requests": 11, "good": 1}
+
+    add_rows(data, "crawls", [{"crawl_id": 1, "kind": "download"}])
+    stored = JOBS["download_pages"](spark, f"{data},{tmp_path}/fetch_pages_live")
+    assert sorted(row[2] for row in rows_of(stored) if row[4] == "success") == [0, 6]
