@@ -20,7 +20,7 @@ from placemill.operators.joins import lookup
 from placemill.operators.markup import parse_html
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.store import job_store
-from placemill.sources.tables import read_pages, read_table
+from placemill.sources.tables import find_table, read_pages, read_table
 
 # SQL over a row of `page_files`. Bad bytes are never replaced: such a file has no text at all.
 IS_READABLE = "is_valid_utf8(CAST(content AS STRING))"
@@ -29,6 +29,8 @@ PAGE_ERROR = f"""
     CASE WHEN content IS NULL THEN 'file could not be read'
          WHEN NOT {IS_READABLE} THEN 'content is not valid UTF-8' END"""
 
+PAGE_COLUMNS = ("file_id", "crawl_id", "saved_at")
+
 # The order in which a place's pages replace each other.
 PAGE_ORDER = ("saved_at", "file_id")
 
@@ -62,7 +64,7 @@ def read_facts(files: DataFrame, site: Site, *facts: str, **more: Field) -> Data
     """Each readable file's ids, saved_at and place_id, the named typed facts and more fields."""
     typed = head_fields.typed_facts(site)
     fields = {name: typed[name] for name in ("place_id", *facts)} | more
-    return read_fields(files, fields, ["file_id", "crawl_id", "saved_at"])
+    return read_fields(files, fields, PAGE_COLUMNS)
 
 
 def place_pages(files: DataFrame, site: Site, *facts: str, **more: Field) -> DataFrame:
@@ -70,6 +72,16 @@ def place_pages(files: DataFrame, site: Site, *facts: str, **more: Field) -> Dat
     return read_facts(files, site, *facts, **more).where("place_id IS NOT NULL")
 
 
+def read_place_pages(
+    spark: SparkSession, data_dir: str, site: Site, *facts: str, **more: Field
+) -> DataFrame:
+    """`place_pages` of a data folder; nothing is parsed if a stored `place_facts` table will do."""
+    if not more and (stored := find_table(spark, data_dir, "place_facts")):
+        pages = spark.read.parquet(*stored).select(*PAGE_COLUMNS, "place_id", *facts)
+        return pages.where("place_id IS NOT NULL")
+    return place_pages(read_pages(spark, data_dir, "page_files"), site, *facts, **more)
+
+
 def address_clues(site: Site) -> dict[str, Field]:
     """The fields from which `with_body_address` picks the address."""
     rules = body_fields.marked_address_rules(site)
@@ -151,7 +163,10 @@ def og_facts(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> D
 def place_facts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Store the typed facts of every saved page, with nulls instead of default words."""
+    """Store the typed facts of every saved page, with nulls instead of default words.
+
+    Given this store among their inputs, jobs that need only these facts skip the parsing.
+    """
     files = read_pages(spark, data_dir, "page_files")
     with job_store(spark, out_dir, "place_facts").commit() as commit:
         facts = commit.write("place_facts", read_facts(files, site, *head_fields.typed_facts(site)))

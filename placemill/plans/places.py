@@ -13,7 +13,13 @@ from placemill.functions.text import null_if_empty
 from placemill.operators.ordered import Ordering, following, group_size, preceding, running_total
 from placemill.operators.picks import latest
 from placemill.plans.crawls import beside_previous_crawl, with_city
-from placemill.plans.page_fields import PAGE_ORDER, place_pages, read_fields_or_error
+from placemill.plans.page_fields import (
+    PAGE_COLUMNS,
+    PAGE_ORDER,
+    place_pages,
+    read_fields_or_error,
+    read_place_pages,
+)
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.scratch import stage, staging_scope
 from placemill.sources.store import Commit, Store, job_store
@@ -48,8 +54,7 @@ def read_places(
     spark: SparkSession, data_dir: str, site: Site, *facts: str, **more: Field
 ) -> DataFrame:
     """`current_places` of a data folder, reading only the named facts and any more fields."""
-    files = read_pages(spark, data_dir, "page_files")
-    return current_places(place_pages(files, site, *facts, **more))
+    return current_places(read_place_pages(spark, data_dir, site, *facts, **more))
 
 
 def read_city_places(
@@ -116,7 +121,7 @@ def _new_pages(
             # The ids are compared on their own, so that a small batch moves none of the contents.
             unseen = files.select("file_id").join(store.read("pages"), "file_id", "left_anti")
             files = files.join(stage(unseen), "file_id", "left_semi")
-        parsed = read_fields_or_error(files, fields, ["file_id", "crawl_id", "saved_at"])
+        parsed = read_fields_or_error(files, fields, PAGE_COLUMNS)
         yield commit.append("pages", parsed), commit
 
 
@@ -158,7 +163,7 @@ def place_history(
 
 def crawl_diff(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Compare each saved crawl with the one before it: places added, removed and changed."""
-    pages = place_pages(read_pages(spark, data_dir, "page_files"), site, *TRACKED_FACTS)
+    pages = read_place_pages(spark, data_dir, site, *TRACKED_FACTS)
     places = latest(pages, ["crawl_id", "place_id"], PAGE_ORDER)
     crawls = read_table(spark, data_dir, "crawls").where("kind = 'saved'")
     changed = ", ".join(f"if(now.{n} <=> before.{n}, NULL, '{n}')" for n in TRACKED_FACTS)
@@ -199,7 +204,7 @@ def opening_hours(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE)
 def review_growth(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Follow each place's review count and rating month by month."""
     pages = (
-        place_pages(read_pages(spark, data_dir, "page_files"), site, "reviews", "rating")
+        read_place_pages(spark, data_dir, site, "reviews", "rating")
         .where("reviews IS NOT NULL")
         .withColumn("month_start", utc_month("saved_at"))
     )

@@ -12,7 +12,7 @@ from placemill.operators.ordered import number_rows
 from placemill.operators.picks import earliest, latest
 from placemill.plans.crawls import of_kind
 from placemill.plans.listing import SIGHTING_ORDER, link_sightings
-from placemill.plans.page_fields import PAGE_TEXT, place_pages
+from placemill.plans.page_fields import PAGE_TEXT, read_place_pages
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources import folders
 from placemill.sources.exports import write_url_list, write_url_lists
@@ -124,7 +124,7 @@ def refresh_url_list(
     """
     sightings = link_sightings(read_pages(spark, data_dir, "listing_pages"), site)
     listed = latest(sightings, ["place_id"], SIGHTING_ORDER).select("place_id", "url")
-    pages = place_pages(read_pages(spark, data_dir, "page_files"), site)
+    pages = read_place_pages(spark, data_dir, site)
     saved = pages.groupBy("place_id").agg(F.expr("max(saved_at) AS last_saved"))
 
     fresh_since = read_table(spark, data_dir, "listing_pages").selectExpr(

@@ -45,24 +45,28 @@ class InputError(Exception):
     """An input is missing or doesn't have the expected shape."""
 
 
-def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """Where a table lies; raises `InputError` if it is missing."""
+def find_table(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The paths that make up a table; none if it is missing."""
     for folder in dict.fromkeys([str(data_dir), *str(data_dir).split(",")]):
         if (table := Location(spark, folder) / f"{name}.parquet").exists():
             return [table.uri]
         if name in (store := Store(spark, folder)):
             return store.folders(name)
+    return []
+
+
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """`find_table` for a table that must exist."""
+    if paths := find_table(spark, data_dir, name):
+        return paths
     raise InputError(f"there is no table {name} in {data_dir}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """Read a table with its declared schema. An `optional` table that is missing is empty."""
-    try:
-        return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir, name))
-    except InputError:
-        if not optional:
-            raise
+    if optional and not find_table(spark, data_dir, name):
         return spark.createDataFrame([], SCHEMAS[name]).limit(0)
+    return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir, name))
 
 
 def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -149,6 +149,12 @@ def test_the_catalogue_reports_its_completeness(run, awkward):
         assert report[f"with_{field}"] == sum(row[4] for row in measured["catalogue", field]) > 0
 
 
+def test_reports_run_from_stored_facts_without_the_pages(spark, run, awkward, tmp_path):
+    inputs = f"{run('place_facts').root.uri},{add_rows(tmp_path, 'crawls', awkward.crawls)}"
+    for job in ("top_places", "crawl_diff"):
+        assert_same_rows(rows_of(JOBS[job](spark, inputs)), expected_rows(job, awkward))
+
+
 def test_a_reparse_takes_any_declared_fields(run):
     fields = {"links": element("a").count(), "footer": element("footer").text()}
     rows = run("reparse_extra_fields", fields=fields).read("extra_fields")
