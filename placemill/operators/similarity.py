@@ -52,6 +52,8 @@ def overlapping_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = side(prefix(prefixes, 2 * threshold / (1 + threshold)), "small")
     meetings = join_in_lanes(side(prefixes, "large"), smaller, "token", "frequency", "small")
 
+    # A pair shares at most the tokens that met and those ranked after them; only if that is enough
+    # are its shared tokens counted.
     pair = ["small", "large", "small_size", "large_size"]
     enough = _at_least("shared", threshold / (1 + threshold), "small_size + large_size")
     candidates = (

@@ -83,8 +83,10 @@ def _read_files(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
     uri = re.sub("^s3a:", "s3:", root) if urlsplit(root).scheme else abspath(root)
     files, top = fs.FileSystem.from_uri(uri)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    children = files.get_file_info(fs.FileSelector(top))
+    children = files.get_file_info(fs.FileSelector(top, allow_not_found=True))
     paths = pa.array([child.path for child in children if not child.is_file], pa.string())
+    if not len(paths):
+        raise InputError(f"there are no crawl folders in {root}")
     listed = (
         spark.createDataFrame(pa.table({"path": paths}))
         .repartition(tasks, "path")

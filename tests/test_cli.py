@@ -55,6 +55,8 @@ def test_mistakes_end_with_a_message(spark, tmp_path, capsys):
     places = ["--input", str(tmp_path), "--output", str(tmp_path)]
     assert cli.main(["download_pages", *places]) == 1
     assert "there is no table url_lines" in capsys.readouterr().err
+    assert cli.main(["import_folders", *places]) == 1
+    assert "there are no crawl folders" in capsys.readouterr().err
     for setting, message in ("limits.pages=3", "limits.max_pages"), ("limits.max_pages=x", "int"):
         with pytest.raises(SystemExit):
             cli.main(["crawl_walk", *places, "--set", setting])
