@@ -19,6 +19,9 @@ KINDS = {
 }
 UNKNOWN_CRAWL = 99
 
+# Two crawls with searches of their own, which share exactly half of their places.
+HALF_ALIKE = {5: (1, 2, 7), 6: (2, 7, 3)}
+
 TITLES = [
     "Плов, кафе, улица Мира, 5, Тальмирск — Зорвия",
     "ПЛОВ!, кафе, Улица Мира, 5, Тальмирск – зорвия",
@@ -207,9 +210,10 @@ class _Maker(Random):
     def crawls(self):
         for kind, crawl_ids in KINDS.items():
             for crawl_id in crawl_ids:
+                searches = [] if crawl_id in HALF_ALIKE else [1, 1, 1, 1, 2, 2, 3]
                 yield {
                     "crawl_id": crawl_id,
-                    "search_id": self.choice([1, 1, 1, 1, 2, 2, 3, crawl_id + 10]),
+                    "search_id": self.choice([*searches, crawl_id + 10]),
                     "city_id": self.choice([1, 1, 1, 2, 2, 8]),
                     "kind": kind,
                     "base_url": "https://zorvia.example/t/search/еда",
@@ -223,6 +227,8 @@ class _Maker(Random):
             3: [self.result_page(1, "/t/firm/5", 1) for _ in range(5)],
             4: [None, "", '<b class="_l934xo5">1234567890</b>', '<a class="_1x4k6z7x">'],
         }
+        for crawl_id, places in HALF_ALIKE.items():
+            special[crawl_id] = [f'<a href="/t/firm/{place}">' for place in places]
         urls = ["https://zorvia.example/t/search/x?p=1#top"] * 4 + ["https://zorvia.example", "t/x"]
         for crawl_id in [*KINDS["list"][:-1], *KINDS["collect"][:-1], UNKNOWN_CRAWL]:
             usual = [self.result_page(n) for n in range(self.randrange(3, 9))]
