@@ -4,12 +4,10 @@ A staged table outlives any executor, cuts the lineage of iterative jobs, and ha
 so Spark broadcasts it only when it really is small.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,13 +20,13 @@ _application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in `spark.checkpoint.dir`; only a local session may do without the setting."""
+    """The folder in `spark.checkpoint.dir`. A local session without one uses its warehouse."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return f"file://{_local_folder().name}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/placemill-scratch"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -59,8 +57,3 @@ def _application_folder(spark: SparkSession) -> str:
         folder.remove_at_exit()
         _application_folders[key] = folder.uri
     return _application_folders[key]
-
-
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="placemill-", ignore_cleanup_errors=True)
