@@ -1,4 +1,4 @@
-"""Joins that stay spread out when one key holds a large share of the rows."""
+"""Joins that stay spread out under hot keys, and that leave unwanted wide rows where they are."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 ROWS_PER_LANE = 256
 MAX_LANES = 1024
 
+# A key filter has at most 2^20 words of 64 bits. With ten million keys it lets 5% of others through.
+_FILTER_WORD_BITS = 20
+_FILTER_BITS_PER_KEY = 4
+
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split.
@@ -16,14 +20,28 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     it relies on them. That rules out a join to an aggregate, or before one, on the same key. The
     extra hash key makes the join's partitioning unlike that of its neighbours.
     """
-    for key in keys:
-        if rows.schema[key].dataType.simpleString() != other.schema[key].dataType.simpleString():
-            raise TypeError(f"{key} must have one type on both sides, or its hashes would differ")
+    _check_key_types(rows, other, keys)
     key_hash = {"_key_hash": F.xxhash64(*keys)}
     joined = rows.withColumns(key_hash).join(other.withColumns(key_hash), [*key_hash, *keys], how)
     return joined.drop(*key_hash)
 
 
+def prune(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are in `wanted`, and a few more, without a shuffle of `rows`.
+
+    Use it before an exact join that needs only a small part of a table of pages or texts. The keys
+    are broadcast as a Bloom filter of bounded size; with more keys it only lets more rows through.
+    """
+    return _through_key_filter(rows, wanted, keys, "left_semi")
+
+
+def split_off(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `prune` keeps, and all others, none of which has a wanted key."""
+    return prune(rows, wanted, keys), _through_key_filter(rows, wanted, keys, "left_anti")
+
+
 def join_in_lanes(
     rows: DataFrame, members: DataFrame, key: str, size: str, member: str
 ) -> DataFrame:
@@ -39,3 +57,23 @@ def join_in_lanes(
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, right = (side.repartition(tasks, key, "_lane") for side in (visiting, dealt))
     return left.join(right.hint("merge"), [key, "_lane"]).drop("_lane")
+
+
+def _through_key_filter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    _check_key_types(rows, wanted, keys)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({key_hash}, {64 - _FILTER_WORD_BITS})"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))"
+        for n in range(_FILTER_BITS_PER_KEY)
+    )
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), how)
+
+
+def _check_key_types(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
+    for key in keys:
+        if rows.schema[key].dataType.simpleString() != other.schema[key].dataType.simpleString():
+            raise TypeError(f"{key} must have one type on both sides, or its hashes would differ")

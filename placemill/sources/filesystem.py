@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def absolute_uri(self) -> str:
+        """The address with its scheme and full path, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

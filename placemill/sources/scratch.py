@@ -29,11 +29,16 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/placemill-scratch"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, which is removed with the application or staging scope."""
+    parent = scope.uri if (scope := _scope.get()) else _application_folder(spark)
+    return f"{parent}/{uuid.uuid4().hex}"
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table that lasts as long as the application or staging scope."""
-    scope = _scope.get()
-    spark = scope.spark if scope else rows.sparkSession
-    path = f"{scope.uri if scope else _application_folder(spark)}/{uuid.uuid4().hex}"
+    spark = scope.spark if (scope := _scope.get()) else rows.sparkSession
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
