@@ -3,12 +3,48 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placemill.llm.capture_index import index_captures
+from placemill.llm.chat_layouts import canonical_turns
+from placemill.llm.chat_template import masked_texts, parse_turns, render_chats
 from placemill.llm.decontamination import mark_contaminated
 from placemill.llm.jaccard_join import near_duplicate_groups
+from placemill.llm.license_scan import scan_licenses
+from placemill.llm.main_text import extract_main_text
 from placemill.llm.mixing import cycled_weights, plan_mix
 from placemill.llm.quality import judge_quality
 from placemill.llm.rows import read_input
 from placemill.llm.secret_scan import BASE_KINDS, find_secrets
+from placemill.llm.toxicity import fit_toxicity, score_toxicity
+from placemill.llm.warc import read_archives, write_archives
+from placemill.sources.scratch import scratch_path
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each page's article, and tell from which container it came."""
+    extracted = extract_main_text(read_input(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars", "container", "by_consensus")
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format rows of (conv_id, record), and digest the turns and loss mask as read back."""
+    rendered = render_chats(canonical_turns(records))
+    read_back = rendered.select(
+        "conv_id",
+        "layout",
+        F.length("text").cast("long").alias("formatted_chars"),
+        parse_turns(F.col("text")).alias("turns"),
+        F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "").alias("trained"),
+    )
+    lines = F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))")
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "layout",
+    )
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +78,22 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and place each record in the capture index."""
+    folder = scratch_path(spark)
+    write_archives(read_input(spark, data_dir, "pages"), folder)
+    return index_captures(read_archives(spark, folder, with_payload=False)).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "position",
+        "capture_no",
+    )
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each document's group of near duplicates by its least id."""
     return near_duplicate_groups(read_input(spark, data_dir, "documents"))
@@ -62,6 +114,29 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each document with the licences that it names, and score how much they restrict."""
+    return scan_licenses(read_input(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "n_base",
+        "first_word",
+        "last_word",
+        *(F.array_join(name, ",").alias(name) for name in ("base_labels", "labels")),
+        "score",
+        "expression",
+    )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a model that has seen no label of the held-out fifth."""
+    docs, labels = (read_input(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.expr("crc32(string(doc_id)) % 5 = 0")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix of 150% of the documents' words, with sources that weigh 5, 2 and 1 in turn."""
     docs = read_input(spark, data_dir, "documents")

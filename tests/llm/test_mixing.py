@@ -62,7 +62,7 @@ def test_the_landing_makes_up_for_a_dominant_document():
 
 def test_a_hot_source_is_balanced_over_many_blocks_whatever_the_row_order(spark):
     choices = random.Random(0)
-    sources = ["hot"] * 5 + ["a", "B", "é", "￿", "😀", None]
+    sources = ["hot"] * 5 + ["a", "B", "é", "\uffff", "😀", None]
     rows = [(n, "w " * choices.randrange(200), choices.choice(sources)) for n in range(3000)]
     docs = spark.createDataFrame(rows, SOURCED)
     weights, mix = cycled_weights(docs), Mix(block_rows=32)
