@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from placemill.llm.rows import document_key, per_row, settle, spare_name
 from placemill.llm.shingles import SET_SUMMARY, count_private_shingles, shingle_set, summarise_set
 from placemill.operators.graph import connected_components
-from placemill.operators.joins import join_in_lanes, lookup
+from placemill.operators.joins import join_in_lanes, lookup, prune
 from placemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -179,7 +179,7 @@ def _sets_with_shared_prefix(docs: DataFrame, classes: DataFrame, likeness: Like
     shared = f"100 * (n_shingles - coalesce(n_private, 0)) >= {likeness.percent} * n_shingles"
     wanted = settle(counted.where(shared).select("first.key", "set_id"))
     keyed = docs.select(document_key().alias("key"), "text")
-    texts = keyed.join(wanted, "key").dropDuplicates(["key"])
+    texts = prune(keyed, wanted, ["key"]).join(wanted, "key").dropDuplicates(["key"])
     shingles = per_row(partial(shingle_set, width=likeness.width), "ARRAY<BIGINT>")
     return settle(texts.select("set_id", shingles("text").alias("shingles")))
 
