@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.llm.rows import document_key, settle, spare_name, with_fields, word_runs
-from placemill.operators.joins import lookup
+from placemill.operators.joins import lookup, prune
 
 _BITS = 64
 _FULL_WEIGHT = 16
@@ -196,9 +196,11 @@ def _windows(docs: DataFrame, item_shingles: DataFrame, matching: Matching) -> D
         F.expr("sqrt(sum(weight * weight) / min(mass)) AS best_possible")
     )
     promising = credited.where(F.col("best_possible") >= matching.least_similarity - 1e-9)
-    places = promising.groupBy("owner").agg(F.expr("collect_list(struct(start, length)) AS places"))
+    listed = F.collect_list(F.struct("start", "length")).alias("places")
+    places = settle(promising.groupBy("owner").agg(listed))
 
-    texts = docs.select(owner, document_key().alias("key"), "text").join(settle(places), "owner")
+    keyed = docs.select(owner, document_key().alias("key"), "text")
+    texts = prune(keyed, places, ["owner"]).join(places, "owner")
     hashed = texts.select("key", "places", _words()).select("key", "places", _hashed_runs(width))
     windows = hashed.selectExpr(
         "key",
