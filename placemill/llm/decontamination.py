@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.llm.rows import document_key, settle, spare_name, with_fields, word_runs
-from placemill.operators.joins import lookup, prune
+from placemill.operators.joins import lookup, prune, split_off
 
 _BITS = 64
 _FULL_WEIGHT = 16
@@ -84,7 +84,8 @@ def drop_contaminated(
     """The rows in which `find_leaks` finds nothing, unchanged."""
     key = spare_name()
     leaking = settle(_leaks(docs, benchmark, matching).select(F.col("key").alias(key)))
-    return docs.withColumn(key, document_key()).join(leaking, key, "left_anti").drop(key)
+    suspects, others = split_off(docs.withColumn(key, document_key()), leaking, [key])
+    return others.unionByName(suspects.join(leaking, key, "left_anti")).drop(key)
 
 
 def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int) -> DataFrame:

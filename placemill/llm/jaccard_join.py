@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from placemill.llm.rows import document_key, per_row, settle, spare_name
 from placemill.llm.shingles import SET_SUMMARY, count_private_shingles, shingle_set, summarise_set
 from placemill.operators.graph import connected_components
-from placemill.operators.joins import join_in_lanes, lookup, prune
+from placemill.operators.joins import join_in_lanes, lookup, prune, split_off
 from placemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -72,9 +72,11 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One unchanged row of each component of `near_duplicate_groups`: that with the least id."""
     key = spare_name()
-    firsts = _grouped(docs, likeness).where("key = first_key").select(F.col("key").alias(key))
-    chosen = docs.withColumn(key, document_key()).join(settle(firsts), key, "left_semi")
-    return chosen.dropDuplicates([key]).drop(key)
+    rows = _grouped(docs, likeness).groupBy(F.col("key").alias(key), "first_key").count()
+    in_doubt = settle(rows.where(f"{key} != first_key OR count > 1"))
+    suspects, others = split_off(docs.withColumn(key, document_key()), in_doubt, [key])
+    firsts = suspects.join(in_doubt.where(f"{key} != first_key"), key, "left_anti")
+    return others.unionByName(firsts.dropDuplicates([key])).drop(key)
 
 
 def similar_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> tuple[DataFrame, DataFrame]:
