@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 import sys
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from pathlib import Path
@@ -13,7 +14,7 @@ from pkgutil import resolve_name
 from placemill.jobs import JOBS
 from placemill.session import build_session
 from placemill.sources.store import job_store
-from placemill.sources.tables import InputError
+from placemill.sources.tables import InputError, NothingWritten
 
 _PREVIEW_ROWS = 5
 _ACCEPTED_TYPES = {bool: bool, int: int, float: int | float, str: str, tuple: tuple}
@@ -33,12 +34,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("placemill").setLevel(logging.INFO)
     spark = build_session(f"placemill {options.job}", dict(options.conf))
     try:
-        if "out_dir" in inspect.signature(job).parameters:
-            rows = job(spark, options.input, options.output, **arguments)
-        else:
-            with job_store(spark, options.output, options.job).commit() as commit:
-                rows = commit.write(options.job, job(spark, options.input, **arguments))
-    except InputError as problem:
+        with warnings.catch_warnings(action="error", category=NothingWritten):
+            if "out_dir" in inspect.signature(job).parameters:
+                rows = job(spark, options.input, options.output, **arguments)
+            else:
+                with job_store(spark, options.output, options.job).commit() as commit:
+                    rows = commit.write(options.job, job(spark, options.input, **arguments))
+    except (InputError, NothingWritten) as problem:
         print(f"{options.job}: {problem}", file=sys.stderr)
         return 1
 

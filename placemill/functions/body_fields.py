@@ -14,14 +14,7 @@ from placemill.functions.selectors import (
     starts_with,
     string,
 )
-from placemill.functions.text import (
-    any_word,
-    first_group,
-    null_if_empty,
-    trimmed,
-    whole_number,
-    without,
-)
+from placemill.functions.text import any_word, first_group, null_if_empty, trimmed, without
 from placemill.settings import Site
 
 PRICE_LENGTH = 50
@@ -30,18 +23,19 @@ ABOUT_LENGTH = 200
 HEADING = element("h1").text()
 
 # What counts as a tag inside a raw heading. The two differ on a lone '<', as in 'a < b</span>'.
-DOWNLOADER_TAGS = "<[^>]+>"
-COLLECTOR_TAGS = "<[^<]+?>"
-_RAW_HEADING = r"(?is)<h1[^>]*>(.*?)</h1>"
+# Group 1 is text that stays: taking an unclosed rest in one piece saves scanning it for each '<'.
+DOWNLOADER_TAGS = r"<[^>]++>|(<[^>]++\z)"
+COLLECTOR_TAGS = "<[^<]+?>()"
 
-_CLOCK = "(?<![0-9])([01]?[0-9]|2[0-4]):([0-5][0-9])"
-_HOURS = f"{_CLOCK}[^0-9]{{1,6}}{_CLOCK}"
+# If the first '<h1' starts no heading, no later one does, so only that one is tried.
+_RAW_HEADING = r"(?is)\A(?>.*?<h1)[^>]*+>(.*?)</h1>"
 
 
 def raw_heading(html: Column | str, tag_pattern: str, site: Site) -> Column:
     """A quick name for a page, cut from its source without parsing; entities stay undecoded."""
-    heading = trimmed(F.regexp_replace(F.regexp_extract(html, _RAW_HEADING, 1), tag_pattern, ""))
-    return F.when(F.regexp_like(html, F.lit(_RAW_HEADING)), heading).otherwise(site.unknown_name)
+    source = F.get(F.regexp_extract_all(html, F.lit(_RAW_HEADING)), 0)
+    heading = trimmed(F.regexp_replace(source, tag_pattern, "$1"))
+    return F.coalesce(heading, F.lit(site.unknown_name))
 
 
 def rating_price_fields(site: Site) -> dict[str, Field]:
@@ -63,37 +57,6 @@ def schedule_rules(site: Site) -> list[Field]:
     ]
 
 
-def weekly_schedule(site: Site) -> Field:
-    """Opening days (Monday is 1) and minutes after midnight, from a line like 'Пн–Пт 09:00–18:00'.
-
-    A line that names no days holds for all of them. Null if the page states no hours.
-    """
-    always = rf"\A{any_word(site.always_open_words)}\z"
-    line = string(matches(f"(?i){always}|{_HOURS}", (":", *site.always_open_words))).text()
-    return line.then(_days_and_minutes, site)
-
-
-def _days_and_minutes(line: Column, site: Site) -> Column:
-    day = any_word(site.weekday_words)
-    week = F.lit([word.lower() for word in site.weekday_words])
-
-    def weekday(group: int) -> Column:
-        word = F.regexp_extract(line, rf"(?iU)\b({day})(?:\s*[—–-]\s*({day}))?\b", group)
-        return F.nullifzero(F.array_position(week, F.lower(word))).cast("int")
-
-    def minute(group: int, default: int) -> Column:
-        hour, past = (F.regexp_extract(line, _HOURS, n) for n in (group, group + 1))
-        return F.coalesce(whole_number(hour) * 60 + whole_number(past), F.lit(default)).cast("int")
-
-    schedule = F.struct(
-        F.coalesce(weekday(1), F.lit(1)).alias("first_day"),
-        F.coalesce(weekday(2), weekday(1), F.lit(7)).alias("last_day"),
-        minute(1, 0).alias("opens_minute"),
-        minute(3, 24 * 60).alias("closes_minute"),
-    )
-    return F.when(F.isnotnull(line), schedule)
-
-
 def marked_address_rules(site: Site) -> list[Field]:
     """The elements that are marked as holding the address, in order of trust."""
     return [

@@ -19,10 +19,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placemill.functions.text import any_word, sql_string
-from placemill.operators.markup import Need
+from placemill.operators.markup import ALL_NODES, Need
 
 _INSIDE = "slice(nodes, node.pos + 1, node.span)"
 
+# The same for an array that lacks some of the numbered nodes.
+_INSIDE_BY_NUMBER = "filter(nodes, n -> n.pos > node.pos AND n.pos <= node.pos + node.span)"
+
 # SQL for the text of `node`: a string's own, or an element's runs joined without a separator.
 NODE_TEXT = (
     f"coalesce(node.text, array_join("
@@ -36,6 +39,7 @@ class Search:
 
     sql: str
     needs: tuple[Need, ...] = ()
+    selector: Selector | None = None
 
 
 @dataclass(frozen=True)
@@ -167,8 +171,17 @@ class Selector:
     def exists(self) -> Field:
         return self._search(f"size({self._matches()}) > 0")
 
+    def position(self) -> Field:
+        """The first match's number among all nodes of the page, from 1; null without a match."""
+        return _field(Search(self._first("node.pos"), ALL_NODES, self))
+
+    def conditions(self) -> list[str]:
+        """SQL tests of a `node`. No search of this selector looks at one that passes none."""
+        return [f"({self.condition})", *(self.scope.conditions() if self.scope else ())]
+
     def _matches(self) -> str:
-        nodes = f"coalesce({self.scope._first(_INSIDE)}, array())" if self.scope else "nodes"
+        inside = self.scope and self.scope._first(_INSIDE_BY_NUMBER)
+        nodes = f"coalesce({inside}, array())" if inside else "nodes"
         return f"filter({nodes}, node -> {self.condition})"
 
     def _first(self, value: str) -> str:
@@ -182,7 +195,7 @@ class Selector:
         return (*outer, *(need._replace(subtree=subtree) for need in self.needs))
 
     def _search(self, sql: str, text: bool = False) -> Field:
-        return _field(Search(sql, self._all_needs(subtree=text)))
+        return _field(Search(sql, self._all_needs(subtree=text), self))
 
 
 def element(tag: str | None = None, **attributes: Match) -> Selector:
@@ -204,7 +217,17 @@ def block(*class_fragments: str) -> Selector:
 
 def string(match: Match) -> Selector:
     """Matching text runs and comments, the contents of scripts and styles included."""
-    return Selector(match.sql("node.text"), (Need(fragments=match.fragments, strings=True),))
+    return _strings("node.tag IS NULL", match)
+
+
+def visible_text(match: Match) -> Selector:
+    """Matching text runs outside of comments, scripts and styles."""
+    return _strings("node.kind = 'text'", match)
+
+
+def _strings(kind: str, match: Match) -> Selector:
+    need = Need(fragments=match.fragments, strings=True)
+    return Selector(f"{kind} AND {match.sql('node.text')}", (need,))
 
 
 def _attribute(name: str) -> str:

@@ -3,14 +3,17 @@
 from placemill.models import bills, classifiers, segments
 from placemill.plans import (
     catalogue,
+    competition,
     downloads,
     end_to_end,
     fetching,
     folders,
+    handover,
     listing,
     market,
     markup_reports,
     metadata,
+    node_store,
     page_fields,
     place_graph,
     places,
@@ -29,6 +32,7 @@ _ALL = (
     catalogue.catalogue_csv_reload,
     classifiers.page_kind_model,
     classifiers.category_model,
+    competition.nearby_competitors,
     downloads.collect_and_download,
     downloads.download_pages,
     downloads.download_summary,
@@ -46,7 +50,8 @@ _ALL = (
     folders.folder_reconcile,
     folders.duplicate_places,
     folders.approx_distinct_places,
-    folders.import_folders,
+    handover.import_folders,
+    handover.export_crawl_files,
     listing.collect_url_list,
     listing.listing_links,
     listing.pagination_state,
@@ -64,7 +69,8 @@ _ALL = (
     metadata.metadata_json_load,
     metadata.metadata_upsert,
     metadata.metadata_rebuild,
-    page_fields.html_nodes,
+    node_store.html_nodes,
+    node_store.stored_node_search,
     page_fields.title_name_address,
     page_fields.description_facts,
     page_fields.og_facts,
@@ -77,6 +83,7 @@ _ALL = (
     place_graph.link_discovery_depth,
     place_graph.place_link_rank,
     place_graph.similar_places,
+    place_graph.place_master_merged,
     places.place_master_upsert,
     places.place_history,
     places.place_coordinates,

@@ -1,52 +1,68 @@
 """Estimate the average bill of places that show none."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.body_fields import about_text
 from placemill.functions.head_fields import NUMBER_FACTS
-from placemill.models.training import load_or_train, split_by, words
+from placemill.models.training import split_by, words
 from placemill.plans.places import read_city_places
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.scratch import stage
 from placemill.sources.store import job_store
 
-# Few enough features for Spark to solve the regression exactly in one pass.
-VOCABULARY_SIZE = 512
-REGULARISATION = 0.02
+HASHED_FEATURES = 1 << 16
+ITERATIONS = 25
+REWEIGHTINGS = 2
 
-# Pages now and then show absurd numbers, so inputs are capped and extreme bills are pulled in.
-_NUMBERS = {
-    "stars": "least(coalesce(rating, 0), 10)",
-    "log_reviews": "ln(1D + least(coalesce(reviews, 0), 100000))",
-    "log_photos": "ln(1D + least(coalesce(photos, 0), 100000))",
-    "no_rating": "double(rating IS NULL)",
-    "no_reviews": "double(reviews IS NULL)",
-    "no_photos": "double(photos IS NULL)",
+# A token's weight is held back as if this many more places had shown that it makes no difference.
+PRIOR_PLACES = 8
+
+# A bill that is off by more than this logarithm, a factor of two, counts linearly, not squared.
+HUBER_DELTA = 0.7
+
+# Numbers enter as tokens of their order of size, so an absurd one is just a rare token.
+_BANDS = {
+    "rating": "rint(rating * 2)",
+    "reviews": "rint(log1p(reviews))",
+    "photos": "rint(log1p(photos))",
 }
-_EXTREME_SHARE = 0.02
+
+# The logarithm of the largest bill that a page can show.
 _LARGEST_LOG_BILL = 43
 
 
 def train_bill_model(examples: DataFrame) -> PipelineModel | None:
-    """A ridge regression of the bill's logarithm, which aims at the median bill of like places."""
-    usual_range = examples.approxQuantile("avg_check", [_EXTREME_SHARE, 1 - _EXTREME_SHARE], 1e-4)
-    if not usual_range:
+    """A ridge regression of the bill's logarithm, whose Huber loss shrugs off absurd bills.
+
+    The loss is reached by reweighted least squares, starting from the median bill.
+    """
+    labelled = examples.withColumn("log_bill", F.log1p("avg_check"))
+    places, median = labelled.selectExpr("count(*)", "approx_percentile(log_bill, 0.5)").first()
+    if not places:
         return None
-    low, high = usual_range
-    counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    commonest = counts.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)
-    vocabulary = [row.token for row in commonest]
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "token_counts"),
-        VectorAssembler(inputCols=["token_counts", *_NUMBERS], outputCol="features"),
-        LinearRegression(labelCol="log_bill", regParam=REGULARISATION, solver="normal"),
-    ]
-    log_bill = F.expr(f"ln(1 + least(greatest(double(avg_check), {low}D), {high}D))")
-    return Pipeline(stages=stages).fit(examples.withColumn("log_bill", log_bill))
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
+    regression = LinearRegression(
+        labelCol="log_bill",
+        weightCol="trust",
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=ITERATIONS,
+    )
+    trust = F.expr(f"1 / greatest(abs(log_bill - prediction) / {HUBER_DELTA}D, 1) AS trust")
+    estimated = labelled.withColumn("prediction", F.lit(median))
+    for _ in range(REWEIGHTINGS):
+        weighted = estimated.select("tokens", "log_bill", trust)
+        # Spark divides the penalty by the labels' weighted spread.
+        squares, mean = (f"sum(trust * pow(log_bill, {power})) / sum(trust)" for power in (2, 1))
+        spread = weighted.selectExpr(f"sqrt(abs({squares} - pow({mean}, 2)))").first()[0]
+        regression.setRegParam(PRIOR_PLACES / places * spread)
+        model = Pipeline(stages=[hashing, regression]).fit(weighted)
+        estimated = model.transform(labelled)
+    return model
 
 
 def bill_model(
@@ -63,25 +79,38 @@ def bill_model(
     """
     facts = "name", "categories", *NUMBER_FACTS
     places = read_city_places(spark, data_dir, site, *facts, about=about_text(site))
-    tokens = F.concat(
+    named = F.concat(
         F.expr("array(concat_ws(':', 'city', string(city_id)))"),
-        F.expr("array(concat_ws(':', 'main', lower(substring_index(categories, ', ', 1))))"),
-        words("categories", "category:"),
         words("name", "name:"),
         words("about"),
     )
-    inputs = {"split": split_by("place_id", "avg_check"), "tokens": tokens}
-    inputs |= {name: F.expr(number) for name, number in _NUMBERS.items()}
+    described = F.concat(
+        named,
+        F.expr("array(concat_ws(':', 'main', lower(substring_index(categories, ', ', 1))))"),
+        words("categories", "category:"),
+    )
+    # Without categories the other words have to tell more, so they get weights of their own, which
+    # every train place helps to learn.
+    bare = F.transform(named, lambda token: F.concat(F.lit("alone:"), token))
+    bands = F.array(*(F.expr(f"concat_ws(':', '{name}', {band})") for name, band in _BANDS.items()))
+    inputs = {
+        "split": split_by("place_id", "avg_check"),
+        "tokens": F.concat(F.when(F.isnull("categories"), bare).otherwise(described), bands),
+        "bare": F.concat(bare, bands),
+    }
     rows = stage(places.withColumns(inputs).select("place_id", "avg_check", *inputs))
     train = rows.where("split = 'train'")
+    examples = train.withColumn("tokens", F.expr("explode(array_distinct(array(tokens, bare)))"))
 
     shown = ["place_id", "avg_check", "split"]
     with job_store(spark, out_dir, "bill_model").commit() as commit:
-        model = load_or_train(commit, model_dir, lambda: train_bill_model(train))
+        model = PipelineModel.load(model_dir) if model_dir else train_bill_model(examples)
         if model is None:
             unknown = "CAST(NULL AS DOUBLE) AS predicted_check"
             return commit.write("predictions", rows.selectExpr(*shown, unknown))
 
+        if not model_dir:
+            commit.meanwhile(model.save, commit.folder("model"))
         bill = f"expm1(least(greatest(prediction, 0), {_LARGEST_LOG_BILL})) AS predicted_check"
         predictions = commit.write("predictions", model.transform(rows).selectExpr(*shown, bill))
         median = train.selectExpr("approx_percentile(double(avg_check), 0.5)").scalar()

@@ -1,72 +1,83 @@
 """Classifiers for the kind of a saved page and for the category of a place.
 
-Both are naive Bayes models over hashed words. Training is a single pass that only counts, so it
-scales like an aggregate and gives the same model however the rows are partitioned.
+Both are naive Bayes models over hashed words. A model is a table with a weight for each word and
+label that occur together: training is an aggregate, scoring is a join, and there may be any number
+of labels. A label's word shares are blended with those of all labels, so a word that a label never
+had costs every such label the same and needs no row.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.body_fields import about_text
-from placemill.models.training import load_or_train, split_by, words
+from placemill.models.training import split_by, words
+from placemill.operators.joins import lookup, prune
 from placemill.plans.page_fields import IS_READABLE
 from placemill.plans.places import read_places
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.scratch import stage
-from placemill.sources.store import job_store
-from placemill.sources.tables import read_pages, read_table
+from placemill.sources.store import Commit, job_store, totals
+from placemill.sources.tables import read_table
+
+HASHED_FEATURES = 1 << 18
+
+# The share of all labels' words in the blend.
+SMOOTHING = 0.2
+
+# A model of at most this many rows is broadcast; a larger one is joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 
-HASHED_FEATURES = 1 << 14
+# The report names this many of the commonest labels; the table `accuracy_by_label` has them all.
+LABELS_SHOWN = 20
 
-# A model holds a weight per label and feature, so only this many of the commonest are learnt.
-MAX_LABELS = 500
+# Every row has this feature, which brings in the commonest label even if no word speaks for it.
+_ALWAYS = -1
+
+# Weights are whole millionths, so their sums don't depend on the order of the rows.
+_UNITS = 1e6
+
+_FEATURES = f"transform(tokens, token -> int(pmod(xxhash64(token), {HASHED_FEATURES})))"
 
 # A page's source cut at white space and markup, which leaves words, tag names and class names.
 _SOURCE_TOKENS = """array_distinct(split(CAST(content AS STRING), '[ <>="\\n]+')) AS tokens"""
 
 
-def train_classifier(examples: DataFrame) -> PipelineModel | None:
-    """Learn `label` from `tokens`; the model adds `predicted`. None if there are no examples."""
-    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in commonest.take(MAX_LABELS)]
-    if not labels:
-        return None
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
-    indexer = StringIndexerModel.from_labels(labels, "label", "label_index", handleInvalid="skip")
-    bayes = NaiveBayes(labelCol="label_index", smoothing=0.1)
-    fitted = bayes.fit(hashing.transform(indexer.transform(examples)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([hashing, fitted, naming])
-
-
-def classify(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Replace `tokens` by `predicted` and `confidence`, which are null without a model."""
-    kept = [name for name in rows.columns if name != "tokens"]
-    if model is None:
-        return rows.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(rows).select(*kept, "predicted", confidence)
-
-
-def accuracy(predictions: DataFrame, model: PipelineModel | None) -> dict:
-    """Test accuracy in all and per learnt label, beside that of always answering the commonest."""
-    labels = model.stages[-1].getLabels() if model else []
-    learnt_label = F.when(F.col("label").isin(labels), F.col("label"))
-    counts = predictions.where("split = 'test'").groupBy(learnt_label)
-    tallies = counts.agg(F.count("*"), F.expr("count_if(label = predicted)")).take(len(labels) + 1)
-    total = sum(rows for _, rows, _ in tallies)
-    if not (total and labels):
-        return {"test_rows": total}
-    return {
-        "test_rows": total,
-        "accuracy": sum(right for _, _, right in tallies) / total,
-        "baseline_accuracy": sum(rows for label, rows, _ in tallies if label == labels[0]) / total,
-        "accuracy_by_label": {label: right / rows for label, rows, right in tallies if label},
-    }
+def train_classifier(examples: DataFrame) -> DataFrame:
+    """The model (feature, label, prior, weight) for a stored table of (label, tokens)."""
+    sizes = totals(examples, rows="count(*)", tokens="coalesce(sum(size(tokens)), 0)")
+    labels = examples.groupBy("label").agg(
+        F.expr(f"count(*) / {sizes['rows']} AS prior"), F.expr("sum(size(tokens)) AS of_label")
+    )
+    seen = examples.selectExpr("label", f"explode({_FEATURES}) AS feature")
+    counts = stage(seen.groupBy("label", "feature").count())
+    features = counts.groupBy("feature").agg(F.expr("sum(count) AS of_feature"))
+    lift = f"{1 / SMOOTHING - 1}D * count / of_label * {sizes['tokens']} / of_feature"
+    weights = lookup(lookup(counts, features, ["feature"]), labels, ["label"]).selectExpr(
+        "feature", "label", "prior", f"bigint({_UNITS}D * log1p({lift})) AS weight"
+    )
+    commonest = labels.orderBy(F.desc("prior"), "label").limit(1)
+    return weights.union(commonest.selectExpr(str(_ALWAYS), "label", "prior", "0L"))
+
+
+def classify(rows: DataFrame, key: str, model: DataFrame) -> DataFrame:
+    """(key, predicted, confidence) for rows of (key, tokens); an empty model gives nulls."""
+    if not (model_rows := model.count()):
+        return rows.selectExpr(key, "string(NULL) AS predicted", "double(NULL) AS confidence")
+    features = rows.selectExpr(key, f"explode(array_append({_FEATURES}, {_ALWAYS})) AS feature")
+    weights = F.broadcast(model) if model_rows <= BROADCAST_ROWS else model
+    scores = (
+        features.join(weights, "feature")
+        .groupBy(key, "label", "prior")
+        .agg(F.expr(f"ln(prior) + sum(weight) / {_UNITS}D AS score"))
+    )
+    # The labels that no word speaks for share the rest of the prior probability.
+    silent = "greatest(1 - priors, 0) * exp(-best.score)"
+    odds = f"aggregate(sort_array(scores), {silent}, (sum, s) -> sum + exp(s - best.score))"
+    figures = "max(struct(score, label)) AS best", "collect_list(score) scores", "sum(prior) priors"
+    summed = scores.groupBy(key).agg(*map(F.expr, figures))
+    return summed.selectExpr(key, "best.label AS predicted", f"1 / {odds} AS confidence")
 
 
 def page_kind_model(
@@ -77,26 +88,24 @@ def page_kind_model(
     A page whose labels disagree counts as unlabelled. With `model_dir`, a saved model is used.
     """
     split = {"split": split_by("file_id", "label")}
-    labels = (
+    labels = stage(
         read_table(spark, data_dir, "page_labels", optional=True)
         .groupBy("file_id")
         .agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label"))
     )
-    pages = read_pages(spark, data_dir, "page_files").where(IS_READABLE)
+    pages = read_table(spark, data_dir, "page_files").where(IS_READABLE)
 
-    def train() -> PipelineModel | None:
-        examples = pages.join(labels.withColumns(split).where("split = 'train'"), "file_id")
-        return train_classifier(stage(examples.selectExpr("label", _SOURCE_TOKENS)))
+    def examples() -> DataFrame:
+        taught = labels.withColumns(split).where("split = 'train'")
+        tokens = prune(pages, taught, ["file_id"]).selectExpr("file_id", _SOURCE_TOKENS)
+        return stage(tokens.join(taught, "file_id").select("label", "tokens"))
 
     with job_store(spark, out_dir, "page_kind_model").commit() as commit:
-        model = load_or_train(commit, model_dir, train)
-        # Pages are scored where they are read, and only the answers are joined to the labels.
-        scored = classify(pages.selectExpr("file_id", _SOURCE_TOKENS), model)
+        model = _load_or_train(spark, commit, model_dir, examples)
+        scored = classify(pages.selectExpr("file_id", _SOURCE_TOKENS), "file_id", model)
         rows = labels.join(scored, "file_id", "right").withColumns(split)
         shown = rows.select("file_id", "label", "split", "predicted", "confidence")
-        predictions = commit.write("predictions", shown)
-        commit.report = accuracy(predictions, model)
-    return predictions
+        return _publish(commit, shown, model)
 
 
 def category_model(
@@ -117,9 +126,33 @@ def category_model(
         F.concat(words("name", "name:"), words("about")).alias("tokens"),
     )
     rows = stage(described.withColumn("split", split_by("place_id", "label")))
-    examples = rows.where("split = 'train'")
     with job_store(spark, out_dir, "category_model").commit() as commit:
-        model = load_or_train(commit, model_dir, lambda: train_classifier(examples))
-        predictions = commit.write("predictions", classify(rows, model))
-        commit.report = accuracy(predictions, model)
-    return predictions.drop("confidence")
+        model = _load_or_train(spark, commit, model_dir, lambda: rows.where("split = 'train'"))
+        scored = rows.join(classify(rows, "place_id", model), "place_id")
+        return _publish(commit, scored.select("place_id", "label", "split", "predicted"), model)
+
+
+def _load_or_train(
+    spark: SparkSession, commit: Commit, model_dir: str | None, examples: Callable[[], DataFrame]
+) -> DataFrame:
+    if model_dir:
+        return spark.read.parquet(model_dir)
+    return commit.write("model", train_classifier(examples()))
+
+
+def _publish(commit: Commit, rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Write the predictions, and report test accuracy beside that of the commonest label."""
+    predictions = commit.write("predictions", rows)
+    figures = F.expr("count(*) AS tested"), F.expr("count_if(label = predicted) AS correct")
+    tested = predictions.where("split = 'test'").groupBy("label").agg(*figures)
+    commonest = model.where(f"feature = {_ALWAYS}").agg(F.min("label")).scalar()
+    by_label = commit.write(
+        "accuracy_by_label",
+        tested.withColumn("is_commonest", F.col("label") == commonest),
+        test_rows="coalesce(sum(tested), 0)",
+        accuracy="sum(correct) / sum(tested)",
+        baseline_accuracy="sum(if(is_commonest, tested, 0)) / sum(tested)",
+    )
+    shown = by_label.orderBy(F.desc("tested"), "label").take(LABELS_SHOWN)
+    commit.report["accuracy_by_label"] = {row.label: row.correct / row.tested for row in shown}
+    return predictions

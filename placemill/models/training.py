@@ -1,13 +1,8 @@
-"""What the models share: the held-out split, word features, and saving."""
+"""What the models share: the held-out split and word features."""
 
-from collections.abc import Callable
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placemill.sources.store import Commit
-
 # Every fifth id is held out, so a row stays on its side of the split as the data grows.
 TEST_EVERY = 5
 
@@ -26,14 +21,3 @@ def words(text: Column | str, prefix: str = "") -> Column:
     lowered = F.lower(F.coalesce(text, F.lit("")))
     found = F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"\p{L}+"), 0))
     return F.transform(found, lambda word: F.concat(F.lit(prefix), word)) if prefix else found
-
-
-def load_or_train(
-    commit: Commit, model_dir: str | None, train: Callable[[], PipelineModel | None]
-) -> PipelineModel | None:
-    """The model saved in `model_dir` or else a new one, saved as the commit's output `model`."""
-    if model_dir:
-        return PipelineModel.load(model_dir)
-    if model := train():
-        commit.meanwhile(model.save, commit.folder("model"))
-    return model

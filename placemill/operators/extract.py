@@ -1,34 +1,68 @@
-"""Evaluate declared fields over a table of pages: one parse per page and no shuffle."""
+"""Evaluate declared fields over pages, with one parse and no shuffle, or over stored nodes."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemill.functions.selectors import Field
+from placemill.functions.selectors import Field, Search
 from placemill.operators.markup import parse_html
 
 
 def extract(pages: DataFrame, fields: Mapping[str, Field], trim: bool = True) -> DataFrame:
     """Replace the `html` column of `pages` by one column per field.
 
+    A page that the parser rejects reads as an empty one. If `pages` has a column `error`, the
+    parser's message is put there, unless it already holds another.
+
     Catalyst can't prune columns or push filters through the parser, so select and filter first.
     `trim` is as in `parse_html`.
     """
     carried = [name for name in pages.columns if name != "html"]
-    if taken := sorted(fields.keys() & carried):
-        raise ValueError(f"the pages already have columns named {', '.join(taken)}")
-
-    searches = dict.fromkeys(search for field in fields.values() for search in field.searches)
-    names = {search: f"_search_{number}" for number, search in enumerate(searches)}
+    names = _search_names(fields, carried)
     on_source = {name: F.expr(search.sql) for search, name in names.items() if not search.needs}
     on_nodes = {name: F.expr(search.sql) for search, name in names.items() if search.needs}
 
     searched = pages.withColumns(on_source)
     if on_nodes:
-        needs = dict.fromkeys(need for search in searches for need in search.needs)
+        if "error" in carried:
+            on_nodes["error"] = F.coalesce("error", "parse_error")
+        needs = dict.fromkeys(need for search in names for need in search.needs)
         searched = parse_html(searched, needs, trim).withColumns(on_nodes)
+    return _with_fields(searched, names, fields, carried)
+
+
+def extract_stored(nodes: DataFrame, key: str, fields: Mapping[str, Field]) -> DataFrame:
+    """Each page's `key` and fields, as `extract` would give them, from a table of its nodes.
+
+    `nodes` has pos, span, kind, tag, attrs and node_text. Only the nodes that some field looks for
+    are shuffled, and one row for each page.
+    """
+    names = _search_names(fields, [key])
+    if not all(search.selector for search in names):
+        raise ValueError("the stored nodes don't hold the source that `source_match` reads")
+    wanted = {condition for search in names for condition in search.selector.conditions()}
+    matching = nodes.selectExpr(key, "struct(pos, span, kind, tag, attrs, node_text AS text) node")
+    matching = matching.where(" OR ".join(["coalesce(node.pos, 1) = 1", *sorted(wanted)]))
+    in_order = F.expr("array_sort(collect_list(node), (a, b) -> a.pos - b.pos) AS nodes")
+    searches = {name: F.expr(search.sql) for search, name in names.items()}
+    searched = matching.groupBy(key).agg(in_order).withColumns(searches)
+    return _with_fields(searched, names, fields, [key])
+
+
+def _search_names(fields: Mapping[str, Field], carried: Sequence[str]) -> dict[Search, str]:
+    if taken := sorted(fields.keys() & carried):
+        raise ValueError(f"the pages already have columns named {', '.join(taken)}")
+    searches = dict.fromkeys(search for field in fields.values() for search in field.searches)
+    return {search: f"_search_{number}" for number, search in enumerate(searches)}
+
 
+def _with_fields(
+    searched: DataFrame,
+    names: Mapping[Search, str],
+    fields: Mapping[str, Field],
+    carried: Sequence[str],
+) -> DataFrame:
     found = {search: F.col(name) for search, name in names.items()}
     return searched.select(
         *carried, *(field.column(found).alias(name) for name, field in fields.items())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 ROWS_PER_LANE = 256
 MAX_LANES = 1024
 
-# A key filter has at most 2^20 words of 64 bits. With ten million keys it lets 5% of others through.
+# A key filter has at most 2^20 words of 64 bits. With ten million keys, 5% of others pass.
 _FILTER_WORD_BITS = 20
 _FILTER_BITS_PER_KEY = 4
 

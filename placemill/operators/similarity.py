@@ -1,5 +1,6 @@
 """Find pairs of sets with a high Jaccard similarity without comparing all pairs."""
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -14,9 +15,10 @@ from placemill.sources.scratch import stage
 
 ship_with_tasks(__name__)
 
-# Two sets of similarity 0.8 share a band with probability 1 - (1 - 0.8^8)^32, which is 99.7%.
-BANDS = 32
-HASHES_PER_BAND = 8
+# MinHash bands are as long as lets two sets on the threshold share one this often, and so many that
+# such a pair is missed at most this often. For a threshold of 0.8 that makes 32 bands of 8 hashes.
+BAND_CHANCE = 0.15
+MISS_CHANCE = 0.003
 CROWDED_BUCKET = 32
 
 
@@ -84,8 +86,33 @@ def near_duplicates(items: DataFrame, threshold: Fraction) -> DataFrame:
 
     `items` has (item_id, block, tokens), with `tokens` a non-empty array of distinct strings. Only
     items of one block pair up. Every pair is verified, and all with equal sets are found; others
-    are proposed by MinHash bands tuned for thresholds of 0.8 and above.
+    are proposed by MinHash bands that are fitted to the threshold.
     """
+    members, sets, similar = _similar_sets(items, threshold)
+    equal = sets.where("copies > 1").selectExpr("set_id", "set_id", "copies", "block", "1D")
+    set_pairs = similar.union(equal).toDF("set_a", "set_b", "copies", "block", "similarity")
+
+    firsts = members.selectExpr("set_id AS set_a", "item_id AS a")
+    seconds = members.selectExpr("set_id AS set_b", "copies", "item_id AS b")
+    halves = lookup(firsts, set_pairs, ["set_a"], "inner")
+    return (
+        join_in_lanes(halves, seconds, "set_b", "copies", "b")
+        .where("set_a != set_b OR a < b")
+        .selectExpr("least(a, b) AS item_a", "greatest(a, b) AS item_b", "block", "similarity")
+    )
+
+
+def near_duplicate_links(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """(source, target) links that connect what `near_duplicates` does, without all equal pairs."""
+    members, _, similar = _similar_sets(items, threshold)
+    copies = members.where("item_id != set_id").select("item_id", "set_id")
+    return similar.select("set_a", "set_b").union(copies).toDF("source", "target")
+
+
+def _similar_sets(items: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The items with their set's id, the distinct sets, and the verified pairs of those."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     hashed = stage(
         items.selectExpr(
             "item_id",
@@ -109,17 +136,7 @@ def near_duplicates(items: DataFrame, threshold: Fraction) -> DataFrame:
         .where(_at_least("shared", threshold / (1 + threshold), "sizes"))
         .selectExpr("set_a", "set_b", "b.copies", "a.block", "shared / (sizes - shared)")
     )
-    equal = sets.where("copies > 1").selectExpr("set_id", "set_id", "copies", "block", "1D")
-    set_pairs = similar.union(equal).toDF("set_a", "set_b", "copies", "block", "similarity")
-
-    firsts = members.selectExpr("set_id AS set_a", "item_id AS a")
-    seconds = members.selectExpr("set_id AS set_b", "copies", "item_id AS b")
-    halves = lookup(firsts, set_pairs, ["set_a"], "inner")
-    return (
-        join_in_lanes(halves, seconds, "set_b", "copies", "b")
-        .where("set_a != set_b OR a < b")
-        .selectExpr("least(a, b) AS item_a", "greatest(a, b) AS item_b", "block", "similarity")
-    )
+    return members, sets, similar
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -129,8 +146,12 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     tokens. And each token flips one of the 64 bits of its set's `parity`, so two sets differ in at
     least as many tokens as their parities do in bits.
     """
-    bands = F.arrow_udf(_band_hashes, "ARRAY<BIGINT>")("tokens")
-    entries = sets.select("set_id", F.explode(bands).alias("bucket"))
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def bands(token_hashes: pa.Array) -> pa.Array:
+        return _band_hashes(token_hashes, *_band_shape(threshold))
+
+    entries = sets.select("set_id", F.explode(bands("tokens")).alias("bucket"))
 
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     spare = f"count(*) * {threshold.denominator - threshold.numerator} DIV {threshold.denominator}"
@@ -167,17 +188,24 @@ def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     return lookup(entries, sizes, ["bucket"], "inner")
 
 
-def _band_hashes(token_hashes: pa.Array) -> pa.Array:
+def _band_shape(threshold: Fraction) -> tuple[int, int]:
+    """The number of bands, and of hashes in each."""
+    similarity = min(float(threshold), 0.95)
+    length = max(1, int(math.log(BAND_CHANCE, similarity)))
+    return math.ceil(math.log(MISS_CHANCE, 1 - similarity**length)), length
+
+
+def _band_hashes(token_hashes: pa.Array, count: int, length: int) -> pa.Array:
     """For each non-empty list of token hashes, one hash per band of its MinHash signature."""
     tokens = token_hashes.flatten().to_numpy().view(np.uint64)
     sizes = token_hashes.value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
-    draws = np.random.RandomState(1).randint(0, 1 << 63, (BANDS, HASHES_PER_BAND), np.uint64)
-    bands = np.zeros((len(sizes), BANDS), np.uint64)
+    draws = np.random.RandomState(1).randint(0, 1 << 63, (count, length), np.uint64)
+    bands = np.zeros((len(sizes), count), np.uint64)
     for band, multipliers in enumerate(draws * 2 + 1):
         for multiplier in multipliers:
             bands[:, band] ^= np.minimum.reduceat(tokens * multiplier, starts) * multiplier
-    offsets = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
+    offsets = np.arange(0, bands.size + 1, count, dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, bands.view(np.int64).ravel())
 
 

@@ -4,7 +4,7 @@ Each file is parsed where it is read, and only its short fields are joined to th
 is deduplicated: a place listed twice is published twice.
 """
 
-import logging
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,10 @@ from placemill.operators.joins import lookup
 from placemill.operators.ordered import sort_evenly
 from placemill.plans.page_fields import address_clues, read_fields_or_error, with_body_address
 from placemill.settings import DEFAULT_SITE, Site
-from placemill.sources.exports import read_csv, write_csv
+from placemill.sources.exports import STORED_POSITION, in_order, read_csv, write_csv
 from placemill.sources.scratch import stage
-from placemill.sources.store import Commit, Store, job_store, totals
-from placemill.sources.tables import read_pages, read_table
-
-log = logging.getLogger(__name__)
+from placemill.sources.store import Commit, Store, job_store, observed
+from placemill.sources.tables import NothingWritten, read_table
 
 FILE_KEY = ["crawl_id", "filename"]
 
@@ -86,6 +84,11 @@ def contact_defaults(site: Site) -> dict[str, str]:
     }
 
 
+def catalogue_headings(site: Site) -> dict[str, str]:
+    """The catalogue's columns in a CSV file, with their headings."""
+    return _headings(["id", *catalogue_defaults(site), "filename"])
+
+
 def catalogue_fields(site: Site) -> dict[str, Field]:
     facts = text_facts(site)
     facts["url"] = facts["canonical_url"]
@@ -132,31 +135,33 @@ def parse_numbered_files(files: DataFrame, site: Site) -> DataFrame:
     return parsed.select("crawl_id", "id", *fields, "filename", "error")
 
 
-def table_report(parsed: DataFrame, defaults: Mapping[str, str], *measures: str) -> dict:
-    """Row and error counts, and for each measured field the rows that don't show its default."""
-    filled = {
-        f"with_{name}": f"count_if(error IS NULL AND {name} != {sql_string(defaults[name])})"
-        for name in measures
-    }
-    return totals(
-        parsed, tasks="count(*)", rows="count_if(error IS NULL)", failed="count(error)", **filled
-    )
+def stage_with_report(
+    parsed: DataFrame, defaults: Mapping[str, str], *measures: str
+) -> tuple[DataFrame, dict]:
+    """Parse once, counting rows, errors, and the rows in which a measured field is filled."""
+    figures = {"tasks": "count(*)", "rows": "count_if(error IS NULL)", "failed": "count(error)"}
+    for name in measures:
+        is_filled = f"error IS NULL AND {name} != {sql_string(defaults[name])}"
+        figures[f"with_{name}"] = f"count_if({is_filled})"
+    report: dict = {}
+    with observed(parsed, report, **figures) as counted:
+        return stage(counted), report
 
 
 def store_table(commit: Commit, name: str, parsed: DataFrame) -> None:
-    """Write the good rows as the table `name` and as CSV, and set the failed ones aside."""
-    rows = _good_rows(parsed)
+    """Write the good rows as the sorted table `name`, and that as CSV; set the others aside."""
     errors = parsed.where("error IS NOT NULL").select(*FILE_KEY, "id", "error")
-    commit.meanwhile(write_csv, rows, _headings(rows.columns[1:]), commit.folder(f"{name}_csv"))
-    commit.meanwhile(commit.write, name, sort_evenly(rows, ["crawl_id", "id", "filename"]))
     commit.meanwhile(commit.write, "errors", errors)
+    table = commit.write(name, sort_evenly(_good_rows(parsed), ["crawl_id", "id", "filename"]))
+    headings = _headings(table.columns[1:])
+    write_csv(table, headings, commit.folder(f"{name}_csv"), f"{name}.csv", STORED_POSITION)
 
 
 def build_catalogue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Build the main catalogue from the saved pages' titles and meta tags, as a table and CSV."""
-    files = read_pages(spark, data_dir, "page_files")
+    files = read_table(spark, data_dir, "page_files")
     parsed = parse_catalogue(read_tasks(spark, data_dir, site), files, site)
     store = job_store(spark, out_dir, "build_catalogue")
     return _publish(store, "catalogue", parsed, catalogue_defaults(site), *CATALOGUE_MEASURES)
@@ -170,13 +175,16 @@ def build_contact_table(
         read_table(spark, data_dir, name) for name in ("page_metadata", "crawls", "cities")
     )
     fields = contact_fields(site) | address_clues(site)
-    files = read_fields_or_error(read_pages(spark, data_dir, "page_files"), fields, FILE_KEY)
+    files = read_fields_or_error(read_table(spark, data_dir, "page_files"), fields, FILE_KEY)
     entries = _per_entry(metadata, with_body_address(files, crawls, cities, site))
 
     defaults = contact_defaults(site)
     parsed = entries.fillna(defaults).select(
         "crawl_id", "id", *defaults, "url", "filename", "collected_at", "error"
     )
+    if metadata.isEmpty():
+        warnings.warn("nothing written: there is no metadata for the contacts", NothingWritten)
+        return _good_rows(parsed).limit(0)
     store = job_store(spark, out_dir, "build_contact_table")
     return _publish(store, "contacts", parsed, defaults, *CONTACT_MEASURES)
 
@@ -196,7 +204,7 @@ def reparse_extra_fields(
     if taken := {"id", "error", *FILE_KEY} & fields.keys():
         raise ValueError(f"these names belong to the table itself: {', '.join(sorted(taken))}")
 
-    files = read_fields_or_error(read_pages(spark, data_dir, "page_files"), fields, FILE_KEY)
+    files = read_fields_or_error(read_table(spark, data_dir, "page_files"), fields, FILE_KEY)
     metadata = read_table(spark, data_dir, "page_metadata").select(*FILE_KEY, "id")
     entries = _per_entry(metadata, files).fillna(site.not_given, subset=list(fields))
     parsed = entries.select("crawl_id", "id", *fields, "filename", "error")
@@ -207,11 +215,12 @@ def catalogue_csv_reload(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Export the catalogue as CSV and load the files back with nulls and numbers restored."""
-    files = read_pages(spark, data_dir, "page_files")
+    files = read_table(spark, data_dir, "page_files")
     rows = stage(_good_rows(parse_catalogue(read_tasks(spark, data_dir, site), files, site)))
     store = job_store(spark, out_dir, "catalogue_csv_reload")
     with store.commit() as commit:
-        write_csv(rows, _headings(rows.columns[1:]), commit.folder("catalogue_csv"))
+        ordered, folder = in_order(rows, ["id", "filename"]), commit.folder("catalogue_csv")
+        write_csv(ordered, catalogue_headings(site), folder, "catalogue.csv")
     return load_catalogue_csv(spark, store.folder("catalogue_csv"), site)
 
 
@@ -222,7 +231,7 @@ def load_catalogue_csv(spark: SparkSession, path: str, site: Site = DEFAULT_SITE
     """
     defaults = catalogue_defaults(site)
     texts = ("name", "address", "phone", "url")
-    return read_csv(spark, _headings(["id", *defaults, "filename"]), path).withColumns(
+    return read_csv(spark, catalogue_headings(site), path).withColumns(
         {
             "id": F.expr("CAST(id AS BIGINT)"),
             **{name: F.nullif(name, F.lit(defaults[name])) for name in texts},
@@ -240,17 +249,14 @@ def _per_entry(metadata: DataFrame, parsed_files: DataFrame) -> DataFrame:
 def _publish(
     store: Store, name: str, parsed: DataFrame, defaults: Mapping[str, str], *measures: str
 ) -> DataFrame:
-    parsed = stage(parsed)
-    report = table_report(parsed, defaults, *measures)
+    parsed, report = stage_with_report(parsed, defaults, *measures)
     if report["rows"]:
         with store.commit() as commit:
             store_table(commit, name, parsed)
             commit.report |= report
         return store.read(name)
-    if report["tasks"]:
-        log.warning("nothing written: all %s pages for %s failed", report["tasks"], name)
-    else:
-        log.warning("nothing written: there is no metadata or page to build %s from", name)
+    problem = f"all {report['tasks']} pages failed" if report["tasks"] else "it has no page to read"
+    warnings.warn(f"nothing written for {name}: {problem}", NothingWritten)
     return _good_rows(parsed)
 
 

@@ -9,10 +9,13 @@ from placemill.operators.ordered import Ordering, following, preceding
 SEARCH_ORDER = Ordering(["search_id"], ["started_at", "crawl_id"])
 
 
+def ids_of_kind(crawls: DataFrame, kind: str) -> DataFrame:
+    return crawls.where(F.col("kind") == kind).select("crawl_id")
+
+
 def of_kind(rows: DataFrame, crawls: DataFrame, kind: str) -> DataFrame:
     """The rows that belong to crawls of one kind."""
-    wanted = crawls.where(F.col("kind") == kind).select("crawl_id")
-    return lookup(rows, wanted, ["crawl_id"], "left_semi")
+    return lookup(rows, ids_of_kind(crawls, kind), ["crawl_id"], "left_semi")
 
 
 def with_city(rows: DataFrame, crawls: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """The downloader and the collector's second half: pick each link's response and store the page.
 
-Responses are assessed on narrow columns. Page bodies are looked up by id afterwards.
+Responses are assessed on narrow columns. Page bodies are looked up afterwards by the address of
+their log row, so no body is moved just to drop its copies.
 """
 
-import logging
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +13,16 @@ from placemill.functions.body_fields import COLLECTOR_TAGS, DOWNLOADER_TAGS, HEA
 from placemill.functions.text import single_spaced
 from placemill.functions.urls import page_filename
 from placemill.operators.extract import extract
-from placemill.operators.joins import lookup
-from placemill.operators.picks import earliest, latest
-from placemill.plans.crawls import of_kind
-from placemill.plans.listing import (
-    numbered_links,
-    page_summaries,
-    read_walkable_pages,
-    store_url_lists,
-    walk,
-)
+from placemill.operators.joins import lookup, prune
+from placemill.operators.picks import latest
+from placemill.plans.crawls import ids_of_kind, of_kind
+from placemill.plans.listing import numbered_links, page_summaries, store_url_lists, walk
 from placemill.plans.url_lists import list_entries, read_lines
 from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
 from placemill.sources.exports import write_metadata
 from placemill.sources.scratch import stage
-from placemill.sources.store import Commit, job_store
-from placemill.sources.tables import FILE_ID, ROW_ADDRESS, read_table
-
-log = logging.getLogger(__name__)
+from placemill.sources.store import Commit, job_store, observed
+from placemill.sources.tables import FILE_ID, ROW_ADDRESS, NothingWritten, read_table
 
 # The order in which attempts at one URL replace each other.
 ATTEMPT_ORDER = ("fetched_at", "fetch_id")
@@ -49,7 +42,7 @@ _RESPONSE = ("fetch_id", "log_row")
 
 
 def assess_downloads(entries: DataFrame, fetch_log: DataFrame, site: Site) -> DataFrame:
-    """For each list entry, the outcome of its latest plain request and that request's fetch_id."""
+    """For each list entry, the outcome of its latest plain request, and that request's row."""
     failure = f"""
         CASE WHEN {DOWNLOADER_ACCEPTS} THEN NULL
              WHEN error_kind = 'timeout' THEN 'timeout'
@@ -59,7 +52,8 @@ def assess_downloads(entries: DataFrame, fetch_log: DataFrame, site: Site) -> Da
     requests = (
         fetch_log.where("client = 'http'")
         .withColumn("heading", raw_heading("body", DOWNLOADER_TAGS, site))
-        .selectExpr("crawl_id", "url", *ATTEMPT_ORDER, f"{failure} AS failure", "heading")
+        .withColumns({"failure": F.expr(failure), "log_row": F.expr(ROW_ADDRESS)})
+        .select("crawl_id", "url", *ATTEMPT_ORDER, "failure", "heading", "log_row")
     )
     attempts = latest(requests, ["crawl_id", "url"], ATTEMPT_ORDER)
     return (
@@ -72,18 +66,18 @@ def assess_downloads(entries: DataFrame, fetch_log: DataFrame, site: Site) -> Da
             "error",
             "if(error IS NULL, filename, NULL) AS filename",
             "if(error IS NULL, heading, NULL) AS quick_name",
-            "fetch_id",
+            *_RESPONSE,
         )
     )
 
 
 def choose_responses(links: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """For each collected link: (crawl_id, id, source, url, fetch_id) of the response to keep."""
+    """For each collected link: (crawl_id, id, source, url), and the row of the response to keep."""
     requests = fetch_log.selectExpr(
         "crawl_id",
         "url",
         "client",
-        f"""struct(fetched_at, fetch_id, final_url,
+        f"""struct(fetched_at, fetch_id, final_url, {ROW_ADDRESS} AS log_row,
             if(client = 'http', {COLLECTOR_ACCEPTS}, body IS NOT NULL) AS usable) AS attempt""",
     )
     attempts = requests.groupBy("crawl_id", "url").agg(
@@ -93,13 +87,13 @@ def choose_responses(links: DataFrame, fetch_log: DataFrame) -> DataFrame:
     return (
         lookup(links, attempts, ["crawl_id", "url"])
         .selectExpr("*", "if(http.usable, 'http', if(browser.usable, 'browser', 'failed')) source")
+        .selectExpr("*", "CASE source WHEN 'http' THEN http WHEN 'browser' THEN browser END kept")
         .selectExpr(
             "crawl_id",
             "id",
             "source",
             "if(source = 'browser', coalesce(browser.final_url, url), url) AS url",
-            """CASE source WHEN 'http' THEN http.fetch_id
-                           WHEN 'browser' THEN browser.fetch_id END AS fetch_id""",
+            *(f"kept.{name}" for name in _RESPONSE),
         )
     )
 
@@ -108,8 +102,8 @@ def store_collected_pages(
     commit: Commit, links: DataFrame, fetch_log: DataFrame, site: Site
 ) -> DataFrame:
     """Store the page and metadata of each link that got a response; returns a row per link."""
-    choices = commit.write("choices", _with_log_row(choose_responses(links, fetch_log), fetch_log))
-    commit.count(choices, downloaded="count(fetch_id)", errors="count_if(source != 'http')")
+    figures = {"downloaded": "count(fetch_id)", "errors": "count_if(source != 'http')"}
+    choices = commit.write("choices", choose_responses(links, fetch_log), **figures)
     chosen = choices.where("source != 'failed'").withColumn("filename", page_filename("id", site))
     columns = ["crawl_id", "id", "source", "url", "filename"]
     pages = _store_bodies(commit, chosen, fetch_log).selectExpr(
@@ -128,18 +122,12 @@ def store_collected_pages(
     return results.select(*columns, "quick_name", "body_chars")
 
 
-def _with_log_row(responses: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """Add the address of one log row with each fetch_id, so no body is moved to drop its copies."""
-    rows = fetch_log.selectExpr("fetch_id", f"{ROW_ADDRESS} AS log_row")
-    return lookup(responses, earliest(rows, ["fetch_id"], ["log_row"]), ["fetch_id"])
-
-
 def _store_bodies(commit: Commit, chosen: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """Write `chosen` with its log rows' bodies, as a `page_files` table for the parsing jobs."""
     bodies = fetch_log.selectExpr(
         "fetch_id", f"{ROW_ADDRESS} AS log_row", "binary(body) AS content", "fetched_at AS saved_at"
     )
-    pages = lookup(chosen, bodies, _RESPONSE, "inner").drop("log_row")
+    pages = lookup(chosen, prune(bodies, chosen, _RESPONSE), _RESPONSE, "inner").drop("log_row")
     return commit.write("page_files", pages.selectExpr(f"{FILE_ID} AS file_id", "*"))
 
 
@@ -160,10 +148,14 @@ def download_outcomes(
     return assess_downloads(list_entries(lines), read_table(spark, data_dir, "fetch_log"), site)
 
 
-def collector_pages(spark: SparkSession, data_dir: str, limits: WalkLimits) -> DataFrame:
-    """The walkable result pages of all collector crawls in a data folder."""
-    pages = read_walkable_pages(spark, data_dir, limits)
-    return of_kind(pages, read_table(spark, data_dir, "crawls"), "collect")
+def collector_walks(
+    spark: SparkSession, data_dir: str, site: Site, limits: WalkLimits
+) -> DataFrame:
+    """`walk` for the collector crawls. Other crawls' pages are dropped where they are read."""
+    crawls = read_table(spark, data_dir, "crawls")
+    pages = read_table(spark, data_dir, "listing_pages")
+    likely = prune(pages, ids_of_kind(crawls, "collect"), ["crawl_id"])
+    return walk(of_kind(page_summaries(likely, site), crawls, "collect"), limits)
 
 
 def download_pages(
@@ -180,9 +172,11 @@ def download_pages(
     """
     assessed = download_outcomes(spark, data_dir, site, lists_dir)
     fetch_log = read_table(spark, data_dir, "fetch_log")
-    outcomes = stage(_with_log_row(assessed, fetch_log))
-    if outcomes.isEmpty():
-        log.warning("nothing written: no URL list to download has a valid line")
+    report: dict = {}
+    with observed(assessed, report, successes="count(filename)", errors="count(error)") as counted:
+        outcomes = stage(counted)
+    if not any(report.values()):
+        warnings.warn("nothing written: no URL list to download has a valid line", NothingWritten)
         return outcomes.drop(*_RESPONSE)
 
     successes = outcomes.where("status = 'success'")
@@ -192,7 +186,7 @@ def download_pages(
     shown = errors.selectExpr("crawl_id", "id", f"left(error, {SHORT_ERROR_LENGTH}) AS message")
     with job_store(spark, out_dir, "download_pages").commit() as commit:
         commit.meanwhile(_store_bodies, commit, chosen, fetch_log)
-        commit.count(outcomes, successes="count(filename)", errors="count(error)")
+        commit.report |= report
         _store_metadata(commit, successes.select(*_METADATA))
         commit.report["first_errors"] = [row.asDict() for row in shown.take(DOWNLOAD_ERRORS_SHOWN)]
     return outcomes.drop(*_RESPONSE)
@@ -206,9 +200,9 @@ def collect_and_download(
     limits: WalkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Run the collector: list the links, and store each plain response or else the browser's."""
-    pages = collector_pages(spark, data_dir, limits)
+    kept = collector_walks(spark, data_dir, site, limits)
     with job_store(spark, out_dir, "collect_and_download").commit() as commit:
-        links = store_url_lists(commit, pages, site, limits)
+        links = store_url_lists(commit, kept)
         return store_collected_pages(commit, links, read_table(spark, data_dir, "fetch_log"), site)
 
 
@@ -222,8 +216,7 @@ def download_summary(
     downloads = download_outcomes(spark, data_dir, site).selectExpr(
         "crawl_id", "if(status = 'success', 'http', 'failed') AS source"
     )
-    pages = collector_pages(spark, data_dir, limits)
-    links = numbered_links(walk(page_summaries(pages, site), limits))
+    links = numbered_links(collector_walks(spark, data_dir, site, limits))
     collected = choose_responses(links, read_table(spark, data_dir, "fetch_log"))
     figures = [
         "count(*) AS tasks",

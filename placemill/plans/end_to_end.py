@@ -6,12 +6,12 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from placemill.plans import catalogue
-from placemill.plans.downloads import collector_pages, store_collected_pages
+from placemill.plans.downloads import collector_walks, store_collected_pages
 from placemill.plans.listing import numbered_links, store_url_lists
 from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
-from placemill.sources.scratch import stage, staging_scope
+from placemill.sources.scratch import staging_scope
 from placemill.sources.store import Commit, job_store
-from placemill.sources.tables import check_schemas, fingerprint, read_table
+from placemill.sources.tables import check_schemas, fingerprints, read_table
 
 log = logging.getLogger(__name__)
 
@@ -28,21 +28,26 @@ def crawl_to_catalogue(
     Each stage is one commit, marked with the settings and inputs that it and the stages before it
     used. A restart skips the stages whose mark still holds, and redoes the others from scratch.
     """
-    check_schemas(spark, data_dir, "crawls", "listing_pages", "fetch_log")
+    tables = "crawls", "listing_pages", "fetch_log"
+    check_schemas(spark, data_dir, *tables)
+    versions = fingerprints(spark, data_dir, *tables)
     store = job_store(spark, out_dir, "crawl_to_catalogue")
 
     def collect_links(commit: Commit) -> None:
-        store_url_lists(commit, collector_pages(spark, data_dir, limits), site, limits)
+        store_url_lists(commit, collector_walks(spark, data_dir, site, limits))
 
     def store_pages(commit: Commit) -> None:
         links = numbered_links(store.read("walked_pages"))
         store_collected_pages(commit, links, read_table(spark, data_dir, "fetch_log"), site)
 
     def build_table(commit: Commit) -> None:
-        parsed = stage(catalogue.parse_numbered_files(store.read("page_files"), site))
+        parsed, report = catalogue.stage_with_report(
+            catalogue.parse_numbered_files(store.read("page_files"), site),
+            catalogue.catalogue_defaults(site),
+            *catalogue.CATALOGUE_MEASURES,
+        )
         catalogue.store_table(commit, "catalogue", parsed)
-        defaults = catalogue.catalogue_defaults(site)
-        commit.report |= catalogue.table_report(parsed, defaults, *catalogue.CATALOGUE_MEASURES)
+        commit.report |= report
 
     stages = [
         (collect_links, ["crawls", "listing_pages"]),
@@ -53,7 +58,7 @@ def crawl_to_catalogue(
     finished: dict[str, str] = {}
     for run_stage, inputs in stages:
         for name in inputs:
-            mark.update(fingerprint(read_table(spark, data_dir, name)).encode())
+            mark.update(versions[name].encode())
         finished[run_stage.__name__] = mark.hexdigest()
         if finished.items() <= store.report.get("finished_stages", {}).items():
             log.info("stage %s is already finished", run_stage.__name__)

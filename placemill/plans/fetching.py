@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.dates import utc_week
+from placemill.functions.head_fields import typed_facts
 from placemill.functions.urls import place_id_of
-from placemill.operators.joins import lookup
+from placemill.operators.extract import extract
+from placemill.operators.joins import lookup, prune
 from placemill.operators.ordered import Ordering, following, number_rows, running_total
 from placemill.plans.downloads import ATTEMPT_ORDER, DOWNLOADER_ACCEPTS, IS_REFUSAL
 from placemill.plans.url_lists import list_entries, read_lines
 from placemill.settings import DEFAULT_SITE, Site
+from placemill.sources.scratch import stage
 from placemill.sources.store import job_store, totals
 from placemill.sources.tables import read_table
 from placemill.sources.web import FetchPolicy, fetch
@@ -120,18 +123,21 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_places(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """List the places that have answered 404 or 410 since their page last loaded.
 
-    The master table never deletes a place, so these are the rows to retire from it.
+    A page has loaded if either client got a real place page, one whose canonical link names a
+    place; block pages and notices of closure don't count. The master table never deletes a place,
+    so these are the rows to retire from it.
     """
     answers = (
         read_table(spark, data_dir, "fetch_log")
-        .where("error_kind IS NULL AND http_status IN (200, 404, 410)")
-        .withColumn("place_id", place_id_of("url", site))
-        .where("place_id IS NOT NULL")
-        .selectExpr("place_id", "http_status", "struct(fetched_at, fetch_id) AS attempt")
+        .withColumns({"place_id": place_id_of("url", site), "attempt": F.struct(*ATTEMPT_ORDER)})
+        .where("error_kind IS NULL AND place_id IS NOT NULL")
     )
-    loads = answers.where("http_status = 200")
+    refusals = answers.where("http_status IN (404, 410)")
+    gone = stage(refusals.select("place_id", "attempt").distinct())
+    bodies = answers.where("body IS NOT NULL AND coalesce(http_status, 200) < 400")
+    doubted = prune(bodies.selectExpr("place_id", "attempt", "body AS html"), gone, ["place_id"])
+    loads = extract(doubted, {"shown": typed_facts(site)["place_id"]}).where("shown IS NOT NULL")
     loaded = loads.groupBy("place_id").agg(F.expr("max(attempt) AS ok"))
-    gone = answers.where("http_status != 200").distinct()
     figures = [
         "max(ok.fetched_at) AS last_loaded_at",
         "min(attempt.fetched_at) AS gone_since",

@@ -1,15 +1,13 @@
-"""Jobs that take in crawl folders and check what they hold."""
+"""Jobs that compact crawl folders and check what they hold."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.dates import utc_month
 from placemill.functions.urls import filename_id, page_filename, place_id_of
-from placemill.operators.joins import lookup
 from placemill.plans.catalogue import FILE_KEY
 from placemill.plans.crawls import of_kind
-from placemill.plans.metadata import ENTRY_KEY, ENTRY_VALUES, parse_entries
-from placemill.plans.page_fields import PAGE_TEXT
+from placemill.plans.page_fields import IS_READABLE, PAGE_TEXT
 from placemill.plans.url_lists import list_entries
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources import folders
@@ -21,16 +19,6 @@ from placemill.sources.tables import read_table
 SKETCH_SIZE_BITS = 14
 
 
-def import_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn real crawl folders into input tables; the commit folder serves as other jobs' input."""
-    with job_store(spark, out_dir, "import_folders").commit() as commit:
-        uploads = commit.write("metadata_files", folders.read_metadata_files(spark, data_dir))
-        entries = parse_entries(uploads).where("status = 'ok'").select(*ENTRY_KEY, *ENTRY_VALUES)
-        commit.write("page_metadata", entries)
-        commit.write("url_lines", folders.read_url_lines(spark, data_dir))
-        return commit.write("page_files", folders.read_page_files(spark, data_dir)).drop("content")
-
-
 def page_folder_compact(
     spark: SparkSession,
     data_dir: str,
@@ -40,31 +28,26 @@ def page_folder_compact(
 ) -> DataFrame:
     """Compact the numbered HTML files into one page table, quarantining those that are not UTF-8.
 
-    With `from_folders`, `data_dir` holds crawl folders instead of tables.
+    The table is `page_files`, so the store serves as the input of the parsing jobs. With
+    `from_folders`, `data_dir` holds crawl folders instead of tables.
     """
     if from_folders:
         files = stage(folders.read_page_files(spark, data_dir))
     else:
         files = read_table(spark, data_dir, "page_files")
     numbered = files.withColumn("id", filename_id("filename", site)).where("id IS NOT NULL")
-    checked = numbered.selectExpr(
-        *FILE_KEY,
-        "id",
-        f"{PAGE_TEXT} AS html",
-        "if(content IS NULL, 'unreadable', if(html IS NULL, 'bad_encoding', 'success')) AS status",
-        "CAST(length(content) AS BIGINT) AS size_bytes",
-        "if(html IS NULL, content, NULL) AS content",
-    )
-    columns = [*FILE_KEY, "id", "status", "size_bytes"]
-    # A scan packs small files into full-sized splits, so the pages need no shuffle to be compacted.
+    status = f"if(content IS NULL, 'unreadable', if({IS_READABLE}, 'success', 'bad_encoding'))"
+    checked = numbered.hint("rebalance").withColumn("status", F.expr(status))
     with job_store(spark, out_dir, "page_folder_compact").commit() as commit:
         pages, quarantine = commit.sift(
             checked,
             "status = 'success'",
-            good=Table("pages", [*columns, "html"]),
-            bad=Table("quarantine", [*columns, "content"]),
+            good=Table("page_files", checked.columns),
+            bad=Table("quarantine", checked.columns),
         )
-    return pages.unionByName(quarantine.drop("content"), allowMissingColumns=True)
+    return pages.union(quarantine).selectExpr(
+        *FILE_KEY, "id", "status", "bigint(length(content)) AS size_bytes", f"{PAGE_TEXT} AS html"
+    )
 
 
 def folder_reconcile(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -108,29 +91,23 @@ def approx_distinct_places(
 ) -> DataFrame:
     """Estimate the distinct places behind the saved rows per city and month, per city and in all.
 
-    One sketch per city and month is stored. Each crawl is merged into its sketch once, on the first
-    run that finds its metadata, so later runs may be given all crawls or only the new ones.
+    A count and a sketch are stored for each crawl, and merged into those of its city and month. A
+    run replaces the summaries of the crawls that it is given, so later runs may be given all crawls
+    or only those that are new or have grown.
     """
     store = job_store(spark, out_dir, "approx_distinct_places")
     cell = ["city_id", "month_start"]
-    entries = _place_entries(spark, data_dir, site).select("crawl_id", "place_id")
+    sketch = F.hll_sketch_agg("place_id", SKETCH_SIZE_BITS).alias("sketch")
+    entries = _place_entries(spark, data_dir, site).groupBy("crawl_id")
     crawls = read_table(spark, data_dir, "crawls").select(
         "crawl_id", "city_id", utc_month("started_at").alias("month_start")
     )
-    described = read_table(spark, data_dir, "page_metadata").select("crawl_id").distinct()
-    unmerged = crawls.join(described, "crawl_id").join(
-        store.read("merged_crawls", like=crawls), "crawl_id", "left_anti"
-    )
+    summaries = entries.agg(F.expr("count(*) AS row_count"), sketch).join(crawls, "crawl_id")
     merged = [F.expr("sum(row_count) AS row_count"), F.expr("hll_union_agg(sketch) AS sketch")]
     with store.commit() as commit:
-        added = (
-            lookup(entries, commit.append("merged_crawls", unmerged), ["crawl_id"], "inner")
-            .groupBy(cell)
-            .agg(F.count("*"), F.hll_sketch_agg("place_id", SKETCH_SIZE_BITS))
-            .toDF(*cell, "row_count", "sketch")
-        )
-        stored = store.read("sketches", like=added)
-        sketches = commit.write("sketches", added.union(stored).groupBy(cell).agg(*merged))
+        given = commit.upsert("crawl_sketches", summaries, ["crawl_id"])
+        others = store.read("crawl_sketches", like=given).join(given, "crawl_id", "left_anti")
+        sketches = commit.write("sketches", given.union(others).groupBy(cell).agg(*merged))
 
     scope = "if(city_id IS NULL, 'all', if(month_start IS NULL, 'city', 'city_month')) AS scope"
     scopes = sketches.rollup(*cell).agg(*merged).where("row_count > 0")

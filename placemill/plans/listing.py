@@ -16,7 +16,7 @@ from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
 from placemill.sources.exports import list_line, write_url_lists
 from placemill.sources.scratch import stage
 from placemill.sources.store import Commit, job_store
-from placemill.sources.tables import read_pages, read_table
+from placemill.sources.tables import read_table
 
 PAGE_KEY = ["crawl_id", "page_no"]
 
@@ -48,22 +48,9 @@ def _one_row_per_link(pages: DataFrame, site: Site) -> DataFrame:
     )
 
 
-def read_walkable_pages(spark: SparkSession, data_dir: str, limits: WalkLimits) -> DataFrame:
-    """The result pages, less those numbered beyond any that a walk could look at.
-
-    A crawl that runs far past the page cap would otherwise be parsed to its end for nothing.
-    """
-    pages = read_pages(spark, data_dir, "listing_pages")
-    numbers = read_table(spark, data_dir, "listing_pages").select(PAGE_KEY)
-    if numbers.where(f"page_no > {2 * limits.max_pages}").isEmpty():
-        return pages
-    in_reach = first_rows(numbers.distinct(), ["crawl_id"], ["page_no"], limits.max_pages + 1, "n")
-    return pages.where(f"page_no <= {in_reach.agg(F.max('page_no')).first()[0]}")
-
-
 def read_walks(spark: SparkSession, data_dir: str, site: Site, limits: WalkLimits) -> DataFrame:
     """`walk` for all crawls of a data folder."""
-    return walk(page_summaries(read_walkable_pages(spark, data_dir, limits), site), limits)
+    return walk(page_summaries(read_table(spark, data_dir, "listing_pages"), site), limits)
 
 
 def page_summaries(pages: DataFrame, site: Site) -> DataFrame:
@@ -118,24 +105,23 @@ def numbered_links(kept: DataFrame) -> DataFrame:
     )
 
 
-def store_url_lists(commit: Commit, pages: DataFrame, site: Site, limits: WalkLimits) -> DataFrame:
-    """Walk the result pages, and write the collected links as a table and as list files."""
-    kept = commit.write("walked_pages", walk(page_summaries(pages, site), limits))
-    links = numbered_links(kept)
+def store_url_lists(commit: Commit, kept: DataFrame) -> DataFrame:
+    """Write the pages that a walk kept as a table, and their links as list files."""
+    figures = {"pages_walked": "count(*)", "links_collected": "coalesce(sum(link_count), 0)"}
+    links = numbered_links(commit.write("walked_pages", kept, **figures))
     commit.meanwhile(write_url_lists, links, commit.folder("url_lists"))
-    commit.count(kept, pages_walked="count(*)", links_collected="coalesce(sum(link_count), 0)")
     return links
 
 
 def listing_links(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """List every place link of every captured result page, in page order and made absolute."""
-    pages = read_links(read_pages(spark, data_dir, "listing_pages"), site)
+    pages = read_links(read_table(spark, data_dir, "listing_pages"), site)
     return _one_row_per_link(pages.dropDuplicates(PAGE_KEY), site)
 
 
 def pagination_state(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Read each result page's pager, and tell whether the crawl can go on from it."""
-    pages = read_pages(spark, data_dir, "listing_pages").select(*PAGE_KEY, "html")
+    pages = read_table(spark, data_dir, "listing_pages").select(*PAGE_KEY, "html")
     return extract(pages, pager_fields(site)).distinct()
 
 
@@ -144,7 +130,7 @@ def page_changes(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE)
 
     No stop rule applies, so this also covers what was captured after the collector would stop.
     """
-    summaries = page_summaries(read_pages(spark, data_dir, "listing_pages"), site)
+    summaries = page_summaries(read_table(spark, data_dir, "listing_pages"), site)
     in_crawl = Ordering(["crawl_id"], ["page_no"])
     sliced = in_crawl.slice(summaries.select(*PAGE_KEY, "active_page", "first_link"))
     pages = in_crawl.scan(sliced, earlier=preceding("struct(active_page, first_link)"))
@@ -173,7 +159,7 @@ def crawl_totals(
     limits: WalkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Sum up each crawl: pages walked, links collected, why it stopped and what the stop cost."""
-    summaries = page_summaries(read_pages(spark, data_dir, "listing_pages"), site)
+    summaries = page_summaries(read_table(spark, data_dir, "listing_pages"), site)
     place_ids = F.transform("links", lambda link: place_id_of(link, site))
     pages = stage(summaries.withColumn("place_ids", place_ids).drop("links"))
 
@@ -207,7 +193,7 @@ def collect_url_list(
     limits: WalkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Turn each crawl's result pages into its numbered list of place URLs, and write the lists."""
-    pages = read_walkable_pages(spark, data_dir, limits)
+    kept = read_walks(spark, data_dir, site, limits)
     with job_store(spark, out_dir, "collect_url_list").commit() as commit:
-        links = store_url_lists(commit, pages, site, limits)
+        links = store_url_lists(commit, kept)
     return links.withColumn("line_text", list_line())

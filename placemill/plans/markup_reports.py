@@ -25,7 +25,7 @@ from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.filesystem import Location
 from placemill.sources.scratch import stage
 from placemill.sources.store import job_store
-from placemill.sources.tables import read_pages
+from placemill.sources.tables import read_table
 
 CONTENT_LENGTH = 100
 REPAIRED_FIELDS = ("address", "rating", "schedule", "category")
@@ -47,7 +47,7 @@ _CLASS_NAMES = f"array_distinct(regexp_extract_all(item.attrs['class'], {_WORD},
 
 def meta_tag_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the named meta tags of all saved pages, to see which fields could be extracted."""
-    pages = read_fields(read_pages(spark, data_dir, "page_files"), _METAS)
+    pages = read_fields(read_table(spark, data_dir, "page_files"), _METAS)
     return pages.selectExpr("file_id", f"inline({_NAMED_METAS})")
 
 
@@ -62,7 +62,7 @@ def meta_tag_report(
         "og_text": first_of(in_element, in_source),
         "rating_match": in_element.then(first_group, site.report_rating_pattern),
     }
-    pages = read_fields(read_pages(spark, data_dir, "page_files"), fields).selectExpr(
+    pages = read_fields(read_table(spark, data_dir, "page_files"), fields).selectExpr(
         "file_id",
         "size(metas) AS meta_count",
         f"{_NAMED_METAS} AS named",
@@ -77,7 +77,7 @@ def meta_tag_report(
         array(concat('og description (', og_source, '): ', coalesce(og_text, '')),
               concat('rating: ', coalesce(rating_match, 'not found'))))) AS line"""
     with job_store(spark, out_dir, "meta_tag_report").commit() as commit:
-        report = commit.write("pages", pages)
+        report = commit.write("page_tags", pages)
         one_line = F.concat_ws("\t", "file_id", F.regexp_replace("line", r"[\r\n]", " "))
         report.selectExpr("file_id", lines).select(one_line).write.text(commit.folder("report"))
     return report.drop("named")
@@ -99,7 +99,7 @@ def selector_drift(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
     fields = {name: finder.exists() for name, finder in finders.items()}
     by_week = Window.partitionBy("finder").orderBy("week_start")
     return (
-        read_fields(read_pages(spark, data_dir, "page_files"), fields, ["saved_at"])
+        read_fields(read_table(spark, data_dir, "page_files"), fields, ["saved_at"])
         .groupBy(utc_week("saved_at").alias("week_start"))
         .agg(F.expr("count(*) AS page_count"), *(F.expr(f"count_if({n}) AS {n}") for n in finders))
         .unpivot(["week_start", "page_count"], list(finders), "finder", "hits")
@@ -114,7 +114,7 @@ def markup_census(spark: SparkSession, data_dir: str) -> DataFrame:
     uses = f"""flatten(transform(elements, item -> transform(
         if(item.attrs['class'] RLIKE {_WORD}, {_CLASS_NAMES}, array('')),
         name -> concat(item.tag, ' ', name))))"""
-    pages = read_fields(read_pages(spark, data_dir, "page_files"), fields, ["saved_at"])
+    pages = read_fields(read_table(spark, data_dir, "page_files"), fields, ["saved_at"])
     # Each page lists its uses and then its distinct uses, so pages are counted without a shuffle.
     rows = pages.selectExpr("saved_at", f"{uses} AS uses").selectExpr(
         "saved_at", "size(uses) AS use_count", "concat(uses, array_distinct(uses)) AS uses"
@@ -150,7 +150,7 @@ def selector_repair(
     is also written as `site.json`, settings that add the new classes to the known ones.
     """
     known_classes = {name: getattr(site, f"{name}_classes") for name in REPAIRED_FIELDS}
-    texts = stage(_texts_by_place(read_pages(spark, data_dir, "page_files"), site, known_classes))
+    texts = stage(_texts_by_place(read_table(spark, data_dir, "page_files"), site, known_classes))
     known = texts.where("is_known").selectExpr(
         "place_id", "text_hash", "holder AS field", "first_seen AS known_since"
     )

@@ -12,6 +12,7 @@ from placemill.plans.url_lists import expected_files
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources import folders
 from placemill.sources.exports import write_metadata
+from placemill.sources.scratch import stage
 from placemill.sources.store import Table, job_store
 from placemill.sources.tables import read_table
 
@@ -22,6 +23,7 @@ ENTRY_VALUES = ["filename", "url", "quick_name", "collected_at"]
 _ENTRY_SCHEMA = ", ".join(f"{name} VARIANT" for name in ["id", *ENTRY_VALUES])
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _JSON_STRING = sql_string(r'"(?:[^"\\]++|\\.)*+"')
+_QUOTED_BRACE = sql_string(r'"(?:\{|\\u007[bB])')
 _UTC_TIME = sql_string(r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")
 
 
@@ -66,24 +68,23 @@ def _array_elements(files: DataFrame) -> DataFrame:
     # digest, the text reads as exactly two arrays only if it is one array and nothing else.
     framed = """concat('[', json_text, ', ["', md5(json_text), '"]]')"""
     is_array = "size(framed) = 2 AND framed[0] IS NOT NULL AND framed[1] = array(md5(json_text))"
-    # An element that is a string loses its quotes, so objects are told apart with strings emptied.
-    shapes = f"""from_json(regexp_replace(json_text, {_JSON_STRING}, '""'), 'ARRAY<STRING>')"""
-    elements = f"""
-        transform(arrays_zip(texts, shapes), (item, index) -> struct(
-            index + 1 AS entry_no,
-            item.texts AS source,
-            if(item.shapes LIKE '{{%', from_json(item.texts, '{_ENTRY_SCHEMA}'), NULL) AS entry
-        ))"""
-    whole_file = "array(struct(0 AS entry_no, json_text AS source, NULL AS entry))"
+    # An element that is a string loses its quotes. In the rare file where a string starts with a
+    # brace, objects are told from such strings by a second reading with all strings emptied.
+    emptied = f"""from_json(regexp_replace(json_text, {_JSON_STRING}, '""'), 'ARRAY<STRING>')"""
+    shapes = f"if(json_text RLIKE {_QUOTED_BRACE}, {emptied}, texts)"
+    element = "struct(source AS source, startswith(shape, '{') AS is_object)"
+    elements = f"zip_with(texts, {shapes}, (source, shape) -> {element})"
+    whole_file = "array(struct(json_text AS source, false AS is_object))"
+    origin = "upload_id", "crawl_id", "written_at"
     return (
         files.selectExpr("*", f"from_json({framed}, 'ARRAY<ARRAY<STRING>>', {_STRICT_JSON}) framed")
-        .selectExpr("*", f"if({is_array}, framed[0], NULL) AS texts", f"{shapes} AS shapes")
-        .selectExpr(
-            "upload_id",
-            "crawl_id",
-            "written_at",
-            f"inline(coalesce({elements}, {whole_file}))",
-        )
+        .selectExpr("*", f"if({is_array}, framed[0], NULL) AS texts")
+        .selectExpr("*", "texts IS NULL AS is_corrupt")
+        .selectExpr(*origin, "is_corrupt", f"posexplode(coalesce({elements}, {whole_file}))")
+        .selectExpr(*origin, "if(is_corrupt, 0, pos + 1) AS entry_no", "col.*")
+        # One file may hold a huge crawl, so its entries are dealt out before they are parsed.
+        .repartition("upload_id", "entry_no")
+        .selectExpr("*", f"if(is_object, from_json(source, '{_ENTRY_SCHEMA}'), NULL) AS entry")
     )
 
 
@@ -120,7 +121,8 @@ def metadata_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     values = f"struct({', '.join(ENTRY_VALUES)})"
     entries = parse_entries(read_table(spark, data_dir, "metadata_files")).where("status = 'ok'")
     origin = "struct(written_at, upload_id, entry_no) AS origin"
-    changes = latest(entries.selectExpr(*ENTRY_KEY, *ENTRY_VALUES, origin), ENTRY_KEY, ["origin"])
+    offered = entries.selectExpr(*ENTRY_KEY, *ENTRY_VALUES, origin)
+    changes = stage(latest(offered, ENTRY_KEY, ["origin"]))
 
     if "metadata" not in store:
         known = read_table(spark, data_dir, "page_metadata")
@@ -129,7 +131,7 @@ def metadata_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
         with store.commit() as commit:
             commit.upsert("metadata", empty.unionByName(start, allowMissingColumns=True), ENTRY_KEY)
 
-    stored = store.read("metadata").selectExpr(
+    stored = store.rows_of("metadata", changes, ENTRY_KEY).selectExpr(
         *ENTRY_KEY, "origin AS stored_origin", f"if(origin IS NULL, {values}, at_start) AS at_start"
     )
     newer = changes.join(stored, ENTRY_KEY, "left").where("(origin <= stored_origin) IS NOT true")

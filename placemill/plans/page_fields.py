@@ -6,21 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions import body_fields, head_fields
-from placemill.functions.selectors import (
-    NODE_TEXT,
-    Field,
-    block,
-    combine,
-    element,
-    first_of,
-    starts_with,
-)
+from placemill.functions.selectors import Field, block, combine, element, first_of, starts_with
 from placemill.operators.extract import extract
-from placemill.operators.joins import lookup
-from placemill.operators.markup import parse_html
+from placemill.operators.joins import lookup, prune
 from placemill.settings import DEFAULT_SITE, Site
+from placemill.sources.scratch import stage
 from placemill.sources.store import job_store
-from placemill.sources.tables import find_table, read_pages, read_table
+from placemill.sources.tables import find_table, read_table
 
 # SQL over a row of `page_files`. Bad bytes are never replaced: such a file has no text at all.
 IS_READABLE = "is_valid_utf8(CAST(content AS STRING))"
@@ -48,8 +40,9 @@ def read_fields(
     files: DataFrame, fields: Mapping[str, Field], keep: Sequence[str] = ("file_id",)
 ) -> DataFrame:
     """The columns `keep` and the declared fields of each readable file."""
-    pages = files.where(IS_READABLE).selectExpr(*keep, "CAST(content AS STRING) AS html")
-    return extract(pages, fields)
+    readable = files.where(IS_READABLE)
+    pages = readable.selectExpr(*keep, "string(NULL) AS error", "string(content) AS html")
+    return extract(pages, fields).where("error IS NULL").drop("error")
 
 
 def read_fields_or_error(
@@ -75,11 +68,24 @@ def place_pages(files: DataFrame, site: Site, *facts: str, **more: Field) -> Dat
 def read_place_pages(
     spark: SparkSession, data_dir: str, site: Site, *facts: str, **more: Field
 ) -> DataFrame:
-    """`place_pages` of a data folder; nothing is parsed if a stored `place_facts` table will do."""
-    if not more and (stored := find_table(spark, data_dir, "place_facts")):
-        pages = spark.read.parquet(*stored).select(*PAGE_COLUMNS, "place_id", *facts)
-        return pages.where("place_id IS NOT NULL")
-    return place_pages(read_pages(spark, data_dir, "page_files"), site, *facts, **more)
+    """`place_pages` of a data folder. Pages that a stored `place_facts` knows are not parsed.
+
+    Where the pages are among the inputs too, they decide which files count.
+    """
+    if more or not (stored := find_table(spark, data_dir, "place_facts")):
+        return place_pages(read_table(spark, data_dir, "page_files"), site, *facts, **more)
+    known = spark.read.parquet(*stored).select(*PAGE_COLUMNS, "place_id", *facts)
+    if find_table(spark, data_dir, "page_files"):
+        files = read_table(spark, data_dir, "page_files")
+        added = read_facts(unseen_files(files, known), site, *facts)
+        known = known.join(files, "file_id", "left_semi").unionByName(added)
+    return known.where("place_id IS NOT NULL")
+
+
+def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The files whose id is not in `seen`. Hardly any contents of the others are shuffled."""
+    unseen = stage(files.select("file_id").join(seen, "file_id", "left_anti"))
+    return prune(files, unseen, ["file_id"]).join(unseen, "file_id", "left_semi")
 
 
 def address_clues(site: Site) -> dict[str, Field]:
@@ -114,50 +120,20 @@ def with_body_address(
     )
 
 
-def html_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse every saved page once into a table of its elements, text runs and comments.
-
-    The stored table `nodes` keeps all attributes. A page that can't be read leaves one row with an
-    `error` there, and is listed in `failures`.
-    """
-    pages = read_pages(spark, data_dir, "page_files").selectExpr(
-        "file_id", f"{PAGE_ERROR} AS error", f"{PAGE_TEXT} AS html"
-    )
-    rows = parse_html(pages).selectExpr(
-        "file_id",
-        f"""inline_outer(transform(nodes, node -> struct(
-            node.pos, if(node.kind = 'code', 'text', node.kind) AS kind, node.tag, node.attrs,
-            node.span, {NODE_TEXT} AS node_text)))""",
-        "coalesce(error, parse_error) AS error",
-    )
-    with job_store(spark, out_dir, "html_nodes").commit() as commit:
-        nodes = commit.write("nodes", rows)
-        commit.write("failures", nodes.where("error IS NOT NULL").select("file_id", "error"))
-    return nodes.where("pos IS NOT NULL").selectExpr(
-        "file_id",
-        "pos",
-        "kind",
-        "tag",
-        "attrs['class'] AS class_attr",
-        "attrs['href'] AS href",
-        "node_text",
-    )
-
-
 def title_name_address(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Split each page's title into the place's name and address."""
-    return read_fields(read_pages(spark, data_dir, "page_files"), head_fields.title_fields(site))
+    return read_fields(read_table(spark, data_dir, "page_files"), head_fields.title_fields(site))
 
 
 def description_facts(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Read rating, reviews, photos, bill and categories from each page's description tag."""
-    files = read_pages(spark, data_dir, "page_files")
+    files = read_table(spark, data_dir, "page_files")
     return read_fields(files, head_fields.description_fields(site))
 
 
 def og_facts(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Read rating, reviews, photos and bill from each page's og tag, or else its raw source."""
-    return read_fields(read_pages(spark, data_dir, "page_files"), head_fields.og_fields(site))
+    return read_fields(read_table(spark, data_dir, "page_files"), head_fields.og_fields(site))
 
 
 def place_facts(
@@ -167,7 +143,7 @@ def place_facts(
 
     Given this store among their inputs, jobs that need only these facts skip the parsing.
     """
-    files = read_pages(spark, data_dir, "page_files")
+    files = read_table(spark, data_dir, "page_files")
     with job_store(spark, out_dir, "place_facts").commit() as commit:
         facts = commit.write("place_facts", read_facts(files, site, *head_fields.typed_facts(site)))
         commit.count(facts, pages="count(*)", with_place="count(place_id)")
@@ -184,25 +160,26 @@ def body_address_schedule(
         "schedule": first_of(*rules),
         "schedule_rule": combine(body_fields.first_rule, *rules),
     }
-    pages = read_fields(read_pages(spark, data_dir, "page_files"), fields, ["file_id", "crawl_id"])
+    pages = read_fields(read_table(spark, data_dir, "page_files"), fields, ["file_id", "crawl_id"])
     crawls, cities = (read_table(spark, data_dir, name) for name in ("crawls", "cities"))
     return with_body_address(pages, crawls, cities, site).drop("crawl_id")
 
 
 def body_rating_price(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Find rating, review count, price text and category in each page's body."""
-    files = read_pages(spark, data_dir, "page_files")
+    files = read_table(spark, data_dir, "page_files")
     return read_fields(files, body_fields.rating_price_fields(site))
 
 
 def declared_fields_any_site(
     spark: SparkSession, data_dir: str, fields: Mapping[str, Field] = OVERVIEW_FIELDS
 ) -> DataFrame:
-    """Extract declared fields from the pages of any site; a page without html is an error row."""
-    pages = read_pages(spark, data_dir, "pages").selectExpr(
-        "page_id", "if(html IS NULL, 'error', 'success') AS status", "html"
+    """Extract declared fields from the pages of any site; an unreadable page is an error row."""
+    pages = read_table(spark, data_dir, "pages").selectExpr(
+        "page_id", "if(html IS NULL, 'there is no html', NULL) AS error", "html"
     )
-    succeeded = F.expr("status = 'success'")
-    return extract(pages, fields).withColumns(
-        {name: F.when(succeeded, F.col(name)) for name in fields}
+    return extract(pages, fields).select(
+        "page_id",
+        F.expr("if(error IS NULL, 'success', 'error') AS status"),
+        *(F.when(F.isnull("error"), F.col(name)).alias(name) for name in fields),
     )

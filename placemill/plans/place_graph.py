@@ -11,24 +11,21 @@ from placemill.functions.urls import place_id_of
 from placemill.operators import graph
 from placemill.operators.joins import lookup
 from placemill.operators.picks import latest
-from placemill.operators.similarity import near_duplicates
+from placemill.operators.similarity import near_duplicate_links, near_duplicates
 from placemill.plans.downloads import ATTEMPT_ORDER
 from placemill.plans.listing import link_sightings
 from placemill.plans.page_fields import place_pages
-from placemill.plans.places import latest_contacts, read_city_places
+from placemill.plans.places import MASTER_FACTS, latest_contacts, read_city_places
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.scratch import stage
-from placemill.sources.tables import read_pages, read_table
+from placemill.sources.store import job_store
+from placemill.sources.tables import read_table
 
 
 def place_redirects(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Follow the redirects seen while fetching to each place's current id, unless they loop."""
-    requests = read_table(spark, data_dir, "fetch_log").select(
-        place_id_of("url", site).alias("source"),
-        place_id_of("final_url", site).alias("target"),
-        *ATTEMPT_ORDER,
-    )
-    paths = graph.path_ends(latest(requests.where("source != target"), ["source"], ATTEMPT_ORDER))
+    requests = _requested_places(spark, data_dir, site)
+    paths = graph.path_ends(_successors(requests))
     places = requests.selectExpr("explode(array(source, target)) AS source").dropna().distinct()
     return places.join(paths, "source", "left").selectExpr(
         "source AS place_id",
@@ -40,7 +37,7 @@ def place_redirects(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SIT
 
 def place_networks(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Group places into chains that are connected through shared phone numbers or e-mails."""
-    files = read_pages(spark, data_dir, "page_files")
+    files = read_table(spark, data_dir, "page_files")
     places = stage(latest_contacts(files, site, "phone", "email"))
     # Each place is tied only to the first holder of a contact, so a common one adds no pairs.
     contacts = places.unpivot("place_id", ["phone", "email"], "kind", "contact").dropna()
@@ -61,7 +58,7 @@ def link_discovery_depth(
     spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Show how many links from the first result pages each place lies; null if none lead there."""
-    first_pages = read_pages(spark, data_dir, "listing_pages").where("page_no = 1")
+    first_pages = read_table(spark, data_dir, "listing_pages").where("page_no = 1")
     seeds = link_sightings(first_pages, site).selectExpr("place_id AS node").distinct()
     links = _page_links(spark, data_dir, site)
     places = links.groupBy("target").agg(F.expr("any(source = target)")).toDF("node", "has_page")
@@ -93,20 +90,84 @@ def similar_places(
     Texts are compared by their sets of three-letter pieces, ignoring case and punctuation.
     """
     places = read_city_places(spark, data_dir, site, "name", "address")
+    pairs = near_duplicates(_name_pieces(places), Fraction(str(least_similarity)))
+    return pairs.toDF("place_a", "place_b", "city_id", "similarity")
+
+
+def place_master_merged(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    site: Site = DEFAULT_SITE,
+    least_similarity: float = 0.8,
+) -> DataFrame:
+    """Keep one row per real venue, folding together the ids that redirects or likeness join.
+
+    The member seen last gives the facts, and the least id names the venue. The table `venue_of`
+    leads from each place id to its venue. A rerun replaces both tables.
+    """
+    places = stage(read_city_places(spark, data_dir, site, *MASTER_FACTS))
+    moves = _successors(_requested_places(spark, data_dir, site))
+    alike = near_duplicate_links(_name_pieces(places), Fraction(str(least_similarity)))
+    components = graph.connected_components(moves.union(alike)).toDF("place_id", "component")
+    members = places.join(components, "place_id", "left").withColumn(
+        "component", F.coalesce("component", "place_id")
+    )
+
+    from_latest = "file_id", "city_id", *MASTER_FACTS
+    figures = [
+        "min(place_id) AS venue_id",
+        "array_join(sort_array(collect_list(place_id)), ',') AS place_ids",
+        "count(*) AS place_count",
+        f"max(struct(last_seen, {', '.join(from_latest)}, place_id)) AS latest",
+        "min(first_seen) AS first_seen",
+        "sum(page_count) AS page_count",
+    ]
+    groups = members.groupBy("component").agg(*map(F.expr, figures))
+    venues = groups.selectExpr(
+        "venue_id",
+        "place_ids",
+        "place_count",
+        "latest.place_id AS latest_place_id",
+        *(f"latest.{name}" for name in from_latest),
+        "first_seen",
+        "latest.last_seen",
+        "page_count",
+    )
+    venue_of = lookup(members, groups, ["component"]).select("place_id", "venue_id")
+    with job_store(spark, out_dir, "place_master_merged").commit() as commit:
+        commit.meanwhile(commit.write, "venue_of", venue_of)
+        return commit.write("venues", venues, venues="count(*)", merged="count_if(place_count > 1)")
+
+
+def _requested_places(spark: SparkSession, data_dir: str, site: Site) -> DataFrame:
+    """Each request's place as `source`, and the place that answered as `target`."""
+    return read_table(spark, data_dir, "fetch_log").select(
+        place_id_of("url", site).alias("source"),
+        place_id_of("final_url", site).alias("target"),
+        *ATTEMPT_ORDER,
+    )
+
+
+def _successors(requests: DataFrame) -> DataFrame:
+    moves = requests.where("source != target")
+    return latest(moves, ["source"], ATTEMPT_ORDER).select("source", "target")
+
+
+def _name_pieces(places: DataFrame) -> DataFrame:
+    """The places as items of a similarity search, each city being a block."""
     texts = places.withColumn("text", plain_words(F.expr("concat(name, ' ', address)")))
     pieces = "regexp_extract_all(text, '(?=(...)).')"
-    items = texts.where("city_id IS NOT NULL AND length(text) >= 3").selectExpr(
+    return texts.where("city_id IS NOT NULL AND length(text) >= 3").selectExpr(
         "place_id AS item_id", "city_id AS block", f"array_distinct({pieces}) AS tokens"
     )
-    pairs = near_duplicates(items, Fraction(str(least_similarity)))
-    return pairs.toDF("place_a", "place_b", "city_id", "similarity")
 
 
 def _page_links(spark: SparkSession, data_dir: str, site: Site) -> DataFrame:
     """Distinct (source, target) links between places; a place with a page also links to itself."""
     hrefs = place_links(site).all_attrs("href")
     targets = hrefs.then(F.transform, lambda href: place_id_of(href, site))
-    pages = place_pages(read_pages(spark, data_dir, "page_files"), site, targets=targets)
+    pages = place_pages(read_table(spark, data_dir, "page_files"), site, targets=targets)
     links = pages.selectExpr(
         "place_id AS source", "explode(array_append(targets, place_id)) AS target"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions import body_fields, head_fields
 from placemill.functions.dates import utc_month
+from placemill.functions.hours import hours_clauses, with_week
 from placemill.functions.selectors import Field
 from placemill.functions.text import null_if_empty
 from placemill.operators.ordered import Ordering, following, group_size, preceding, running_total
@@ -19,11 +20,12 @@ from placemill.plans.page_fields import (
     place_pages,
     read_fields_or_error,
     read_place_pages,
+    unseen_files,
 )
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.scratch import stage, staging_scope
 from placemill.sources.store import Commit, Store, job_store
-from placemill.sources.tables import read_pages, read_table
+from placemill.sources.tables import read_table
 
 MASTER_FACTS = ("name", "address", "phone", *head_fields.NUMBER_FACTS, "categories")
 TRACKED_FACTS = ("name", "address", "phone", "rating", "avg_check")
@@ -104,9 +106,9 @@ def latest_contacts(files: DataFrame, site: Site, *names: str) -> DataFrame:
 
 
 def latest_stated(files: DataFrame, site: Site, details: Field) -> DataFrame:
-    """For each place, the members of a struct field from the latest page on which it isn't null."""
+    """(place_id, file_id, details) from each place's latest page on which the field isn't null."""
     pages = place_pages(files, site, details=details).where("details IS NOT NULL")
-    return latest(pages, ["place_id"], PAGE_ORDER).select("place_id", "file_id", "details.*")
+    return latest(pages, ["place_id"], PAGE_ORDER).select("place_id", "file_id", "details")
 
 
 @contextmanager
@@ -117,12 +119,12 @@ def _new_pages(
     typed = head_fields.typed_facts(site)
     fields = {name: typed[name] for name in ("place_id", *facts)}
     with staging_scope(store.spark), store.commit() as commit:
-        if "pages" in store:
-            # The ids are compared on their own, so that a small batch moves none of the contents.
-            unseen = files.select("file_id").join(store.read("pages"), "file_id", "left_anti")
-            files = files.join(stage(unseen), "file_id", "left_semi")
+        if "seen_files" in store:
+            files = unseen_files(files, store.rows_of("seen_files", files, ["file_id"]))
         parsed = read_fields_or_error(files, fields, PAGE_COLUMNS)
-        yield commit.append("pages", parsed), commit
+        pages = commit.append("page_facts", parsed, clustered_by=["place_id"])
+        commit.meanwhile(commit.append, "seen_files", pages.select("file_id"), ["file_id"])
+        yield pages, commit
 
 
 def place_master_upsert(
@@ -133,7 +135,7 @@ def place_master_upsert(
     `data_dir` may hold all crawls or just a new batch. Pages without a place id are set aside.
     """
     store = job_store(spark, out_dir, "place_master_upsert")
-    files, crawls = read_pages(spark, data_dir, "page_files"), read_table(spark, data_dir, "crawls")
+    files, crawls = read_table(spark, data_dir, "page_files"), read_table(spark, data_dir, "crawls")
     with _new_pages(store, files, site, MASTER_FACTS) as (pages, commit):
         placeless = pages.where("place_id IS NULL").drop("place_id")
         commit.meanwhile(commit.append, "set_aside", placeless)
@@ -153,10 +155,10 @@ def place_history(
     rebuilt from the stored facts of all its pages. No page is parsed twice.
     """
     store = job_store(spark, out_dir, "place_history")
-    files = read_pages(spark, data_dir, "page_files")
+    files = read_table(spark, data_dir, "page_files")
     with _new_pages(store, files, site, TRACKED_FACTS) as (pages, commit):
         new = pages.where("place_id IS NOT NULL")
-        stored = store.rows_of("pages", new, ["place_id"])
+        stored = store.rows_of("page_facts", new, ["place_id"])
         commit.upsert("history", versions(new.unionByName(stored)), ["place_id"])
     return store.read("history")
 
@@ -182,23 +184,21 @@ def crawl_diff(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) ->
 
 def contact_directory(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Compile each place's most recently seen phone, e-mail, website and social link."""
-    files = read_pages(spark, data_dir, "page_files")
+    files = read_table(spark, data_dir, "page_files")
     return latest_contacts(files, site, "phone", "email", "website", "social_url")
 
 
 def place_coordinates(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Read each place's map position from the URL of its preview image."""
-    files = read_pages(spark, data_dir, "page_files")
-    return latest_stated(files, site, head_fields.map_position())
+    files = read_table(spark, data_dir, "page_files")
+    positions = latest_stated(files, site, head_fields.map_position())
+    return positions.select("place_id", "file_id", "details.*")
 
 
 def opening_hours(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Turn each place's latest opening hours into numbers: days, times and hours open per week."""
-    files = read_pages(spark, data_dir, "page_files")
-    days = "pmod(last_day - first_day, 7) + 1"
-    minutes = "pmod(closes_minute - opens_minute - 1, 1440) + 1"
-    schedules = latest_stated(files, site, body_fields.weekly_schedule(site))
-    return schedules.selectExpr("*", f"({days}) * ({minutes}) / 60 AS weekly_hours")
+    files = read_table(spark, data_dir, "page_files")
+    return with_week(latest_stated(files, site, hours_clauses(site)), "details", site)
 
 
 def review_growth(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks of paging by numbered URLs, which tell how large a search is before it is collected."""
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from placemill.functions.urls import place_id_of
 from placemill.operators.extract import extract
 from placemill.plans.listing import read_links
 from placemill.settings import DEFAULT_SITE, Site
-from placemill.sources.tables import read_pages, read_table
+from placemill.sources.tables import read_table
 
 PATH_PAGING = "/page/"
 PARAMETER_PAGING = "?p="
@@ -71,27 +73,30 @@ def probe_param_paging(
     )
 
 
-def paging_method_check(
-    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE, max_pages: int = 20
-) -> DataFrame:
+def paging_method_check(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Tell for each search and way of paging whether numbered URLs lead to different pages.
 
-    A site that ignores the number answers every URL with the same first place.
+    A site that ignores the number answers every URL with the same first place. Every captured
+    number counts, and once only however it is written.
     """
-    crawls = read_table(spark, data_dir, "crawls")
-    by_path = page_urls(crawls, PATH_PAGING, 1, max_pages)
-    by_parameter = page_urls(crawls, PARAMETER_PAGING, 0, max_pages)
-    pages = read_links(read_pages(spark, data_dir, "probe_pages"), site, _PAGE)
-    first_place = place_id_of(F.get("links", 0), site).alias("first_place")
+    probes = read_table(spark, data_dir, "crawls").where("kind = 'probe'")
+    ways = f"stack(2, 'path', '{PATH_PAGING}', 'parameter', '{PARAMETER_PAGING}') (method, paging)"
+    methods = probes.selectExpr("*", ways).withColumn("stem", F.concat("base_url", "paging"))
+    pages = read_links(read_table(spark, data_dir, "probe_pages"), site, _PAGE).select(
+        "crawl_id",
+        F.rtrim("url", F.lit(string.digits)).alias("stem"),
+        F.expr("try_cast(substr(url, length(stem) + 1) AS BIGINT) AS number"),
+        place_id_of(F.get("links", 0), site).alias("first_place"),
+    )
+    numbered = pages.where("number IS NOT NULL").groupBy("crawl_id", "stem", "number")
+    firsts = numbered.agg(F.expr("min(first_place) AS first_place"))
     verdict = """
         CASE WHEN pages_with_places < 2 THEN 'untested'
              WHEN first_places = 1 THEN 'ignored'
              WHEN first_places < pages_with_places THEN 'repeats'
              ELSE 'works' END"""
     return (
-        by_path.selectExpr(*_PAGE, "'path' AS method")
-        .union(by_parameter.selectExpr(*_PAGE, "'parameter'"))
-        .join(pages.select(*_PAGE, first_place).distinct(), _PAGE, "left")
+        methods.join(firsts, ["crawl_id", "stem"], "left")
         .groupBy("crawl_id", "method")
         .agg(
             F.expr("count(first_place) AS pages_with_places"),
@@ -102,5 +107,5 @@ def paging_method_check(
 
 
 def _captures(spark: SparkSession, data_dir: str, paging: str) -> DataFrame:
-    pages = read_pages(spark, data_dir, "probe_pages").select(*_PAGE, "html")
+    pages = read_table(spark, data_dir, "probe_pages").select(*_PAGE, "html")
     return pages.where("html IS NOT NULL").where(F.contains("url", F.lit(paging)))

@@ -13,7 +13,7 @@ from placemill.functions.text import (
     without_white_space,
 )
 from placemill.functions.urls import filename_id, place_id_of
-from placemill.operators.joins import lookup
+from placemill.operators.joins import lookup, prune
 from placemill.operators.picks import first_rows
 from placemill.plans import catalogue
 from placemill.plans.catalogue import FILE_KEY
@@ -29,7 +29,7 @@ from placemill.plans.page_fields import (
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.scratch import stage
 from placemill.sources.store import Table, job_store
-from placemill.sources.tables import read_pages, read_table
+from placemill.sources.tables import read_table
 
 PARSE_ERRORS_SHOWN = 5
 PREVIEW_FIELDS = ("name", "address", "phone", "rating")
@@ -119,7 +119,7 @@ def catalogue_completeness(
                     count_if({has_row}) AS row_count, count_if({filled}) AS filled)"""
             )
 
-    pages = read_fields(read_pages(spark, data_dir, "page_files"), fields, FILE_KEY)
+    pages = read_fields(read_table(spark, data_dir, "page_files"), fields, FILE_KEY)
     return (
         lookup(catalogue.read_tasks(spark, data_dir, site), pages, FILE_KEY, "inner")
         .groupBy("crawl_id")
@@ -141,7 +141,7 @@ def catalogue_preview(
 
     keep = ["crawl_id", "row_no", "id"]
     shown = stage(first.select("file_id", *keep))
-    pages = files.select("file_id", "content").join(shown, "file_id")
+    pages = prune(files.select("file_id", "content"), shown, ["file_id"]).join(shown, "file_id")
     fields = catalogue.catalogue_fields(site)
     return read_fields(pages, {name: fields[name] for name in PREVIEW_FIELDS}, keep)
 
@@ -153,7 +153,7 @@ def page_validation(
     facts, texts = head_fields.typed_facts(site), head_fields.text_facts(site)
     fields = facts | {f"{name}_given": texts[name].then(F.isnotnull) for name in NUMBER_FACTS}
     keep = ["file_id", *FILE_KEY, "saved_at"]
-    pages = read_fields_or_error(read_pages(spark, data_dir, "page_files"), fields, keep)
+    pages = read_fields_or_error(read_table(spark, data_dir, "page_files"), fields, keep)
 
     listed_place = place_id_of("url", site)
     listed = (
@@ -190,7 +190,7 @@ def parser_agreement(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SI
         "rating": body["rating"].then(decimal_number),
         "reviews": body["reviews"].then(whole_number),
     }
-    pages = read_fields(read_pages(spark, data_dir, "page_files"), fields, ["crawl_id"])
+    pages = read_fields(read_table(spark, data_dir, "page_files"), fields, ["crawl_id"])
     crawls, cities = (read_table(spark, data_dir, name) for name in ("crawls", "cities"))
     pages = with_body_address(pages, crawls, cities, site)
 
@@ -222,7 +222,7 @@ def fact_conflicts(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
         **{f"description_{name}": description[name] for name in NUMBER_FACTS},
     }
     pairs = ", ".join(f"'{name}', og_{name}, description_{name}" for name in NUMBER_FACTS)
-    values = read_fields(read_pages(spark, data_dir, "page_files"), fields).selectExpr(
+    values = read_fields(read_table(spark, data_dir, "page_files"), fields).selectExpr(
         "file_id", f"stack({len(NUMBER_FACTS)}, {pairs}) AS (field, og_value, description_value)"
     )
     short, full = without_white_space("og_value"), without_white_space("description_value")

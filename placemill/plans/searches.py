@@ -13,7 +13,7 @@ from placemill.plans.crawls import SEARCH_ORDER, beside_previous_crawl
 from placemill.plans.listing import link_sightings, numbered_links, read_walks
 from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
 from placemill.sources.scratch import stage
-from placemill.sources.tables import read_pages, read_table
+from placemill.sources.tables import read_table
 
 
 def crawl_yield_alerts(
@@ -73,7 +73,7 @@ def search_overlap(
     spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE, least_overlap: float = 0.5
 ) -> DataFrame:
     """Find all pairs of searches that return mostly the same places, by Jaccard similarity."""
-    links = link_sightings(read_pages(spark, data_dir, "listing_pages"), site)
+    links = link_sightings(read_table(spark, data_dir, "listing_pages"), site)
     searches = read_table(spark, data_dir, "crawls").select("crawl_id", "search_id")
     listed = lookup(links.select("crawl_id", "place_id"), searches, ["crawl_id"], "inner")
     members = stage(listed.selectExpr("search_id AS set_id", "place_id AS token").distinct())

@@ -17,7 +17,7 @@ from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources import folders
 from placemill.sources.exports import write_url_list, write_url_lists
 from placemill.sources.store import Table, job_store
-from placemill.sources.tables import read_pages, read_table
+from placemill.sources.tables import read_table
 
 
 def read_lines(spark: SparkSession, data_dir: str, lists_dir: str | None) -> DataFrame:
@@ -122,7 +122,7 @@ def refresh_url_list(
     Age is measured from the newest result page, not the clock, so the plan is repeatable. The list
     is written as the folder of the new crawl `crawl_id`.
     """
-    sightings = link_sightings(read_pages(spark, data_dir, "listing_pages"), site)
+    sightings = link_sightings(read_table(spark, data_dir, "listing_pages"), site)
     listed = latest(sightings, ["place_id"], SIGHTING_ORDER).select("place_id", "url")
     pages = read_place_pages(spark, data_dir, site)
     saved = pages.groupBy("place_id").agg(F.expr("max(saved_at) AS last_saved"))

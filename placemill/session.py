@@ -14,6 +14,8 @@ RECOMMENDED = {
     # A row can be a page of a megabyte, so batches hold fewer rows than by default.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # Pages compress well and cost far more to parse than to read, so small splits are worthwhile.
+    "spark.sql.files.openCostInBytes": "256k",
     # The iterative jobs run more distinct generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Call-site capture costs a dozen JVM calls per column operator while a plan is being built.

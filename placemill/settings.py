@@ -42,12 +42,15 @@ class Site:
     )
 
     # Facts in the description and og tags; group 1 is the value. Only the description writes
-    # numbers in spaced groups. The look-behinds keep long digit runs from being rescanned.
+    # numbers in spaced groups. To keep long numbers from being rescanned, the patterns look behind
+    # or step over each whole number that is not the one sought.
     rating_pattern: str = r"[Оо]ценка\s*(\d+[.,]\d+)"
     report_rating_pattern: str = r"Оценка\s*(\d+[.,]\d+)"
     photos_pattern: str = r"(?<!\d)(\d+)\s*фото"
     reviews_pattern: str = r"(?<!\d)(\d+)\s*отзыв"
-    spaced_reviews_pattern: str = r"(?<!\d)(\d+(?:\s+\d+)*+)\s*отзыв"
+    spaced_reviews_pattern: str = (
+        r"\A(?:\D*+\d++(?:\s++\d++)*+(?!\s*+отзыв))*+\D*+(\d++(?:\s++\d++)*+)"
+    )
     bill_pattern: str = r"[Чч]ек\s*(\d+)\s*(?:тнг|тг)"
     spaced_bill_pattern: str = r"[Чч]ек\s*(\d+(?:\s+\d+)*+)\s*(?:тнг|тг|₸)"
     categories_pattern: str = r"(?i)как доехать\.\s*([^.]+)"
@@ -57,6 +60,7 @@ class Site:
     # Words that give away a text in the page body, in any case.
     street_words: tuple[str, ...] = ("улица", "проспект", "микрорайон")
     always_open_words: tuple[str, ...] = ("круглосуточно",)
+    closed_words: tuple[str, ...] = ("выходной", "выходные", "закрыто")
     weekday_words: tuple[str, ...] = ("пн", "вт", "ср", "чт", "пт", "сб", "вс")
     review_words: tuple[str, ...] = ("отзыв",)
     price_words: tuple[str, ...] = ("средний чек", "₸")

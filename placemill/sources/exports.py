@@ -1,56 +1,70 @@
-"""Text exports by crawl: numbered URL lists, metadata JSON and CSV tables.
+"""Plain files by crawl: the numbered URL list, the metadata as a JSON array, and CSV tables.
 
-Each crawl gets a folder of its own, such as `crawl_id=7/`. A run with more crawls than the setting
-`spark.placemill.maxExportFolders` would swamp the file system with tiny files, so its crawls go one
-after the other into large files under `packed/`, with the crawl's id first on every line. The
-readers take both layouts.
+    <root>/crawl_id=7/all_urls.txt, <root>/crawl_id=7/metadata.json, <root>/crawl_id=7/catalogue.csv
 
-Rows are range-partitioned either way: a large crawl is written by many tasks, and the files are in
-order when taken by name.
+The layout is the same for any number of crawls, and it is the one that the loading jobs read. Spark
+sorts and formats the records across the cluster, and they travel in large pieces. The task that
+writes a file only copies those pieces, so even a huge crawl costs it little.
 """
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placemill.operators.ordered import sort_evenly
+from placemill.session import ship_with_tasks
 from placemill.sources.filesystem import Location
 
-MAX_FOLDERS_SETTING = "spark.placemill.maxExportFolders"
-DEFAULT_MAX_FOLDERS = 256
-PACKED_FOLDER = "packed"
+ship_with_tasks(__name__)
 
+LIST_FILE = "all_urls.txt"
+METADATA_FILE = "metadata.json"
 METADATA_KEYS = ("id", "filename", "url", "quick_name", "collected_at")
 
+# SQL for the position of a row in a table that was written in sorted order.
+STORED_POSITION = """
+    shiftleft(bigint(split_part(_metadata.file_name, '-', 2)), 33) + _metadata.row_index"""
+
 _UTC_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"}
 
-# Quotes are doubled. Left to its defaults, the parser would also trim values, rewrite their line
-# breaks and take a NUL character before a quote for an escape.
-_CSV = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# Quotes are doubled. Left to its defaults, the parser would also rewrite line breaks in values and
+# take a NUL character before a quote for an escape.
+_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 # Spreadsheet programs take a CSV file for UTF-8 only if it starts with this mark.
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+class _File(NamedTuple):
+    name: str
+    opening: str = ""
+    separator: str = "\n"
+    closing: str = "\n"
+
+
 def list_line(number: str = "id") -> Column:
     """The line 'N. URL' of a numbered URL list."""
     return F.concat_ws(". ", number, "url")
 
 
-def write_url_lists(entries: DataFrame, path: str) -> None:
-    """Each crawl's numbered list, from rows of crawl_id, id and url."""
-    rows, packed = _in_list_order(entries.select("crawl_id", "id", "url"), "url")
-    columns = [F.concat_ws("\t", "crawl_id", list_line())] if packed else ["crawl_id", list_line()]
-    _save(rows.select(columns).write.format("text"), path, packed)
+def in_order(table: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give the rows of a stored table a `position` that rises with `order` within each crawl."""
+    ordered = sort_evenly(table, ["crawl_id", *order])
+    return ordered.withColumn("position", F.monotonically_increasing_id())
+
+
+def write_url_lists(entries: DataFrame, root: str, position: str = "id") -> int:
+    """Each crawl's list of (id, url) by a `position` that is unique in it; returns the lines."""
+    return _write_files(entries, position, list_line(), root, _File(LIST_FILE))
 
 
 def write_url_list(entries: DataFrame, path: str, number: str = "id") -> None:
@@ -58,58 +72,91 @@ def write_url_list(entries: DataFrame, path: str, number: str = "id") -> None:
     entries.select(number, "url").orderBy(number).select(list_line(number)).write.text(path)
 
 
-def write_metadata(metadata: DataFrame, path: str) -> None:
-    """Each crawl's metadata as JSON Lines sorted by id; non-ASCII text stays unescaped."""
+def write_metadata(metadata: DataFrame, root: str) -> int:
+    """Each crawl's metadata sorted by id, non-ASCII text unescaped; returns the entries."""
     keys = [key for key in METADATA_KEYS if key in metadata.columns]
-    rows, packed = _in_list_order(metadata.select("crawl_id", *keys), "url")
-    _save(rows.write.format("json").options(**_UTC_TIMES), path, packed)
-
-
-def read_metadata(spark: SparkSession, path: str) -> DataFrame:
-    """Read back what `write_metadata` wrote."""
-    schema = "id BIGINT, filename STRING, url STRING, quick_name STRING, collected_at TIMESTAMP"
-    reader = spark.read.schema(f"{schema}, crawl_id BIGINT").options(mode="FAILFAST", **_UTC_TIMES)
-    return reader.json(_packed_path(spark, path) or path).select("crawl_id", *METADATA_KEYS)
-
-
-def write_csv(table: DataFrame, headers: Mapping[str, str], path: str) -> None:
-    """Each crawl's rows as UTF-8 CSV sorted by id; `headers` maps columns to their headings."""
-    rows, packed = _in_list_order(table.select("crawl_id", *headers), "filename")
-    headings = ["crawl_id", *headers.values()]
-    first_in_file = 0 if packed else 1
-    headings[first_in_file] = _BYTE_ORDER_MARK + headings[first_in_file]
-    writer = rows.toDF(*headings).write.format("csv").options(emptyValue="", **_CSV, **_UTC_TIMES)
-    _save(writer, path, packed)
-
-
-def read_csv(spark: SparkSession, headers: Mapping[str, str], path: str) -> DataFrame:
+    entries = in_order(metadata.select("crawl_id", *keys), keys)
+    array = _File(METADATA_FILE, "[\n", ",\n", "\n]\n")
+    return _write_files(entries, "position", F.to_json(F.struct(*keys), _UTC_TIMES), root, array)
+
+
+def write_csv(
+    table: DataFrame,
+    headers: Mapping[str, str],
+    root: str,
+    name: str,
+    position: str = "position",
+    byte_order_mark: bool = True,
+) -> int:
+    """Each crawl's rows as the file `name`, with `headers` by column; returns their number."""
+
+    def field(column: str) -> Column:
+        if isinstance(table.schema[column].dataType, T.TimestampType):
+            return F.when(F.isnotnull(column), F.to_csv(F.struct(column), _UTC_TIMES)).otherwise("")
+        text = F.coalesce(table[column].cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+    heading = _BYTE_ORDER_MARK * byte_order_mark + ",".join(headers.values())
+    record = F.concat_ws(",", *map(field, headers))
+    return _write_files(table, position, record, root, _File(name, f"{heading}\n"))
+
+
+def read_csv(spark: SparkSession, headers: Mapping[str, str], root: str) -> DataFrame:
     """Read back what `write_csv` wrote, as text. A file with other headings fails the job."""
     columns = [T.StructField(heading, T.StringType()) for heading in headers.values()]
     reader = spark.read.schema(T.StructType([T.StructField("crawl_id", T.LongType()), *columns]))
     reader = reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV)
-    rows = reader.csv(_packed_path(spark, path) or path)
+    # Pruned columns would go unchecked against their headings.
+    rows = reader.options(columnPruning=False, pathGlobFilter="*.csv").csv(root)
     names = {heading: name for name, heading in headers.items()}
     return rows.withColumnsRenamed(names).select("crawl_id", *headers)
 
 
-def _in_list_order(rows: DataFrame, tie_breaker: str) -> tuple[DataFrame, bool]:
-    """The rows sorted for writing, and whether they have too many crawls for a folder each."""
-    settings = rows.sparkSession.conf
-    most = int(settings.get(MAX_FOLDERS_SETTING, str(DEFAULT_MAX_FOLDERS)))
-    order = ["crawl_id", "id", tie_breaker]
-    if rows.select("crawl_id").distinct().limit(most + 1).count() > most:
-        return sort_evenly(rows, order), True
-    # Here the work grows with the number of folders, not bytes, so small ranges are not coalesced.
-    return sort_evenly(rows, order, tasks=int(settings.get("spark.sql.shuffle.partitions"))), False
-
-
-def _save(writer: DataFrameWriter, path: str, packed: bool) -> None:
-    if packed:
-        writer.save(f"{path}/{PACKED_FOLDER}")
-    else:
-        writer.partitionBy("crawl_id").save(path)
-
-
-def _packed_path(spark: SparkSession, path: str) -> str | None:
-    folder = Location(spark, path) / PACKED_FOLDER
-    return folder.uri if folder.exists() else None
+def _write_files(rows: DataFrame, position: str, record: Column, root: str, file: _File) -> int:
+    spark = rows.sparkSession
+    folder = Location(spark, root)
+    folder.make_folder()
+    records = rows.select("crawl_id", F.expr(position), record).toDF("crawl_id", "position", "text")
+    schema = "crawl_id BIGINT, position BIGINT, records BIGINT, text STRING"
+    pieces = records.mapInArrow(partial(_join_runs, file.separator), schema)
+    # Here the work grows with the number of files, not bytes, so small shares are not coalesced.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_crawl = pieces.repartition(tasks, "crawl_id").sortWithinPartitions("crawl_id", "position")
+    written = by_crawl.mapInArrow(partial(_copy, *folder.for_tasks(), file), "records BIGINT")
+    return sum(task.records for task in written.collect())
+
+
+def _join_runs(separator: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one piece of each run of records of one crawl with consecutive positions."""
+    for batch in filter(len, batches):
+        crawls, positions = (batch[name].to_numpy() for name in ("crawl_id", "position"))
+        breaks = np.flatnonzero((np.diff(crawls) != 0) | (np.diff(positions) != 1)) + 1
+        borders, texts = np.concatenate([[0], breaks, [len(batch)]]), batch["text"].to_pylist()
+        yield pa.record_batch(
+            {
+                "crawl_id": crawls[borders[:-1]],
+                "position": positions[borders[:-1]],
+                "records": np.diff(borders),
+                "text": [separator.join(texts[start:end]) for start, end in pairwise(borders)],
+            }
+        )
+
+
+def _copy(
+    files: FileSystem, root: str, file: _File, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write each crawl's pieces to a draft that takes the file's name once it is whole."""
+    records = 0
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for crawl_id, own in groupby(pieces, lambda piece: piece["crawl_id"]):
+        draft, folder = f"{root}/.draft-{uuid.uuid4().hex}", f"{root}/crawl_id={crawl_id}"
+        with files.open_output_stream(draft, compression=None) as output:
+            for number, piece in enumerate(own):
+                before = file.separator if number else file.opening
+                output.write((before + piece["text"]).encode())
+                records += piece["records"]
+            output.write(file.closing.encode())
+        files.create_dir(folder)
+        files.move(draft, f"{folder}/{file.name}")
+    yield pa.record_batch({"records": [records]})

@@ -1,7 +1,9 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -21,23 +23,21 @@ class Location:
         """The address with its scheme and full path, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    def for_tasks(self) -> tuple[FileSystem, str]:
+        """The same place as a PyArrow file system and a path in it, which tasks can be given."""
+        return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.absolute_uri()))
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
     def child_names(self) -> list[str]:
-        children = self._fs.listStatus(self._path) if self.exists() else ()
-        return sorted(child.getPath().getName() for child in children)
-
-    def is_smaller_than(self, size: int, files: int) -> bool:
-        """Whether there are fewer bytes, fewer non-empty files and no subfolders."""
-        listing = self._fs.listStatusIterator(self._path)
-        while size > 0 and files > 0 and listing.hasNext():
-            child = listing.next()
-            if child.isDirectory():
-                return False
-            size -= child.getLen()
-            files -= child.getLen() > 0
-        return size > 0 and files > 0
+        """The names in a folder. They come from the JVM as one text, not by a call for each."""
+        if not self.exists():
+            return []
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -1,13 +1,12 @@
 """Read real crawl folders: one folder per crawl, named so that it ends with the crawl's number.
 
-    <root>/7/urls.txt, <root>/7/metadata.json, <root>/7/cafe_0001.html, ...
+    <root>/7/all_urls.txt, <root>/7/metadata.json, <root>/7/cafe_0001.html, ...
 """
 
-import re
+import os
 from collections.abc import Iterator
 from functools import partial
-from os.path import abspath
-from urllib.parse import urlsplit
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,114 +16,135 @@ from pyspark.sql import functions as F
 from placemill.functions.text import first_group
 from placemill.operators.ordered import Ordering, running_total
 from placemill.session import ship_with_tasks
-from placemill.sources.exports import PACKED_FOLDER
 from placemill.sources.filesystem import Location
+from placemill.sources.scratch import stage
 from placemill.sources.tables import FILE_ID, InputError
 
 ship_with_tasks(__name__)
 
-_CRAWL_FOLDER = "([0-9]+)/[^/]*$"
+_CRAWL_NUMBER = "((?:(?<=[=/])-)?[0-9]+)"
 _LIST_FILES = "*.txt"
 _METADATA_FILES = r"[^._].*\.json"
-_PAGE_FILES = r"(?s)(?!.*\.(txt|json)$)[^._].*"
+_PAGE_FILES = r"(?!.*\.(txt|json)\z)[^._].*"
+_NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
 
 
-def read_page_files(spark: SparkSession, root: str) -> DataFrame:
-    """The folders' files, other than lists and metadata, as the `page_files` table."""
-    return _read_files(spark, root, _PAGE_FILES).selectExpr(
-        f"{FILE_ID} AS file_id", "crawl_id", "filename", "content", "saved_at"
+def read_folder_files(spark: SparkSession, root: str, name_pattern: str = ".*") -> DataFrame:
+    """The files directly inside the folders whose whole name matches, as the `folder_files` table.
+
+    Spark's own file sources index every file in one process, and skip empty and hidden ones. Here
+    tasks list the folders, and the names are reshuffled so that many tasks read a huge folder.
+    """
+    files, top = Location(spark, root).for_tasks()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def children(folders: DataFrame) -> DataFrame:
+        schema = "address STRING, is_file BOOLEAN, modified_at TIMESTAMP"
+        return folders.mapInArrow(partial(_list, files), schema)
+
+    in_root = children(spark.range(0, 1, numPartitions=1).select(F.lit(top).alias("address")))
+    crawls = stage(in_root.where("NOT is_file").where(F.col("address").rlike(r"[0-9]\z")))
+    if crawls.isEmpty():
+        raise InputError(f"there are no crawl folders in {root}")
+    listed = children(crawls.repartition(tasks, "address")).where("is_file")
+    named = listed.select(
+        "address",
+        first_group("address", rf"{_CRAWL_NUMBER}/[^/]*\z").try_cast("bigint").alias("crawl_id"),
+        F.substring_index("address", "/", -1).alias("path"),
+        "modified_at",
     )
+    wanted = named.where(F.isnotnull("crawl_id") & named.path.rlike(rf"(?s)\A{name_pattern}\z"))
+    schema = "address STRING, crawl_id BIGINT, path STRING, modified_at TIMESTAMP, content BINARY"
+    contents = wanted.repartition(tasks, "address").mapInArrow(partial(_read, files), schema)
+    return contents.select("crawl_id", "path", "content", "modified_at")
 
 
-def read_metadata_files(spark: SparkSession, root: str) -> DataFrame:
-    """The folders' JSON files as the `metadata_files` table."""
-    return _read_files(spark, root, _METADATA_FILES).selectExpr(
-        f"{FILE_ID} AS upload_id",
+def as_page_files(folder_files: DataFrame) -> DataFrame:
+    """Rows of `folder_files` as rows of `page_files`, with ids that every run gives alike."""
+    named = folder_files.withColumnsRenamed({"path": "filename", "modified_at": "saved_at"})
+    return named.selectExpr(f"{FILE_ID} AS file_id", "crawl_id", "filename", "content", "saved_at")
+
+
+def as_metadata_files(folder_files: DataFrame) -> DataFrame:
+    """Rows of `folder_files` as rows of `metadata_files`; the text is null unless it is UTF-8."""
+    return as_page_files(folder_files).selectExpr(
+        "file_id AS upload_id",
         "crawl_id",
         "try_validate_utf8(CAST(content AS STRING)) AS json_text",
         "saved_at AS written_at",
     )
 
 
-def read_url_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The folders' text files, or packed URL lists, as the `url_lines` table.
+def read_page_files(spark: SparkSession, root: str) -> DataFrame:
+    """The folders' files, other than lists and metadata, as the `page_files` table."""
+    return as_page_files(read_folder_files(spark, root, _PAGE_FILES))
+
+
+def read_metadata_files(spark: SparkSession, root: str) -> DataFrame:
+    """The folders' JSON files as the `metadata_files` table."""
+    return as_metadata_files(read_folder_files(spark, root, _METADATA_FILES))
+
+
+def read_url_lines(spark: SparkSession, root: str, line_end: str | None = None) -> DataFrame:
+    """The folders' text files as the `url_lines` table. By default LF, CRLF and CR end a line.
 
     Large files are split between tasks. A crawl's files follow each other in order of name.
     """
     if not Location(spark, root).exists():
         raise InputError(f"there is no folder of URL lists at {root}")
-    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=_LIST_FILES).select(
+    files = spark.read.text(
+        root, lineSep=line_end, recursiveFileLookup=True, pathGlobFilter=_LIST_FILES
+    )
+    # The path is percent-encoded, which would make the folder 'crawl 7' end in 207.
+    folder_number = first_group(F.url_decode("_metadata.file_path"), rf"{_CRAWL_NUMBER}/[^/]*\z")
+    lines = files.select(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
-        F.make_valid_utf8("value").alias("line"),
+        folder_number.try_cast("bigint").alias("crawl_id"),
+        F.make_valid_utf8("value").alias("line_text"),
     )
-    packed = F.col("file_path").rlike(f"/{PACKED_FOLDER}/[^/]*$")
-    crawl = F.when(packed, F.substring_index("line", "\t", 1))
-    text = F.when(packed, F.regexp_replace("line", r"\A[^\t]*\t", ""))
-    # The path is percent-encoded, which would make the folder 'crawl 7' end in 207.
-    folder_number = first_group(F.url_decode("file_path"), _CRAWL_FOLDER)
-    columns = {
-        "crawl_id": crawl.otherwise(folder_number).try_cast("bigint"),
-        "line_text": text.otherwise(F.col("line")),
-    }
     in_files = Ordering(["crawl_id"], ["file_path", "file_block_start", "read_order"])
-    sliced = in_files.slice(lines.withColumns(columns).drop("line").where("crawl_id IS NOT NULL"))
+    sliced = in_files.slice(lines.where("crawl_id IS NOT NULL"))
     return in_files.scan(sliced, line_no=running_total()).select("crawl_id", "line_no", "line_text")
 
 
-def _read_files(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
-    """List and read small files in tasks.
-
-    Spark's own file sources index every file in one process and skip empty ones. Here tasks list
-    the folders, and the names are reshuffled so that a huge folder is read by many tasks.
-    """
-    uri = re.sub("^s3a:", "s3:", root) if urlsplit(root).scheme else abspath(root)
-    files, top = fs.FileSystem.from_uri(uri)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    children = files.get_file_info(fs.FileSelector(top, allow_not_found=True))
-    paths = pa.array([child.path for child in children if not child.is_file], pa.string())
-    if not len(paths):
-        raise InputError(f"there are no crawl folders in {root}")
-    listed = (
-        spark.createDataFrame(pa.table({"path": paths}))
-        .repartition(tasks, "path")
-        .mapInArrow(partial(_list, files, name_pattern), "path STRING, saved_at TIMESTAMP")
-        .withColumn("crawl_id", first_group("path", _CRAWL_FOLDER).try_cast("bigint"))
-        .where("crawl_id IS NOT NULL")
-    )
-    schema = "path STRING, saved_at TIMESTAMP, crawl_id BIGINT, content BINARY"
-    contents = listed.repartition(tasks, "path").mapInArrow(partial(_read, files), schema)
-    return contents.withColumn("filename", F.substring_index("path", "/", -1))
+def _list(files: fs.FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders = (folder for batch in batches for folder in batch["address"].to_pylist())
+    entries = (entry for folder in folders for entry in _entries(files, folder))
+    for some in batched(entries, _NAMES_PER_BATCH):
+        yield pa.record_batch(
+            {
+                "address": [entry.path for entry in some],
+                "is_file": [entry.type != fs.FileType.Directory for entry in some],
+                "modified_at": pa.array([entry.mtime for entry in some], pa.timestamp("us", "UTC")),
+            }
+        )
 
 
-def _list(
-    files: fs.FileSystem, name_pattern: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"path": pa.string(), "saved_at": pa.timestamp("us", "UTC")})
-    for batch in batches:
-        for folder in batch.column("path").to_pylist():
-            found = [
-                {"path": file.path, "saved_at": file.mtime}
-                for file in files.get_file_info(fs.FileSelector(folder))
-                if file.is_file and re.fullmatch(name_pattern, file.base_name)
-            ]
-            yield from pa.Table.from_pylist(found, schema).to_batches(max_chunksize=10_000)
+def _entries(files: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is listed piece by piece; for other stores PyArrow lists a whole one."""
+    if isinstance(files, fs.LocalFileSystem) and os.path.isdir(folder):
+        with os.scandir(folder) as listing:
+            for some in batched(listing, _NAMES_PER_BATCH):
+                yield from files.get_file_info([entry.path for entry in some])
+    else:
+        yield from files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
 
 
 def _read(files: fs.FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _FILES_PER_BATCH):
             some = batch.slice(start, _FILES_PER_BATCH)
-            contents = [_content(files, path) for path in some.column("path").to_pylist()]
+            contents = [_content(files, address) for address in some["address"].to_pylist()]
             yield some.append_column("content", pa.array(contents, pa.binary()))
 
 
-def _content(files: fs.FileSystem, path: str) -> bytes | None:
+def _content(files: fs.FileSystem, address: str) -> bytes | None:
     """A file's bytes, or None if it is gone or barred. Other errors are left to a task retry."""
     try:
-        with files.open_input_file(path) as file:
+        with files.open_input_file(address) as file:
             return file.read()
     except (FileNotFoundError, PermissionError):
         return None

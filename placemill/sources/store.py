@@ -20,7 +20,7 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,10 @@ _SIDE_JOBS = 4
 # This many increments of a table are merged into one, so it never has many parts to read.
 MERGE_FAN_IN = 8
 
+# A table that is looked up by key is clustered by a hash of it, in a column that readers don't see.
+_SLOT = "_slot"
+_SLOTS = 4096
+
 
 class Table(NamedTuple):
     """One side of `Commit.sift`: a table's name and the columns that it keeps."""
@@ -71,6 +75,9 @@ class Store:
         """The folders that make up an output, oldest first."""
         return [f"{self.root.uri}/{part['folder']}" for part in self.outputs[name]["parts"]]
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.outputs[name]["schema"])
+
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table's current rows. Before its first commit it has none, in the shape of `like`."""
         if name not in self and like is not None:
@@ -80,10 +87,17 @@ class Store:
     def rows_of(
         self, name: str, batch: DataFrame, key: Sequence[str], like: DataFrame | None = None
     ) -> DataFrame:
-        """A table's rows with the keys in `batch`; `like` is as in `read`, by default `batch`."""
+        """A table's rows with the keys in `batch`; `like` is as in `read`, by default `batch`.
+
+        If the table is clustered by `key`, the scan skips all but the batch's hash slots.
+        """
         if name not in self:
             return (batch if like is None else like).limit(0)
-        return lookup(self.read(name), batch.select(*key).distinct(), key, "left_semi")
+        table, slots = self.outputs[name], None
+        if table.get("clustered_by") == list(key):
+            slots = [slot for (slot,) in batch.select(_slot_of(key)).distinct().collect()]
+        rows = self._read_parts(table, table["parts"], slots)
+        return lookup(rows, batch.select(*key).distinct(), key, "left_semi")
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -100,12 +114,20 @@ class Store:
         self.report, self.outputs = commit.report, commit.outputs
         log.info("committed %s/%s: %s", self.root.uri, commit.name, commit.report)
 
-    def _read_parts(self, table: dict, parts: Sequence[dict]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+    def _read_parts(
+        self, table: dict, parts: Sequence[dict], slots: Sequence[int] | None = None
+    ) -> DataFrame:
+        def scan(*paths: str) -> DataFrame:
+            schema = StructType.fromJson(table["schema"])
+            if slots is None:
+                return self.spark.read.schema(schema).parquet(*paths)
+            rows = self.spark.read.schema(schema.add(_SLOT, "integer")).parquet(*paths)
+            return rows.where(f"{_SLOT} IN ({', '.join(map(str, slots)) or 'NULL'})").drop(_SLOT)
+
         paths = [f"{self.root.uri}/{part['folder']}" for part in parts]
         if len(paths) == 1 or not table["key"]:
-            return reader.parquet(*paths)
-        aged = [reader.parquet(path).withColumn("_part", F.lit(n)) for n, path in enumerate(paths)]
+            return scan(*paths)
+        aged = [scan(path).withColumn("_part", F.lit(n)) for n, path in enumerate(paths)]
         increments = reduce(DataFrame.union, aged[1:])
         newest = increments.groupBy(*table["key"]).agg(F.max("_part").alias("_newest"))
         rows = lookup(aged[0].union(increments), newest, table["key"])
@@ -123,10 +145,11 @@ class Commit:
         self._store = store
         self._threads = threads
 
-    def meanwhile(self, action: Callable, *arguments: object) -> None:
-        """Start a write that nothing else in the commit waits for; the commit itself does."""
+    def meanwhile(self, action: Callable, *arguments: object) -> Future:
+        """Start a write that nothing else in the commit has to wait for; the commit itself does."""
         in_session = inheritable_thread_target(self._store.spark)(action)
-        self.side_jobs.append(self._threads.submit(in_session, *arguments))
+        self.side_jobs.append(started := self._threads.submit(in_session, *arguments))
+        return started
 
     def count(self, rows: DataFrame, /, **aggregates: str) -> None:
         """Add `totals` of `rows` to the report."""
@@ -137,20 +160,19 @@ class Commit:
         self.outputs[name] = {"parts": [{"folder": f"{self.name}/{name}"}]}
         return self._path(name)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table; returns the rows as written."""
+    def write(self, name: str, rows: DataFrame, /, **aggregates: str) -> DataFrame:
+        """Replace a table, adding its `aggregates` to the report; returns the rows as written."""
         self.outputs.pop(name, None)
-        return self.append(name, rows)
+        with observed(rows, self.report, **aggregates) as counted:
+            return self.append(name, counted)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, clustered_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table; returns the rows as written."""
-        return self.upsert(name, rows, key=())
+        return self._write_part(name, rows, {"key": [], "clustered_by": list(clustered_by)})
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let `rows` replace all stored rows with the same keys; returns the rows as written."""
-        folder = f"{name}.parquet"
-        rows.write.parquet(self._path(folder))
-        return self._add_part(name, folder, rows.schema, key)
+        return self._write_part(name, rows, {"key": list(key), "clustered_by": list(key)})
 
     def sift(
         self, rows: DataFrame, passes: str, good: Table, bad: Table, append: bool = False
@@ -168,20 +190,30 @@ class Commit:
             Location(self._store.spark, self._path(part)).make_folder()
             if not append:
                 self.outputs.pop(table.name, None)
-            return self._add_part(table.name, part, rows.select(*table.columns).schema, key=())
+            schema = rows.select(*table.columns).schema.jsonValue()
+            layout = {"schema": schema, "key": [], "clustered_by": []}
+            return self._add_part(table.name, part, layout)
 
         return add(good, f"{folder}/good=true"), add(bad, f"{folder}/good=false")
 
-    def _add_part(
-        self, name: str, folder: str, schema: StructType, key: Sequence[str]
-    ) -> DataFrame:
-        table = {"schema": schema.jsonValue(), "key": list(key)}
+    def _write_part(self, name: str, rows: DataFrame, layout: dict) -> DataFrame:
+        folder = f"{name}.parquet"
+        self._save(rows, folder, layout["clustered_by"])
+        return self._add_part(name, folder, {"schema": rows.schema.jsonValue(), **layout})
+
+    def _save(self, rows: DataFrame, folder: str, clustered_by: Sequence[str]) -> None:
+        if clustered_by:
+            slotted = rows.withColumn(_SLOT, _slot_of(clustered_by))
+            rows = slotted.hint("rebalance", _SLOT).sortWithinPartitions(_SLOT)
+        rows.write.parquet(self._path(folder))
+
+    def _add_part(self, name: str, folder: str, table: dict) -> DataFrame:
         added = {"folder": f"{self.name}/{folder}", "increments": 1}
         parts = [*self.outputs.get(name, {}).get("parts", []), added]
         while _due_for_merge(tail := parts[-MERGE_FAN_IN:]):
             increments = sum(part["increments"] for part in tail)
             merged = f"{name}-{increments}.parquet"
-            self._store._read_parts(table, tail).write.parquet(self._path(merged))
+            self._save(self._store._read_parts(table, tail), merged, table["clustered_by"])
             parts[-MERGE_FAN_IN:] = [{"folder": f"{self.name}/{merged}", "increments": increments}]
         self.outputs[name] = {**table, "parts": parts}
         return self._store._read_parts(table, [added])
@@ -202,6 +234,21 @@ def totals(rows: DataFrame, /, **aggregates: str) -> dict:
     return rows.selectExpr(*columns).first().asDict()
 
 
+@contextmanager
+def observed(rows: DataFrame, report: dict, /, **aggregates: str) -> Iterator[DataFrame]:
+    """Add `totals` to `report` without a pass of their own; the block must write the given rows."""
+    if not aggregates:
+        yield rows
+        return
+    figures = Observation()
+    yield rows.observe(figures, *(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    report.update(figures.get)
+
+
+def _slot_of(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(_SLOTS)).cast("int")
+
+
 def _commit_folder(number: int) -> str:
     return f"commit-{number:06d}"
 

@@ -5,7 +5,10 @@ A job's store can stand in for a data folder. Given several, separated by commas
 the first that has it.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from placemill.sources.filesystem import Location
 from placemill.sources.store import Store
@@ -26,6 +29,7 @@ SCHEMAS = {
         quick_name STRING, collected_at TIMESTAMP""",
     "metadata_files": "upload_id BIGINT, crawl_id BIGINT, json_text STRING, written_at TIMESTAMP",
     "page_labels": "file_id BIGINT, label STRING",
+    "folder_files": "crawl_id BIGINT, path STRING, content BINARY, modified_at TIMESTAMP",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
@@ -35,9 +39,6 @@ FILE_ID = "xxhash64(crawl_id, filename, saved_at)"
 # SQL that tells equal rows of a table apart, the same way on every scan, by where they are stored.
 ROW_ADDRESS = "struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index)"
 
-# By default Spark cuts no file into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 _ALSO_READS_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
 
 
@@ -45,12 +46,17 @@ class InputError(Exception):
     """An input is missing or doesn't have the expected shape."""
 
 
+class NothingWritten(UserWarning):
+    """A job found nothing to work on, and left its output as it was."""
+
+
 def find_table(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The paths that make up a table; none if it is missing."""
     for folder in dict.fromkeys([str(data_dir), *str(data_dir).split(",")]):
         if (table := Location(spark, folder) / f"{name}.parquet").exists():
             return [table.uri]
         if name in (store := Store(spark, folder)):
+            _check_columns(name, store.schema(name))
             return store.folders(name)
     return []
 
@@ -69,11 +75,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir, name))
 
 
-def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for a table whose HTML will be parsed."""
-    return _spread_if_small(read_table(spark, data_dir, name), table_paths(spark, data_dir, name))
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the files of a table in a data folder as they arrive."""
     folder, _, table = table_paths(spark, data_dir, name)[0].rpartition("/")
@@ -86,36 +87,28 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
-def stream_pages(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """`stream_table` for a table whose HTML will be parsed."""
-    pages = stream_table(spark, data_dir, name, files_per_batch)
-    return _spread_if_small(pages, table_paths(spark, data_dir, name))
-
-
-def _spread_if_small(pages: DataFrame, paths: list[str]) -> DataFrame:
-    """Deal a table with too few splits out to all cores; a large table is never shuffled for this.
-
-    Pages compress well and cost far more to parse than to move.
-    """
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = cores * _SMALLEST_SPLIT_BYTES
-    if len(paths) == 1 and Location(spark, paths[0]).is_smaller_than(size, files=cores):
-        return pages.repartition(cores)
-    return pages
-
-
-def fingerprint(table: DataFrame) -> str:
-    """A text that changes when a file with rows of the table is added, removed or rewritten."""
+def fingerprints(spark: SparkSession, data_dir: str, *names: str) -> dict[str, str]:
+    """For each table, a text that changes when a file with rows is added, removed or rewritten."""
     file = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
-    return str(table.selectExpr(f"sum(CAST(xxhash64({file}) AS DECIMAL(28)))").first()[0])
+    marks = [
+        read_table(spark, data_dir, name).selectExpr(
+            f"'{name}' AS name", f"CAST(xxhash64({file}) AS DECIMAL(28)) AS mark"
+        )
+        for name in names
+    ]
+    sums = dict(reduce(DataFrame.union, marks).groupBy("name").sum("mark").collect())
+    return {name: str(sums.get(name)) for name in names}
 
 
 def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Raise `InputError` unless each table exists and can be read with its declared columns."""
     for name in names:
-        declared = read_table(spark, data_dir, name).dtypes
-        stored = spark.read.parquet(*table_paths(spark, data_dir, name)).dtypes
-        readable = {*stored, *((column, _ALSO_READS_AS.get(kind)) for column, kind in stored)}
-        if lacking := [" ".join(column) for column in declared if column not in readable]:
-            raise InputError(f"table {name} lacks the columns {', '.join(lacking)}")
+        _check_columns(name, spark.read.parquet(*table_paths(spark, data_dir, name)).schema)
+
+
+def _check_columns(name: str, schema: StructType) -> None:
+    stored = [(column.name, column.dataType.simpleString()) for column in schema]
+    readable = {*stored, *((column, _ALSO_READS_AS.get(kind)) for column, kind in stored)}
+    declared = [tuple(column.lower().split()) for column in SCHEMAS.get(name, "").split(",")]
+    if lacking := [" ".join(column) for column in declared if column and column not in readable]:
+        raise InputError(f"table {name} lacks the columns {', '.join(lacking)}")

@@ -1,6 +1,5 @@
 """Request URLs from tasks and record every outcome as a row of the fetch log."""
 
-import socket
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -36,7 +35,6 @@ _RESPONSES = pa.schema(
     }
 )
 _URLS_PER_BATCH = 256
-_UNKNOWN_HOST_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -73,7 +71,6 @@ class _Client:
     def __init__(self, policy: FetchPolicy) -> None:
         self._policy = policy
         self._opener = policy.opener()
-        self._unknown_until: dict[str, float] = {}
 
     def record(self, task: dict) -> dict:
         fetched_at, started = datetime.now(UTC), time.monotonic()
@@ -82,9 +79,6 @@ class _Client:
         except (OSError, HTTPException, ValueError, LookupError) as failure:
             cause = getattr(failure, "reason", failure)
             outcome = {"error_kind": _error_kind(cause), "error": str(cause)}
-            if isinstance(cause, socket.gaierror):
-                host = urlsplit(task["url"]).netloc
-                self._unknown_until[host] = time.monotonic() + _UNKNOWN_HOST_SECONDS
         return {
             **task,
             **outcome,
@@ -96,11 +90,8 @@ class _Client:
 
     def _get(self, url: str) -> dict:
         # Lists are edited by hand, and a 'file:' entry must not read from the executor's disk.
-        parts = urlsplit(url)
-        if parts.scheme not in ("http", "https"):
+        if urlsplit(url).scheme not in ("http", "https"):
             raise ValueError("not a web address")
-        if time.monotonic() < self._unknown_until.get(parts.netloc, 0):
-            raise ConnectionError(f"the name {parts.netloc} did not resolve a moment ago")
 
         ascii_url = quote(url, safe="%/:?#[]@!$&'()*+,;=")
         request = Request(ascii_url, headers={"User-Agent": self._policy.user_agent})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placemill.operators.ordered import Ordering, next_present
-from placemill.operators.picks import latest, once_each
+from placemill.operators.picks import latest
 from placemill.plans.crawls import of_kind
 from placemill.plans.downloads import ATTEMPT_ORDER, COLLECTOR_ACCEPTS, IS_REFUSAL
 from placemill.sources.scratch import stage
@@ -29,16 +29,16 @@ def stream_page_store(
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         newest = latest(batch, ["url"], ATTEMPT_ORDER)
-        if "pages" in store:
+        if "bodies" in store:
             attempt = "struct(fetched_at, fetch_id)"
             urls = stage(batch.select("url").distinct())
-            stored = store.rows_of("pages", urls, ["url"]).selectExpr("url", f"{attempt} AS old")
+            stored = store.rows_of("bodies", urls, ["url"]).selectExpr("url", f"{attempt} AS old")
             newest = newest.join(stored, "url", "left").where(f"old IS NULL OR {attempt} > old")
         pages = newest.selectExpr(*shown, "CAST(length(body) AS BIGINT) AS body_chars", "body")
-        commit.upsert("pages", pages, ["url"])
+        commit.upsert("bodies", pages, ["url"])
 
     run_stream(responses.select(*shown, "body"), store, apply, pace)
-    return store.read("pages").drop("body")
+    return store.read("bodies").drop("body")
 
 
 def stream_fetch_health(
@@ -65,7 +65,7 @@ def stream_fetch_health(
         "fetch_id", "fetched_at", "client", "elapsed_ms", f"{outcome} AS outcome"
     )
     windows = (
-        once_each(requests, "fetch_id")
+        requests.dropDuplicates(["fetch_id"])
         .groupBy(F.window("fetched_at", f"{window_minutes} minutes"), "client")
         .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
         .selectExpr("window.start AS window_start", "client", *figures)
@@ -129,8 +129,9 @@ def stream_fallback_match(
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         crawls = read_table(spark, data_dir, "crawls")
-        new = commit.append("requests", of_kind(batch, crawls, "collect"))
-        known = new.unionByName(store.rows_of("requests", new, ["crawl_id", "url"])).distinct()
+        link = ["crawl_id", "url"]
+        new = commit.append("requests", of_kind(batch, crawls, "collect"), clustered_by=link)
+        known = new.unionByName(store.rows_of("requests", new, link)).distinct()
         commit.upsert("pairs", match_fallbacks(known, wait_minutes), ["fetch_id"])
 
     run_stream(requests, store, apply, pace)
@@ -187,5 +188,5 @@ def stream_fetch_sessions(
         stretches = new.unionByName(store.rows_of("sessions", new, ["crawl_id"]))
         commit.upsert("sessions", merge_sessions(stretches, gap_minutes), ["crawl_id"])
 
-    run_stream(once_each(requests, "fetch_id").drop("fetch_id"), store, apply, pace)
+    run_stream(requests.dropDuplicates(["fetch_id"]).drop("fetch_id"), store, apply, pace)
     return store.read("sessions")

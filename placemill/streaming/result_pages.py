@@ -10,7 +10,7 @@ from placemill.plans.listing import PAGE_KEY, SIGHTING_ORDER, link_sightings, re
 from placemill.settings import DEFAULT_LIMITS, DEFAULT_SITE, Site, WalkLimits
 from placemill.sources.scratch import stage
 from placemill.sources.store import Commit, job_store
-from placemill.sources.tables import read_table, stream_pages
+from placemill.sources.tables import read_table, stream_table
 from placemill.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -54,14 +54,14 @@ def stream_stall_alerts(
     that a batch touches are judged again from those.
     """
     store = job_store(spark, out_dir, "stream_stall_alerts")
-    captures = stream_pages(spark, data_dir, "listing_pages", pace.files_per_batch)
+    captures = stream_table(spark, data_dir, "listing_pages", pace.files_per_batch)
     pages = read_links(captures, site).selectExpr(
         *PAGE_KEY, "get(links, 0) AS first_link", "size(links) AS link_count"
     )
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        new = commit.append("pages", batch)
-        stored = store.rows_of("pages", new, ["crawl_id"])
+        new = commit.append("page_summaries", batch, clustered_by=["crawl_id"])
+        stored = store.rows_of("page_summaries", new, ["crawl_id"])
         commit.upsert("crawls", stalls(new.unionByName(stored), limits.stall_repeats), ["crawl_id"])
 
     run_stream(pages, store, apply, pace)
@@ -80,7 +80,7 @@ def stream_new_places(
     A batch writes only the places that are new or that it saw earlier than the queue says.
     """
     store = job_store(spark, out_dir, "stream_new_places")
-    captures = stream_pages(spark, data_dir, "listing_pages", pace.files_per_batch)
+    captures = stream_table(spark, data_dir, "listing_pages", pace.files_per_batch)
     key = ["place_id"]
 
     def apply(batch: DataFrame, commit: Commit) -> None:

@@ -10,7 +10,7 @@ from placemill.plans.catalogue import FILE_KEY, parse_numbered_files
 from placemill.plans.page_fields import PAGE_ORDER, place_pages
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.store import Commit, Table, job_store
-from placemill.sources.tables import stream_pages
+from placemill.sources.tables import stream_table
 from placemill.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -23,7 +23,7 @@ def stream_catalogue(
 ) -> DataFrame:
     """Append numbered page files to the catalogue as they land, and unreadable ones to `errors`."""
     store = job_store(spark, out_dir, "stream_catalogue")
-    files = stream_pages(spark, data_dir, "page_files", pace.files_per_batch)
+    files = stream_table(spark, data_dir, "page_files", pace.files_per_batch)
     numbered = files.withColumn("id", filename_id("filename", site)).where("id IS NOT NULL")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
@@ -74,11 +74,11 @@ def stream_rating_changes(
     that a batch touches are worked out again from those.
     """
     store = job_store(spark, out_dir, "stream_rating_changes")
-    files = stream_pages(spark, data_dir, "page_files", pace.files_per_batch)
+    files = stream_table(spark, data_dir, "page_files", pace.files_per_batch)
     pages = place_pages(files, site, "rating").where("rating IS NOT NULL")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        new = commit.append("rated_pages", batch)
+        new = commit.append("rated_pages", batch, clustered_by=["place_id"])
         stored = store.rows_of("rated_pages", new, ["place_id"])
         commit.upsert("ratings", rating_changes(new.unionByName(stored)), ["place_id"])
 

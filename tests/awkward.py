@@ -160,6 +160,7 @@ def write_awkward_tables(folder, seed: int = 0) -> str:
         "page_metadata": maker.with_repeats(maker.page_metadata()),
         "metadata_files": maker.metadata_files(),
         "pages": [{"page_id": n, "html": maker.page() if n else None} for n in range(30)],
+        "folder_files": maker.folder_files(),
     }
     for name, made in tables.items():
         rows = list(made)
@@ -295,7 +296,7 @@ class _Maker(Random):
                 outcome = {"client": "http", "http_status": 200, "body": self.page()}
             else:
                 outcome = {"client": "http", **self.choice(failures)}
-            yield outcome | {
+            request = outcome | {
                 "fetch_id": fetch_id,
                 "crawl_id": self.choice(crawl_ids),
                 "url": url,
@@ -303,6 +304,8 @@ class _Maker(Random):
                 "fetched_at": at(minutes=5 * self.randrange(-8, 9), microseconds=self.randrange(2)),
                 "logged_at": self.time(),
             }
+            closure = {"client": "http", "http_status": 410, "fetched_at": at(minutes=40)}
+            yield request | closure if fetch_id % 100 == 99 else request
 
     def page_files(self):
         strays = ["cafe_00012.html", "Cafe_0001.html", "cafe_0001.html\n", f"cafe_{HUGE}.html"]
@@ -344,3 +347,17 @@ class _Maker(Random):
                 "json_text": text,
                 "written_at": self.time(),
             }
+
+    def folder_files(self):
+        lists = ["1. a\r\n\r2. b\n\n", "\ufeff1. a\u2028b\f\x85c", "\n", "", "x\r"]
+        lists = [None, "1. еда".encode("cp1251"), *(text.encode() for text in lists)]
+        texts = [*filter(None, JSON_TEXTS), "", "\ufeff[]"]
+        metadata = [None, "[]".encode("utf-16"), *(text.encode() for text in texts)]
+        others = ["cafe_0001.html", ".cafe_0001.html", "_a", "ALL_URLS.txt", "old/all_urls.txt"]
+        for number, described in enumerate(metadata):
+            files = {"all_urls.txt": lists[number % len(lists)], "metadata.json": described}
+            for path in self.sample(others, 3):
+                files[path] = self.choice([None, b"", b"\xff", *[self.page().encode()] * 3])
+            for path, content in files.items():
+                place = {"crawl_id": 100 + number, "path": path}
+                yield place | {"content": content, "modified_at": self.time()}

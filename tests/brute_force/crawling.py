@@ -233,10 +233,14 @@ def probe_param_paging(tables):
 def paging_method_check(tables):
     crawls, pages = _probes(tables)
     for crawl in crawls:
-        for method, paging, start in ("path", "/page/", 1), ("parameter", "?p=", 0):
-            urls = [f"{crawl.base_url}{paging}{start + n}" for n in range(20)]
-            seen = Counter(place_of(first(pages.get((crawl.crawl_id, url), []))) for url in urls)
-            del seen[None]
+        for method, paging in ("path", "/page/"), ("parameter", "?p="):
+            numbered = rf"\A{re.escape(crawl.base_url + paging)}([0-9]+)\Z"
+            shown = [
+                (fitting(group(numbered, url)), place_of(first(links)))
+                for (crawl_id, url), links in pages.items()
+                if crawl_id == crawl.crawl_id
+            ]
+            seen = Counter(dict(sorted((s for s in shown if None not in s), reverse=True)).values())
             verdicts = {
                 "untested": seen.total() < 2,
                 "ignored": len(seen) == 1,
@@ -345,6 +349,20 @@ def first_errors(tables):
             yield from ((crawl_id, stage, n, *row[1:]) for n, row in enumerate(rows[:shown], 1))
 
 
+def closed_places(tables):
+    answers = {row.fetch_id: row for row in tables.fetch_log if row.error_kind is None}
+    ordered = sorted(answers.values(), key=lambda row: (row.fetched_at, row.fetch_id))
+    for place, history in grouped(ordered, lambda row: place_of(row.url)).items():
+        loaded_at, gone = None, []
+        for row in history:
+            if row.http_status in (404, 410):
+                gone.append(row.fetched_at)
+            elif (row.http_status or 0) < 400 and saved.read_page(row.body).place_id is not None:
+                loaded_at, gone = row.fetched_at, []
+        if gone and place is not None:
+            yield place, loaded_at, gone[0], len(gone)
+
+
 def _json_array(text):
     try:
         value = json.loads(text, parse_constant=int)

@@ -160,6 +160,32 @@ def html_nodes(tables):
             yield page.file_id, pos, kind, node.tag, *shown, node.text
 
 
+def _node_searches(node):
+    """The value that each search takes from a node, if it matches."""
+    href, text = node["href"] if node.tag == "a" else "", node.text
+    is_about = node.tag == "div" and re.search("(?i)description|about", node["class"])
+    is_og = node.tag == "meta" and node["property"] == "og:description"
+    return {
+        "name": text if node.tag == "h1" else None,
+        "email": href.replace("mailto:", "") if "mailto:" in href else None,
+        "social_url": href if "fotolenta.example" in href else None,
+        "about": text[:200] if is_about else None,
+        "og_text": node["content"] if is_og else None,
+        "price": text[:50] if not node.tag and re.search("(?i)средний чек|₸", text) else None,
+    }
+
+
+def stored_node_search(tables):
+    searched = {page.file_id: [*map(_node_searches, page.dom.nodes)] for page in readable(tables)}
+    for file in tables.page_files:
+        for name in ("name", "email", "social_url", "about", "og_text", "price"):
+            if (nodes := searched.get(file.file_id)) is None:
+                yield file.file_id, name, "error", None, None, None
+                continue
+            hits = [(at, node[name]) for at, node in enumerate(nodes, 1) if node[name] is not None]
+            yield file.file_id, name, "success", len(hits), *first(hits, (None, None))
+
+
 def title_name_address(tables):
     return [values(page, "file_id name address") for page in readable(tables)]
 

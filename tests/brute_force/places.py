@@ -1,5 +1,6 @@
 """Jobs that follow places across pages and crawls."""
 
+import math
 import re
 from collections import Counter
 from datetime import timedelta
@@ -69,24 +70,66 @@ def place_coordinates(tables):
                 break
 
 
-def _schedule(line):
-    if line.lower() == "круглосуточно":
-        return 1, 7, 0, 1440, 168.0
-    times = re.search(r"\b(\d\d?):([0-5]\d)\D{1,6}(\d\d?):([0-5]\d)", line, re.ASCII)
-    if not times or max(int(times[1]), int(times[3])) > 24:
-        return None
+def _clauses(text):
+    """(days, shifts) for each statement of hours, read token by token."""
     week = "пн вт ср чт пт сб вс".split()
-    days = [week.index(word) + 1 for word in re.findall(r"\w+", line.lower()) if word in week]
-    start, end = (days[0], days[-1]) if days else (1, 7)
-    opens, closes = (int(times[n]) * 60 + int(times[n + 1]) for n in (1, 3))
-    minutes = closes - opens + 1440 * (closes <= opens)
-    return start, end, opens, closes, (end - start + 1 + 7 * (end < start)) * minutes / 60
+    clock = r"(?<![0-9:])([01]?[0-9]|2[0-4]):([0-5][0-9])"
+    text = text.lower().replace("круглосуточно", " 0:00-24:00 ")
+    days, shifts, last = [], [], ""
+    for token in re.finditer(rf"{clock}\s*(?:[—–-]|до)\s*{clock}|[^\W\d]+|[^\s.]|$", text):
+        word = token[0]
+        if token[1]:
+            opens, closes = (int(token[n]) * 60 + int(token[n + 1]) for n in (1, 3))
+            shifts.append((opens, closes + 1440 * (closes <= opens)))
+        elif word not in (",", "и", "с"):
+            if shifts or days and word == "выходной":
+                yield days, shifts
+                days, shifts = [], []
+            if word in week:
+                while days and last in "—–-" and days[-1] != week.index(word):
+                    days.append((days[-1] + 1) % 7)
+                days.append(week.index(word))
+            elif word not in ":;—–-":
+                days = []
+        last = word
+
+
+def _week(page):
+    visible = [node.text for node in page.dom.nodes if node.kind == "text"]
+    cue = re.compile("(?i):|пн|вт|ср|чт|пт|сб|вс|круглосуточно|выходной")
+    clauses = list(_clauses(";".join(filter(cue.search, visible))))
+    general = clauses[0][1] if clauses and not clauses[0][0] else []
+    return [first((shifts for days, shifts in clauses if day in days), general) for day in range(7)]
 
 
 def opening_hours(tables):
     for place, pages in pages_by_place(tables).items():
-        stated = [(p, first(filter(None, map(_schedule, p.dom.strings)))) for p in pages]
-        yield from [(place, page.file_id, *hours) for page, hours in stated if hours][-1:]
+        for page, week in [(page, week) for page in pages if any(week := _week(page))][-1:]:
+            opens, closes = zip(*sum(week, []))
+            days = ",".join(str(day) for day, shifts in enumerate(week, 1) if shifts)
+            hours = (sum(closes) - sum(opens)) / 60
+            yield place, page.file_id, days, min(opens), max(closes), hours
+
+
+def _metres(a, b):
+    ends = [
+        (math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat))
+        for lon, lat in (map(math.radians, a), map(math.radians, b))
+    ]
+    return round(2 * 6_371_000 * math.asin(min(math.dist(*ends) / 2, 1)))
+
+
+def nearby_competitors(tables):
+    spots = {place: position for place, _, *position in place_coordinates(tables)}
+    ratings = {place.place_id: place.rating for place in master(tables)}
+    kinds = {p.place_id: set((p.categories or "кафе").lower().split(", ")) for p in master(tables)}
+    for place, spot in spots.items():
+        level = (other for other in spots.keys() - {place} if abs(spots[other][1] - spot[1]) < 0.01)
+        near = [(far, other) for other in level if (far := _metres(spot, spots[other])) <= 500]
+        rivals = [(far, other) for far, other in near if kinds[other] & kinds[place]]
+        rated = [ratings[other] for _, other in rivals if ratings[other] is not None]
+        better = None if ratings[place] is None else sum(r > ratings[place] for r in rated)
+        yield place, len(near), len(rivals), better, *min(rivals, default=(None, None))[::-1]
 
 
 def crawl_diff(tables):
@@ -244,3 +287,22 @@ def similar_places(tables):
             either = len(sets[a]) + len(sets[b]) - shared
             if shared and 5 * shared >= 4 * either:
                 yield a, b, city, shared / either
+
+
+def place_master_merged(tables):
+    requests = sorted(tables.fetch_log, key=lambda row: (row.fetched_at, row.fetch_id))
+    ends = [(place_of(row.url), place_of(row.final_url)) for row in requests]
+    successors = {a: b for a, b in ends if None not in (a, b) and a != b}
+    joined = {}
+    for a, b, *_ in [*successors.items(), *similar_places(tables)]:
+        merged = joined.get(a, {a}) | joined.get(b, {b})
+        joined.update(dict.fromkeys(merged, merged))
+
+    names = "place_id file_id city_id name address phone rating reviews photos avg_check categories"
+    venues = grouped(master(tables), lambda p: min(joined.get(p.place_id, [p.place_id])))
+    for members in venues.values():
+        ids = sorted(place.place_id for place in members)
+        newest = max(members, key=lambda place: (place.saved_at, place.file_id))
+        since, pages = min(_known(members, "first_seen")), sum(_known(members, "page_count"))
+        seen = since, newest.saved_at, pages
+        yield ids[0], ",".join(map(str, ids)), len(ids), *values(newest, names), *seen

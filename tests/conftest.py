@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def crawled(request) -> Tables:
     """The generated crawl tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale")))
 
 

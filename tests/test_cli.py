@@ -19,7 +19,6 @@ def test_each_job_has_an_expected_result_or_tests_of_its_own():
         "bill_model",
         "category_model",
         "fetch_pages_live",
-        "import_folders",
         "page_kind_model",
         "place_segments",
         "selector_repair",
@@ -51,6 +50,12 @@ def test_a_job_prints_its_report(spark, awkward, tmp_path, capsys):
     assert '"rows":' in printed and "link_count" in printed
 
 
+def test_a_job_without_work_fails_with_a_message(spark, awkward, tmp_path, capsys):
+    inputs = f"{add_rows(tmp_path, 'page_metadata', [])},{awkward.folder}"
+    assert cli.main(["build_contact_table", "--input", inputs, "--output", f"{tmp_path}/out"]) == 1
+    assert "there is no metadata" in capsys.readouterr().err and not (tmp_path / "out").exists()
+
+
 def test_mistakes_end_with_a_message(spark, tmp_path, capsys):
     places = ["--input", str(tmp_path), "--output", str(tmp_path)]
     assert cli.main(["download_pages", *places]) == 1

@@ -14,11 +14,13 @@ import numpy as np
 import pytest
 
 from placemill.jobs import JOBS
+from placemill.models.bills import train_bill_model
+from placemill.models.classifiers import classify, train_classifier
 from placemill.sources.store import job_store
 from placemill.sources.tables import SCHEMAS
 from tests.brute_force.pages import monday, place_of
 from tests.brute_force.places import master
-from tests.support import Tables, add_rows, at, grouped, rows_of
+from tests.support import Tables, add_rows, at, frame, grouped, rows_of
 
 MENUS = {"Кофейни": ("зерно", 1000), "Бары": ("пиво", 4000), "Суши": ("ролл", 9000)}
 OTHER_PAGES = {"blocked": "<h1>Проверка</h1><form>", "gone": "<h1>Закрыто</h1><p>Не работает"}
@@ -97,6 +99,22 @@ def test_classifiers_beat_the_commonest_label(trained, job):
     assert set(store.report["accuracy_by_label"]) == set(learnt)
 
 
+def test_every_one_of_many_labels_can_be_predicted(spark):
+    rows = [(n, f"label {n % 700}", [f"word {n % 700}", "common"]) for n in range(1200)]
+    examples = frame(spark, rows, "id INT, label STRING, tokens ARRAY<STRING>")
+    found = rows_of(classify(examples, "id", train_classifier(examples)))
+    assert fmean(label == rows[n][1] and 0 < sure <= 1 for n, label, sure in found) > 0.99
+
+
+def test_a_rare_word_moves_a_bill(spark):
+    rows = [(1000 + 100 * (n % 7), [f"word {n % 600}"]) for n in range(3600)]
+    rows += [(9000, ["икра"])] * 4
+    examples = frame(spark, rows, "avg_check BIGINT, tokens ARRAY<STRING>")
+    scored = train_bill_model(examples).transform(examples).select("avg_check", "prediction")
+    estimates = dict(rows_of(scored))
+    assert estimates[9000] > estimates[1300] + 0.1
+
+
 def test_only_labels_that_agree_count(trained):
     rows = {row[0]: row for row in trained["page_kind_model"][0]}
     assert set(rows) == set(range(401)) and all(0 <= row[4] <= 1 for row in rows.values())
@@ -188,7 +206,7 @@ def test_place_counts_are_close_and_merge_across_runs(spark, tmp_path):
     crawls = [{"crawl_id": n, "city_id": n % 2, "started_at": at(days=13 * n)} for n in range(6)]
     data = add_rows(tmp_path / "data", "crawls", crawls)
     random = Random(7)
-    for batch in (range(3), range(3, 7)):
+    for batch in (range(3), range(2, 7)):
         urls = (f"/firm/{random.choice([1, '', random.randrange(20_000)])}" for _ in range(30_000))
         entries = [{"crawl_id": random.choice(batch), "url": url} for url in urls]
         add_rows(data, "page_metadata", entries)

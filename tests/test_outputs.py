@@ -13,7 +13,7 @@ from placemill.plans import catalogue, end_to_end
 from placemill.plans.url_lists import list_entries
 from placemill.sources import exports, folders
 from placemill.sources.store import job_store
-from placemill.sources.tables import InputError
+from placemill.sources.tables import InputError, NothingWritten
 from tests.expected import expected_rows
 from tests.support import (
     add_rows,
@@ -37,31 +37,24 @@ def run(spark, awkward, tmp_path):
     return run_job
 
 
-@pytest.fixture(params=["256", "1"], ids=["folders", "packed"])
-def either_layout(request, spark):
-    with session_settings(spark, {exports.MAX_FOLDERS_SETTING: request.param}):
-        yield
-
-
-def csv_files(folder):
-    for part in sorted(Path(folder).glob("part-*")):
-        assert part.read_bytes().startswith(b"\xef\xbb\xbf")
-        with part.open(encoding="utf-8-sig", newline="") as file:
-            yield list(csv.reader(file))
+def csv_lines(path):
+    assert Path(path).read_bytes().startswith(b"\xef\xbb\xbf")
+    with open(path, encoding="utf-8-sig", newline="") as file:
+        return list(csv.reader(file))
 
 
 def test_url_lists_are_written_per_crawl_and_replaced_by_a_rerun(run, awkward):
     assert run("collect_url_list", limits=WalkLimits(max_pages=1)).report["pages_walked"] == 18
     store = run("collect_url_list")
     links = expected_rows("collect_url_list", awkward)
-    written = {path.name: text_lines(path) for path in Path(store.folder("url_lists")).glob("*=*")}
+    lists = (folder / "all_urls.txt" for folder in Path(store.folder("url_lists")).iterdir())
+    written = {path.parent.name: path.read_text().splitlines() for path in lists}
     by_crawl = grouped(links, lambda link: f"crawl_id={link[0]}")
     assert written == {name: [link[4] for link in rows] for name, rows in by_crawl.items()}
     walked = len(expected_rows("crawl_walk", awkward))
     assert store.report == {"pages_walked": walked, "links_collected": len(links)}
 
 
-@pytest.mark.usefixtures("either_layout")
 def test_remaining_work_reads_back_as_url_lists(spark, run, awkward):
     path = run("resume_download").folder("url_lists")
     entries = list_entries(folders.read_url_lines(spark, path)).orderBy("crawl_id", "line_no")
@@ -88,10 +81,10 @@ def test_the_downloader_stores_pages_that_the_catalogue_job_reads(spark, run, aw
 
     stored = rows_of(store.read("page_files").select("crawl_id", "filename"))
     assert_same_rows(stored, {(row[0], row[6]) for row in good})
-    lines = text_lines(store.folder("metadata_json") + "/crawl_id=30")
-    assert "Неизвестно" in "".join(lines)
+    text = Path(store.folder("metadata_json"), "crawl_id=30/metadata.json").read_text()
+    assert "Неизвестно" in text
     entries = sorted((row[2], row[6], row[3], row[7]) for row in good if row[0] == 30)
-    assert [tuple(json.loads(line).values()) for line in lines] == entries
+    assert [tuple(entry.values()) for entry in json.loads(text)] == entries
 
     assert run("build_catalogue", store.root.uri).report["rows"] == len(good)
     with_cities = f"{store.root.uri},{awkward.folder}"
@@ -125,18 +118,18 @@ def test_the_collector_counts_a_recovered_link_twice_and_stores_it_once(run, awk
         ("reparse_extra_fields", "extra_fields", "№,Название,Email,Instagram,Описание,HTML файл"),
     ],
 )
-def test_tables_are_published_as_sorted_csv(run, awkward, job, table, header):
+def test_tables_are_published_as_sorted_csv(spark, run, awkward, job, table, header):
     def as_text(value):
         return f"{value:%Y-%m-%dT%H:%M:%SZ}" if hasattr(value, "year") else str(value)
 
-    store, expected = run(job), expected_rows(job, awkward)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store, expected = run(job), expected_rows(job, awkward)
     assert_same_rows(rows_of(store.read(table)), expected)
     assert store.report["rows"] == len(expected)
     assert store.report["failed"] == store.read("errors").count() > 0
 
-    files = list(csv_files(store.folder(f"{table}_csv") + "/crawl_id=40"))
-    assert len(files) > 1 and all(",".join(lines[0]) == header for lines in files)
-    lines = [line for lines in files for line in lines[1:]]
+    headings, *lines = csv_lines(store.folder(f"{table}_csv") + f"/crawl_id=40/{table}.csv")
+    assert len(store.read(table).inputFiles()) > 2 and ",".join(headings) == header
     assert [int(line[0]) for line in lines] == sorted(int(line[0]) for line in lines)
     of_crawl = [row[1:] for row in expected if row[0] == 40]
     assert_same_rows(lines, [["" if v is None else as_text(v) for v in row] for row in of_crawl])
@@ -155,6 +148,46 @@ def test_reports_run_from_stored_facts_without_the_pages(spark, run, awkward, tm
         assert_same_rows(rows_of(JOBS[job](spark, inputs)), expected_rows(job, awkward))
 
 
+def test_reports_parse_the_pages_that_stored_facts_lack(spark, run, awkward, tmp_path):
+    since_deleted = [vars(file) | {"file_id": -file.file_id} for file in awkward.page_files[:20]]
+    earlier = add_rows(tmp_path / "earlier", "page_files", awkward.page_files[::2] + since_deleted)
+    inputs = f"{run('place_facts', earlier).root.uri},{awkward.folder}"
+    for job in ("top_places", "place_master_merged"):
+        assert_same_rows(rows_of(JOBS[job](spark, inputs)), expected_rows(job, awkward))
+
+
+def test_many_small_inputs_compact_into_one_file_that_the_catalogue_reads(run, awkward, tmp_path):
+    for start in range(128):
+        data = add_rows(tmp_path / "data", "page_files", awkward.page_files[start::128])
+    store = run("page_folder_compact", data)
+    assert len(store.read("page_files").inputFiles()) == 1
+    rows = run("build_catalogue", store.root.uri).read("catalogue")
+    assert_same_rows(rows_of(rows), expected_rows("stream_catalogue", awkward))
+
+
+def test_hundreds_of_crawls_get_the_same_files_as_one(run, tmp_path):
+    crawls = [{"crawl_id": n, "filename": "cafe_0001.html"} for n in range(-1, 300)]
+    entry = {"id": 1, "url": "https://a.example/firm/5", "quick_name": ""}
+    page = {"page_no": 1, "url": "https://a.example/", "html": '<a href="/firm/5">'}
+    data = tmp_path / "data"
+    for name, columns in ("listing_pages", page), ("page_metadata", entry), ("crawls", {}):
+        add_rows(data, name, [crawl | columns for crawl in crawls])
+    add_rows(data, "page_files", [c | {"file_id": c["crawl_id"], "content": b""} for c in crawls])
+    add_rows(data, "cities", [])
+    outputs = [
+        ("collect_url_list", "url_lists", "all_urls.txt", "1. https://a.example/firm/5\n"),
+        ("build_catalogue", "catalogue_csv", "catalogue.csv", "№,Название,Адрес,"),
+        ("build_contact_table", "contacts_csv", "contacts.csv", "№,Название,Адрес,"),
+        ("reparse_extra_fields", "extra_fields_csv", "extra_fields.csv", "№,Название,Email,"),
+    ]
+    for job, output, name, start in outputs:
+        root = Path(run(job, data).folder(output))
+        files = {root / f"crawl_id={crawl['crawl_id']}/{name}" for crawl in crawls}
+        assert set(filter(Path.is_file, root.rglob("*"))) == files
+        (text,) = {file.read_text(encoding="utf-8-sig") for file in files}
+        assert text.startswith(start)
+
+
 def test_a_reparse_takes_any_declared_fields(run):
     fields = {"links": element("a").count(), "footer": element("footer").text()}
     rows = run("reparse_extra_fields", fields=fields).read("extra_fields")
@@ -164,18 +197,17 @@ def test_a_reparse_takes_any_declared_fields(run):
         run("reparse_extra_fields", fields={"filename": element("a").text()})
 
 
-@pytest.mark.usefixtures("either_layout")
 def test_any_text_survives_csv(spark, tmp_path):
     pieces = ["a", ",", '"', "\\", "\n", "\r", " ", "#", "\0", "ё🍵", ""]
     texts = sorted({a + b + c for a in pieces for b in pieces for c in pieces} - {""})
     rows = [(n % 2, str(n), text, text) for n, text in enumerate([*texts, "x" * 100_000])]
     headers = {"id": "№", "name": "Название", "filename": "HTML файл"}
     table = frame(spark, rows, "crawl_id BIGINT, id STRING, name STRING, filename STRING")
-    exports.write_csv(table, headers, f"{tmp_path}/csv")
+    exports.write_csv(table, headers, f"{tmp_path}/csv", "any.csv", position="bigint(id)")
     assert_same_rows(rows_of(exports.read_csv(spark, headers, f"{tmp_path}/csv")), rows)
 
-    parts = (part for folder in tmp_path.glob("csv/[pc]*") for part in csv_files(folder))
-    assert_same_rows([line[-3:] for part in parts for line in part[1:]], [row[1:] for row in rows])
+    lines = [line for path in tmp_path.glob("csv/*/any.csv") for line in csv_lines(path)[1:]]
+    assert_same_rows(lines, [row[1:] for row in rows])
 
 
 def test_csv_needs_the_right_header_but_no_byte_order_mark(spark, tmp_path):
@@ -187,17 +219,19 @@ def test_csv_needs_the_right_header_but_no_byte_order_mark(spark, tmp_path):
         exports.read_csv(spark, {"id": "№", "name": "Название"}, str(tmp_path)).collect()
 
 
-@pytest.mark.usefixtures("either_layout")
-def test_rebuilt_metadata_reads_back(spark, run, awkward):
-    written = exports.read_metadata(spark, run("metadata_rebuild").folder("metadata_json"))
-    expected = expected_rows("metadata_rebuild", awkward)
-    assert_same_rows(rows_of(written), [(*r[:5], r[5].replace(microsecond=0)) for r in expected])
+@pytest.mark.parametrize("job", ["download_pages", "collect_and_download", "metadata_rebuild"])
+def test_written_metadata_loads_as_it_is(spark, run, job):
+    store = run(job)
+    loaded = JOBS["metadata_json_load"](spark, store.folder("metadata_json"), from_folders=True)
+    columns = "crawl_id", "id", "filename", "url", "quick_name", "unix_seconds(collected_at)"
+    expected = store.read("page_metadata").selectExpr("'ok'", *columns)
+    assert_same_rows(rows_of(loaded.selectExpr("status", *columns)), rows_of(expected))
 
 
 @pytest.mark.parametrize(
     "job", ["download_pages", "build_catalogue", "build_contact_table", "reparse_extra_fields"]
 )
-def test_nothing_is_written_without_rows(run, awkward, tmp_path, caplog, job):
+def test_nothing_is_written_without_rows(run, awkward, tmp_path, job):
     data = tmp_path / "data"
     add_rows(data, "url_lines", [{"crawl_id": 30, "line_no": 1, "line_text": "# nothing"}])
     add_rows(data, "page_files", [{"file_id": 1, "crawl_id": 40, "filename": "cafe_0001.html"}])
@@ -206,8 +240,9 @@ def test_nothing_is_written_without_rows(run, awkward, tmp_path, caplog, job):
     for name in ("crawls", "cities", "fetch_log"):
         add_rows(data, name, getattr(awkward, name))
     add_rows(data, "page_metadata", [])
-    run(job, data)
-    assert not (tmp_path / "out").exists() and "nothing written" in caplog.text
+    with pytest.warns(NothingWritten):
+        run(job, data)
+    assert not (tmp_path / "out").exists()
 
 
 def test_each_row_is_either_accepted_or_quarantined(run, awkward):
@@ -228,7 +263,8 @@ def test_nodes_keep_their_attributes_and_failures_are_listed(run, awkward):
     store = run("html_nodes")
     assert not store.read("nodes").where("attrs['property'] = 'og:image'").isEmpty()
     readable = len(expected_rows("title_name_address", awkward))
-    assert store.read("failures").count() == len(awkward.page_files) - readable
+    failed = store.read("parsed_files").where("error IS NOT NULL")
+    assert failed.count() == len(awkward.page_files) - readable
 
 
 def test_the_meta_report_lists_each_named_tag(run, tmp_path):

@@ -1,17 +1,16 @@
-"""The shape of the plans at scale, where no table is small enough to broadcast or to spread."""
+"""The shape of the plans at scale, where no table is small enough to broadcast."""
 
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from placemill.jobs import JOBS
-from placemill.sources import tables
 from tests.support import final_plan, session_settings
 
 
 @pytest.fixture
-def plan_of(spark, awkward, monkeypatch):
-    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 0)
+def plan_of(spark, awkward):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.maxMetadataStringLength": "1000",
@@ -40,6 +39,36 @@ def test_groups_are_cut_before_their_window(plan_of, job):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(job))
 
 
-@pytest.mark.parametrize("job", ["folder_reconcile", "closed_places", "approx_fetch_quantiles"])
+@pytest.mark.parametrize("job", ["folder_reconcile", "place_redirects", "approx_fetch_quantiles"])
 def test_page_bodies_are_read_only_when_needed(plan_of, job):
     assert not re.search("ReadSchema.*(content|body):", plan_of(job))
+
+
+@pytest.mark.parametrize(
+    "job", ["crawl_to_catalogue", "catalogue_preview", "page_kind_model", "place_history"]
+)
+def test_no_page_is_shuffled_before_a_key_filter_has_passed_it(
+    spark, plan_of, awkward, tmp_path, monkeypatch, job
+):
+    def unfiltered_shuffles(node, shuffled=False):
+        """Scans of page bodies that a shuffle of those bodies reaches without a key filter."""
+        has_bodies = re.search(r"\b(html|content|body)#", node.output().toString())
+        shuffled = (shuffled or node.nodeName() == "Exchange") and bool(has_bodies)
+        if node.nodeName().startswith("Scan") and shuffled:
+            yield node.simpleString(99)
+        shuffled &= "_word" not in node.simpleString(99)
+        for index in range(node.children().size()):
+            yield from unfiltered_shuffles(node.children().apply(index), shuffled)
+
+    def watched(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path)
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    runs = [(str(tmp_path),)] * 2 if job == "place_history" else [()]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for output in runs:
+            rows = JOBS[job](spark, awkward.folder, *output)
+            plans.append(rows._jdf.queryExecution().executedPlan())
+    assert [scan for plan in plans for scan in unfiltered_shuffles(plan)] == []

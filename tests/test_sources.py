@@ -62,11 +62,23 @@ def test_a_list_split_between_tasks_keeps_its_order(spark, tmp_path):
     assert_same_rows(found, [(8, n, line) for n, line in enumerate(lines, 1)])
 
 
-def test_imported_folders_serve_as_input_tables(spark, awkward, crawl_folders, tmp_path):
-    files = JOBS["import_folders"](spark, crawl_folders, str(tmp_path))
-    assert files.count() == sum(file.content is not None for file in awkward.page_files)
-    tables = f"{tmp_path}/import_folders"
-    assert {row[1] for row in rows_of(JOBS["parse_summary"](spark, tables))} == {"metadata", "scan"}
+def test_a_failed_name_lookup_skips_no_other_url(spark, tmp_path):
+    class Flaky:
+        """Stands in for a network on which only each task's first name lookup fails."""
+
+        failed = False
+
+        def open(self, request, timeout):
+            if not self.failed:
+                self.failed = True
+                raise URLError(socket.gaierror("try again"))
+            return addinfourl(io.BytesIO(b"page"), Message(), request.full_url, 200)
+
+    texts = [f"{n}. http://a.example/{n}" for n in range(50)]
+    lines = [{"crawl_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(texts)]
+    policy = FetchPolicy(opener=Flaky, tasks=2, threads_per_task=1)
+    log = JOBS["fetch_pages_live"](spark, add_rows(tmp_path, "url_lines", lines), policy=policy)
+    assert rows_of(log.selectExpr("count(error)", "count(body)")) == [(2, 48)]
 
 
 def test_every_outcome_of_a_request_is_logged_and_only_failures_are_retried(spark, tmp_path):

@@ -8,7 +8,8 @@ import pytest
 from placemill.sources import scratch
 from placemill.sources import store as stores
 from placemill.sources.store import Store, job_store
-from tests.support import assert_same_rows, frame, rows_of
+from placemill.sources.tables import InputError, read_table
+from tests.support import assert_same_rows, frame, rows_of, session_settings
 
 PAIRS = "key INT, value INT"
 
@@ -46,6 +47,24 @@ def test_upserts_replace_whole_keys_and_survive_merging(spark, tmp_path, monkeyp
     assert rows_of(store.rows_of("t", asked, ["key"])) == [(1, 2)]
 
 
+def test_one_key_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    with store.commit() as commit:
+        commit.upsert("t", spark.range(1_000_000).selectExpr("id AS key", "-id AS value"), ["key"])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = store.rows_of("t", spark.range(77, 78).toDF("key"), ["key"])
+        assert rows.collect() == [(77, -77)]
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+def test_a_stored_table_of_another_shape_is_no_input(spark, tmp_path):
+    with Store(spark, tmp_path).commit() as commit:
+        commit.write("pages", frame(spark, [(1, 2)], PAIRS))
+    with pytest.raises(InputError, match="pages lacks the columns page_id"):
+        read_table(spark, str(tmp_path), "pages")
+
+
 def test_a_failing_side_job_fails_the_commit(spark, tmp_path):
     with pytest.raises(Exception, match="BY_ZERO"), Store(spark, tmp_path).commit() as commit:
         commit.write("table", spark.range(3))
@@ -77,3 +96,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_falls_back_on_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/w/"}, sparkContext=context)
+    assert scratch.shared_folder(session) == "file:/w/placemill-scratch"
