@@ -2,8 +2,9 @@
 
 A page alone can mislead: its comments or a long notice may outweigh a short article. But a host
 fills one template many times. So every page first votes for the generalised tag-class path of its
-best container, and Spark counts the votes per host. The same count shows which paths hold the very
-same text on different pages. Each page is then read again with its host's winning paths.
+best container, and Spark counts the votes per host. The same count shows which paths repeat a few
+texts around different articles, or hold comments. Each page is then read again with its host's
+winning paths, and without those.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,12 +16,14 @@ from placemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BALLOT = "ARRAY<STRUCT<path: BIGINT, wording: BIGINT, page: BIGINT, chosen: STRING>>"
+_BALLOT = "ARRAY<STRUCT<path: BIGINT, wording: BIGINT, article: BIGINT, chosen: STRING>>"
 _MAIN_TEXT = "text STRING, n_chars BIGINT, container STRING, by_consensus BOOLEAN"
 _HOST = r"^(?:[A-Za-z][\w+.-]*+:)?//(?:[^/?#@]*+@)?(?:www\.)?([^/?#:]*+)"
 
 _LEAST_VOTES = 2
-_LEAST_PAGES_OF_A_TEMPLATE = 3
+
+# A path belongs to the template if it was seen with this many articles for each of its own texts.
+_ARTICLES_PER_WORDING = 3
 
 
 def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) -> DataFrame:
@@ -47,20 +50,18 @@ def vote_on_paths(pages: DataFrame, paths_per_host: int = 64) -> DataFrame:
     """(host, winners, template) from the (url, html) of all pages that have a host.
 
     `winners` lists (path, votes, container) for the paths that most pages chose, and `template` the
-    commonest paths whose text never varies. Ties go to the lesser path. Votes are added up before
-    the shuffle, so a host may be of any size.
+    commonest paths of recurring texts or comments. Ties go to the lesser path. Votes are added up
+    before the shuffle, so a host may be of any size.
     """
     voters = pages.select(_host().alias("host"), "html").where("host != ''")
     ballots = voters.select("host", F.inline(per_row(_ballot, _BALLOT)("html")))
-    # Each page sets one of 64 bits, which counts different pages, never too high, without a list.
-    different_pages = "bit_count(bit_or(shiftleft(1L, int(page % 64))))"
+    recurs = f"{_variety('article')} >= {_ARTICLES_PER_WORDING} * {_variety('wording')}"
+    holds_comments = "count_if(wording IS NULL) > greatest(count(chosen), count(wording) / 2, 1)"
     counted = ballots.groupBy("host", "path").agg(
         F.count("chosen").alias("votes"),
         F.count("*").alias("pages"),
         F.min("chosen").alias("container"),
-        F.expr(
-            f"min(wording) = max(wording) AND {different_pages} >= {_LEAST_PAGES_OF_A_TEMPLATE}"
-        ).alias("fixed"),
+        F.expr(f"({recurs}) IS true OR {holds_comments}").alias("fixed"),
     )
     support = F.expr("if(fixed, pages, votes)")
     ranking = Window.partitionBy("host", "fixed").orderBy(support.desc(), "path")
@@ -79,14 +80,22 @@ def _host() -> Column:
     return F.regexp_extract(F.lower("url"), _HOST, 1)
 
 
-def _ballot(html: str | None) -> list[tuple[int, int, int, str | None]]:
+def _variety(hashes: str) -> str:
+    """SQL that counts different hashes without listing them: each sets one of 64 bits."""
+    bits = f"bit_count(bit_or(shiftleft(1L, int({hashes} % 64))))"
+    return f"greatest({bits}, 1 + int(min({hashes}) != max({hashes})))"
+
+
+def _ballot(html: str | None) -> list[tuple[int, int | None, int | None, str | None]]:
+    """Each path's wording and that of the page's article; a path of comments has neither."""
     page = Page(html)
     if not (best := max(page.candidates(), key=page.merit, default=None)):
         return []
-    wordings = page.wordings()
-    whole = wordings[page.boxes[0].path]
-    chosen = {best.path: best.readable_path()}
-    return [(path, wording, whole, chosen.get(path)) for path, wording in wordings.items()]
+    wordings, chosen = page.wordings(), {best.path: best.readable_path()}
+    # A container that won by its length alone may itself be part of the template.
+    article = wordings[best.path if page.merit(best) > best.score else page.boxes[0].path]
+    seen = [(path, wording, article, chosen.get(path)) for path, wording in wordings.items()]
+    return seen + [(path, None, None, None) for path in page.thread_paths()]
 
 
 def _read_again(html: str | None, rules: dict | None) -> tuple[str, int, str | None, bool]:

@@ -3,6 +3,8 @@
 This is the per-page step of `main_text`. It tolerates broken markup and takes linear time.
 """
 
+from __future__ import annotations
+
 import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
@@ -34,19 +36,28 @@ _ENDS_OPEN |= {"td": {"td", "th"}, "th": {"td", "th"}}
 # Words in a class, id or role by what they say about the element.
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 _HEADER_WORDS = {"header", "head"}
-_FURNITURE_WORDS = set(
+_COMMENT_WORDS = {"comment", "comments", "reply", "replies", "respond", "responses", "disqus"}
+_FURNITURE_WORDS = _COMMENT_WORDS | set(
     """
     nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead skip
     footer foot contentinfo copyright legal sidebar side aside rail widget complementary
     related recommended popular trending teaser share sharing social tags byline
     cookie cookies consent gdpr notice alert popup modal overlay dialog banner
     ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo
-    newsletter subscribe signup login search comment comments reply replies respond disqus
+    newsletter subscribe signup login search
     """.split()
 )
 # Classes such as `has-sidebar` and `tag-social` describe the page, not the element.
 _DESCRIPTIVE = "has-", "with-", "no-", "tag-", "category-"
 
+# The captions with which furniture introduces itself when its markup doesn't.
+_CAPTION = re.compile(
+    r"(?:(?:\d+ |readers?'? |user )?(?:comments?|replies|responses|kommentare|commentaires"
+    r"|comentarios)|leave a (?:comment|reply)|advertisement|anzeige|sponsored|most (?:read|popular)"
+    r"|(?:related|more) (?:articles|links|posts|stories)|you (?:may|might) also like)[\s\d():]*",
+    re.IGNORECASE,
+)
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
     r"|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+(?:>|\Z))",
@@ -67,7 +78,7 @@ _TITLE_DISTANCE = 3
 class Box:
     """An element, which spans the page's blocks from `first` up to `end`."""
 
-    parent: "Box | None"
+    parent: Box | None
     tag: str
     step: str
     first: int
@@ -76,12 +87,13 @@ class Box:
     inline: bool = False
     end: int = 0
     path: int = 0
-    children: "list[Box]" = field(default_factory=list)
+    children: list[Box] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
     links: int = 0
     holds_title: bool = False
     holds_main: bool = False
+    holds_content: bool = False
     in_content: bool = False
     dropped: bool = False
     score: float = 0.0
@@ -90,7 +102,7 @@ class Box:
     def named_as_content(self) -> bool:
         return self.tag in _CONTENT_WORDS or not _CONTENT_WORDS.isdisjoint(self.words)
 
-    def lineage(self) -> "Iterator[Box]":
+    def lineage(self) -> Iterator[Box]:
         box = self
         while box.parent:
             yield box
@@ -113,6 +125,7 @@ class Page:
         reader = _Reader()
         reader.read(html or "")
         self.boxes, self.blocks = reader.boxes, reader.blocks
+        self._threads: set[int] = set()
         self._measure()
         self._drop_furniture(template)
         self._score()
@@ -151,6 +164,10 @@ class Page:
                 sums[box.path] += running[box.end] - running[box.first]
         return {path: total % (1 << 63) for path, total in sums.items() if total}
 
+    def thread_paths(self) -> set[int]:
+        """The paths on which this page has nothing but comments that it knew by their form."""
+        return self._threads - {box.path for box in self.boxes if not box.dropped}
+
     def _kept(self, first: int, end: int) -> list[Block]:
         return [block for block in self.blocks[first:end] if not block.box.dropped]
 
@@ -163,6 +180,7 @@ class Page:
             box.holds_main |= box.tag == "main"
             box.parent.holds_title |= box.holds_title
             box.parent.holds_main |= box.holds_main
+            box.parent.holds_content |= box.holds_content or box.named_as_content
             box.parent.chars += box.chars
             box.parent.link_chars += box.link_chars
             box.parent.links += box.links
@@ -174,39 +192,67 @@ class Page:
             box.in_content = box.parent.in_content or box.named_as_content
             box.dropped |= box.parent.dropped or box.path in template or self._is_furniture(box)
             if not box.dropped and len(box.children) > 1:
-                self._drop_thread([card for card in box.children if card.first > first_paragraph])
+                for thread in self._comments_in(box, after=first_paragraph):
+                    thread.dropped = True
+                    self._threads.add(thread.path)
 
     def _is_furniture(self, box: Box) -> bool:
         if box.hidden or box.inline:
             return True
-        page = self.boxes[0]
-        share = (box.chars - box.link_chars) / max(1, page.chars - page.link_chars)
-        if box.holds_main or box.tag == "form" and share > 0.9 and len(box.children) > 0:
-            return False
-        if box.holds_title and (box.tag == "article" or share > 0.5 and box.tag != "header"):
+        if self._wraps_article(box):
             return False
         if not _FURNITURE_WORDS.isdisjoint(box.words):
             return True
         if box.tag == "header" or not _HEADER_WORDS.isdisjoint(box.words):
             beside_prose = box.parent.tag not in ("", "body") and self._paragraph_follows(box)
             return not (box.in_content or beside_prose)
-        is_link_list = box.links > 1 and box.link_chars > 0.7 * box.chars and not box.holds_title
-        return box.tag in _FURNITURE or is_link_list and box.tag not in _PROSE and share < 0.5
+        return box.tag in _FURNITURE or self._reads_as_furniture(box)
+
+    def _wraps_article(self, box: Box) -> bool:
+        """Whether the article lies inside, whatever the box is called."""
+        share = self._share(box)
+        if box.holds_main or box.tag == "form" and share > 0.9:
+            return True
+        if self.boxes[0].holds_title:
+            return box.holds_title and (box.tag == "article" or share > 0.5 and box.tag != "header")
+        return box.holds_content and share > 0.8 and _COMMENT_WORDS.isdisjoint(box.words)
+
+    def _reads_as_furniture(self, box: Box) -> bool:
+        """Whether a box is mostly links, or starts with a telling caption."""
+        if box.tag in _PROSE or box.holds_title or not box.chars:
+            return False
+        is_panel = box.tag in ("div", "section")
+        if box.link_chars > 0.7 * box.chars and (is_panel or box.links > 1):
+            return self._share(box) < 0.5
+        return is_panel and bool(_CAPTION.fullmatch(self._own_opening(box)))
+
+    def _share(self, box: Box) -> float:
+        """The box's part of the page's text outside links."""
+        page = self.boxes[0]
+        return (box.chars - box.link_chars) / max(1, page.chars - page.link_chars)
+
+    def _own_opening(self, box: Box) -> str:
+        """The text of the box's first block, unless that belongs to a container inside it."""
+        opener, text, _ = self.blocks[box.first]
+        return text if opener is box or opener.parent is box and opener.tag in _PROSE else ""
 
     def _paragraph_follows(self, box: Box) -> bool:
         following = self.blocks[box.end : box.end + 1]
         return any(block.box.tag == "p" and block.box.parent is box.parent for block in following)
 
-    def _drop_thread(self, siblings: list[Box]) -> None:
-        """Unnamed comments show by their form: a run of like boxes, each with a signature line."""
+    def _comments_in(self, box: Box, after: int) -> list[Box]:
+        """Unnamed comments show by their form: a run of like boxes, each with a signature line.
+
+        Gives those that start beyond the block `after`, or `box` itself if it holds little else.
+        """
         runs = defaultdict(list)
-        for box in siblings:
-            if box.tag in ("div", "article", "li"):
-                runs[box.step].append(box)
-        for cards in runs.values():
-            if len(cards) > 1 and all(map(self._is_signed, cards)):
-                for card in cards:
-                    card.dropped = True
+        for child in box.children:
+            if child.tag in ("div", "article", "li") and child.first > after:
+                runs[child.step].append(child)
+        threads = (run for run in runs.values() if len(run) > 1 and all(map(self._is_signed, run)))
+        cards = [card for run in threads for card in run]
+        is_thread = box.first > after and sum(card.chars for card in cards) > 0.8 * box.chars
+        return [box] if is_thread and not box.holds_title else cards
 
     def _is_signed(self, card: Box) -> bool:
         if card.end - card.first < 2 or card.holds_title:
