@@ -11,7 +11,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, VariantType
 
 from placemill.llm.rows import bind, with_fields
 
@@ -103,7 +103,7 @@ LAYOUTS: Mapping[str, Layout] = {
 def canonical_turns(
     records: DataFrame, column: str = "record", layouts: Mapping[str, Layout] = LAYOUTS
 ) -> DataFrame:
-    """Add `field_paths`, `fingerprint`, `layout` and `turns` for a column of JSON texts or structs.
+    """Add `field_paths`, `fingerprint`, `layout` and `turns` for JSON texts, variants or structs.
 
     A null role or text becomes empty. A record that is null, no valid JSON or of no known layout
     stays, with null `layout` and `turns`; its `field_paths` show what to declare. If two layouts
@@ -135,10 +135,11 @@ def canonical_turns(
         paths = F.sort_array(F.array_compact(_leaf_paths(record, F.lit(None), depth)))
         return bind(paths, lambda found: convert(record, found))
 
-    source = F.col(column)
-    if not isinstance(records.schema[column].dataType, StringType):
-        source = F.to_json(source)
-    return with_fields(records, bind(F.try_parse_json(source), read))
+    source, kind = F.col(column), records.schema[column].dataType
+    if not isinstance(kind, VariantType):
+        # As JSON, a struct lacks its null fields, as a table of several merged layouts needs.
+        source = F.try_parse_json(source if isinstance(kind, StringType) else F.to_json(source))
+    return with_fields(records, bind(source, read))
 
 
 def gather_messages(turns: DataFrame) -> DataFrame:

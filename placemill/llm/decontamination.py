@@ -192,8 +192,8 @@ def _windows(docs: DataFrame, item_shingles: DataFrame, matching: Matching) -> D
     shingles = runs.select("owner", "runs", "pos", F.xxhash64("col").alias("shingle"))
     starts = "sequence(greatest(pos - length + 1, 0), least(pos, greatest(runs - length, 0)))"
     hits = _join_benchmark(shingles, demands, "inner")
-    credits = hits.withColumn("start", F.expr(f"explode({starts})"))
-    credited = credits.groupBy("owner", "length", "start").agg(
+    around = hits.withColumn("start", F.expr(f"explode({starts})"))
+    credited = around.groupBy("owner", "length", "start").agg(
         F.expr("sqrt(sum(weight * weight) / min(mass)) AS best_possible")
     )
     promising = credited.where(F.col("best_possible") >= matching.least_similarity - 1e-9)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.llm.capture_index import index_captures
-from placemill.llm.chat_layouts import canonical_turns
+from placemill.llm.chat_layouts import canonical_turns, gather_messages
 from placemill.llm.chat_template import masked_texts, parse_turns, render_chats
 from placemill.llm.decontamination import mark_contaminated
 from placemill.llm.jaccard_join import near_duplicate_groups
@@ -25,6 +25,13 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", "n_chars", "container", "by_consensus")
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format each conversation as one training text, with the spans that the loss covers."""
+    chats = gather_messages(read_input(spark, data_dir, "conversations"))
+    records = chats.select("conv_id", F.to_variant_object(F.struct("messages")).alias("record"))
+    return render_chats(canonical_turns(records)).select("conv_id", "text", "loss_spans")
+
+
 def chat_digests(records: DataFrame) -> DataFrame:
     """Format rows of (conv_id, record), and digest the turns and loss mask as read back."""
     rendered = render_chats(canonical_turns(records))

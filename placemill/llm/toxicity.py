@@ -4,6 +4,8 @@ Spark draws the sample. The model has a fixed size and is broadcast, and every w
 is then scored where the text is read, without a shuffle.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -59,14 +61,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or wordless text scores 0. Every row stays, repeats included, and an empty table gives
     none. An input column `score` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model) | {"training": None})
-    training, limit = model.training, _BYTES_AT_ONCE
+    arrays = model.weights, model.embeddings, model.evidence
+    training, shared = model.training, docs.sparkSession.sparkContext.broadcast(arrays)
 
     def score(texts: pa.Array) -> pa.Array:
-        local = ToxicityModel(**shared.value | {"training": training})
+        local = ToxicityModel(training, *shared.value)
         ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = [0, *(np.flatnonzero(np.diff(ends // limit)) + 1), len(texts)]
-        parts = [local.scores(texts[start:end].to_pylist()) for start, end in zip(cuts, cuts[1:])]
+        cuts = [0, *(np.flatnonzero(np.diff(ends // _BYTES_AT_ONCE)) + 1), len(texts)]
+        parts = [local.scores(texts[start:end].to_pylist()) for start, end in pairwise(cuts)]
         return pa.array(np.concatenate(parts))
 
     return with_fields(docs, F.struct(F.arrow_udf(score, "double")("text").alias("score")))

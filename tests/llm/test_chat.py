@@ -7,10 +7,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from placemill.llm.__main__ import main
 from placemill.llm.chat_layouts import Each, Message, Said, canonical_turns, gather_messages
 from placemill.llm.chat_template import Template, masked_texts, parse_turns, render_chats
 from placemill.llm.queries import chat_digests
-from tests.llm.support import assert_native, plan_of
+from tests.llm.support import assert_native, by_id, plan_of, stored
 
 TURNS = "turns ARRAY<STRUCT<role: STRING, text: STRING>>"
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
@@ -105,3 +106,12 @@ def test_rows_with_ties_and_nulls_are_digested_natively(spark):
         (1, 6, sha(lines), 6, sha("😀<|" * 2)),
     ]
     assert chat_digests(spark.createDataFrame([], "conv_id INT, record STRING")).collect() == []
+
+
+def test_the_command_line_formats_the_corpus(spark, corpus, tmp_path):
+    main(["chat_texts", "--input", corpus, "--output", f"{tmp_path}/chats"])
+    found = by_id(spark.read.parquet(f"{tmp_path}/chats"), "conv_id")
+    expected = dict.fromkeys(found, "")
+    for row in sorted(stored(corpus, "conversations"), key=lambda row: row["turn"]):
+        expected[row["conv_id"]] += f"<|im_start|>{row['role']}\n{row['text']}<|im_end|>\n"
+    assert {conv_id: row.text for conv_id, row in found.items()} == expected
