@@ -3,8 +3,12 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet to the shared folder and read again, so that a lost executor costs only
 the stage in progress.
+
+    python corpus_pipeline.py --input TABLES --output MIX
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from placemill.llm.mixing import cycled_weights, mix_documents
 from placemill.llm.quality import keep_good_documents
 from placemill.llm.rows import read_input, settle, spare_name
 from placemill.llm.secret_scan import redact_secrets
+from placemill.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = settle(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--input", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.input).write.parquet(options.output)
