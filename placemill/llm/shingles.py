@@ -19,8 +19,9 @@ ship_with_tasks(__name__)
 
 SET_SUMMARY = "n_shingles BIGINT, digest BINARY, owner BIGINT"
 
-# Shingles that a task holds at a time, on either side of a shuffle.
-SHINGLES_AT_ONCE = 2_000_000
+# The shingles that a bucket gets, and those that a task sorts at a time.
+SHINGLES_PER_BUCKET = 2_000_000
+SHINGLES_AT_ONCE = 250_000
 
 _PARCELS = "bucket BIGINT, owners BINARY, numbers BINARY"
 _SEVERAL_OWNERS = 0
@@ -57,7 +58,7 @@ def count_private_shingles(docs: DataFrame, width: int, total_shingles: int) ->
     shingle once per batch, so copies and boilerplate don't swell any bucket.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(tasks, math.ceil(total_shingles / SHINGLES_AT_ONCE))
+    buckets = max(tasks, math.ceil(total_shingles / SHINGLES_PER_BUCKET))
 
     def tally(parcels: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_tally_private(parcels, buckets)])
@@ -94,15 +95,23 @@ def _claims_of(sets: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
 
 def _tally_private(parcels: pa.Table, buckets: int) -> pa.RecordBatch:
     owners, shingles = _unpack(parcels)
-    _, sole_owner = _sole_owners(shingles, owners)
-    owners, counts = np.unique(sole_owner[sole_owner != _SEVERAL_OWNERS], return_counts=True)
-    return _pack(owners, owners, counts, buckets)
+    portions = math.ceil(len(shingles) / SHINGLES_AT_ONCE)
+    tallied, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for portion in range(portions):
+        chosen = np.flatnonzero(shingles % portions == portion)
+        _, sole_owner = _sole_owners(shingles[chosen], owners[chosen])
+        found = sole_owner[sole_owner != _SEVERAL_OWNERS]
+        tallied, counts = _sums(np.append(tallied, found), np.append(counts, np.ones_like(found)))
+    return _pack(tallied, tallied, counts, buckets)
 
 
 def _add_tallies(parcels: pa.Table) -> pa.Table:
-    owners, counts = _unpack(parcels)
+    return pa.table(list(_sums(*_unpack(parcels))), names=["owner", "n_private"])
+
+
+def _sums(owners: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, index = np.unique(owners, return_inverse=True)
-    return pa.table({"owner": distinct, "n_private": np.bincount(index, counts).astype(np.int64)})
+    return distinct, np.bincount(index, counts).astype(np.int64)
 
 
 def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from placemill.llm import queries
+from placemill.llm import shingles as hashing
 from placemill.llm.jaccard_join import (
     Likeness,
     drop_near_duplicates,
@@ -94,6 +95,21 @@ def test_groups_equal_brute_force(spark, likeness):
     assert sorted(map(tuple, found.collect())) == brute_force(dict(enumerate(texts)), likeness)[1]
 
 
+def test_private_shingles_are_counted_across_batches_and_buckets(spark, monkeypatch):
+    texts = [*families(3), None, *[prose("copied", 300)] * 40, prose("long", 5000)]
+    sets = {frozenset(shingles(text)): text for text in texts}
+    frequency = Counter(shingle for found in sets for shingle in found)
+    expected = {
+        hashing.summarise_set(hashing.shingle_set(text, 5))[2]: private
+        for found, text in sets.items()
+        if (private := sum(frequency[shingle] == 1 for shingle in found))
+    }
+    monkeypatch.setattr(hashing, "SHINGLES_AT_ONCE", 400)
+    monkeypatch.setattr(hashing, "SHINGLES_PER_BUCKET", 2000)
+    counted = hashing.count_private_shingles(documents(spark, texts), 5, frequency.total())
+    assert dict(counted.collect()) == expected
+
+
 def test_pairs_and_membership_hold_every_link(spark):
     texts = [*families(7), None]
     pairs, membership = similar_pairs(documents(spark, texts), Likeness(class_limits=(4, 16)))
