@@ -102,9 +102,10 @@ def redact_secrets(
             if secret.start >= done:
                 pieces += text[done : secret.start], mask
             done = max(done, secret.end)
-        return "".join([*pieces, text[done:]]) if pieces else text
+        return "".join([*pieces, text[done:]]) if pieces else None
 
-    return docs.withColumn("text", per_row(redact, "STRING")("text"))
+    # Only the texts that change come back from Python.
+    return docs.withColumn("text", F.coalesce(per_row(redact, "STRING")("text"), "text"))
 
 
 def scan_text(guesser: Guesser, strong_bits: float, text: str | None) -> list[Secret]:
