@@ -12,7 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.llm.cube import fly, fly_and_land
@@ -72,14 +72,19 @@ def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
     An input column `copy_no` is replaced.
     """
     key, copies = spare_name(), spare_name()
-    planned = _planned(docs, weights, mix).groupBy(F.struct("key", "origin").alias(key))
+    planned = _planned(docs, weights, mix).groupBy(_identity("key", "origin").alias(key))
     taken = planned.agg(F.sum("copies").alias(copies)).where(F.col(copies) > 0)
-    identity = F.struct(document_key().alias("key"), F.struct("source").alias("origin"))
+    identity = _identity(document_key().alias("key"), F.struct("source").alias("origin"))
     chosen = docs.withColumn(key, identity).join(taken, key).dropDuplicates([key])
     repeated = chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
     return with_fields(repeated, F.struct(F.col(copies).alias("copy_no"))).drop(key, copies)
 
 
+def _identity(*parts: Column | str) -> Column:
+    """A plain text as key, so that a join and the grouping after it share one shuffle."""
+    return F.to_json(F.struct(*parts))
+
+
 def _planned(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     # In a struct, a null source joins like any other.
     origin = F.struct("source").alias("origin")
