@@ -69,8 +69,9 @@ def _through_key_filter(
         f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))"
         for n in range(_FILTER_BITS_PER_KEY)
     )
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), how)
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"~bit_or({bits}) AS _unset"))
+    is_held = (F.expr(word) == words["_word"]) & (F.expr(bits).bitwiseAND(words["_unset"]) == 0)
+    return rows.join(F.broadcast(words), is_held, how)
 
 
 def _check_key_types(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:

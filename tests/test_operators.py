@@ -149,3 +149,11 @@ def test_near_duplicates_with_copies_and_a_crowded_bucket(spark):
     items = frame(spark, rows, "item_id INT, block INT, tokens ARRAY<STRING>")
     expected = [(a, b, 1, share) for a, b, _, share in similar_pairs(sets, Fraction(4, 5))]
     assert_same_rows(rows_of(similarity.near_duplicates(items, Fraction(4, 5))), expected)
+
+
+def test_the_key_filter_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 7) AS key", "'mine' AS _word")
+    wanted = rows.where("key % 10 = 0 OR key IS NULL")
+    kept, others = joins.split_off(rows, wanted, ["key"])
+    assert wanted.exceptAll(kept).isEmpty() and kept.count() < 5100
+    assert_same_rows(rows_of(kept.union(others)), rows_of(rows))
