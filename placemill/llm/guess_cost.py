@@ -6,6 +6,7 @@ charge per segment, which makes the search one linear pass.
 
 import re
 import string
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain, groupby, pairwise, product
@@ -78,7 +79,7 @@ class Guesser:
             ending_at[found.end].append(found)
 
         # `forced` is the cheapest way here that ends inside a brute-force span, which may go on.
-        costs, last = [0.0], [(0, "")]
+        costs, last_starts, last_patterns = array("d", [0]), array("q", [0]), [""]
         forced, forced_from = inf, 0
         for end, character in enumerate(value, 1):
             if costs[-1] + _SEGMENT_BITS < forced:
@@ -90,12 +91,13 @@ class Guesser:
             ]
             cost, start, pattern = min(ways)
             costs.append(cost)
-            last.append((start, pattern))
+            last_starts.append(start)
+            last_patterns.append(pattern)
 
         patterns, position = [], len(value)
         while position:
-            position, pattern = last[position]
-            patterns.append(pattern)
+            patterns.append(last_patterns[position])
+            position = last_starts[position]
         return costs[-1], patterns[::-1]
 
     def _words(self, value: str) -> Iterator[Segment]:
