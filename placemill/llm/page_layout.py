@@ -136,9 +136,14 @@ class Page:
 
     def merit(self, box: Box) -> float:
         """A box's score, raised if its name or a title at its start says that it is the article."""
-        near_start = self.blocks[max(box.first - 1, 0) : min(box.first + _TITLE_DISTANCE, box.end)]
-        is_titled = box.tag not in ("", "body") and any(b.box.tag == "h1" for b in near_start)
-        return box.score * (3 if box.named_as_content else 1) * (3 if is_titled else 1)
+        near_start = self._kept(max(box.first - 1, 0), min(box.first + _TITLE_DISTANCE, box.end))
+        if box.tag in ("", "body"):
+            title_weight = 1
+        elif any(block.box.tag == "h1" for block in near_start):
+            title_weight = 3
+        else:
+            title_weight = 2 if self._subtitle_of(box) else 1
+        return box.score * title_weight * (3 if box.named_as_content else 1)
 
     def main_text(self, box: Box) -> str:
         """The text of the article whose body is `box`: with its title and its other parts."""
@@ -147,22 +152,20 @@ class Page:
         if box.parent and not box.holds_title and box.step not in ("div", "td", "article"):
             parts = [twin for twin in box.parent.children if twin.step == box.step]
         body = self._kept(parts[0].first, parts[-1].end)
-        if not box.holds_title and body[0].box.tag not in _HEADINGS or len(parts) > 1:
-            lead = self._kept(0, parts[0].first)[-_TITLE_DISTANCE:]
-            titles = [at for at, block in enumerate(lead) if block.box.tag == "h1"]
-            body = lead[titles[-1] :] + body if titles else body
+        if not box.holds_title:
+            body = self._lead_of(parts[0]) + body
         return "\n".join(block.text for block in body)
 
     def wordings(self) -> dict[int, int]:
-        """A hash of the kept text under each path that could be a fixed part of a template."""
+        """A hash of the distinct kept texts on each path that could be part of a template."""
         running = [0]
         for block in self.blocks:
             running.append(running[-1] + (not block.box.dropped and _hash(block.text)))
-        sums: dict[int, int] = defaultdict(int)
+        found: dict[int, set[int]] = defaultdict(set)
         for box in self.boxes:
             if box.tag in _CONTAINERS or box.step != box.tag and box.tag not in _HEADINGS:
-                sums[box.path] += running[box.end] - running[box.first]
-        return {path: total % (1 << 63) for path, total in sums.items() if total}
+                found[box.path].add(running[box.end] - running[box.first])
+        return {path: sum(hashes) % (1 << 63) for path, hashes in found.items() if any(hashes)}
 
     def thread_paths(self) -> set[int]:
         """The paths on which this page has nothing but comments that it knew by their form."""
@@ -171,6 +174,21 @@ class Page:
     def _kept(self, first: int, end: int) -> list[Block]:
         return [block for block in self.blocks[first:end] if not block.box.dropped]
 
+    def _lead_of(self, box: Box) -> list[Block]:
+        """The title just before a box, and any lines in between."""
+        lead, subtitle = self._kept(0, box.first)[-_TITLE_DISTANCE:], self._subtitle_of(box)
+        for at, block in reversed(list(enumerate(lead))):
+            if block.box.tag == "h1" and (not subtitle or block.box.parent is box.parent):
+                return lead[at:]
+        return [subtitle] if subtitle and subtitle.box.parent is not box else []
+
+    def _subtitle_of(self, box: Box) -> Block | None:
+        """The h2 right before the box or at its very start, which many sites use for the title."""
+        for block in self._kept(max(box.first - 1, 0), box.first + 1):
+            if block.box.tag == "h2" and block.box.parent in (box, box.parent):
+                return block
+        return None
+
     def _measure(self) -> None:
         for box, text, link_chars in self.blocks:
             box.chars += len(text)
