@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from placemill.session import ship_with_tasks
 
@@ -23,7 +23,7 @@ SET_SUMMARY = "n_shingles BIGINT, digest BINARY, owner BIGINT"
 SHINGLES_PER_BUCKET = 2_000_000
 SHINGLES_AT_ONCE = 250_000
 
-_PARCELS = "bucket BIGINT, owners BINARY, numbers BINARY"
+_PARCELS = "bucket INT, owners BINARY, numbers BINARY"
 _SEVERAL_OWNERS = 0
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,8 +54,8 @@ def summarise_set(shingles: np.ndarray) -> tuple[int, bytes, int]:
 def count_private_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFrame:
     """(owner, n_private): how many of a set's shingles surely occur in no different set.
 
-    Shingles travel as 32 bits within their bucket. A clash can only lower a count. Tasks send a
-    shingle once per batch, so copies and boilerplate don't swell any bucket.
+    Shingles travel as 32 bits within their bucket. A clash can only lower a count. A task sends a
+    frequent shingle only once, so copies and boilerplate don't swell any bucket.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(tasks, math.ceil(total_shingles / SHINGLES_PER_BUCKET))
@@ -63,34 +63,42 @@ def count_private_shingles(docs: DataFrame, width: int, total_shingles: int) ->
     def tally(parcels: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_tally_private(parcels, buckets)])
 
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(min(buckets, 4 * tasks), "bucket").groupBy("bucket")
+
     claims = docs.select("text").mapInArrow(partial(_claim, width, buckets), _PARCELS)
-    tallies = claims.groupBy("bucket").applyInArrow(tally, _PARCELS)
-    return tallies.groupBy("bucket").applyInArrow(_add_tallies, "owner BIGINT, n_private BIGINT")
+    tallies = by_bucket(claims).applyInArrow(tally, _PARCELS)
+    return by_bucket(tallies).applyInArrow(_add_tallies, "owner BIGINT, n_private BIGINT")
 
 
 def _claim(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sets: dict[int, np.ndarray] = {}
-    held = 0
+    reported_as_shared = np.empty(0, np.int64)
+    for sets in _distinct_sets(width, batches):
+        owners = np.repeat(np.array(list(sets), np.int64), [len(found) for found in sets.values()])
+        shingles = np.concatenate(list(sets.values()))
+        first, sole_owner = _sole_owners(shingles, owners)
+        owners[first], distinct = sole_owner, shingles[first]
+        low, high = (reported_as_shared.searchsorted(distinct, side) for side in ("left", "right"))
+        reported_as_shared = distinct[(low < high) | (sole_owner == _SEVERAL_OWNERS)]
+        # In their old order an owner's shingles stay together, which compresses well.
+        news = np.sort(first[low == high])
+        yield _pack(shingles[news], owners[news], shingles[news], buckets)
+
+
+def _distinct_sets(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """A task's distinct non-empty sets by owner, about `SHINGLES_AT_ONCE` shingles at a time."""
+    sets, held, seen = {}, 0, set()
     for text in (text for batch in batches for text in batch["text"]):
         shingles = shingle_set(text.as_py(), width)
         size, _, owner = summarise_set(shingles)
-        if size and owner not in sets:
+        if size and owner not in seen:
+            seen.add(owner)
             sets[owner], held = shingles, held + size
         if held >= SHINGLES_AT_ONCE:
-            yield _claims_of(sets, buckets)
+            yield sets
             sets, held = {}, 0
     if sets:
-        yield _claims_of(sets, buckets)
-
-
-def _claims_of(sets: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
-    owners = np.repeat(np.array(list(sets), np.int64), [len(found) for found in sets.values()])
-    shingles = np.concatenate(list(sets.values()))
-    first, sole_owner = _sole_owners(shingles, owners)
-    owners[first] = sole_owner
-    # In their old order an owner's shingles stay together, which compresses well.
-    first.sort()
-    return _pack(shingles[first], owners[first], shingles[first], buckets)
+        yield sets
 
 
 def _tally_private(parcels: pa.Table, buckets: int) -> pa.RecordBatch:
@@ -135,7 +143,7 @@ def _pack(
         parts = np.split(values[order], starts)[1:]
         return pa.array([part.tobytes() for part in parts], pa.binary())
 
-    columns = bucket[order[starts]].astype(np.int64), parcels(owners), parcels(np.uint32(numbers))
+    columns = bucket[order[starts]].astype(np.int32), parcels(owners), parcels(np.uint32(numbers))
     return pa.record_batch(list(columns), names=["bucket", "owners", "numbers"])
 
 
