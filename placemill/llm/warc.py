@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from placemill.llm.rows import settle
+from placemill.operators.joins import split_off
 from placemill.session import ship_with_tasks
 from placemill.sources.filesystem import Location
 
@@ -65,11 +66,12 @@ def write_archives(
     )
     large = captures.where(F.length("payload") >= least_revisit_bytes).groupBy("digest")
     firsts = large.agg(F.min("capture").alias("first"), F.count("*").alias("copies"))
-    # Staged, so that Spark broadcasts the copied payloads only if they are few.
     copied = settle(firsts.where("copies > 1").drop("copies"))
-    write = partial(_write_files, Location(spark, folder).absolute_uri(), file_bytes)
-    files = captures.join(copied, "digest", "left").mapInArrow(write, _MANIFEST)
-    files.write.parquet(f"{folder}/manifest")
+    # Pages without copies are written where they are read.
+    suspects, unique = split_off(captures, copied, ["digest"])
+    records = suspects.join(copied, "digest", "left").unionByName(unique, allowMissingColumns=True)
+    write = partial(_write_files, *Location(spark, folder).for_tasks(), file_bytes)
+    records.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
@@ -80,8 +82,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     """
     schema = StructType.fromDDL(RECORDS)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    uri = Location(spark, folder).absolute_uri()
-    read = partial(_read_files, uri, to_arrow_schema(schema), with_payload)
+    store, path = Location(spark, folder).for_tasks()
+    read = partial(_read_files, store, path, to_arrow_schema(schema), with_payload)
     return manifest.repartition(max(1, manifest.count())).mapInArrow(read, schema)
 
 
@@ -94,9 +96,8 @@ def restore_pages(records: DataFrame) -> DataFrame:
 
 
 def _write_files(
-    folder: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
+    store: FileSystem, path: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    store, path = _store_of(folder)
     rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
     for opener in rows:
         store.create_dir(path)
@@ -140,9 +141,12 @@ def _head(first_line: str, fields: dict) -> bytes:
 
 
 def _read_files(
-    folder: str, schema: pa.Schema, with_payload: bool, batches: Iterable[pa.RecordBatch]
+    store: FileSystem,
+    path: str,
+    schema: pa.Schema,
+    with_payload: bool,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    store, path = _store_of(folder)
     for listed in (row for batch in batches for row in batch.to_pylist()):
         rows, held, count = [], 0, 0
         with store.open_input_stream(f"{path}/{listed['file']}", None, _BATCH_BYTES) as archive:
@@ -197,7 +201,3 @@ def _parse(record: bytes, with_payload: bool) -> dict:
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     head, _, body = message.partition(_BLANK_LINE)
     return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), body
-
-
-def _store_of(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
