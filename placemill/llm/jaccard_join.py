@@ -258,11 +258,11 @@ def _components(links: DataFrame) -> DataFrame:
     """(set_id, component). Tasks first turn bounded shares of the links into stars."""
     edges = settle(links.select("source", "target"))
     shares = edges.repartition(max(1, math.ceil(edges.count() / _LINKS_PER_TASK)))
-    stars = shares.mapInArrow(_contract, "source BIGINT, target BIGINT")
+    stars = shares.mapInArrow(_into_stars, "source BIGINT, target BIGINT")
     return connected_components(stars).toDF("set_id", "component")
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _into_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parents: dict[int, int] = {}
 
     def root(node: int) -> int:

@@ -10,6 +10,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,9 @@ _WINDOWS_AT_ONCE = 256
 _MOST_COUNTED = 3
 _PRIOR_COUNT = 4.0
 
+# The descent reads a text again and again, so a longer one gives it its most suspicious windows.
+_EXAMPLE_CHARS = 12_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -60,6 +64,7 @@ class Words:
         self.counts = np.array([len(words) for words in split], np.int64)
         flat = np.fromiter(chain.from_iterable(split), object, self.counts.sum())
         self.positions, vocabulary = pd.factorize(flat)
+        self.vocabulary = vocabulary
         hashes = (xxh3_64_intdigest(word.encode()) for word in vocabulary)
         self.features = _feature(np.fromiter(hashes, np.uint64, len(vocabulary)))
         self.lengths = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary))
@@ -158,13 +163,24 @@ def train(texts: Sequence[str], labels: Sequence[int], training: Training) -> To
         return model
 
     trainer = _Trainer(model, classes)
-    half = training.batch // 2
-    for step in range(training.steps):
-        drawn = [(label, random.integers(len(classes[label]))) for label in (0, 1) * half]
-        trainer.step([(classes[label][at], label) for label, at in drawn], step / training.steps)
+    examples = [
+        [example for text in own if (example := trainer.example(text, label)).text]
+        for label, own in enumerate(classes)
+    ]
+    pools = [pool for pool in examples if pool] * (training.batch // 2)
+    for step in range(training.steps if pools else 0):
+        trainer.step([pool[random.integers(len(pool))] for pool in pools], step / training.steps)
     return model
 
 
+class _Example(NamedTuple):
+    """A text, or an excerpt with the counts that its features have in the whole text."""
+
+    text: str
+    label: int
+    whole_counts: np.ndarray | None = None
+
+
 class _Trainer:
     def __init__(self, model: ToxicityModel, classes: list[list[str]]) -> None:
         self._model, self._optimiser = model, Adam(model.weights)
@@ -176,12 +192,27 @@ class _Trainer:
         self._prior = self._counts.sum(axis=1, keepdims=True) * (_PRIOR_COUNT / self._counts.sum())
         model.evidence[:] = self._ratios(self._counts)
 
-    def step(self, examples: list[tuple[str, int]], progress: float) -> None:
+    def example(self, text: str, label: int) -> _Example:
+        """Windows of a long text are ranked by their highest log-count ratio, wherever they lie."""
+        if len(text) <= _EXAMPLE_CHARS:
+            return _Example(text, label)
+        words = Words([text])
+        ratios = self._unseen_inputs(words, _Example(text, label))[:, -2:].sum(axis=1)
+        windows = [window[window >= 0] for window in words.windows(self._model.training)[0].T]
+        excerpt = ""
+        for window in sorted(windows, key=lambda window: -ratios[window].max()):
+            if len(excerpt) + words.lengths[window].sum() <= _EXAMPLE_CHARS:
+                excerpt += " ".join(words.vocabulary[window]) + " "
+        features, counts = words.feature_counts()
+        quoted = pd.Index(features).get_indexer(Words([excerpt]).feature_counts()[0])
+        return _Example(excerpt, label, counts[quoted])
+
+    def step(self, examples: list[_Example], progress: float) -> None:
         """One descent on the worst window of each example."""
         model, training = self._model, self._model.training
-        texts = [Words([text]) for text, _ in examples]
-        labels = np.array([label for _, label in examples], np.float32)
-        inputs = np.concatenate([self._unseen_inputs(*pair) for pair in zip(texts, labels)])
+        texts = [Words([example.text]) for example in examples]
+        labels = np.array([example.label for example in examples], np.float32)
+        inputs = np.concatenate([self._unseen_inputs(*pair) for pair in zip(texts, examples)])
         firsts = np.cumsum([0, *(len(words.features) for words in texts)])
         own = [words.windows(training)[0] for words in texts]
         windows = np.hstack([np.where(w >= 0, w + first, -1) for w, first in zip(own, firsts)])
@@ -198,11 +229,11 @@ class _Trainer:
         for words, gradient in zip(texts, np.split(by_word, firsts[1:-1])):
             self._move_embeddings(words, gradient * (training.embedding_rate * (1 - progress)))
 
-    def _unseen_inputs(self, words: Words, label: float) -> np.ndarray:
+    def _unseen_inputs(self, words: Words, example: _Example) -> np.ndarray:
         """A text's inputs without its own counts, so that they look like those of a new text."""
         features, own = words.feature_counts()
         others, seen = self._counts[:, features], self._model.evidence[features]
-        others[int(label)] -= own
+        others[example.label] -= own if example.whole_counts is None else example.whole_counts
         self._model.evidence[features] = self._ratios(others)
         inputs = self._model.inputs(words)
         self._model.evidence[features] = seen

@@ -1,6 +1,7 @@
 """The insults in these tests are made-up words."""
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -64,6 +65,15 @@ def test_new_spellings_are_caught_anywhere_in_odd_rows(spark, model):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+def test_very_long_texts_are_learnt_from_quickly_and_to_their_end():
+    clean = [prose(n, 60_000) for n in range(4)] + ["é" * 200_000]
+    toxic = [f"{prose(-n, 60_000)} {insulting(n, 30)}" for n in range(1, 5)]
+    began = time.thread_time()
+    learnt = train(clean + toxic, [0] * 5 + [1] * 4, Training(steps=40))
+    assert time.thread_time() - began < 20
+    assert (learnt.scores([prose("new", 99), insulting("new", 99)]) >= 0.5).tolist() == [0, 1]
+
+
 def test_the_sample_is_bounded_and_leaves_odd_labels_out(spark, monkeypatch):
     texts = [None, "", "disputed", "unlabelled", *["copy"] * 3, *(prose(n, 9) for n in range(20))]
     labels = [(0, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 1), (4, 1), (4, 1), (5, 1), (99, 1)]
