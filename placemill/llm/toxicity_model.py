@@ -3,7 +3,8 @@
 Each word enters the network as an embedding of the word, the mean embedding of its character
 n-grams, and for both a log-count ratio from the training labels (Wang and Manning, 2012), which
 lets a few hundred labels go a long way. Labels belong to whole documents, so a document's logit is
-that of its worst window, in training as in scoring.
+that of its worst window, in training as in scoring, less an allowance for how many windows had the
+chance to look bad.
 """
 
 import re
@@ -30,9 +31,12 @@ _FEATURE_BITS = 21
 _EMBEDDING_ROWS = 1 << 17
 
 _WINDOWS_AT_ONCE = 256
-_MOST_COUNTED = 3
+_MOST_COUNTED = 6
 _PRIOR_COUNT = 4.0
 
+# The allowance stops growing here, so that no length of text can hide a toxic passage.
+_LARGEST_ALLOWANCE = 2.0
+
 # The descent reads a text again and again, so a longer one gives it its most suspicious windows.
 _EXAMPLE_CHARS = 12_000
 
@@ -120,7 +124,7 @@ class ToxicityModel:
         scores = np.zeros(len(texts))
         if len(owners):
             logits = self.logits(self.inputs(words), windows).astype(float)
-            np.maximum.at(scores, owners, sigmoid(logits))
+            np.maximum.at(scores, owners, _probability(logits, np.bincount(owners)[owners]))
         return scores
 
     def inputs(self, words: Words) -> np.ndarray:
@@ -174,11 +178,11 @@ def train(texts: Sequence[str], labels: Sequence[int], training: Training) -> To
 
 
 class _Example(NamedTuple):
-    """A text, or an excerpt with the counts that its features have in the whole text."""
+    """A text, or an excerpt with its features' counts in the whole text and that text's total."""
 
     text: str
     label: int
-    whole_counts: np.ndarray | None = None
+    whole: tuple[np.ndarray, float] | None = None
 
 
 class _Trainer:
@@ -189,8 +193,8 @@ class _Trainer:
             for text in texts:
                 features, counts = Words([text]).feature_counts()
                 self._counts[label, features] += counts
-        self._prior = self._counts.sum(axis=1, keepdims=True) * (_PRIOR_COUNT / self._counts.sum())
-        model.evidence[:] = self._ratios(self._counts)
+        self._totals = self._counts.sum(axis=1, dtype=float)
+        model.evidence[:] = _log_ratios(self._counts, self._totals)
 
     def example(self, text: str, label: int) -> _Example:
         """Windows of a long text are ranked by their highest log-count ratio, wherever they lie."""
@@ -205,7 +209,7 @@ class _Trainer:
                 excerpt += " ".join(words.vocabulary[window]) + " "
         features, counts = words.feature_counts()
         quoted = pd.Index(features).get_indexer(Words([excerpt]).feature_counts()[0])
-        return _Example(excerpt, label, counts[quoted])
+        return _Example(excerpt, label, (counts[quoted], counts.sum()))
 
     def step(self, examples: list[_Example], progress: float) -> None:
         """One descent on the worst window of each example."""
@@ -221,7 +225,8 @@ class _Trainer:
         by_text = np.split(model.logits(inputs, windows), borders[1:-1])
         worst = windows[:, [border + logits.argmax() for border, logits in zip(borders, by_text)]]
         logits, backward = forward(model.weights, inputs[worst].mT, worst >= 0, training=True)
-        gradients, by_input = backward((sigmoid(logits) - labels) / len(labels))
+        errors = (_probability(logits, np.diff(borders)) - labels).astype(np.float32)
+        gradients, by_input = backward(errors / len(labels))
 
         self._optimiser.step(gradients, training.rate * (1 - progress))
         by_word = np.zeros_like(inputs)
@@ -233,16 +238,14 @@ class _Trainer:
         """A text's inputs without its own counts, so that they look like those of a new text."""
         features, own = words.feature_counts()
         others, seen = self._counts[:, features], self._model.evidence[features]
-        others[example.label] -= own if example.whole_counts is None else example.whole_counts
-        self._model.evidence[features] = self._ratios(others)
+        own, own_total = example.whole or (own, own.sum())
+        others[example.label] -= own
+        totals = self._totals - own_total * (np.arange(2) == example.label)
+        self._model.evidence[features] = _log_ratios(others, totals)
         inputs = self._model.inputs(words)
         self._model.evidence[features] = seen
         return inputs
 
-    def _ratios(self, counts: np.ndarray) -> np.ndarray:
-        clean, toxic = np.log1p(counts / self._prior)
-        return toxic - clean
-
     def _move_embeddings(self, words: Words, moves: np.ndarray) -> None:
         table, width = self._model.embeddings, self._model.training.embedding
         moved = np.flatnonzero(moves.any(axis=1))
@@ -253,6 +256,17 @@ class _Trainer:
         np.subtract.at(table, grams % _EMBEDDING_ROWS, shares[None].astype(np.float32))
 
 
+def _probability(logits: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    return sigmoid(logits - np.minimum(np.log(windows) / 2, _LARGEST_ALLOWANCE))
+
+
+def _log_ratios(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How much likelier each feature is in toxic texts, drawn towards 0 while it is rare."""
+    prior = _PRIOR_COUNT * (totals + 1) / (totals + 1).sum()
+    clean, toxic = np.log1p(counts / prior[:, None])
+    return toxic - clean
+
+
 def _feature(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
 
