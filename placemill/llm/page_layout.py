@@ -30,6 +30,7 @@ _WIDGETS = {"button", "select", "label", "svg", "object", "video", "audio", "can
 _VOID = {"area", "base", "col", "embed", "img", "input", "link", "meta", "source", "track", "wbr"}
 _RAW_TEXT = "script", "style", "title", "textarea", "noscript", "iframe"
 _ENDED_BY_ANY_BLOCK = {"p", *_HEADINGS}
+_RUNNING_TEXT = {*_ENDED_BY_ANY_BLOCK, "pre", "li", "dt", "dd", "figcaption"}
 _ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
 _ENDS_OPEN |= {"td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -43,10 +44,12 @@ _FURNITURE_WORDS = _COMMENT_WORDS | set(
     footer foot contentinfo copyright legal sidebar side aside rail widget complementary
     related recommended popular trending teaser share sharing social tags byline
     cookie cookies consent gdpr notice alert popup modal overlay dialog banner
-    ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo
+    ad ads advert adverts advertisement advertising adsbygoogle dfp sponsor sponsored promo
     newsletter subscribe signup login search
     """.split()
 )
+# Words that go with those in a label such as "Share this post".
+_LABEL_WORDS = _CONTENT_WORDS | {"this", "our", "to", "now", "posts", "articles", "links", "recent"}
 # Classes such as `has-sidebar` and `tag-social` describe the page, not the element.
 _DESCRIPTIVE = "has-", "with-", "no-", "tag-", "category-"
 
@@ -64,6 +67,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|["'\s])/$""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -83,6 +87,7 @@ class Box:
     step: str
     first: int
     words: Collection[str] = ()
+    id_words: Collection[str] = ()
     hidden: bool = False
     inline: bool = False
     end: int = 0
@@ -219,13 +224,25 @@ class Page:
             return True
         if self._wraps_article(box):
             return False
-        if not _FURNITURE_WORDS.isdisjoint(box.words):
+        words = {*box.words} - {*box.id_words} if self._is_anchored_part(box) else box.words
+        if not _FURNITURE_WORDS.isdisjoint(words):
             return True
-        if box.tag == "header" or not _HEADER_WORDS.isdisjoint(box.words):
+        if box.tag == "header" or not _HEADER_WORDS.isdisjoint(words):
             beside_prose = box.parent.tag not in ("", "body") and self._paragraph_follows(box)
             return not (box.in_content or beside_prose)
         return box.tag in _FURNITURE or self._reads_as_furniture(box)
 
+    def _is_anchored_part(self, box: Box) -> bool:
+        """Whether the id only spells out a heading of the article, as `social-impact` may."""
+        if not (box.id_words and box.in_content and box.chars):
+            return False
+        opener, heading, _ = self.blocks[box.first]
+        if opener.tag not in _HEADINGS or box not in (opener, opener.parent):
+            return False
+        spelled = _words_of(heading)
+        is_topic = box is opener or not spelled <= _FURNITURE_WORDS | _LABEL_WORDS
+        return is_topic and spelled == box.id_words and not _CAPTION.fullmatch(heading)
+
     def _wraps_article(self, box: Box) -> bool:
         """Whether the article lies inside, whatever the box is called."""
         share = self._share(box)
@@ -296,6 +313,7 @@ class _Reader:
         self.blocks: list[Block] = []
         self._top = self._owner = self.boxes[0]
         self._open: Counter[str] = Counter()
+        self._never_ended: set[str] = set()
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = self._after_break = False
@@ -309,7 +327,7 @@ class _Reader:
             if markup[1]:
                 self._end_tag(tag)
             elif tag in _RAW_TEXT_END:
-                position = _RAW_TEXT_END[tag].search(html, position).start()
+                position = self._skip_raw_text(html, markup)
             elif tag and tag not in _VOID:
                 self._start_tag(tag, markup[3])
         self._text(html[position:])
@@ -318,6 +336,17 @@ class _Reader:
         self._end_block()
         self._top.end = len(self.blocks)
 
+    def _skip_raw_text(self, html: str, start: re.Match) -> int:
+        """Where a script or the like ends. `<title/>` is empty in an SVG or without an end tag."""
+        tag, closes_itself = start[2].lower(), _SELF_CLOSING.search(start[3])
+        if closes_itself and (self._open["svg"] or tag in self._never_ended):
+            return start.end()
+        end = _RAW_TEXT_END[tag].search(html, start.end())
+        if closes_itself and not end[0]:
+            self._never_ended.add(tag)
+            return start.end()
+        return end.start()
+
     def _text(self, source: str) -> None:
         if not self._top.inline:
             self._pieces.append(text := _decode(source) if "&" in source else source)
@@ -336,7 +365,7 @@ class _Reader:
             self._after_break = True
         elif tag in ("br", "hr"):
             self._end_block()
-        elif tag in _BLOCKS or "-" in tag:
+        elif tag in _BLOCKS or "-" in tag and self._top.tag not in _RUNNING_TEXT:
             self._end_implied(tag)
             self._push(self._box(tag, "" if tag == "body" else source))
         elif tag not in ("html", "head"):
@@ -349,8 +378,10 @@ class _Reader:
         must_drop = tag in _WIDGETS or self._open[tag]
         if must_drop or source:
             box = self._box(tag, source)
-            box.inline = must_drop or box.hidden or not _FURNITURE_WORDS.isdisjoint(box.words)
-            if box.inline and not source.endswith("/"):
+            # In a listing, a class such as `comment` only colours the code.
+            is_furniture = not (self._open["pre"] or _FURNITURE_WORDS.isdisjoint(box.words))
+            box.inline = must_drop or box.hidden or is_furniture
+            if box.inline and not _SELF_CLOSING.search(source):
                 self._push(box)
 
     def _end_implied(self, tag: str) -> None:
@@ -372,10 +403,14 @@ class _Reader:
             found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
             listed = " ".join(found.get(name, "") for name in ("class", "id", "role")).split()
             names = [name for name in listed if not name.startswith(_DESCRIPTIVE)]
-            box.words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+            box.words = _words_of(" ".join(names))
+            if "id" in found:
+                described = _words_of(f"{found.get('class', '')} {found.get('role', '')}")
+                box.id_words = box.words - described
             box.step = f"{tag}.{_SERIAL.sub('#', names[0])}" if names else tag
             box.hidden = "hidden" in found or found.get("aria-hidden") == "true"
             box.hidden |= bool(_INVISIBLE.search(found.get("style", "")))
+            box.hidden |= bool(_CAPTION.fullmatch(found.get("aria-label", "")))
         return box
 
     def _push(self, box: Box) -> None:
@@ -397,6 +432,10 @@ class _Reader:
         return box
 
 
+def _words_of(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _decode(source: str) -> str:
     """Decode character references, also numbers too long for `int`."""
     return unescape(_LONG_NUMBER.sub(lambda number: f"&#{number[1].lstrip('0')[:8] or 0}", source))
