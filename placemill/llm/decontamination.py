@@ -7,10 +7,12 @@ multi-index hashing (Norouzi et al., 2012): fingerprints within the radius diffe
 cosine, which is the similarity that SimHash estimates, then decides.
 
 A window can start at any word and have the length of any item. Only those are fingerprinted that
-hold enough of the benchmark's shingles to reach the threshold at all, which loses no match. A leak
-costs the square of its item's length; all else is linear in the corpus.
+hold enough of the benchmark's shingles to reach the threshold at all, which loses no match. No
+window is ever spelt out: a shingle adds to running sums where it enters the sliding window and
+takes from them where it leaves, so a leak costs its item's length and not the square of it.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
@@ -23,8 +25,13 @@ from placemill.operators.joins import lookup, prune, split_off
 
 _BITS = 64
 _FULL_WEIGHT = 16
+_WHOLE_ITEM = 1 << 30
 
-# Rows of four numbers each that may be broadcast; a larger benchmark is joined by a shuffle.
+# What a shingle adds to its set: its weight, the square of that, and its vote on each bit.
+_VOTES = {"total": "weight", "mass": "weight * weight"}
+_VOTES |= {f"bit_{bit}": f"weight * getbit(shingle, {bit})" for bit in range(_BITS)}
+
+# Rows of three numbers each that may be broadcast; a larger benchmark is joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -129,22 +136,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     weights = settle(found.groupBy("shingle").agg(weight))
     item_shingles = settle(lookup(found, weights, ["shingle"], "inner"))
 
-    windows = _windows(docs, item_shingles, matching)
-    exploded = windows.select("window", "length", F.explode("shingles").alias("shingle"))
-    window_shingles = _join_benchmark(exploded, weights, "left").fillna(_FULL_WEIGHT, "weight")
-    candidates = within_radius(
-        _fingerprints(window_shingles, "window"),
-        _fingerprints(item_shingles, "item"),
-        matching.radius,
-        matching.blocks,
+    stretches = _stretches(docs, _promising_starts(docs, item_shingles, matching), matching)
+    spans = _spans(stretches, weights)
+    window_votes = _sliding_sums(spans, ["stretch", "length"], _VOTES).where("total > 0")
+    item_votes = item_shingles.groupBy("item", "length").agg(
+        *(F.expr(f"sum({vote}) AS {name}") for name, vote in _VOTES.items())
     )
+    fingerprints = _fingerprints(window_votes, "window"), _fingerprints(item_votes, "item")
+    candidates = settle(within_radius(*fingerprints, matching.radius, matching.blocks))
 
-    compared = lookup(candidates, windows, ["window", "length"], "inner")
-    compared = compared.withColumn("shingle", F.explode("shingles"))
-    common = lookup(compared, item_shingles.drop("length"), ["item", "shingle"], "inner")
-    cosine = "sum(weight * weight) / sqrt(double(max(window_mass)) * max(item_mass)) AS similarity"
-    pairs = common.groupBy("window", "key", "item", "first_word", "n_words", "distance")
-    matches = pairs.agg(F.expr(cosine)).where(F.col("similarity") >= matching.least_similarity)
+    measured = _with_similarity(candidates, spans, item_shingles)
+    verified = measured.where(F.col("similarity") >= matching.least_similarity)
+    placed = lookup(verified, stretches.drop("length", "shingles"), ["stretch"], "inner")
+    matches = placed.withColumn("first_word", F.expr("first_start + start"))
 
     details = F.struct("first_word", "n_words", "distance", "similarity")
     merit = F.struct("similarity", -F.col("first_word"))
@@ -174,46 +178,107 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
     return settle(described).where("length > 0")
 
 
-def _windows(docs: DataFrame, item_shingles: DataFrame, matching: Matching) -> DataFrame:
-    """(window, key, first_word, n_words, length, shingles) of all windows that could match.
+def _promising_starts(docs: DataFrame, item_shingles: DataFrame, matching: Matching) -> DataFrame:
+    """(key, length, start) of all windows that could match.
 
     A cosine of s needs s² of the item's squared weight to be shared. Each benchmark shingle in a
-    text credits its weight to the windows around it, for every length of item that has it.
+    text credits the windows around it with its largest share of any item of their length.
     """
     width = matching.shingle_words
     masses = item_shingles.groupBy("item").agg(F.expr("sum(weight * weight) AS mass"))
     weighed = lookup(item_shingles, masses, ["item"], "inner")
-    demands = settle(weighed.groupBy("shingle", "length", "weight").agg(F.expr("min(mass) mass")))
+    share = F.expr(f"max(ceil({_WHOLE_ITEM} * weight * weight / mass)) AS share")
+    shares = settle(weighed.groupBy("shingle", "length").agg(share))
 
-    owner = F.struct("doc_id").alias("owner")
-    runs = docs.select(owner, _words()).select(
-        "owner", (F.size("words") - width + 1).alias("runs"), F.posexplode(_runs(width))
+    # The key passes through a generator, so that a text is hashed once and not for every hit.
+    keyed = docs.select(F.explode(F.array(document_key())).alias("key"), "text")
+    runs = keyed.select("key", _words()).select(
+        "key", (F.size("words") - width + 1).alias("runs"), F.posexplode(_runs(width))
     )
-    shingles = runs.select("owner", "runs", "pos", F.xxhash64("col").alias("shingle"))
-    starts = "sequence(greatest(pos - length + 1, 0), least(pos, greatest(runs - length, 0)))"
-    hits = _join_benchmark(shingles, demands, "inner")
-    around = hits.withColumn("start", F.expr(f"explode({starts})"))
-    credited = around.groupBy("owner", "length", "start").agg(
-        F.expr("sqrt(sum(weight * weight) / min(mass)) AS best_possible")
+    shingles = runs.select("key", "runs", "pos", F.xxhash64("col").alias("shingle"))
+    hits = _join_benchmark(shingles, shares, "inner").drop("shingle").distinct()
+    spans = hits.selectExpr(
+        "key",
+        "length",
+        "share",
+        "greatest(pos - length + 1, 0) AS enters",
+        "least(pos, greatest(runs - length, 0)) + 1 AS leaves",
     )
-    promising = credited.where(F.col("best_possible") >= matching.least_similarity - 1e-9)
-    listed = F.collect_list(F.struct("start", "length")).alias("places")
-    places = settle(promising.groupBy("owner").agg(listed))
+    credited = _sliding_sums(spans, ["key", "length"], {"credit": "share"})
+    promising = credited.where(F.col("credit") >= int(matching.least_similarity**2 * _WHOLE_ITEM))
+    return promising.selectExpr("key", "length", "explode(sequence(start, next_start - 1)) start")
+
 
-    keyed = docs.select(owner, document_key().alias("key"), "text")
-    texts = prune(keyed, places, ["owner"]).join(places, "owner")
+def _stretches(docs: DataFrame, starts: DataFrame, matching: Matching) -> DataFrame:
+    """(stretch, key, length, n_words, first_start, n_starts, shingles) for runs of the `starts`.
+
+    The starts of a text are cut into blocks of one window's length, so a shingle lies in at most
+    two stretches of each length.
+    """
+    width = matching.shingle_words
+    blocks = starts.groupBy("key", "length", F.expr("start DIV length")).agg(
+        F.expr("min(start) AS first_start"), F.expr("max(start) - min(start) + 1 AS n_starts")
+    )
+    listed = F.collect_list(F.struct("length", "first_start", "n_starts")).alias("places")
+    places = settle(blocks.groupBy("key").agg(listed))
+
+    keyed = docs.select(document_key().alias("key"), "text")
+    texts = prune(keyed, places, ["key"]).dropDuplicates(["key"]).join(places, "key")
     hashed = texts.select("key", "places", _words()).select("key", "places", _hashed_runs(width))
-    windows = hashed.selectExpr(
+    stretches = hashed.selectExpr(
         "key",
-        f"""inline(transform(
-            filter(places, place -> place.start <= greatest(size(runs) - place.length, 0)),
-            place -> struct(
-                place.start AS first_word,
-                least(place.length, size(runs)) + {width - 1} AS n_words,
-                place.length AS length,
-                array_distinct(slice(runs, place.start + 1, place.length)) AS shingles)))""",
+        f"""inline(transform(places, place -> struct(
+            place.length AS length,
+            least(place.length, size(runs)) + {width - 1} AS n_words,
+            place.first_start AS first_start,
+            place.n_starts AS n_starts,
+            slice(runs, place.first_start + 1, place.n_starts + place.length - 1) AS shingles)))""",
+    )
+    return settle(stretches.withColumn("stretch", F.monotonically_increasing_id()))
+
+
+def _spans(stretches: DataFrame, weights: DataFrame) -> DataFrame:
+    """(stretch, length, shingle, weight, enters, leaves); a window counts a repeated one once."""
+    found = stretches.select("*", F.posexplode("shingles").alias("pos", "shingle"))
+    seen_at = "lag(pos) OVER (PARTITION BY stretch, shingle ORDER BY pos)"
+    spans = found.selectExpr(
+        "stretch",
+        "length",
+        "shingle",
+        f"greatest(pos - length + 1, {seen_at} + 1, 0) AS enters",
+        "least(pos + 1, n_starts) AS leaves",
     )
-    return settle(windows.withColumn("window", F.monotonically_increasing_id()))
+    weighed = _join_benchmark(spans.where("enters < leaves"), weights, "left")
+    return settle(weighed.fillna(_FULL_WEIGHT, "weight"))
+
+
+def _sliding_sums(spans: DataFrame, keys: Sequence[str], terms: Mapping[str, str]) -> DataFrame:
+    """The sum of each of the `terms` in the windows from `start` up to `next_start`, per key.
+
+    A row of `spans` counts in the windows that start from `enters` up to, but not at, `leaves`. The
+    first key must lie within one text, which bounds what a task has to sort.
+    """
+    both_ends = "stack(2, enters, 1, leaves, -1) AS (start, sign)"
+    steps = spans.repartition(keys[0]).selectExpr("*", both_ends)
+    changes = steps.groupBy(*keys, "start").agg(
+        *(F.expr(f"sum(sign * {term}) AS {name}") for name, term in terms.items())
+    )
+    along = f"PARTITION BY {', '.join(keys)} ORDER BY start"
+    sums = (f"sum({name}) OVER ({along} ROWS UNBOUNDED PRECEDING) AS {name}" for name in terms)
+    return changes.selectExpr(*keys, "start", f"lead(start) OVER ({along}) AS next_start", *sums)
+
+
+def _with_similarity(
+    candidates: DataFrame, spans: DataFrame, item_shingles: DataFrame
+) -> DataFrame:
+    """Add the exact weighted cosine of each candidate's window and item."""
+    pair = ["stretch", "item"]
+    compared = lookup(spans, candidates.select(pair).distinct(), ["stretch"], "inner")
+    held = item_shingles.selectExpr("item", "shingle", "weight * weight AS shared")
+    marked = lookup(compared, held, ["item", "shingle"]).fillna(0, "shared")
+    overlaps = _sliding_sums(marked, pair, {"common": "shared"})
+    cosine = F.expr("common / sqrt(double(window_mass) * item_mass)")
+    return candidates.join(overlaps, [*pair, "start"]).withColumn("similarity", cosine)
 
 
 def _join_benchmark(shingles: DataFrame, staged: DataFrame, how: str) -> DataFrame:
@@ -222,11 +287,9 @@ def _join_benchmark(shingles: DataFrame, staged: DataFrame, how: str) -> DataFra
     return lookup(shingles, staged, ["shingle"], how)
 
 
-def _fingerprints(shingles: DataFrame, name: str) -> DataFrame:
-    """The SimHash and squared weight of each `name`: a bit is set if most of the weight has it."""
-    votes = (f"sum(weight * getbit(shingle, {bit})) AS bit_{bit}" for bit in range(_BITS))
-    totals = "sum(weight) AS total", f"sum(weight * weight) AS {name}_mass"
-    voted = shingles.groupBy(name, "length").agg(*map(F.expr, [*totals, *votes]))
+def _fingerprints(voted: DataFrame, name: str) -> DataFrame:
+    """Turn the `_VOTES` into a squared weight and a SimHash, whose bits most of the weight has."""
     bits = (F.expr(f"shiftleft(bigint(2 * bit_{bit} > total), {bit})") for bit in range(_BITS))
-    fingerprint = reduce(lambda low, high: low.bitwiseOR(high), bits).alias("fingerprint")
-    return settle(voted.select(name, "length", f"{name}_mass", fingerprint))
+    fingerprint = reduce(lambda low, high: low.bitwiseOR(high), bits)
+    described = voted.withColumns({f"{name}_mass": F.col("mass"), "fingerprint": fingerprint})
+    return settle(described.drop(*_VOTES, "next_start"))
