@@ -4,18 +4,21 @@ A page alone can mislead: its comments or a long notice may outweigh a short art
 fills one template many times. So every page first votes for the generalised tag-class path of its
 best container, and Spark counts the votes per host. The same count shows which paths repeat a few
 texts around different articles, or hold comments. Each page is then read again with its host's
-winning paths, and without those.
+winning paths, and without those. It is given only the rules for paths that it has, so a host may
+have any number of them. Pages with the same paths have one layout, and share its row of rules.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemill.llm.page_layout import Page
+from placemill.llm.page_layout import Page, paths_of
 from placemill.llm.rows import per_row, settle, spare_name, with_fields
+from placemill.operators.joins import lookup
 from placemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_PATHS = "ARRAY<BIGINT>"
 _BALLOT = "ARRAY<STRUCT<path: BIGINT, wording: BIGINT, article: BIGINT, chosen: STRING>>"
 _MAIN_TEXT = "text STRING, n_chars BIGINT, container STRING, by_consensus BOOLEAN"
 _HOST = r"^(?:[A-Za-z][\w+.-]*+:)?//(?:[^/?#@]*+@)?(?:www\.)?([^/?#:]*+)"
@@ -38,57 +41,84 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     container. Null or empty html, or nothing but furniture, gives an empty text. Every row stays,
     repeats included, and an empty table gives none. New columns replace those of the same names.
     """
-    host, rules = spare_name(), spare_name()
-    voted = vote_on_paths(pages) if host_paths is None else host_paths
-    # Staged, so that Spark broadcasts the hosts only if they are few, and else splits hot ones.
-    by_host = settle(voted.select("host", F.struct("winners", "template")).toDF(host, rules))
-    advised = pages.withColumn(host, _host()).join(by_host, host, "left")
-    return with_fields(advised, per_row(_read_again, _MAIN_TEXT)("html", rules)).drop(host, rules)
+    if host_paths is None:
+        read = settle(_first_reading(pages))
+        host_paths = _count_votes(read)
+    else:
+        read = _hosted(pages).select("host", _paths().alias("paths"))
+    host, layout, rules = spare_name(), spare_name(), spare_name()
+    # Staged, so that Spark broadcasts the layouts only if they are few, and else splits hot ones.
+    by_layout = settle(_rules_by_layout(read, host_paths).toDF(host, layout, rules))
+    keyed = pages.withColumns({host: _host(), layout: F.xxhash64(_paths())})
+    advised = keyed.join(by_layout, [host, layout], "left").drop(host, layout)
+    return with_fields(advised, per_row(_read_again, _MAIN_TEXT)("html", rules)).drop(rules)
+
+
+def vote_on_paths(pages: DataFrame) -> DataFrame:
+    """(host, path, votes, container, template) from the (url, html) of all pages that have a host.
+
+    There is a row for every path that several pages chose, and for every `template` path, which
+    holds recurring texts or comments. Votes are added up before the shuffle, so a host may be of
+    any size.
+    """
+    return _count_votes(_first_reading(pages))
 
 
-def vote_on_paths(pages: DataFrame, paths_per_host: int = 64) -> DataFrame:
-    """(host, winners, template) from the (url, html) of all pages that have a host.
+def _first_reading(pages: DataFrame) -> DataFrame:
+    """(host, paths, ballot) of each page that has a host."""
+    reading = per_row(_read_first, f"paths {_PATHS}, ballot {_BALLOT}")("html")
+    return with_fields(_hosted(pages), reading).drop("html")
 
-    `winners` lists (path, votes, container) for the paths that most pages chose, and `template` the
-    commonest paths of recurring texts or comments. Ties go to the lesser path. Votes are added up
-    before the shuffle, so a host may be of any size.
-    """
-    voters = pages.select(_host().alias("host"), "html").where("host != ''")
-    ballots = voters.select("host", F.inline(per_row(_ballot, _BALLOT)("html")))
+
+def _count_votes(read: DataFrame) -> DataFrame:
+    ballots = read.select("host", F.inline("ballot"))
     recurs = f"{_variety('article')} >= {_ARTICLES_PER_WORDING} * {_variety('wording')}"
     holds_comments = "count_if(wording IS NULL) > greatest(count(chosen), count(wording) / 2, 1)"
     counted = ballots.groupBy("host", "path").agg(
         F.count("chosen").alias("votes"),
         F.count("*").alias("pages"),
         F.min("chosen").alias("container"),
-        F.expr(f"({recurs}) IS true OR {holds_comments}").alias("fixed"),
-    )
-    support = F.expr("if(fixed, pages, votes)")
-    ranking = Window.partitionBy("host", "fixed").orderBy(support.desc(), "path")
-    ranked = counted.where(support >= _LEAST_VOTES).withColumn("rank", F.row_number().over(ranking))
-    return (
-        ranked.where(F.col("rank") <= paths_per_host)
-        .groupBy("host")
-        .agg(
-            F.expr("collect_list(if(fixed, NULL, struct(path, votes, container))) AS winners"),
-            F.expr("collect_list(if(fixed, path, NULL)) AS template"),
-        )
+        F.expr(f"({recurs}) IS true OR {holds_comments}").alias("template"),
     )
+    supported = counted.where(f"if(template, pages, votes) >= {_LEAST_VOTES}")
+    return supported.drop("pages")
+
+
+def _rules_by_layout(read: DataFrame, host_paths: DataFrame) -> DataFrame:
+    """(host, layout, rules), with the winning and template paths among the layout's own."""
+    layouts = read.select("host", F.xxhash64("paths").alias("layout"), "paths").distinct()
+    own = layouts.select("host", "layout", F.explode("paths").alias("path"))
+    winners = F.expr("collect_list(if(template, NULL, struct(path, votes))) AS winners")
+    template = F.expr("collect_list(if(template, path, NULL)) AS template")
+    ruled = lookup(own, host_paths, ["host", "path"], "inner")
+    return ruled.groupBy("host", "layout").agg(F.struct(winners, template).alias("rules"))
+
+
+def _hosted(pages: DataFrame) -> DataFrame:
+    return pages.select(_host().alias("host"), "html").where("host != ''")
 
 
 def _host() -> Column:
     return F.regexp_extract(F.lower("url"), _HOST, 1)
 
 
+def _paths() -> Column:
+    return per_row(paths_of, _PATHS)("html")
+
+
 def _variety(hashes: str) -> str:
     """SQL that counts different hashes without listing them: each sets one of 64 bits."""
     bits = f"bit_count(bit_or(shiftleft(1L, int({hashes} % 64))))"
     return f"greatest({bits}, 1 + int(min({hashes}) != max({hashes})))"
 
 
-def _ballot(html: str | None) -> list[tuple[int, int | None, int | None, str | None]]:
-    """Each path's wording and that of the page's article; a path of comments has neither."""
+def _read_first(html: str | None) -> tuple[list[int], list[tuple]]:
     page = Page(html)
+    return page.paths, _ballot(page)
+
+
+def _ballot(page: Page) -> list[tuple[int, int | None, int | None, str | None]]:
+    """Each path's wording and that of the page's article; a path of comments has neither."""
     if not (best := max(page.candidates(), key=page.merit, default=None)):
         return []
     wordings, chosen = page.wordings(), {best.path: best.readable_path()}

@@ -129,7 +129,7 @@ class Page:
     def __init__(self, html: str | None, template: Collection[int] = ()) -> None:
         reader = _Reader()
         reader.read(html or "")
-        self.boxes, self.blocks = reader.boxes, reader.blocks
+        self.boxes, self.blocks, self.paths = reader.boxes, reader.blocks, reader.paths()
         self._threads: set[int] = set()
         self._measure()
         self._drop_furniture(template)
@@ -336,6 +336,9 @@ class _Reader:
         self._end_block()
         self._top.end = len(self.blocks)
 
+    def paths(self) -> list[int]:
+        return sorted({box.path for box in self.boxes})
+
     def _skip_raw_text(self, html: str, start: re.Match) -> int:
         """Where a script or the like ends. `<title/>` is empty in an SVG or without an end tag."""
         tag, closes_itself = start[2].lower(), _SELF_CLOSING.search(start[3])
@@ -432,6 +435,13 @@ class _Reader:
         return box
 
 
+def paths_of(html: str | None) -> list[int]:
+    """A page's distinct `paths` in order, without the work of judging its boxes."""
+    reader = _Reader()
+    reader.read(html or "")
+    return reader.paths()
+
+
 def _words_of(names: str) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(names)}
 
