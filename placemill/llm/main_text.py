@@ -72,13 +72,15 @@ def _first_reading(pages: DataFrame) -> DataFrame:
 
 def _count_votes(read: DataFrame) -> DataFrame:
     ballots = read.select("host", F.inline("ballot"))
-    recurs = f"{_variety('article')} >= {_ARTICLES_PER_WORDING} * {_variety('wording')}"
+    # Spark spreads a distinct count over tasks by its values, so a hot path is no hot key.
+    articles, wordings = "count(DISTINCT article)", "count(DISTINCT wording)"
+    recurs = f"{wordings} > 0 AND {articles} >= {_ARTICLES_PER_WORDING} * {wordings}"
     holds_comments = "count_if(wording IS NULL) > greatest(count(chosen), count(wording) / 2, 1)"
     counted = ballots.groupBy("host", "path").agg(
         F.count("chosen").alias("votes"),
         F.count("*").alias("pages"),
         F.min("chosen").alias("container"),
-        F.expr(f"({recurs}) IS true OR {holds_comments}").alias("template"),
+        F.expr(f"({recurs}) OR {holds_comments}").alias("template"),
     )
     supported = counted.where(f"if(template, pages, votes) >= {_LEAST_VOTES}")
     return supported.drop("pages")
@@ -106,12 +108,6 @@ def _paths() -> Column:
     return per_row(paths_of, _PATHS)("html")
 
 
-def _variety(hashes: str) -> str:
-    """SQL that counts different hashes without listing them: each sets one of 64 bits."""
-    bits = f"bit_count(bit_or(shiftleft(1L, int({hashes} % 64))))"
-    return f"greatest({bits}, 1 + int(min({hashes}) != max({hashes})))"
-
-
 def _read_first(html: str | None) -> tuple[list[int], list[tuple]]:
     page = Page(html)
     return page.paths, _ballot(page)
