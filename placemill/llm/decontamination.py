@@ -12,6 +12,7 @@ window is ever spelt out: a shingle adds to running sums where it enters the sli
 takes from them where it leaves, so a leak costs its item's length and not the square of it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -27,6 +28,9 @@ _BITS = 64
 _FULL_WEIGHT = 16
 _WHOLE_ITEM = 1 << 30
 
+# The chance that a window right at the threshold may have of lying outside the default radius.
+_MISS_CHANCE = 1e-6
+
 # What a shingle adds to its set: its weight, the square of that, and its vote on each bit.
 _VOTES = {"total": "weight", "mass": "weight * weight"}
 _VOTES |= {f"bit_{bit}": f"weight * getbit(shingle, {bit})" for bit in range(_BITS)}
@@ -39,19 +43,34 @@ BROADCAST_ROWS = 2_000_000
 class Matching:
     """A window matches an item within `radius` bits and with a cosine of `least_similarity`.
 
-    A verbatim copy is always found. Right at the default similarity, the default radius holds about
-    nine windows in ten. `blocks` changes the work, never the result.
+    A verbatim copy is always found. By default the radius follows from the similarity (30 bits at
+    0.8), so that it holds all but about one in a million of the windows right at the threshold. A
+    smaller `radius` saves work and loses matches. `blocks` changes the work, never the result.
     """
 
     shingle_words: int = 5
     least_similarity: float = 0.8
-    radius: int = 17
-    blocks: int = 6
+    radius: int | None = None
+    blocks: int = 8
 
     def __post_init__(self) -> None:
-        if not (0 < self.least_similarity <= 1 and 2 <= self.blocks <= _BITS and self.radius >= 0):
+        radius = self.radius or 0
+        if not (0 < self.least_similarity <= 1 and 2 <= self.blocks <= _BITS and radius >= 0):
             raise ValueError("need a similarity in (0, 1], 2 to 64 blocks and a radius from 0")
 
+    @property
+    def search_radius(self) -> int:
+        """`radius`, or else the least one that keeps to `_MISS_CHANCE`."""
+        if self.radius is not None:
+            return self.radius
+        # Each bit differs with a chance of the angle between the two sets, divided by pi.
+        flip = math.acos(self.least_similarity) / math.pi
+        chances = [
+            math.comb(_BITS, bits) * flip**bits * (1 - flip) ** (_BITS - bits)
+            for bits in range(_BITS + 1)
+        ]
+        return next(bits for bits in range(_BITS + 1) if sum(chances[bits + 1 :]) <= _MISS_CHANCE)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The best matching window of each (doc_id, text) for each benchmark (item_id, text).
@@ -143,7 +162,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         *(F.expr(f"sum({vote}) AS {name}") for name, vote in _VOTES.items())
     )
     fingerprints = _fingerprints(window_votes, "window"), _fingerprints(item_votes, "item")
-    candidates = settle(within_radius(*fingerprints, matching.radius, matching.blocks))
+    candidates = settle(within_radius(*fingerprints, matching.search_radius, matching.blocks))
 
     measured = _with_similarity(candidates, spans, item_shingles)
     verified = measured.where(F.col("similarity") >= matching.least_similarity)
