@@ -16,6 +16,9 @@ _QUERIES = (
     queries.license_scan,
     queries.toxicity,
     queries.source_mix,
+    queries.spelling_variants,
+    queries.document_proofs,
+    queries.neighbour_search,
 )
 
 

@@ -10,10 +10,13 @@ from placemill.llm.decontamination import mark_contaminated
 from placemill.llm.jaccard_join import near_duplicate_groups
 from placemill.llm.license_scan import scan_licenses
 from placemill.llm.main_text import extract_main_text
+from placemill.llm.manifest import verify_documents, write_manifest
 from placemill.llm.mixing import cycled_weights, plan_mix
+from placemill.llm.neighbours import nearest_neighbours
 from placemill.llm.quality import judge_quality
 from placemill.llm.rows import read_input
 from placemill.llm.secret_scan import BASE_KINDS, find_secrets
+from placemill.llm.spelling import group_spellings, letter_runs
 from placemill.llm.toxicity import fit_toxicity, score_toxicity
 from placemill.llm.warc import read_archives, write_archives
 from placemill.sources.scratch import scratch_path
@@ -148,3 +151,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix of 150% of the documents' words, with sources that weigh 5, 2 and 1 in turn."""
     docs = read_input(spark, data_dir, "documents")
     return plan_mix(docs, cycled_weights(docs))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point each word of the documents to the more frequent spelling that is one edit away."""
+    return group_spellings(letter_runs(read_input(spark, data_dir, "documents")))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its proof of belonging to the Merkle root of all documents."""
+    docs = read_input(spark, data_dir, "documents")
+    return verify_documents(docs, write_manifest(docs, scratch_path(spark)))
+
+
+def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, find the 20 others with the largest inner product."""
+    embeddings = read_input(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"))
