@@ -153,7 +153,7 @@ def _reduce(nodes: DataFrame, largest: int) -> list[DataFrame]:
 
 
 def _with_steps_above(tiers: Sequence[DataFrame], top: DataFrame) -> DataFrame:
-    """The lowest tier with `above`, the proof of each tile's top node, given that of the highest."""
+    """The lowest tier with `above`, the proof of each tile's top, given that of the highest."""
     for tier in reversed(tiers[:-1]):
         proven = _with_proofs(tier.withColumn("rank", tier.tile), top.drop("size"))
         top = proven.drop("rank", "listed").withColumnRenamed("proof", "above")

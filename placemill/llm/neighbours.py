@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from placemill.llm.multiprobe import HashTable, cells_of
 from placemill.llm.rows import settle
-from placemill.operators.joins import lookup
+from placemill.llm.tiles import Side, apply_to_tiles
 from placemill.operators.picks import first_rows
 from placemill.session import ship_with_tasks
 
@@ -37,7 +37,7 @@ _WIDTH_PER_DISTANCE = 1.5
 _LEAST_DISTANCE = 1e-4
 
 # The buckets of a table that a query may visit in each round. After the last it is scanned exactly.
-_PROBES_BY_ROUND = (8, 128, 1024, 8192, 65536)
+_PROBES_BY_ROUND = (8, 256, 8192, 65536)
 _PROBES_PER_BATCH = 1 << 18
 
 # Until a query has k candidates, its probes are ordered for neighbours at this cosine.
@@ -130,11 +130,12 @@ def _search(
     def with_place(rows: DataFrame, more: str) -> str:
         return f"{rows.schema.toDDL()}, {more}, table INT, cell BIGINT"
 
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     unsettled = queries.selectExpr("*", "double('-inf') AS bound", "1D AS miss")
     for number in range(len(_PROBES_BY_ROUND)):
         this = replace(first, number=number)
         members = points.mapInArrow(partial(_index, this), with_place(points, "key BIGINT"))
-        planned = unsettled.repartition(_tasks(points), "query_id").mapInArrow(
+        planned = unsettled.repartition(tasks, "query_id").mapInArrow(
             partial(_plan_visits, this, risk), with_place(unsettled, "keys ARRAY<BIGINT>, band INT")
         )
         visits = settle(planned)
@@ -156,32 +157,11 @@ def _search(
 
 
 def _meet(members: DataFrame, visits: DataFrame, dimensions: int, k: int) -> DataFrame:
-    """The best matches of each visit. Rows of cells that no query visits are left behind."""
-
-    def lanes(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy(_CELL).agg(F.ceil(F.count("*") / size).alias(f"{name}s"))
-
-    def tiled(rows: DataFrame, own: str, other: str, *columns: str) -> DataFrame:
-        dealt = lookup(rows.select(*_CELL, *columns), cells, _CELL, "inner").selectExpr(
-            *_CELL,
-            *columns,
-            f"pmod(xxhash64({columns[0]}, vector), {own}s) AS {own}",
-            f"explode(sequence(0, {other}s - 1)) AS {other}",
-        )
-        return dealt.repartition(_tasks(rows), *tile)
-
-    tile = [*_CELL, "row_lane", "query_lane"]
-    row_lanes = lanes(members, TILE_ROWS, "row_lane")
-    cells = settle(row_lanes.join(lanes(visits, TILE_QUERIES, "query_lane"), _CELL))
-    held = tiled(members, "row_lane", "query_lane", "vec_id", "vector", "key")
-    asking = tiled(visits, "query_lane", "row_lane", "query_id", "vector", "keys", "bound")
-    tiles = held.groupBy(tile).cogroup(asking.groupBy(tile))
-    return tiles.applyInArrow(lambda rows, asked: _score(rows, asked, dimensions, k), _MATCHES)
-
-
-def _tasks(rows: DataFrame) -> int:
-    """Few bytes of vectors cause much work here, so the shuffles must not be coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The best matches of each query in each cell that it visits."""
+    held = Side(members.select(*_CELL, "vec_id", "vector", "key"), TILE_ROWS)
+    asking = Side(visits.select(*_CELL, "query_id", "vector", "keys", "bound"), TILE_QUERIES)
+    score = partial(_score, dimensions=dimensions, k=k)
+    return apply_to_tiles(score, _MATCHES, held, asking, _CELL)
 
 
 def _index(this: _Round, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
