@@ -12,7 +12,7 @@ from placemill.operators.joins import lookup, prune
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.scratch import stage
 from placemill.sources.store import job_store
-from placemill.sources.tables import find_table, read_table
+from placemill.sources.tables import find_table, read_table, table_paths
 
 # SQL over a row of `page_files`. Bad bytes are never replaced: such a file has no text at all.
 IS_READABLE = "is_valid_utf8(CAST(content AS STRING))"
@@ -72,8 +72,9 @@ def read_place_pages(
 
     Where the pages are among the inputs too, they decide which files count.
     """
-    if more or not (stored := find_table(spark, data_dir, "place_facts")):
+    if more or not find_table(spark, data_dir, "place_facts"):
         return place_pages(read_table(spark, data_dir, "page_files"), site, *facts, **more)
+    stored = table_paths(spark, data_dir, "place_facts")
     known = spark.read.parquet(*stored).select(*PAGE_COLUMNS, "place_id", *facts)
     if find_table(spark, data_dir, "page_files"):
         files = read_table(spark, data_dir, "page_files")

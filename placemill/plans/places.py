@@ -122,7 +122,7 @@ def _new_pages(
         if "seen_files" in store:
             files = unseen_files(files, store.rows_of("seen_files", files, ["file_id"]))
         parsed = read_fields_or_error(files, fields, PAGE_COLUMNS)
-        pages = commit.append("page_facts", parsed, clustered_by=["place_id"])
+        pages = commit.append("page_facts", parsed, key=["place_id"])
         commit.meanwhile(commit.append, "seen_files", pages.select("file_id"), ["file_id"])
         yield pages, commit
 

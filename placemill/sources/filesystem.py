@@ -2,10 +2,28 @@
 
 import re
 import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Options for plain files on a mounted disk. Hadoop would keep a checksum beside each one, and then
+# refuse a list that was edited by hand, or any name with a colon.
+WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# The scheme and host of an address.
+URI_START = r"\A[^/]*:(//[^/]*)?"
+
+
+class FileStatus(NamedTuple):
+    is_file: bool
+    size: int
+    modified_ms: int
+
 
 class Location:
     """A file or folder, addressed by a path or URI as in `spark.read`."""
@@ -13,15 +31,24 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(self.uri)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
     def absolute_uri(self) -> str:
-        """The address with its scheme and full path, which means the same on every machine."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+        """The address of something that exists, with its scheme, and past any mount table."""
+        return self._fs.resolvePath(self._path).toUri().toASCIIString()
+
+    def qualified(self) -> str:
+        """The address with its scheme and full path, unencoded."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def full_path(self) -> str:
+        """The path from the top of its file system, without scheme and host."""
+        return re.sub(URI_START, "", self.qualified()).rstrip("/")
 
     def for_tasks(self) -> tuple[FileSystem, str]:
         """The same place as a PyArrow file system and a path in it, which tasks can be given."""
@@ -30,14 +57,30 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def child_names(self) -> list[str]:
-        """The names in a folder. They come from the JVM as one text, not by a call for each."""
+    def status(self) -> FileStatus | None:
         if not self.exists():
-            return []
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+            return None
+        status = self._fs.getFileStatus(self._path)
+        return FileStatus(status.isFile(), status.getLen(), status.getModificationTime())
+
+    def child_names(self) -> list[str]:
+        """The names in a folder."""
+        return sorted(self._list(self._path, depth=1)) if self.exists() else []
+
+    def names_below(self, children: Sequence[str]) -> list[str]:
+        """The entries of some of this folder's children, each as 'child/name'."""
+        folders = self.spark.sparkContext._gateway.new_array(self._path_class, len(children))
+        for number, child in enumerate(children):
+            folders[number] = self._path_class(f"{self.uri}/{child}")
+        return self._list(folders, depth=2)
+
+    def _list(self, folders: object, depth: int) -> list[str]:
+        """The names come from the JVM as one text, not by a call for each."""
+        jvm, levels = self.spark._jvm, self.full_path().count("/") + depth
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(folders))
         joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+        found = (re.sub(URI_START, "", path).split("/") for path in joined.split("\0"))
+        return ["/".join(steps[-depth:]) for steps in found if len(steps) == levels + 1]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -1,12 +1,14 @@
 """Job output as numbered commit folders, so that a stop or a rerun never damages a result.
 
-    <root>/commit-000002/places.parquet/...
+    <root>/commit-000002/catalogue.parquet/...
+    <root>/commit-000002/places.parquet/key_bucket=5/...
     <root>/commit-000002/_manifest.json
 
 A commit writes new folders only and ends by writing its manifest, which holds the job's report and
-names the folders that now make up each output. Readers follow the newest manifest: they see all of
-a commit or none of it, and a rerun replaces an output without deleting anything. A store takes one
-writer at a time.
+names the folders that now make up each output. Those folders are plain Parquet and hold exactly the
+current rows, so any program can read them. A table that is updated by key is partitioned by a hash
+of the key, and an update rewrites the partitions that it touches. A store takes one writer at a
+time.
 """
 
 import json
@@ -16,7 +18,6 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -25,22 +26,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placemill.operators.joins import lookup
+from placemill.sources.buckets import read_bucketed, write_bucketed
 from placemill.sources.filesystem import Location
-from placemill.sources.scratch import shared_folder
+from placemill.sources.scratch import shared_folder, stage
 
 log = logging.getLogger(__name__)
 
+# The number of partitions that a keyed table gets when it is first written.
+KEY_BUCKETS_SETTING = "spark.placemill.keyBuckets"
+_DEFAULT_KEY_BUCKETS = "8"
+
+_KEY_BUCKET = "key_bucket"
 _MANIFEST = "_manifest.json"
 _COMMIT_FOLDER = re.compile(r"commit-([0-9]+)")
 _SIDE_JOBS = 4
 
-# This many increments of a table are merged into one, so it never has many parts to read.
-MERGE_FAN_IN = 8
-
-# A table that is looked up by key is clustered by a hash of it, in a column that readers don't see.
-_SLOT = "_slot"
-_SLOTS = 4096
-
 
 class Table(NamedTuple):
     """One side of `Commit.sift`: a table's name and the columns that it keeps."""
@@ -49,6 +49,25 @@ class Table(NamedTuple):
     columns: Sequence[str]
 
 
+class Output(NamedTuple):
+    """An entry of the manifest. A table with a `key` is partitioned by it, unless `bucketed`."""
+
+    folders: Sequence[str] = ()
+    schema: dict | None = None
+    key: Sequence[str] = ()
+    buckets: int = 0
+    bucketed: bool = False
+
+    def key_bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
+
+    def folders_of(self, keys: DataFrame) -> list[str]:
+        """The partitions in which rows with these keys would lie."""
+        numbers = keys.select(self.key_bucket()).distinct().take(self.buckets)
+        endings = tuple(f"/{_KEY_BUCKET}={number}" for (number,) in numbers)
+        return [folder for folder in self.folders if folder.endswith(endings)]
+
+
 class Store:
     """The committed outputs below one folder."""
 
@@ -62,7 +81,7 @@ class Store:
         manifests = (self.root / f"{_commit_folder(number)}/{_MANIFEST}" for number in numbers)
         newest = next((json.loads(file.read_text()) for file in manifests if file.exists()), {})
         self.report: dict = newest.get("report", {})
-        self.outputs: dict[str, dict] = newest.get("outputs", {})
+        self.outputs = {name: Output(**entry) for name, entry in newest.get("outputs", {}).items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self.outputs
@@ -73,31 +92,30 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up an output, oldest first."""
-        return [f"{self.root.uri}/{part['folder']}" for part in self.outputs[name]["parts"]]
+        return [f"{self.root.uri}/{folder}" for folder in self.outputs[name].folders]
 
     def schema(self, name: str) -> StructType:
-        return StructType.fromJson(self.outputs[name]["schema"])
+        return StructType.fromJson(self.outputs[name].schema)
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table's current rows. Before its first commit it has none, in the shape of `like`."""
         if name not in self and like is not None:
             return like.limit(0)
-        return self._read_parts(self.outputs[name], self.outputs[name]["parts"])
+        return self._scan(self.outputs[name])
 
     def rows_of(
         self, name: str, batch: DataFrame, key: Sequence[str], like: DataFrame | None = None
     ) -> DataFrame:
         """A table's rows with the keys in `batch`; `like` is as in `read`, by default `batch`.
 
-        If the table is clustered by `key`, the scan skips all but the batch's hash slots.
+        If the table is partitioned by `key`, only the batch's partitions are read.
         """
         if name not in self:
             return (batch if like is None else like).limit(0)
-        table, slots = self.outputs[name], None
-        if table.get("clustered_by") == list(key):
-            slots = [slot for (slot,) in batch.select(_slot_of(key)).distinct().collect()]
-        rows = self._read_parts(table, table["parts"], slots)
-        return lookup(rows, batch.select(*key).distinct(), key, "left_semi")
+        table = self.outputs[name]
+        if list(table.key) == list(key):
+            table = table._replace(folders=table.folders_of(batch))
+        return lookup(self._scan(table), batch.select(*key).distinct(), key, "left_semi")
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -108,30 +126,20 @@ class Store:
             yield commit
         for side_job in commit.side_jobs:
             side_job.result()
-        manifest = {"report": commit.report, "outputs": commit.outputs}
+        outputs = {name: output._asdict() for name, output in commit.outputs.items()}
+        manifest = {"report": commit.report, "outputs": outputs}
         text = json.dumps(manifest, ensure_ascii=False, indent=1, sort_keys=True)
         (self.root / f"{commit.name}/{_MANIFEST}").create_text(text)
         self.report, self.outputs = commit.report, commit.outputs
         log.info("committed %s/%s: %s", self.root.uri, commit.name, commit.report)
 
-    def _read_parts(
-        self, table: dict, parts: Sequence[dict], slots: Sequence[int] | None = None
-    ) -> DataFrame:
-        def scan(*paths: str) -> DataFrame:
-            schema = StructType.fromJson(table["schema"])
-            if slots is None:
-                return self.spark.read.schema(schema).parquet(*paths)
-            rows = self.spark.read.schema(schema.add(_SLOT, "integer")).parquet(*paths)
-            return rows.where(f"{_SLOT} IN ({', '.join(map(str, slots)) or 'NULL'})").drop(_SLOT)
-
-        paths = [f"{self.root.uri}/{part['folder']}" for part in parts]
-        if len(paths) == 1 or not table["key"]:
-            return scan(*paths)
-        aged = [scan(path).withColumn("_part", F.lit(n)) for n, path in enumerate(paths)]
-        increments = reduce(DataFrame.union, aged[1:])
-        newest = increments.groupBy(*table["key"]).agg(F.max("_part").alias("_newest"))
-        rows = lookup(aged[0].union(increments), newest, table["key"])
-        return rows.where("_part = coalesce(_newest, 0)").select(*aged[0].columns[:-1])
+    def _scan(self, table: Output) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        if table.bucketed:
+            path = (self.root / table.folders[0]).qualified()
+            return read_bucketed(self.spark, path, schema, table.key, table.buckets)
+        paths = [f"{self.root.uri}/{folder}" for folder in table.folders]
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Commit:
@@ -155,10 +163,14 @@ class Commit:
         """Add `totals` of `rows` to the report."""
         self.meanwhile(lambda: self.report.update(totals(rows, **aggregates)))
 
+    def read(self, name: str) -> DataFrame:
+        """A table as this commit has left it so far."""
+        return self._store._scan(self.outputs[name])
+
     def folder(self, name: str) -> str:
         """The path for an output that is not a table, such as CSV files or a model."""
-        self.outputs[name] = {"parts": [{"folder": f"{self.name}/{name}"}]}
-        return self._path(name)
+        self.outputs[name] = Output([f"{self.name}/{name}"])
+        return self._place(name).uri
 
     def write(self, name: str, rows: DataFrame, /, **aggregates: str) -> DataFrame:
         """Replace a table, adding its `aggregates` to the report; returns the rows as written."""
@@ -166,13 +178,41 @@ class Commit:
         with observed(rows, self.report, **aggregates) as counted:
             return self.append(name, counted)
 
-    def append(self, name: str, rows: DataFrame, clustered_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table; returns the rows as written."""
-        return self._write_part(name, rows, {"key": [], "clustered_by": list(clustered_by)})
+    def write_bucketed(self, name: str, rows: DataFrame, key: Sequence[str], buckets: int) -> None:
+        """Replace a table by one that joins on `key` without a shuffle."""
+        write_bucketed(rows, self._place(f"{name}.parquet").qualified(), key, buckets)
+        folders = [f"{self.name}/{name}.parquet"]
+        self.outputs[name] = Output(folders, rows.schema.jsonValue(), key, buckets, bucketed=True)
+
+    def append(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table, partitioned if it has a `key`; returns the rows as written."""
+        buckets = int(self._store.spark.conf.get(KEY_BUCKETS_SETTING, _DEFAULT_KEY_BUCKETS))
+        table = self.outputs.get(name, Output(key=key, buckets=buckets if key else 0))
+        place = self._place(folder := f"{name}.parquet")
+        if not table.key:
+            rows.write.parquet(place.uri)
+            return self._add(name, table, rows.schema, [folder])
+        placed = rows.withColumn(_KEY_BUCKET, table.key_bucket()).hint("rebalance", _KEY_BUCKET)
+        placed.write.partitionBy(_KEY_BUCKET).parquet(place.uri)
+        partitions = [child for child in place.child_names() if child.startswith(_KEY_BUCKET)]
+        return self._add(name, table, rows.schema, [f"{folder}/{child}" for child in partitions])
+
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
+    ) -> DataFrame:
+        """Let `rows` replace all stored rows with their keys, or with the keys in `replacing`.
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Let `rows` replace all stored rows with the same keys; returns the rows as written."""
-        return self._write_part(name, rows, {"key": list(key), "clustered_by": list(key)})
+        Returns the rows as written.
+        """
+        if name not in self.outputs:
+            return self.append(name, rows, key)
+        table, rows = self.outputs[name], stage(rows)
+        keys = (rows if replacing is None else replacing).select(*key).distinct()
+        touched = table.folders_of(keys)
+        kept = lookup(self._store._scan(table._replace(folders=touched)), keys, key, "left_anti")
+        self.outputs[name] = table._replace(folders=sorted({*table.folders} - {*touched}))
+        self.append(name, rows.unionByName(kept))
+        return rows
 
     def sift(
         self, rows: DataFrame, passes: str, good: Table, bad: Table, append: bool = False
@@ -184,42 +224,23 @@ class Commit:
         folder = f"{good.name}-and-{bad.name}"
         columns = dict.fromkeys([*good.columns, *bad.columns])
         marked = rows.selectExpr(*columns, f"({passes}) IS true AS good")
-        marked.write.partitionBy("good").parquet(self._path(folder))
+        marked.write.partitionBy("good").parquet(self._place(folder).uri)
 
-        def add(table: Table, part: str) -> DataFrame:
-            Location(self._store.spark, self._path(part)).make_folder()
-            if not append:
-                self.outputs.pop(table.name, None)
-            schema = rows.select(*table.columns).schema.jsonValue()
-            layout = {"schema": schema, "key": [], "clustered_by": []}
-            return self._add_part(table.name, part, layout)
+        def add(side: Table, part: str) -> DataFrame:
+            self._place(part).make_folder()
+            table = self.outputs.get(side.name, Output()) if append else Output()
+            return self._add(side.name, table, rows.select(*side.columns).schema, [part])
 
         return add(good, f"{folder}/good=true"), add(bad, f"{folder}/good=false")
 
-    def _write_part(self, name: str, rows: DataFrame, layout: dict) -> DataFrame:
-        folder = f"{name}.parquet"
-        self._save(rows, folder, layout["clustered_by"])
-        return self._add_part(name, folder, {"schema": rows.schema.jsonValue(), **layout})
-
-    def _save(self, rows: DataFrame, folder: str, clustered_by: Sequence[str]) -> None:
-        if clustered_by:
-            slotted = rows.withColumn(_SLOT, _slot_of(clustered_by))
-            rows = slotted.hint("rebalance", _SLOT).sortWithinPartitions(_SLOT)
-        rows.write.parquet(self._path(folder))
-
-    def _add_part(self, name: str, folder: str, table: dict) -> DataFrame:
-        added = {"folder": f"{self.name}/{folder}", "increments": 1}
-        parts = [*self.outputs.get(name, {}).get("parts", []), added]
-        while _due_for_merge(tail := parts[-MERGE_FAN_IN:]):
-            increments = sum(part["increments"] for part in tail)
-            merged = f"{name}-{increments}.parquet"
-            self._save(self._store._read_parts(table, tail), merged, table["clustered_by"])
-            parts[-MERGE_FAN_IN:] = [{"folder": f"{self.name}/{merged}", "increments": increments}]
-        self.outputs[name] = {**table, "parts": parts}
-        return self._store._read_parts(table, [added])
+    def _add(self, name: str, table: Output, schema: StructType, folders: list[str]) -> DataFrame:
+        paths = [f"{self.name}/{folder}" for folder in folders]
+        added = table._replace(folders=paths, schema=schema.jsonValue())
+        self.outputs[name] = added._replace(folders=[*table.folders, *paths])
+        return self._store._scan(added)
 
-    def _path(self, folder: str) -> str:
-        return f"{self._store.root.uri}/{self.name}/{folder}"
+    def _place(self, folder: str) -> Location:
+        return self._store.root / f"{self.name}/{folder}"
 
 
 def job_store(spark: SparkSession, out_dir: str | None, job: str) -> Store:
@@ -245,13 +266,5 @@ def observed(rows: DataFrame, report: dict, /, **aggregates: str) -> Iterator[Da
     report.update(figures.get)
 
 
-def _slot_of(key: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(_SLOTS)).cast("int")
-
-
 def _commit_folder(number: int) -> str:
     return f"commit-{number:06d}"
-
-
-def _due_for_merge(parts: Sequence[dict]) -> bool:
-    return len(parts) == MERGE_FAN_IN and parts[0]["increments"] == parts[-1]["increments"]

@@ -50,29 +50,46 @@ class NothingWritten(UserWarning):
     """A job found nothing to work on, and left its output as it was."""
 
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The paths that make up a table; none if it is missing."""
+def find_table(spark: SparkSession, data_dir: str, name: str) -> Location | Store | None:
+    """A table's own place, or the store that holds it; None if it is missing."""
     for folder in dict.fromkeys([str(data_dir), *str(data_dir).split(",")]):
         if (table := Location(spark, folder) / f"{name}.parquet").exists():
-            return [table.uri]
+            return table
         if name in (store := Store(spark, folder)):
             _check_columns(name, store.schema(name))
-            return store.folders(name)
-    return []
+            return store
+    return None
 
 
 def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """`find_table` for a table that must exist."""
-    if paths := find_table(spark, data_dir, name):
-        return paths
-    raise InputError(f"there is no table {name} in {data_dir}")
+    """The paths that make up a table, which must exist."""
+    found = _required(find_table(spark, data_dir, name), data_dir, name)
+    return found.folders(name) if isinstance(found, Store) else [found.uri]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """Read a table with its declared schema. An `optional` table that is missing is empty."""
-    if optional and not find_table(spark, data_dir, name):
-        return spark.createDataFrame([], SCHEMAS[name]).limit(0)
-    return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir, name))
+    found, schema = find_table(spark, data_dir, name), SCHEMAS[name]
+    if optional and not found:
+        return spark.createDataFrame([], schema).limit(0)
+    if not isinstance(_required(found, data_dir, name), Store):
+        return spark.read.schema(schema).parquet(found.uri)
+    if found.outputs[name].bucketed:
+        return found.read(name)
+    return spark.read.schema(schema).parquet(*found.folders(name))
+
+
+def read_either(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, at least one of which must exist; the missing ones are empty."""
+    exists = any(find_table(spark, data_dir, name) for name in names)
+    _required(exists, data_dir, " or ".join(names))
+    return [read_table(spark, data_dir, name, optional=True) for name in names]
+
+
+def bucketed_store(spark: SparkSession, data_dir: str, name: str) -> Store | None:
+    """The store from which a table comes, if it is bucketed there."""
+    found = find_table(spark, data_dir, name)
+    return found if isinstance(found, Store) and found.outputs[name].bucketed else None
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -106,6 +123,12 @@ def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
         _check_columns(name, spark.read.parquet(*table_paths(spark, data_dir, name)).schema)
 
 
+def _required[Found](found: Found | None, data_dir: str, name: str) -> Found:
+    if not found:
+        raise InputError(f"there is no table {name} in {data_dir}")
+    return found
+
+
 def _check_columns(name: str, schema: StructType) -> None:
     stored = [(column.name, column.dataType.simpleString()) for column in schema]
     readable = {*stored, *((column, _ALSO_READS_AS.get(kind)) for column, kind in stored)}

@@ -130,7 +130,7 @@ def stream_fallback_match(
     def apply(batch: DataFrame, commit: Commit) -> None:
         crawls = read_table(spark, data_dir, "crawls")
         link = ["crawl_id", "url"]
-        new = commit.append("requests", of_kind(batch, crawls, "collect"), clustered_by=link)
+        new = commit.append("requests", of_kind(batch, crawls, "collect"), key=link)
         known = new.unionByName(store.rows_of("requests", new, link)).distinct()
         commit.upsert("pairs", match_fallbacks(known, wait_minutes), ["fetch_id"])
 

@@ -60,7 +60,7 @@ def stream_stall_alerts(
     )
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        new = commit.append("page_summaries", batch, clustered_by=["crawl_id"])
+        new = commit.append("page_summaries", batch, key=["crawl_id"])
         stored = store.rows_of("page_summaries", new, ["crawl_id"])
         commit.upsert("crawls", stalls(new.unionByName(stored), limits.stall_repeats), ["crawl_id"])
 

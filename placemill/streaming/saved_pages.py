@@ -78,7 +78,7 @@ def stream_rating_changes(
     pages = place_pages(files, site, "rating").where("rating IS NOT NULL")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        new = commit.append("rated_pages", batch, clustered_by=["place_id"])
+        new = commit.append("rated_pages", batch, key=["place_id"])
         stored = store.rows_of("rated_pages", new, ["place_id"])
         commit.upsert("ratings", rating_changes(new.unionByName(stored)), ["place_id"])
 

@@ -3,11 +3,11 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from placemill.sources import scratch
-from placemill.sources import store as stores
-from placemill.sources.store import Store, job_store
+from placemill.sources.store import KEY_BUCKETS_SETTING, Store, job_store
 from placemill.sources.tables import InputError, read_table
 from tests.support import assert_same_rows, frame, rows_of, session_settings
 
@@ -31,8 +31,7 @@ def test_a_rerun_replaces_and_a_stop_changes_nothing(spark, tmp_path):
     assert_same_rows(rows_of(Store(spark, tmp_path).read("table")), [(1, 2), (1, 4)])
 
 
-def test_upserts_replace_whole_keys_and_survive_merging(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "MERGE_FAN_IN", 2)
+def test_upserts_replace_whole_keys_and_leave_plain_parquet(spark, tmp_path):
     batches = [[(1, 0), (1, 1), (2, 0)], [(1, 2)], [(3, 0)], []]
     batches += [[(2, 1), (2, 2)], [(4, 0)], [(4, 1)]]
     store = Store(spark, tmp_path)
@@ -41,15 +40,16 @@ def test_upserts_replace_whole_keys_and_survive_merging(spark, tmp_path, monkeyp
             written = commit.upsert("t", frame(spark, batch, PAIRS), ["key"])
         assert_same_rows(rows_of(written), batch)
 
-    assert len(store.outputs["t"]["parts"]) == 3
-    assert_same_rows(rows_of(store.read("t")), [(1, 2), (2, 1), (2, 2), (3, 0), (4, 1)])
+    plain = [row.values() for part in store.folders("t") for row in pq.read_table(part).to_pylist()]
+    for rows in (rows_of(store.read("t")), plain):
+        assert_same_rows(rows, [(1, 2), (2, 1), (2, 2), (3, 0), (4, 1)])
     asked = frame(spark, [(1, 7), (1, 8), (9, 9)], PAIRS)
     assert rows_of(store.rows_of("t", asked, ["key"])) == [(1, 2)]
 
 
-def test_one_key_reads_a_small_part_of_a_large_table(spark, tmp_path):
+def test_one_key_reads_and_rewrites_a_small_part_of_a_large_table(spark, tmp_path):
     store = Store(spark, tmp_path)
-    with store.commit() as commit:
+    with session_settings(spark, {KEY_BUCKETS_SETTING: "32"}), store.commit() as commit:
         commit.upsert("t", spark.range(1_000_000).selectExpr("id AS key", "-id AS value"), ["key"])
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         rows = store.rows_of("t", spark.range(77, 78).toDF("key"), ["key"])
@@ -57,6 +57,11 @@ def test_one_key_reads_a_small_part_of_a_large_table(spark, tmp_path):
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() <= 40_000
 
+    before = store.folders("t")
+    with store.commit() as commit:
+        commit.upsert("t", rows.limit(0), ["key"], replacing=rows)
+    assert len(set(before) - set(store.folders("t"))) == 1 and store.read("t").count() == 999_999
+
 
 def test_a_stored_table_of_another_shape_is_no_input(spark, tmp_path):
     with Store(spark, tmp_path).commit() as commit:
