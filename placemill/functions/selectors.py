@@ -21,15 +21,13 @@ from pyspark.sql import functions as F
 from placemill.functions.text import any_word, sql_string
 from placemill.operators.markup import ALL_NODES, Need
 
-_INSIDE = "slice(nodes, node.pos + 1, node.span)"
-
-# The same for an array that lacks some of the numbered nodes.
-_INSIDE_BY_NUMBER = "filter(nodes, n -> n.pos > node.pos AND n.pos <= node.pos + node.span)"
+# SQL for `node` and the nodes inside it. Unlike `slice`, this doesn't unpack the whole page.
+SUBTREE = "transform(sequence(node.pos - 1, node.pos - 1 + node.span), n -> nodes[n])"
 
 # SQL for the text of `node`: a string's own, or an element's runs joined without a separator.
 NODE_TEXT = (
     f"coalesce(node.text, array_join("
-    f"transform({_INSIDE}, part -> if(part.kind = 'text', part.text, NULL)), ''))"
+    f"transform({SUBTREE}, part -> if(part.kind = 'text', part.text, NULL)), ''))"
 )
 
 
@@ -165,6 +163,12 @@ class Selector:
         members = f"node.tag, node.attrs, {NODE_TEXT} AS text" if text else "node.tag, node.attrs"
         return self._search(self._every(f"struct({members})"), text=text)
 
+    def all_located(self, *attributes: str) -> Field:
+        """Each match as a struct of `pos` as in `position`, `tag`, `attributes` and `text`."""
+        values = (f"{_attribute(name)} AS `{name}`" for name in attributes)
+        members = ", ".join(["node.pos", "node.tag", *values, f"{NODE_TEXT} AS text"])
+        return self._numbered(self._every(f"struct({members})"))
+
     def count(self) -> Field:
         return self._search(f"size({self._matches()})")
 
@@ -173,16 +177,20 @@ class Selector:
 
     def position(self) -> Field:
         """The first match's number among all nodes of the page, from 1; null without a match."""
-        return _field(Search(self._first("node.pos"), ALL_NODES, self))
+        return self._numbered(self._first("node.pos"))
 
     def conditions(self) -> list[str]:
         """SQL tests of a `node`. No search of this selector looks at one that passes none."""
         return [f"({self.condition})", *(self.scope.conditions() if self.scope else ())]
 
+    def _anywhere(self) -> str:
+        return f"filter(nodes, node -> {self.condition})"
+
     def _matches(self) -> str:
-        inside = self.scope and self.scope._first(_INSIDE_BY_NUMBER)
-        nodes = f"coalesce({inside}, array())" if inside else "nodes"
-        return f"filter({nodes}, node -> {self.condition})"
+        if not self.scope:
+            return self._anywhere()
+        inside = f"filter({self._anywhere()}, n -> n.pos - node.pos BETWEEN 1 AND node.span)"
+        return f"coalesce({self.scope._first(inside)}, array())"
 
     def _first(self, value: str) -> str:
         return f"get(transform(slice({self._matches()}, 1, 1), node -> {value}), 0)"
@@ -197,6 +205,9 @@ class Selector:
     def _search(self, sql: str, text: bool = False) -> Field:
         return _field(Search(sql, self._all_needs(subtree=text), self))
 
+    def _numbered(self, sql: str) -> Field:
+        return _field(Search(sql, (*ALL_NODES, *self._all_needs(subtree=True)), self))
+
 
 def element(tag: str | None = None, **attributes: Match) -> Selector:
     """Elements with `tag` (any, if None) whose attributes match; write `class_` for `class`."""

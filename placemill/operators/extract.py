@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placemill.functions.css import as_field
 from placemill.functions.selectors import Field, Search
 from placemill.operators.markup import parse_html
 
 
-def extract(pages: DataFrame, fields: Mapping[str, Field], trim: bool = True) -> DataFrame:
-    """Replace the `html` column of `pages` by one column per field.
+def extract(pages: DataFrame, fields: Mapping[str, Field | str], trim: bool = True) -> DataFrame:
+    """Replace the `html` column of `pages` by one column per field, which may be a CSS string.
 
     A page that the parser rejects reads as an empty one. If `pages` has a column `error`, the
     parser's message is put there, unless it already holds another.
@@ -18,6 +19,7 @@ def extract(pages: DataFrame, fields: Mapping[str, Field], trim: bool = True) ->
     Catalyst can't prune columns or push filters through the parser, so select and filter first.
     `trim` is as in `parse_html`.
     """
+    fields = {name: as_field(field) for name, field in fields.items()}
     carried = [name for name in pages.columns if name != "html"]
     names = _search_names(fields, carried)
     on_source = {name: F.expr(search.sql) for search, name in names.items() if not search.needs}
@@ -35,14 +37,15 @@ def extract(pages: DataFrame, fields: Mapping[str, Field], trim: bool = True) ->
 def extract_stored(nodes: DataFrame, key: str, fields: Mapping[str, Field]) -> DataFrame:
     """Each page's `key` and fields, as `extract` would give them, from a table of its nodes.
 
-    `nodes` has pos, span, kind, tag, attrs and node_text. Only the nodes that some field looks for
-    are shuffled, and one row for each page.
+    `nodes` has pos, span, parent, child_no, kind, tag, attrs and node_text. Only the nodes that
+    some field looks for are shuffled, and one row for each page.
     """
     names = _search_names(fields, [key])
     if not all(search.selector for search in names):
         raise ValueError("the stored nodes don't hold the source that `source_match` reads")
     wanted = {condition for search in names for condition in search.selector.conditions()}
-    matching = nodes.selectExpr(key, "struct(pos, span, kind, tag, attrs, node_text AS text) node")
+    node = "struct(pos, span, parent, child_no, kind, tag, attrs, node_text AS text) AS node"
+    matching = nodes.selectExpr(key, node)
     matching = matching.where(" OR ".join(["coalesce(node.pos, 1) = 1", *sorted(wanted)]))
     in_order = F.expr("array_sort(collect_list(node), (a, b) -> a.pos - b.pos) AS nodes")
     searches = {name: F.expr(search.sql) for search, name in names.items()}

@@ -39,6 +39,9 @@ NODE = T.StructType(
     ]
 )
 
+# A node's parent as its `pos`, 0 at the top, and an element's number among its sibling elements.
+_KIN = [T.StructField(name, T.IntegerType()) for name in ("parent", "child_no")]
+
 # The elements that the HTML standard defines as void.
 _VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -77,7 +80,8 @@ class Need(NamedTuple):
 
     An element is needed if it has `tag` (any, if None) and its `attribute` (if one is named)
     holds one of `fragments` in any case. With `subtree`, so are its span and the strings inside it.
-    `strings` asks instead for the runs and comments that hold one of `fragments`.
+    `strings` asks instead for the runs and comments that hold one of `fragments`. With `family`,
+    every node also has its `parent` and `child_no`.
     """
 
     tag: str | None = None
@@ -85,9 +89,11 @@ class Need(NamedTuple):
     fragments: tuple[str, ...] = ("",)
     subtree: bool = False
     strings: bool = False
+    family: bool = False
 
 
 ALL_NODES = (Need(subtree=True), Need(strings=True))
+FAMILY = Need(subtree=True, family=True)
 
 
 def parse_html(pages: DataFrame, needs: Iterable[Need] = ALL_NODES, trim: bool = True) -> DataFrame:
@@ -96,14 +102,19 @@ def parse_html(pages: DataFrame, needs: Iterable[Need] = ALL_NODES, trim: bool =
     Null html is an empty page. A page that can't be read has no nodes and an error message.
     With `trim=False`, text runs keep their white space, as a browser would show them.
     """
+    needs = tuple(needs)
     schema = T.StructType(
         [
             *(column for column in pages.schema if column.name != "html"),
-            T.StructField("nodes", T.ArrayType(NODE)),
+            T.StructField("nodes", T.ArrayType(_node_type(needs))),
             T.StructField("parse_error", T.StringType()),
         ]
     )
-    return pages.mapInArrow(partial(_parse_batches, needs=tuple(needs), trim=trim), schema)
+    return pages.mapInArrow(partial(_parse_batches, needs=needs, trim=trim), schema)
+
+
+def _node_type(needs: tuple[Need, ...]) -> T.StructType:
+    return T.StructType([*NODE, *_KIN]) if any(need.family for need in needs) else NODE
 
 
 def _parse_batches(
@@ -137,14 +148,39 @@ def parse_pages(
 
     offsets = np.array(ends, np.int32)
     positions = np.arange(1, len(picks) + 1, dtype=np.int32) - offsets[:-1].repeat(np.diff(offsets))
-    fields = list(to_arrow_type(NODE))
-    contents = pa.array(tokens.nodes, pa.struct(fields[2:])).take(np.array(picks, np.int32))
-    nodes = pa.StructArray.from_arrays(
-        [positions, np.array(spans, np.int32), *contents.flatten()], fields=fields
-    )
+    fields = list(to_arrow_type(_node_type(needs)))
+    meanings = pa.array(tokens.nodes, pa.struct(fields[2 : len(NODE)]))
+    contents, spans = meanings.take(np.array(picks, np.int32)), np.array(spans, np.int32)
+    columns = [positions, spans, *contents.flatten()]
+    if len(fields) > len(NODE):
+        columns.extend(_kin(positions, spans, np.asarray(contents.field("tag").is_valid())))
+    nodes = pa.StructArray.from_arrays(columns, fields=fields)
     return pa.ListArray.from_arrays(offsets, nodes), pa.array(errors, pa.string())
 
 
+def _kin(positions: np.ndarray, spans: np.ndarray, is_element: np.ndarray) -> np.ndarray:
+    """The parents and child numbers of a batch's nodes.
+
+    Ordered by depth and then by source, siblings stand together, and a node's parent is the last
+    node before it that is one level up.
+    """
+    count = len(spans)
+    index = np.arange(count)
+    depths = index - np.bincount(index + spans + 1, minlength=count)[:count].cumsum()
+    keys = np.sort(depths * count + index)
+    order = keys % max(count, 1)
+    page_starts = order - positions[order]
+    above = order[np.searchsorted(keys, keys - count) - 1]
+    parents = np.where(depths[order] > 0, above - page_starts, 0)
+
+    elements_so_far = is_element[order].cumsum()
+    is_eldest = np.diff([parents, page_starts], prepend=-2).any(axis=0)
+    before_family = np.maximum.accumulate((elements_so_far - is_element[order]) * is_eldest)
+    kin = np.empty((2, count), np.int32)
+    kin[:, order] = parents, (elements_so_far - before_family) * is_element[order]
+    return kin
+
+
 def _nest(page: str, tokens: "_Tokens", whole: bool) -> tuple[list[int], list[int]]:
     """The page's needed nodes, as indexes into `tokens.nodes`, and their spans.
 
@@ -194,7 +230,7 @@ class _Tokens(dict):
         self._string_test = _finder(part for n in needs if n.strings for part in n.fragments)
         self._tests = defaultdict(list)
         starts = set()
-        for tag, attribute, fragments, subtree, _ in (need for need in needs if not need.strings):
+        for tag, attribute, fragments, subtree, *_ in (need for need in needs if not need.strings):
             self._tests[tag].append((attribute, _finder(fragments), subtree))
             starts.add((re.escape(tag) if tag else _NAME) + (r"[\s/]" if attribute else r"[\s/>]"))
         unneeded = f"(?:(?!<(?i:{'|'.join(sorted(starts))}))(?:{_TOKEN.pattern}))*+"

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions import body_fields, head_fields
+from placemill.functions.css import as_field
 from placemill.functions.selectors import NODE_TEXT, Field, combine, first_of
 from placemill.operators.extract import extract_stored
-from placemill.operators.markup import parse_html
+from placemill.operators.markup import ALL_NODES, FAMILY, parse_html
 from placemill.plans.page_fields import PAGE_ERROR, PAGE_TEXT, unseen_files
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources.store import Commit, Store, job_store
@@ -51,7 +52,7 @@ def stored_node_search(
     data_dir: str,
     out_dir: str | None = None,
     site: Site = DEFAULT_SITE,
-    fields: Mapping[str, Field] | None = None,
+    fields: Mapping[str, Field | str] | None = None,
     nodes_dir: str | None = None,
 ) -> DataFrame:
     """Try declared fields on the stored nodes: how often each matches, where first, and its value.
@@ -68,7 +69,7 @@ def stored_node_search(
         with store.commit() as commit:
             _add_pages(commit, lacking)
 
-    trials = {f"trial_{n}": _trial(name, fields[name]) for n, name in enumerate(fields)}
+    trials = {f"trial_{n}": _trial(name, as_field(fields[name])) for n, name in enumerate(fields)}
     found = extract_stored(store.read("nodes"), "file_id", trials)
     asked = read_table(spark, data_dir, "page_files").select("file_id")
     pages = asked.join(store.read("parsed_files"), "file_id").join(found, "file_id")
@@ -86,10 +87,11 @@ def stored_node_search(
 def _add_pages(commit: Commit, files: DataFrame) -> DataFrame:
     """Append the files' nodes; a page without any leaves one row with a null `pos`."""
     pages = files.selectExpr("file_id", f"{PAGE_ERROR} AS error", f"{PAGE_TEXT} AS html")
-    rows = parse_html(pages).selectExpr(
+    rows = parse_html(pages, [*ALL_NODES, FAMILY]).selectExpr(
         "file_id",
         f"""inline_outer(transform(nodes, node -> struct(
-            node.pos, node.kind, node.tag, node.attrs, node.span, {NODE_TEXT} AS node_text)))""",
+            node.pos, node.kind, node.tag, node.attrs, node.span, node.parent, node.child_no,
+            {NODE_TEXT} AS node_text)))""",
         "coalesce(error, parse_error) AS error",
     )
     nodes = commit.append("nodes", rows)

@@ -79,6 +79,18 @@ class Site:
     live_button_class: str = "_n5hmn94"
     grey_button_class: str = "_7q94tr"
 
+    # The CSS selectors that the selector search tries unless it is given others.
+    selectors: tuple[str, ...] = (
+        'a[href*="/firm/"]',
+        "._1x4k6z7 button, ._1x4k6z7 ._n5hmn94, ._1x4k6z7 ._7q94tr",
+        "._l934xo5 + a._12164l30",
+        "._8hh56jx > div:nth-child(-n+3) > a",
+        'h1 ~ div[class*="rating" i] b',
+        'main > a[href^="http"]:not([href*="zorvia"])',
+        'link[rel~="canonical"][href], #top',
+        "main div span:first-child",
+    )
+
     # What the published tables show in place of a missing value.
     unknown_name: str = "Неизвестно"
     not_given: str = "Не указано"

@@ -15,6 +15,22 @@ class Node:
     attrs: dict = field(default_factory=dict)
     raw: str = ""
     inside: list = field(default_factory=list)
+    parent: "Node | None" = None
+
+    @property
+    def children(self) -> list:
+        return [node for node in self.inside if node.tag and node.parent is self]
+
+    @property
+    def ancestors(self) -> list:
+        """The elements around this one, nearest first."""
+        return [self.parent, *self.parent.ancestors] if self.parent.tag else []
+
+    @property
+    def elders(self) -> list:
+        """The sibling elements before this one, nearest first."""
+        siblings = self.parent.children
+        return siblings[: siblings.index(self)][::-1]
 
     @property
     def text(self) -> str:
@@ -73,7 +89,7 @@ class _Builder(HTMLParser):
         self.run = None
 
     def _add(self, node):
-        self.run = None
+        self.run, node.parent = None, self.open[-1]
         for parent in self.open:
             parent.inside.append(node)
         return node
