@@ -1,7 +1,8 @@
 """The three published tables: the catalogue, the contact table and user-declared extra fields.
 
-Each file is parsed where it is read, and only its short fields are joined to the metadata. Nothing
-is deduplicated: a place listed twice is published twice.
+Each file is parsed where it is read, and only its short fields are joined to the metadata. Over the
+store of `bucket_saved_pages` the join comes first, and takes no shuffle. Nothing is deduplicated: a
+place listed twice is published twice.
 """
 
 import warnings
@@ -19,12 +20,17 @@ from placemill.operators.joins import lookup
 from placemill.operators.ordered import sort_evenly
 from placemill.plans.page_fields import address_clues, read_fields_or_error, with_body_address
 from placemill.settings import DEFAULT_SITE, Site
-from placemill.sources.exports import STORED_POSITION, in_order, read_csv, write_csv
+from placemill.sources.exports import write_csv
+from placemill.sources.folders import read_csv
 from placemill.sources.scratch import stage
 from placemill.sources.store import Commit, Store, job_store, observed
-from placemill.sources.tables import NothingWritten, read_table
+from placemill.sources.tables import NothingWritten, bucketed_store, read_table
 
 FILE_KEY = ["crawl_id", "filename"]
+MISSING_FILE = "file is missing"
+
+# The table of `catalogue_tasks` in a store of bucketed pages.
+STORED_TASKS = "catalogue_tasks"
 
 # The columns' headings in the CSV files. A column without an entry is headed by its own name.
 HEADINGS = {
@@ -106,25 +112,55 @@ def contact_fields(site: Site) -> dict[str, Field]:
     }
 
 
+def scanned_files(files: DataFrame, metadata: DataFrame, site: Site) -> DataFrame:
+    """(crawl_id, filename, id) of the numbered files in folders without any metadata entry."""
+    described = metadata.select("crawl_id").distinct()
+    undescribed = lookup(files.select(FILE_KEY), described, ["crawl_id"], "left_anti")
+    return undescribed.withColumn("id", filename_id("filename", site)).where("id IS NOT NULL")
+
+
 def catalogue_tasks(files: DataFrame, metadata: DataFrame, site: Site) -> DataFrame:
     """The files to parse: a folder's metadata entries or, if it has none, its numbered files."""
     entries = metadata.selectExpr(*FILE_KEY, "id", "true AS from_metadata")
-    described = metadata.select("crawl_id").distinct()
-    undescribed = lookup(files.select(FILE_KEY), described, ["crawl_id"], "left_anti")
-    scanned = undescribed.withColumn("id", filename_id("filename", site)).where("id IS NOT NULL")
-    return entries.union(scanned.selectExpr(*FILE_KEY, "id", "false"))
+    return entries.union(scanned_files(files, metadata, site).selectExpr(*FILE_KEY, "id", "false"))
 
 
 def read_tasks(spark: SparkSession, data_dir: str, site: Site) -> DataFrame:
     """`catalogue_tasks` for a data folder, which may lack the metadata table altogether."""
+    pages, entries = (bucketed_store(spark, data_dir, n) for n in ("page_files", "page_metadata"))
+    is_one_store = pages and entries and pages.root.uri == entries.root.uri
+    if is_one_store and pages.report["file_prefix"] == site.file_prefix:
+        return pages.read(STORED_TASKS)
     metadata = read_table(spark, data_dir, "page_metadata", optional=True)
     return catalogue_tasks(read_table(spark, data_dir, "page_files"), metadata, site)
 
 
-def parse_catalogue(tasks: DataFrame, files: DataFrame, site: Site) -> DataFrame:
+def join_in_buckets(entries: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Join to bucketed files. They stream past a hash table of the entries, and are not sorted."""
+    return entries.hint("shuffle_hash").join(files, FILE_KEY, how)
+
+
+def with_page_fields(
+    entries: DataFrame,
+    files: DataFrame,
+    fields: Mapping[str, Field | str],
+    how: str = "left",
+    bucketed: bool = False,
+) -> DataFrame:
+    """Each entry with its file's fields or an `error`; 'inner' drops entries without a file."""
+    if bucketed:
+        paired = join_in_buckets(entries, files.selectExpr("*", "true AS _found"), how)
+        rows = read_fields_or_error(paired, fields, [*entries.columns, "_found"])
+    else:
+        parsed = read_fields_or_error(files, fields, FILE_KEY).selectExpr("*", "true AS _found")
+        rows = lookup(entries, parsed, FILE_KEY, how)
+    return rows.withColumn("error", F.expr(f"if(_found, error, '{MISSING_FILE}')")).drop("_found")
+
+
+def parse_catalogue(spark: SparkSession, data_dir: str, site: Site) -> DataFrame:
     """A catalogue row for each task whose file exists, with `error` set if it is unreadable."""
     fields = catalogue_fields(site)
-    parsed = lookup(tasks, read_fields_or_error(files, fields, FILE_KEY), FILE_KEY, "inner")
+    parsed = _read_pages(data_dir, read_tasks(spark, data_dir, site), fields, "inner")
     return parsed.select("crawl_id", "id", *fields, "filename", "error")
 
 
@@ -149,20 +185,18 @@ def stage_with_report(
 
 
 def store_table(commit: Commit, name: str, parsed: DataFrame) -> None:
-    """Write the good rows as the sorted table `name`, and that as CSV; set the others aside."""
-    errors = parsed.where("error IS NOT NULL").select(*FILE_KEY, "id", "error")
-    commit.meanwhile(commit.write, "errors", errors)
-    table = commit.write(name, sort_evenly(_good_rows(parsed), ["crawl_id", "id", "filename"]))
-    headings = _headings(table.columns[1:])
-    write_csv(table, headings, commit.folder(f"{name}_csv"), f"{name}.csv", STORED_POSITION)
+    """Write the staged good rows as the sorted table `name` and as CSV; set the others aside."""
+    errors, rows = parsed.where("error IS NOT NULL"), _good_rows(parsed)
+    commit.meanwhile(commit.write, "errors", errors.select(*FILE_KEY, "id", "error"))
+    commit.meanwhile(write_csv, rows, _headings(rows.columns[1:]), commit.folder(f"{name}_csv"))
+    commit.write(name, sort_evenly(rows, ["crawl_id", "id", "filename"]))
 
 
 def build_catalogue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Build the main catalogue from the saved pages' titles and meta tags, as a table and CSV."""
-    files = read_table(spark, data_dir, "page_files")
-    parsed = parse_catalogue(read_tasks(spark, data_dir, site), files, site)
+    parsed = parse_catalogue(spark, data_dir, site)
     store = job_store(spark, out_dir, "build_catalogue")
     return _publish(store, "catalogue", parsed, catalogue_defaults(site), *CATALOGUE_MEASURES)
 
@@ -174,9 +208,8 @@ def build_contact_table(
     metadata, crawls, cities = (
         read_table(spark, data_dir, name) for name in ("page_metadata", "crawls", "cities")
     )
-    fields = contact_fields(site) | address_clues(site)
-    files = read_fields_or_error(read_table(spark, data_dir, "page_files"), fields, FILE_KEY)
-    entries = _per_entry(metadata, with_body_address(files, crawls, cities, site))
+    pages = _read_pages(data_dir, metadata, contact_fields(site) | address_clues(site))
+    entries = with_body_address(pages, crawls, cities, site)
 
     defaults = contact_defaults(site)
     parsed = entries.fillna(defaults).select(
@@ -194,19 +227,19 @@ def reparse_extra_fields(
     data_dir: str,
     out_dir: str | None = None,
     site: Site = DEFAULT_SITE,
-    fields: Mapping[str, Field] | None = None,
+    fields: Mapping[str, Field | str] | None = None,
 ) -> DataFrame:
     """Read new fields from the saved pages into a table of their own, without fetching anything.
 
-    By default these are the name, e-mail address, social link and about text.
+    By default these are the name, e-mail address, social link and about text. A field may be a CSS
+    selector string, such as 'main h1' for a text or 'a[href^="tel:"]::attr(href)'.
     """
     fields = body_fields.extra_fields(site) if fields is None else fields
     if taken := {"id", "error", *FILE_KEY} & fields.keys():
         raise ValueError(f"these names belong to the table itself: {', '.join(sorted(taken))}")
 
-    files = read_fields_or_error(read_table(spark, data_dir, "page_files"), fields, FILE_KEY)
     metadata = read_table(spark, data_dir, "page_metadata").select(*FILE_KEY, "id")
-    entries = _per_entry(metadata, files).fillna(site.not_given, subset=list(fields))
+    entries = _read_pages(data_dir, metadata, fields).fillna(site.not_given, subset=list(fields))
     parsed = entries.select("crawl_id", "id", *fields, "filename", "error")
     return _publish(job_store(spark, out_dir, "reparse_extra_fields"), "extra_fields", parsed, {})
 
@@ -215,12 +248,10 @@ def catalogue_csv_reload(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Export the catalogue as CSV and load the files back with nulls and numbers restored."""
-    files = read_table(spark, data_dir, "page_files")
-    rows = stage(_good_rows(parse_catalogue(read_tasks(spark, data_dir, site), files, site)))
+    rows = stage(_good_rows(parse_catalogue(spark, data_dir, site)))
     store = job_store(spark, out_dir, "catalogue_csv_reload")
     with store.commit() as commit:
-        ordered, folder = in_order(rows, ["id", "filename"]), commit.folder("catalogue_csv")
-        write_csv(ordered, catalogue_headings(site), folder, "catalogue.csv")
+        write_csv(rows, catalogue_headings(site), commit.folder("catalogue_csv"))
     return load_catalogue_csv(spark, store.folder("catalogue_csv"), site)
 
 
@@ -231,7 +262,8 @@ def load_catalogue_csv(spark: SparkSession, path: str, site: Site = DEFAULT_SITE
     """
     defaults = catalogue_defaults(site)
     texts = ("name", "address", "phone", "url")
-    return read_csv(spark, catalogue_headings(site), path).withColumns(
+    rows = read_csv(spark, catalogue_headings(site), path).drop("record_no")
+    return rows.withColumns(
         {
             "id": F.expr("CAST(id AS BIGINT)"),
             **{name: F.nullif(name, F.lit(defaults[name])) for name in texts},
@@ -240,10 +272,12 @@ def load_catalogue_csv(spark: SparkSession, path: str, site: Site = DEFAULT_SITE
     )
 
 
-def _per_entry(metadata: DataFrame, parsed_files: DataFrame) -> DataFrame:
-    """Each metadata entry with its file's fields; a missing file is an error."""
-    joined = lookup(metadata, parsed_files.selectExpr("*", "true AS _found"), FILE_KEY)
-    return joined.withColumn("error", F.expr("if(_found, error, 'file is missing')"))
+def _read_pages(
+    data_dir: str, entries: DataFrame, fields: Mapping[str, Field | str], how: str = "left"
+) -> DataFrame:
+    source = entries.sparkSession, data_dir, "page_files"
+    is_bucketed = bucketed_store(*source) is not None
+    return with_page_fields(entries, read_table(*source), fields, how, is_bucketed)
 
 
 def _publish(
@@ -265,4 +299,6 @@ def _good_rows(parsed: DataFrame) -> DataFrame:
 
 
 def _headings(columns: list[str]) -> dict[str, str]:
-    return {column: HEADINGS.get(column, column) for column in columns}
+    """Columns that would share a heading keep their own names."""
+    usual = [HEADINGS.get(column, column) for column in columns]
+    return {name: text if usual.count(text) == 1 else name for name, text in zip(columns, usual)}

@@ -11,7 +11,6 @@ from placemill.plans.page_fields import IS_READABLE, PAGE_TEXT
 from placemill.plans.url_lists import list_entries
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources import folders
-from placemill.sources.scratch import stage
 from placemill.sources.store import Table, job_store
 from placemill.sources.tables import read_table
 
@@ -32,7 +31,7 @@ def page_folder_compact(
     `from_folders`, `data_dir` holds crawl folders instead of tables.
     """
     if from_folders:
-        files = stage(folders.read_page_files(spark, data_dir))
+        files = folders.read_page_files(spark, data_dir)
     else:
         files = read_table(spark, data_dir, "page_files")
     numbered = files.withColumn("id", filename_id("filename", site)).where("id IS NOT NULL")

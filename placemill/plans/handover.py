@@ -1,18 +1,18 @@
 """Jobs that take crawls in as folders of plain files, and hand them on in the same form."""
 
+import re
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.operators.joins import lookup
 from placemill.plans import catalogue
-from placemill.plans.metadata import ENTRY_KEY, ENTRY_VALUES, parse_entries
+from placemill.plans.metadata import ENTRY_KEY, ENTRY_VALUES, parse_entries, parse_sliced_files
 from placemill.plans.page_fields import IS_READABLE, PAGE_ERROR
 from placemill.plans.url_lists import list_entries
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources import exports, folders
-from placemill.sources.exports import LIST_FILE, METADATA_FILE, in_order
+from placemill.sources.exports import LIST_FILE, METADATA_FILE
 from placemill.sources.scratch import stage
 from placemill.sources.store import job_store
 from placemill.sources.tables import find_table, read_table
@@ -29,28 +29,34 @@ _EXPORTED = """crawl_id BIGINT, path STRING, record_no BIGINT, id BIGINT, url ST
 def import_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw crawl folders into the tables url_lines, page_metadata and page_files.
 
-    `data_dir` holds the table `folder_files` or else the folders themselves; subfolders are
-    ignored. Lists and metadata that can't be used go to `quarantine` with the reason. The store
-    serves as the input of other jobs, and the result tells where each line, entry and file went.
+    `data_dir` holds the table `folder_files` or else the folders themselves, on any file system
+    that Spark reads; subfolders are ignored. Lists and metadata that can't be used go to
+    `quarantine` with the reason. The store serves as the input of other jobs, and the result tells
+    where each line, entry and file went.
     """
+    is_page = ~F.col("path").isin(LIST_FILE, METADATA_FILE)
     if find_table(spark, data_dir, "folder_files"):
         files = read_table(spark, data_dir, "folder_files").where("NOT contains(path, '/')")
+        described = files.where(files.path == METADATA_FILE).where(IS_READABLE)
+        entries = stage(parse_entries(folders.as_metadata_files(described)))
+        crawls = files.select("crawl_id")
     else:
-        files = stage(folders.read_folder_files(spark, data_dir))
-    is_page = ~F.col("path").isin(LIST_FILE, METADATA_FILE)
-    texts = files.where(~is_page).where(IS_READABLE)
-    entries = stage(parse_entries(folders.as_metadata_files(texts.where(texts.path != LIST_FILE))))
+        metadata_name = re.escape(METADATA_FILE)
+        files = folders.read_folder_files(spark, data_dir, rf"(?!{metadata_name}\z).*")
+        slices = folders.read_metadata_slices(spark, data_dir, metadata_name)
+        entries = parse_sliced_files(slices)
+        crawls = files.select("crawl_id").union(slices.select("crawl_id"))
     rejected = entries.where("status != 'ok'").selectExpr(
         "crawl_id",
         f"'{METADATA_FILE}' AS path",
         "bigint(entry_no) AS item_no",
-        "if(status = 'corrupt', 'not a complete JSON array', 'not a valid entry') AS reason",
+        "if(status = 'corrupt', 'not a whole JSON array in UTF-8', 'not a valid entry') AS reason",
         "binary(source) AS content",
     )
     unreadable = files.where(~is_page).where(f"{IS_READABLE} IS NOT true")
     rejected = rejected.union(unreadable.selectExpr("crawl_id", "path", "0", PAGE_ERROR, "content"))
     tables = {
-        "url_lines": _lines_of(texts.where(texts.path == LIST_FILE)),
+        "url_lines": _lines_of(files.where(files.path == LIST_FILE).where(IS_READABLE)),
         "page_metadata": entries.where("status = 'ok'").select(*ENTRY_KEY, *ENTRY_VALUES),
         "page_files": folders.as_page_files(files.where(is_page)),
         "quarantine": rejected,
@@ -58,7 +64,7 @@ def import_folders(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     store = job_store(spark, out_dir, "import_folders")
     with store.commit() as commit:
-        commit.count(files, folders="count(DISTINCT crawl_id)")
+        commit.count(crawls, folders="count(DISTINCT crawl_id)")
         for name, rows in tables.items():
             write_and_count = partial(commit.write, **{name: "count(*)"})
             commit.meanwhile(write_and_count, name, rows.hint("rebalance"))
@@ -91,18 +97,19 @@ def export_crawl_files(
 
     def export_lists(root: str) -> int:
         entries = stage(list_entries(read_table(spark, data_dir, "url_lines")))
-        return exports.write_url_lists(in_order(entries, ["id", "line_no"]), root, "position")
+        exports.write_url_lists(entries, root, ["id", "line_no"], name=LIST_FILE)
+        return entries.count()
 
     def export_metadata(root: str) -> int:
         metadata = read_table(spark, data_dir, "page_metadata", optional=True)
-        return exports.write_metadata(metadata, root)
+        exports.write_metadata(metadata, root, name=METADATA_FILE)
+        return metadata.count()
 
     def export_catalogue(root: str) -> int:
-        tasks = catalogue.read_tasks(spark, data_dir, site)
-        parsed = catalogue.parse_catalogue(tasks, read_table(spark, data_dir, "page_files"), site)
-        rows = in_order(stage(parsed.where("error IS NULL")), ["id", "filename"])
+        rows = stage(catalogue.parse_catalogue(spark, data_dir, site).where("error IS NULL"))
         headings = catalogue.catalogue_headings(site)
-        return exports.write_csv(rows, headings, root, CATALOGUE_FILE, byte_order_mark=False)
+        exports.write_csv(rows, headings, root, name=CATALOGUE_FILE, byte_order_mark=False)
+        return rows.count()
 
     kinds = {
         LIST_FILE: (export_lists, _listed),
@@ -113,11 +120,12 @@ def export_crawl_files(
         root = commit.folder("crawls")
         started = {path: commit.meanwhile(export, root) for path, (export, _) in kinds.items()}
         written = {path: export.result() for path, export in started.items()}
-        returned = [
-            load(spark, root).withColumn("path", F.lit(path))
+        loading = {
+            path: commit.meanwhile(load, spark, root)
             for path, (_, load) in kinds.items()
             if written[path]
-        ]
+        }
+        returned = [load.result().withColumn("path", F.lit(path)) for path, load in loading.items()]
         records = commit.write("records", _stacked(spark, _EXPORTED, *returned))
         read_back = dict.fromkeys(kinds, 0) | dict(records.groupBy("path").count().collect())
         if read_back != written:
@@ -142,17 +150,13 @@ def _listed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _described(spark: SparkSession, root: str) -> DataFrame:
-    entries = parse_entries(folders.read_metadata_files(spark, root)).where("status = 'ok'")
+    entries = parse_sliced_files(folders.read_metadata_slices(spark, root)).where("status = 'ok'")
     return entries.withColumnsRenamed({"entry_no": "record_no", "quick_name": "name"})
 
 
 def _catalogued(site: Site, spark: SparkSession, root: str) -> DataFrame:
-    """One task reads a whole CSV file, so the marks of its rows are consecutive."""
-    rows = exports.read_csv(spark, catalogue.catalogue_headings(site), root).fillna("")
-    mark = F.monotonically_increasing_id().alias("mark")
-    marked = stage(rows.select("crawl_id", rows.id.cast("long"), "url", "filename", "name", mark))
-    firsts = marked.groupBy("crawl_id").agg(F.min("mark").alias("first"))
-    return lookup(marked, firsts, ["crawl_id"]).selectExpr("*", "mark - first + 1 AS record_no")
+    rows = folders.read_csv(spark, catalogue.catalogue_headings(site), root).fillna("")
+    return rows.withColumn("id", rows.id.cast("long"))
 
 
 def _stacked(spark: SparkSession, schema: str, *parts: DataFrame) -> DataFrame:

@@ -6,19 +6,23 @@ from pyspark.sql import functions as F
 from placemill.functions.body_fields import DOWNLOADER_TAGS, raw_heading
 from placemill.functions.text import sql_string
 from placemill.operators.joins import lookup
-from placemill.operators.picks import latest
+from placemill.operators.picks import earliest, latest
 from placemill.plans.page_fields import IS_READABLE
 from placemill.plans.url_lists import expected_files
 from placemill.settings import DEFAULT_SITE, Site
 from placemill.sources import folders
 from placemill.sources.exports import write_metadata
+from placemill.sources.scans import crawl_folders
 from placemill.sources.scratch import stage
-from placemill.sources.store import Table, job_store
-from placemill.sources.tables import read_table
+from placemill.sources.store import Store, Table, job_store
+from placemill.sources.tables import find_table, read_table
 
 ENTRY_KEY = ["crawl_id", "id"]
 ENTRY_VALUES = ["filename", "url", "quick_name", "collected_at"]
 
+_VALUES = f"struct({', '.join(ENTRY_VALUES)})"
+_ENTRY_ORIGIN = ["upload_id", "entry_no", "crawl_id", "status"]
+
 # Members are read as variants, which keep their JSON type, so that 7 and "7" can be told apart.
 _ENTRY_SCHEMA = ", ".join(f"{name} VARIANT" for name in ["id", *ENTRY_VALUES])
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -33,7 +37,28 @@ def parse_entries(files: DataFrame) -> DataFrame:
     `status` is 'ok' for an object with an integer id and texts for filename, url and quick_name,
     else 'invalid'. Only good entries carry values; the others keep their `source` text.
     """
+    return _parse_slices(files.selectExpr("*", "0 AS entries_before", "true AS sound"))
+
+
+def parse_sliced_files(slices: DataFrame) -> DataFrame:
+    """`parse_entries` for `folders.read_metadata_slices`, so that no file need fit into a task.
+
+    A fault anywhere makes the whole file corrupt. Its `source` is a slice that holds a fault or,
+    if a quote or bracket is left open, the file's beginning.
+    """
+    entries = stage(_parse_slices(slices))
+    corrupt = earliest(entries.where("status = 'corrupt'"), ["upload_id"], ["source"])
+    return lookup(entries, corrupt.select("upload_id"), ["upload_id"], "left_anti").union(corrupt)
+
+
+def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the table `metadata_files`, or else of the crawl folders in `data_dir`."""
+    if not find_table(spark, data_dir, "metadata_files") and crawl_folders(spark, data_dir):
+        return parse_sliced_files(folders.read_metadata_slices(spark, data_dir))
+    return parse_entries(read_table(spark, data_dir, "metadata_files"))
+
 
+def _parse_slices(files: DataFrame) -> DataFrame:
     def member(name: str, json_type: str) -> str:
         has_type = f"schema_of_variant(entry.{name}) = '{json_type}'"
         return f"if({has_type}, try_cast(entry.{name} AS {json_type}), NULL)"
@@ -78,10 +103,10 @@ def _array_elements(files: DataFrame) -> DataFrame:
     origin = "upload_id", "crawl_id", "written_at"
     return (
         files.selectExpr("*", f"from_json({framed}, 'ARRAY<ARRAY<STRING>>', {_STRICT_JSON}) framed")
-        .selectExpr("*", f"if({is_array}, framed[0], NULL) AS texts")
-        .selectExpr("*", "texts IS NULL AS is_corrupt")
-        .selectExpr(*origin, "is_corrupt", f"posexplode(coalesce({elements}, {whole_file}))")
-        .selectExpr(*origin, "if(is_corrupt, 0, pos + 1) AS entry_no", "col.*")
+        .selectExpr("*", f"if(sound AND {is_array}, framed[0], NULL) AS texts")
+        .selectExpr("*", "if(texts IS NULL, 0, int(entries_before) + 1) AS first_no")
+        .selectExpr(*origin, "first_no", f"posexplode(coalesce({elements}, {whole_file}))")
+        .selectExpr(*origin, "first_no + pos AS entry_no", "col.*")
         # One file may hold a huge crawl, so its entries are dealt out before they are parsed.
         .repartition("upload_id", "entry_no")
         .selectExpr("*", f"if(is_object, from_json(source, '{_ENTRY_SCHEMA}'), NULL) AS entry")
@@ -96,16 +121,15 @@ def metadata_json_load(
     With `from_folders`, `data_dir` holds crawl folders with JSON files instead of tables.
     """
     if from_folders:
-        files = folders.read_metadata_files(spark, data_dir)
+        parsed = parse_sliced_files(folders.read_metadata_slices(spark, data_dir))
     else:
-        files = read_table(spark, data_dir, "metadata_files")
-    origin = ["upload_id", "entry_no", "crawl_id", "status"]
+        parsed = parse_entries(read_table(spark, data_dir, "metadata_files"))
     with job_store(spark, out_dir, "metadata_json_load").commit() as commit:
         entries, quarantine = commit.sift(
-            parse_entries(files),
+            parsed,
             "status = 'ok'",
-            good=Table("entries", [*origin, "id", *ENTRY_VALUES]),
-            bad=Table("quarantine", [*origin, "source"]),
+            good=Table("entries", [*_ENTRY_ORIGIN, "id", *ENTRY_VALUES]),
+            bad=Table("quarantine", [*_ENTRY_ORIGIN, "source"]),
         )
     return entries.unionByName(quarantine.drop("source"), allowMissingColumns=True)
 
@@ -113,36 +137,58 @@ def metadata_json_load(
 def metadata_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the metadata files of later runs into the stored table, one row per crawl and id.
 
-    The first run starts the table from `page_metadata`. A replaced row remembers the `origin` of
-    its values, so files may be applied in any order or twice, and what it held `at_start`, against
-    which `outcome` is 'inserted', 'updated' or 'unchanged'.
+    The first run starts the table from `page_metadata`. Put the store first among the inputs of
+    other jobs, and they read its current entries in place of that table.
     """
     store = job_store(spark, out_dir, "metadata_upsert")
-    values = f"struct({', '.join(ENTRY_VALUES)})"
-    entries = parse_entries(read_table(spark, data_dir, "metadata_files")).where("status = 'ok'")
-    origin = "struct(written_at, upload_id, entry_no) AS origin"
-    offered = entries.selectExpr(*ENTRY_KEY, *ENTRY_VALUES, origin)
-    changes = stage(latest(offered, ENTRY_KEY, ["origin"]))
-
-    if "metadata" not in store:
-        known = read_table(spark, data_dir, "page_metadata")
-        start = latest(known, ENTRY_KEY, ["url", "filename", "quick_name", "collected_at"])
-        empty = changes.selectExpr("*", f"{values} AS at_start").limit(0)
-        with store.commit() as commit:
-            commit.upsert("metadata", empty.unionByName(start, allowMissingColumns=True), ENTRY_KEY)
-
-    stored = store.rows_of("metadata", changes, ENTRY_KEY).selectExpr(
-        *ENTRY_KEY, "origin AS stored_origin", f"if(origin IS NULL, {values}, at_start) AS at_start"
+    start_entries(store, data_dir)
+    merge_entries(store, read_entries(spark, data_dir))
+    return current_entries(store)
+
+
+def start_entries(store: Store, data_dir: str) -> None:
+    """Unless the store has its table already, start it from the data folder's `page_metadata`."""
+    if "page_metadata" in store:
+        return
+    known = read_table(store.spark, data_dir, "page_metadata")
+    start = latest(known, ENTRY_KEY, ["url", "filename", "quick_name", "collected_at"]).selectExpr(
+        "*",
+        "CAST(NULL AS STRUCT<written_at TIMESTAMP, upload_id BIGINT, entry_no INT>) AS origin",
+        f"if(false, {_VALUES}, NULL) AS at_start",
     )
-    newer = changes.join(stored, ENTRY_KEY, "left").where("(origin <= stored_origin) IS NOT true")
     with store.commit() as commit:
-        commit.upsert("metadata", newer.drop("stored_origin"), ENTRY_KEY)
+        commit.upsert("page_metadata", start, ENTRY_KEY)
+
+
+def merge_entries(store: Store, entries: DataFrame) -> None:
+    """Upsert the good rows of `parse_entries` into the store, and quarantine the others.
+
+    A replaced row remembers the `origin` of its values, so files may be applied in any order or
+    twice, and what it held `at_start`.
+    """
+    entries = stage(entries)
+    origin = "struct(written_at, upload_id, entry_no) AS origin"
+    offered = entries.where("status = 'ok'").selectExpr(*ENTRY_KEY, *ENTRY_VALUES, origin)
+    at_start = f"if(origin IS NULL, {_VALUES}, at_start) AS at_start"
+    stored = store.rows_of("page_metadata", offered, ENTRY_KEY)
+    stored = stored.selectExpr(*ENTRY_KEY, "origin AS stored_origin", at_start)
+    changes = latest(offered, ENTRY_KEY, ["origin"]).join(stored, ENTRY_KEY, "left")
+    newer = changes.where("(origin <= stored_origin) IS NOT true").drop("stored_origin")
+    rejected = entries.where("status != 'ok'").select(*_ENTRY_ORIGIN, "source")
+    with store.commit() as commit:
+        commit.upsert("page_metadata", newer, ENTRY_KEY)
+        commit.upsert("quarantine", rejected, ["upload_id"])
+        figures = {status: f"count_if(status = '{status}')" for status in ("corrupt", "invalid")}
+        commit.count(commit.read("quarantine"), **figures)
+
 
+def current_entries(store: Store) -> DataFrame:
+    """The stored entries; against the start, `outcome` is 'inserted', 'updated' or 'unchanged'."""
     outcome = f"""
-        CASE WHEN origin IS NULL OR {values} = at_start THEN 'unchanged'
+        CASE WHEN origin IS NULL OR {_VALUES} = at_start THEN 'unchanged'
              WHEN at_start IS NULL THEN 'inserted'
-             ELSE 'updated' END"""
-    return store.read("metadata").selectExpr(*ENTRY_KEY, *ENTRY_VALUES, f"{outcome} AS outcome")
+             ELSE 'updated' END AS outcome"""
+    return store.read("page_metadata").selectExpr(*ENTRY_KEY, *ENTRY_VALUES, outcome)
 
 
 def metadata_rebuild(

@@ -1,28 +1,27 @@
-"""Plain files by crawl: the numbered URL list, the metadata as a JSON array, and CSV tables.
+"""Plain files by crawl: the numbered URL list, the metadata as JSON arrays, and CSV tables.
 
-    <root>/crawl_id=7/all_urls.txt, <root>/crawl_id=7/metadata.json, <root>/crawl_id=7/catalogue.csv
+    <root>/crawl_id=7/part-00003-….csv, <root>/crawl_id=7/part-00004-….csv
 
-The layout is the same for any number of crawls, and it is the one that the loading jobs read. Spark
-sorts and formats the records across the cluster, and they travel in large pieces. The task that
-writes a file only copies those pieces, so even a huge crawl costs it little.
+The rows are sorted across the cluster into even ranges and written by Spark's own writers, on any
+file system that they reach. So a small crawl is usually one part, and many tasks write a large one.
+A crawl's parts are in order when taken by name, and each is a complete file that loads on its own:
+a list, a JSON array, or a table with its header. The layout is the same at every size.
+
+Given a `name`, a writer instead makes one file of that name for each crawl; see `named_files`.
 """
 
-import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import groupby, pairwise
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from placemill.operators.ordered import sort_evenly
 from placemill.session import ship_with_tasks
-from placemill.sources.filesystem import Location
+from placemill.sources.filesystem import WITHOUT_CHECKSUMS
+from placemill.sources.named_files import NamedFile, write_named_files
 
 ship_with_tasks(__name__)
 
@@ -30,41 +29,41 @@ LIST_FILE = "all_urls.txt"
 METADATA_FILE = "metadata.json"
 METADATA_KEYS = ("id", "filename", "url", "quick_name", "collected_at")
 
-# SQL for the position of a row in a table that was written in sorted order.
-STORED_POSITION = """
-    shiftleft(bigint(split_part(_metadata.file_name, '-', 2)), 33) + _metadata.row_index"""
-
 _UTC_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX", "timeZone": "UTC"}
 
-# Quotes are doubled. Left to its defaults, the parser would also rewrite line breaks in values and
-# take a NUL character before a quote for an escape.
-_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+# Quotes are doubled. Left to its defaults, the writer would also trim values, rewrite their line
+# breaks, and take a NUL character before a quote for an escape.
+_CSV = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# Spark's JSON writer makes no arrays, and its text writer calls every file '.txt'. Its CSV writer
+# takes an extension, and leaves a line as it is if that holds no control character.
+_JSON_LINES_AS_THEY_ARE = {"extension": "json", "sep": "\x1f", "quote": "\x1e", "escape": "\x1e"}
 
 # Spreadsheet programs take a CSV file for UTF-8 only if it starts with this mark.
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-class _File(NamedTuple):
-    name: str
-    opening: str = ""
-    separator: str = "\n"
-    closing: str = "\n"
-
-
 def list_line(number: str = "id") -> Column:
     """The line 'N. URL' of a numbered URL list."""
     return F.concat_ws(". ", number, "url")
 
 
-def in_order(table: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give the rows of a stored table a `position` that rises with `order` within each crawl."""
-    ordered = sort_evenly(table, ["crawl_id", *order])
-    return ordered.withColumn("position", F.monotonically_increasing_id())
-
-
-def write_url_lists(entries: DataFrame, root: str, position: str = "id") -> int:
-    """Each crawl's list of (id, url) by a `position` that is unique in it; returns the lines."""
-    return _write_files(entries, position, list_line(), root, _File(LIST_FILE))
+def write_url_lists(
+    entries: DataFrame, root: str, order: Sequence[str] = ("id",), name: str | None = None
+) -> None:
+    """Each crawl's list from a stored table of (crawl_id, id, url)."""
+    lines = _in_ranges(entries, order, ["id", "url"]).select("crawl_id", list_line().alias("text"))
+    if name:
+        write_named_files(lines, root, NamedFile(name))
+    else:
+        _by_crawl(lines).text(root)
 
 
 def write_url_list(entries: DataFrame, path: str, number: str = "id") -> None:
@@ -72,91 +71,69 @@ def write_url_list(entries: DataFrame, path: str, number: str = "id") -> None:
     entries.select(number, "url").orderBy(number).select(list_line(number)).write.text(path)
 
 
-def write_metadata(metadata: DataFrame, root: str) -> int:
-    """Each crawl's metadata sorted by id, non-ASCII text unescaped; returns the entries."""
+def write_metadata(metadata: DataFrame, root: str, name: str | None = None) -> None:
+    """Each crawl's entries from a stored table, sorted by id, non-ASCII text unescaped."""
     keys = [key for key in METADATA_KEYS if key in metadata.columns]
-    entries = in_order(metadata.select("crawl_id", *keys), keys)
-    array = _File(METADATA_FILE, "[\n", ",\n", "\n]\n")
-    return _write_files(entries, "position", F.to_json(F.struct(*keys), _UTC_TIMES), root, array)
+    entry = F.to_json(F.struct(*keys), _UTC_TIMES).alias("text")
+    entries = _in_ranges(metadata, keys, keys).select("crawl_id", entry)
+    if name:
+        write_named_files(entries, root, NamedFile(name, "[\n", ",\n", "\n]\n"))
+    else:
+        _by_crawl(_array_lines(entries)).options(lineSep="\n", **_JSON_LINES_AS_THEY_ARE).csv(root)
 
 
 def write_csv(
     table: DataFrame,
     headers: Mapping[str, str],
     root: str,
-    name: str,
-    position: str = "position",
+    order: Sequence[str] = ("id", "filename"),
+    name: str | None = None,
     byte_order_mark: bool = True,
-) -> int:
-    """Each crawl's rows as the file `name`, with `headers` by column; returns their number."""
-
-    def field(column: str) -> Column:
-        if isinstance(table.schema[column].dataType, T.TimestampType):
-            return F.when(F.isnotnull(column), F.to_csv(F.struct(column), _UTC_TIMES)).otherwise("")
-        text = F.coalesce(table[column].cast("string"), F.lit(""))
-        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
-
-    heading = _BYTE_ORDER_MARK * byte_order_mark + ",".join(headers.values())
-    record = F.concat_ws(",", *map(field, headers))
-    return _write_files(table, position, record, root, _File(name, f"{heading}\n"))
-
-
-def read_csv(spark: SparkSession, headers: Mapping[str, str], root: str) -> DataFrame:
-    """Read back what `write_csv` wrote, as text. A file with other headings fails the job."""
-    columns = [T.StructField(heading, T.StringType()) for heading in headers.values()]
-    reader = spark.read.schema(T.StructType([T.StructField("crawl_id", T.LongType()), *columns]))
-    reader = reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV)
-    # Pruned columns would go unchecked against their headings.
-    rows = reader.options(columnPruning=False, pathGlobFilter="*.csv").csv(root)
-    names = {heading: name for name, heading in headers.items()}
-    return rows.withColumnsRenamed(names).select("crawl_id", *headers)
-
-
-def _write_files(rows: DataFrame, position: str, record: Column, root: str, file: _File) -> int:
-    spark = rows.sparkSession
-    folder = Location(spark, root)
-    folder.make_folder()
-    records = rows.select("crawl_id", F.expr(position), record).toDF("crawl_id", "position", "text")
-    schema = "crawl_id BIGINT, position BIGINT, records BIGINT, text STRING"
-    pieces = records.mapInArrow(partial(_join_runs, file.separator), schema)
-    # Here the work grows with the number of files, not bytes, so small shares are not coalesced.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_crawl = pieces.repartition(tasks, "crawl_id").sortWithinPartitions("crawl_id", "position")
-    written = by_crawl.mapInArrow(partial(_copy, *folder.for_tasks(), file), "records BIGINT")
-    return sum(task.records for task in written.collect())
-
-
-def _join_runs(separator: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make one piece of each run of records of one crawl with consecutive positions."""
-    for batch in filter(len, batches):
-        crawls, positions = (batch[name].to_numpy() for name in ("crawl_id", "position"))
-        breaks = np.flatnonzero((np.diff(crawls) != 0) | (np.diff(positions) != 1)) + 1
-        borders, texts = np.concatenate([[0], breaks, [len(batch)]]), batch["text"].to_pylist()
-        yield pa.record_batch(
-            {
-                "crawl_id": crawls[borders[:-1]],
-                "position": positions[borders[:-1]],
-                "records": np.diff(borders),
-                "text": [separator.join(texts[start:end]) for start, end in pairwise(borders)],
-            }
-        )
-
-
-def _copy(
-    files: FileSystem, root: str, file: _File, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Write each crawl's pieces to a draft that takes the file's name once it is whole."""
-    records = 0
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
-    for crawl_id, own in groupby(pieces, lambda piece: piece["crawl_id"]):
-        draft, folder = f"{root}/.draft-{uuid.uuid4().hex}", f"{root}/crawl_id={crawl_id}"
-        with files.open_output_stream(draft, compression=None) as output:
-            for number, piece in enumerate(own):
-                before = file.separator if number else file.opening
-                output.write((before + piece["text"]).encode())
-                records += piece["records"]
-            output.write(file.closing.encode())
-        files.create_dir(folder)
-        files.move(draft, f"{folder}/{file.name}")
-    yield pa.record_batch({"records": [records]})
+) -> None:
+    """Each crawl's rows from a stored table, with `headers` by column."""
+    first, *others = headers.values()
+    headings = [_BYTE_ORDER_MARK * byte_order_mark + first, *others]
+    rows = _in_ranges(table, order, list(headers))
+    if name:
+        options = {key: str(value) for key, value in (_CSV | _UTC_TIMES).items()}
+        records = rows.select("crawl_id", F.to_csv(F.struct(*headers), options).alias("text"))
+        write_named_files(records, root, NamedFile(name, ",".join(headings) + "\n"))
+    else:
+        headed = rows.select("crawl_id", *headers).toDF("crawl_id", *headings)
+        _by_crawl(headed).options(header=True, **_CSV, **_UTC_TIMES).csv(root)
+
+
+def _in_ranges(table: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    # The work grows with the number of files too, so small ranges are not coalesced.
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = table.select(*dict.fromkeys(["crawl_id", *order, *columns]))
+    return sort_evenly(needed, ["crawl_id", *order], tasks)
+
+
+def _by_crawl(rows: DataFrame) -> DataFrameWriter:
+    """The rows already come by crawl, so the writer adds no sort that could disturb their order."""
+    return rows.write.partitionBy("crawl_id").options(**WITHOUT_CHECKSUMS)
+
+
+def _array_lines(entries: DataFrame) -> DataFrame:
+    """The lines of one JSON array for each crawl's entries in each task."""
+    schema = f"{entries.schema.toDDL()}, opens BOOLEAN, closes BOOLEAN"
+    marked = entries.mapInArrow(_mark_ends, schema)
+    lines = "array(if(opens, '[', NULL), concat(text, if(closes, '', ',')), if(closes, ']', NULL))"
+    return (
+        marked.withColumn("position", F.monotonically_increasing_id())
+        .selectExpr("crawl_id", "position", f"posexplode({lines}) AS (line_no, line)")
+        .where("line IS NOT NULL")
+        .sortWithinPartitions("crawl_id", "position", "line_no")
+        .select("crawl_id", "line")
+    )
+
+
+def _mark_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    opens = True
+    for batch, following in pairwise(chain(filter(len, batches), [None])):
+        closes = following is None or following["crawl_id"][0] != batch["crawl_id"][-1]
+        changes = np.diff(batch["crawl_id"].to_numpy()) != 0
+        borders = pa.array(np.concatenate([[opens], changes, [closes]]))
+        yield batch.append_column("opens", borders[:-1]).append_column("closes", borders[1:])
+        opens = closes

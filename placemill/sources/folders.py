@@ -1,63 +1,42 @@
 """Read real crawl folders: one folder per crawl, named so that it ends with the crawl's number.
 
     <root>/7/all_urls.txt, <root>/7/metadata.json, <root>/7/cafe_0001.html, ...
+
+Lists, metadata and CSV files may be of any size: several tasks read a large one.
 """
 
-import os
-from collections.abc import Iterator
-from functools import partial
-from itertools import batched
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.functions.text import first_group
+from placemill.functions.text import first_group, sql_string
 from placemill.operators.ordered import Ordering, running_total
-from placemill.session import ship_with_tasks
-from placemill.sources.filesystem import Location
-from placemill.sources.scratch import stage
+from placemill.sources.filesystem import WITHOUT_CHECKSUMS, Location
+from placemill.sources.records import CSV, JSON_ARRAY, read_runs
+from placemill.sources.scans import crawl_folders, scan_folders
 from placemill.sources.tables import FILE_ID, InputError
 
-ship_with_tasks(__name__)
-
-_CRAWL_NUMBER = "((?:(?<=[=/])-)?[0-9]+)"
+_CRAWL_NUMBER = "((?:(?<![^=/])-)?[0-9]+)"
 _LIST_FILES = "*.txt"
 _METADATA_FILES = r"[^._].*\.json"
+_CSV_FILES = r"[^._].*\.csv"
 _PAGE_FILES = r"(?!.*\.(txt|json)\z)[^._].*"
-_NAMES_PER_BATCH = 10_000
-_FILES_PER_BATCH = 256
+_EMPTY_ARRAY = sql_string(r"\A\s*+\[\s*+\]")
+
+# A CSV record with its line end, and a field with its comma. Quotes inside a field are doubled.
+_CSV_RECORD = sql_string(r'\G((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))*+)\r?\n')
+_CSV_FIELD = sql_string(r'\G((?:"[^"]*+")++|[^",]*+),')
 
 
 def read_folder_files(spark: SparkSession, root: str, name_pattern: str = ".*") -> DataFrame:
-    """The files directly inside the folders whose whole name matches, as the `folder_files` table.
+    """The files directly inside the folders whose whole name matches, as a staged `folder_files`.
 
-    Spark's own file sources index every file in one process, and skip empty and hidden ones. Here
-    tasks list the folders, and the names are reshuffled so that many tasks read a huge folder.
+    Empty and hidden files are included.
     """
-    files, top = Location(spark, root).for_tasks()
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def children(folders: DataFrame) -> DataFrame:
-        schema = "address STRING, is_file BOOLEAN, modified_at TIMESTAMP"
-        return folders.mapInArrow(partial(_list, files), schema)
-
-    in_root = children(spark.range(0, 1, numPartitions=1).select(F.lit(top).alias("address")))
-    crawls = stage(in_root.where("NOT is_file").where(F.col("address").rlike(r"[0-9]\z")))
-    if crawls.isEmpty():
-        raise InputError(f"there are no crawl folders in {root}")
-    listed = children(crawls.repartition(tasks, "address")).where("is_file")
-    named = listed.select(
-        "address",
-        first_group("address", rf"{_CRAWL_NUMBER}/[^/]*\z").try_cast("bigint").alias("crawl_id"),
-        F.substring_index("address", "/", -1).alias("path"),
-        "modified_at",
-    )
-    wanted = named.where(F.isnotnull("crawl_id") & named.path.rlike(rf"(?s)\A{name_pattern}\z"))
-    schema = "address STRING, crawl_id BIGINT, path STRING, modified_at TIMESTAMP, content BINARY"
-    contents = wanted.repartition(tasks, "address").mapInArrow(partial(_read, files), schema)
-    return contents.select("crawl_id", "path", "content", "modified_at")
+    _require_folders(spark, root)
+    files = _with_crawl_and_path(scan_folders(spark, root, name_pattern))
+    return files.select("crawl_id", "path", "content", "modified_at")
 
 
 def as_page_files(folder_files: DataFrame) -> DataFrame:
@@ -81,28 +60,80 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     return as_page_files(read_folder_files(spark, root, _PAGE_FILES))
 
 
-def read_metadata_files(spark: SparkSession, root: str) -> DataFrame:
-    """The folders' JSON files as the `metadata_files` table."""
-    return as_metadata_files(read_folder_files(spark, root, _METADATA_FILES))
+def read_metadata_slices(
+    spark: SparkSession, root: str, name_pattern: str = _METADATA_FILES
+) -> DataFrame:
+    """The folders' JSON files as `metadata_files`, a large one in several rows.
+
+    Each row is an array of its own, which continues after `entries_before` others. The file is a
+    complete JSON array exactly if every row is one and is `sound`.
+    """
+    _require_folders(spark, root)
+    runs = _with_crawl_and_path(read_runs(spark, root, name_pattern, JSON_ARRAY))
+    framed = "concat(if(records_before = 0, '', '['), text, if(is_last OR NOT balanced, '', ']'))"
+    # Next to a comma, '[]' would hide that an element is missing.
+    is_gap = f"NOT (records_before = 0 AND is_last) AND {framed} RLIKE {_EMPTY_ARRAY}"
+    return runs.withColumnsRenamed({"path": "filename", "modified_at": "saved_at"}).selectExpr(
+        f"{FILE_ID} AS upload_id",
+        "crawl_id",
+        f"make_valid_utf8({framed}) AS json_text",
+        "saved_at AS written_at",
+        "records_before AS entries_before",
+        f"balanced AND verbatim AND is_valid_utf8(text) AND NOT ({is_gap}) AS sound",
+    )
+
+
+def read_csv(spark: SparkSession, headers: Mapping[str, str], root: str) -> DataFrame:
+    """The folders' CSV files as crawl_id, a text column for each of `headers`, and `record_no`.
+
+    Records count from 1 in each file, and may hold line breaks. Empty fields are null, and blank
+    lines are skipped. A file with other headings, or a malformed record, fails the job.
+    """
+
+    def holds(condition: str, problem: str) -> str:
+        return f"assert_true({condition}, concat(address, {sql_string(f': {problem}')})) IS NULL"
+
+    runs = _with_crawl_and_path(read_runs(spark, root, _CSV_FILES, CSV))
+    lines = f"regexp_extract_all(concat(make_valid_utf8(text), '\\n'), {_CSV_RECORD})"
+    records = (
+        runs.where(holds("balanced", "a quote is never closed"))
+        .selectExpr("address", "crawl_id", "records_before", f"posexplode({lines}) AS (pos, line)")
+        .selectExpr("address", "crawl_id", "line", "records_before + pos AS record_no")
+        .where("line != '' OR record_no = 0")
+    )
+    unquoted = """transform(fields, field -> if(
+        startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))"""
+    # Each generator keeps the filters below from computing its array again.
+    split = records.selectExpr(
+        "*", f"explode(array(regexp_extract_all(concat(line, ','), {_CSV_FIELD}))) AS fields"
+    ).selectExpr("*", f"explode(array({unquoted})) AS texts")
+
+    headings = f"array({', '.join(map(sql_string, headers.values()))})"
+    is_whole = f"size(fields) = {len(headers)} AND array_join(fields, ',') = line"
+    is_record = f"""if(
+        record_no = 0,
+        NOT ({holds(f"texts = {headings}", "the header does not conform to the columns")}),
+        {holds(is_whole, f"a record does not have {len(headers)} well-formed fields")})"""
+    values = (F.nullif(split.texts[n], F.lit("")).alias(name) for n, name in enumerate(headers))
+    return split.where(is_record).select("crawl_id", *values, "record_no")
 
 
 def read_url_lines(spark: SparkSession, root: str, line_end: str | None = None) -> DataFrame:
     """The folders' text files as the `url_lines` table. By default LF, CRLF and CR end a line.
 
-    Large files are split between tasks. A crawl's files follow each other in order of name.
+    A crawl's files follow each other in order of name.
     """
     if not Location(spark, root).exists():
         raise InputError(f"there is no folder of URL lists at {root}")
-    files = spark.read.text(
+    files = spark.read.options(**WITHOUT_CHECKSUMS).text(
         root, lineSep=line_end, recursiveFileLookup=True, pathGlobFilter=_LIST_FILES
     )
-    # The path is percent-encoded, which would make the folder 'crawl 7' end in 207.
-    folder_number = first_group(F.url_decode("_metadata.file_path"), rf"{_CRAWL_NUMBER}/[^/]*\z")
     lines = files.select(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
-        folder_number.try_cast("bigint").alias("crawl_id"),
+        # The path is percent-encoded, which would make the folder 'crawl 7' end in 207.
+        _crawl_of(F.url_decode("_metadata.file_path")).alias("crawl_id"),
         F.make_valid_utf8("value").alias("line_text"),
     )
     in_files = Ordering(["crawl_id"], ["file_path", "file_block_start", "read_order"])
@@ -110,41 +141,15 @@ def read_url_lines(spark: SparkSession, root: str, line_end: str | None = None)
     return in_files.scan(sliced, line_no=running_total()).select("crawl_id", "line_no", "line_text")
 
 
-def _list(files: fs.FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folders = (folder for batch in batches for folder in batch["address"].to_pylist())
-    entries = (entry for folder in folders for entry in _entries(files, folder))
-    for some in batched(entries, _NAMES_PER_BATCH):
-        yield pa.record_batch(
-            {
-                "address": [entry.path for entry in some],
-                "is_file": [entry.type != fs.FileType.Directory for entry in some],
-                "modified_at": pa.array([entry.mtime for entry in some], pa.timestamp("us", "UTC")),
-            }
-        )
-
-
-def _entries(files: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
-    """A mounted folder is listed piece by piece; for other stores PyArrow lists a whole one."""
-    if isinstance(files, fs.LocalFileSystem) and os.path.isdir(folder):
-        with os.scandir(folder) as listing:
-            for some in batched(listing, _NAMES_PER_BATCH):
-                yield from files.get_file_info([entry.path for entry in some])
-    else:
-        yield from files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-
-
-def _read(files: fs.FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-            some = batch.slice(start, _FILES_PER_BATCH)
-            contents = [_content(files, address) for address in some["address"].to_pylist()]
-            yield some.append_column("content", pa.array(contents, pa.binary()))
-
-
-def _content(files: fs.FileSystem, address: str) -> bytes | None:
-    """A file's bytes, or None if it is gone or barred. Other errors are left to a task retry."""
-    try:
-        with files.open_input_file(address) as file:
-            return file.read()
-    except (FileNotFoundError, PermissionError):
-        return None
+def _require_folders(spark: SparkSession, root: str) -> None:
+    if not crawl_folders(spark, root):
+        raise InputError(f"there are no crawl folders in {root}")
+
+
+def _crawl_of(address: Column | str) -> Column:
+    return first_group(address, rf"{_CRAWL_NUMBER}/[^/]*\z").try_cast("bigint")
+
+
+def _with_crawl_and_path(files: DataFrame) -> DataFrame:
+    located = {"crawl_id": _crawl_of("address"), "path": F.substring_index("address", "/", -1)}
+    return files.withColumns(located).where("crawl_id IS NOT NULL")

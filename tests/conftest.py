@@ -45,3 +45,12 @@ def awkward(request, tmp_path_factory) -> Tables:
     """Small tables with many odd rows."""
     seed = request.config.getoption("--awkward-seed")
     return Tables(write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed))
+
+
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """`tmp_path` under an address that only Hadoop can open."""
+    table = tmp_path.name.replace("_", "")
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set(f"fs.viewfs.mounttable.{table}.link./disk", tmp_path.as_uri())
+    return f"viewfs://{table}/disk"

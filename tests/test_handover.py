@@ -1,6 +1,8 @@
 """Importing raw crawl folders, and exporting crawls as folders that can be imported again."""
 
 import os
+from copy import copy
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -13,9 +15,13 @@ from tests.expected import expected_rows
 from tests.support import Tables, add_rows, assert_same_rows, at, rows_of
 
 
-def test_real_folders_import_like_the_table_and_reruns_change_nothing(spark, awkward, tmp_path):
-    readable = [file for file in awkward.folder_files if file.content is not None]
+def test_real_folders_import_like_the_table_and_reruns_change_nothing(
+    spark, awkward, tmp_path, mounted
+):
+    readable = [copy(file) for file in awkward.folder_files if file.content is not None]
     for file in readable:
+        # Hadoop's file systems keep times in milliseconds.
+        file.modified_at -= timedelta(microseconds=file.modified_at.microsecond % 1000)
         path = tmp_path / f"crawls/{file.crawl_id}/{file.path}"
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file.content)
@@ -24,11 +30,12 @@ def test_real_folders_import_like_the_table_and_reruns_change_nothing(spark, awk
     expected, out = expected_rows("import_folders", as_table), str(tmp_path / "out")
 
     stored = []
-    for source in (str(tmp_path / "crawls"), as_table.folder):
+    for source in (str(tmp_path / "crawls"), f"{mounted}/crawls", as_table.folder):
         assert_same_rows(rows_of(JOBS["import_folders"](spark, source, out)), expected)
         store = job_store(spark, out, "import_folders")
         stored.append(sorted(rows_of(store.read("page_files"))))
-    assert stored[0] == stored[1] and len({row[0] for row in stored[0]}) == len(stored[0])
+    assert stored[0] == stored[1] == stored[2]
+    assert len({row[0] for row in stored[0]}) == len(stored[0])
     assert {row[1:4] for row in stored[0]} <= {(f.crawl_id, f.path, f.content) for f in readable}
 
     targets = [row[3] for row in expected]
@@ -40,9 +47,9 @@ def test_real_folders_import_like_the_table_and_reruns_change_nothing(spark, awk
     assert not JOBS["build_catalogue"](spark, store.root.uri).isEmpty()
 
 
-def test_exported_files_are_plain_and_a_rerun_leaves_no_stale_one(spark, tmp_path):
+def test_exported_files_are_plain_and_a_rerun_leaves_no_stale_one(spark, tmp_path, mounted):
     def export(data):
-        rows = rows_of(JOBS["export_crawl_files"](spark, data, str(tmp_path / "out")))
+        rows = rows_of(JOBS["export_crawl_files"](spark, data, f"{mounted}/out"))
         store = job_store(spark, str(tmp_path / "out"), "export_crawl_files")
         root = Path(store.folder("crawls"))
         files = {str(f.relative_to(root)): f.read_bytes().decode() for f in root.glob("*/*")}
@@ -77,8 +84,10 @@ def test_exported_files_are_plain_and_a_rerun_leaves_no_stale_one(spark, tmp_pat
 
 
 def test_an_export_that_loses_a_record_is_not_committed(spark, awkward, tmp_path, monkeypatch):
-    write = exports.write_metadata
-    monkeypatch.setattr(exports, "write_metadata", lambda *arguments: write(*arguments) + 1)
+    def lossy(entries, root, name, write=exports.write_metadata):
+        write(entries.limit(entries.count() - 1), root, name)
+
+    monkeypatch.setattr(exports, "write_metadata", lossy)
     with pytest.raises(OSError, match="records instead of"):
         JOBS["export_crawl_files"](spark, awkward.folder, str(tmp_path))
     assert not job_store(spark, str(tmp_path), "export_crawl_files").outputs

@@ -47,8 +47,8 @@ def test_url_lists_are_written_per_crawl_and_replaced_by_a_rerun(run, awkward):
     assert run("collect_url_list", limits=WalkLimits(max_pages=1)).report["pages_walked"] == 18
     store = run("collect_url_list")
     links = expected_rows("collect_url_list", awkward)
-    lists = (folder / "all_urls.txt" for folder in Path(store.folder("url_lists")).iterdir())
-    written = {path.parent.name: path.read_text().splitlines() for path in lists}
+    lists = Path(store.folder("url_lists")).glob("*/")
+    written = {folder.name: text_lines(folder) for folder in lists}
     by_crawl = grouped(links, lambda link: f"crawl_id={link[0]}")
     assert written == {name: [link[4] for link in rows] for name, rows in by_crawl.items()}
     walked = len(expected_rows("crawl_walk", awkward))
@@ -81,10 +81,11 @@ def test_the_downloader_stores_pages_that_the_catalogue_job_reads(spark, run, aw
 
     stored = rows_of(store.read("page_files").select("crawl_id", "filename"))
     assert_same_rows(stored, {(row[0], row[6]) for row in good})
-    text = Path(store.folder("metadata_json"), "crawl_id=30/metadata.json").read_text()
-    assert "Неизвестно" in text
+    parts = sorted(Path(store.folder("metadata_json")).glob("crawl_id=30/*.json"))
+    texts = [part.read_text() for part in parts]
+    assert "Неизвестно" in "".join(texts)
     entries = sorted((row[2], row[6], row[3], row[7]) for row in good if row[0] == 30)
-    assert [tuple(entry.values()) for entry in json.loads(text)] == entries
+    assert [tuple(entry.values()) for text in texts for entry in json.loads(text)] == entries
 
     assert run("build_catalogue", store.root.uri).report["rows"] == len(good)
     with_cities = f"{store.root.uri},{awkward.folder}"
@@ -128,8 +129,10 @@ def test_tables_are_published_as_sorted_csv(spark, run, awkward, job, table, hea
     assert store.report["rows"] == len(expected)
     assert store.report["failed"] == store.read("errors").count() > 0
 
-    headings, *lines = csv_lines(store.folder(f"{table}_csv") + f"/crawl_id=40/{table}.csv")
-    assert len(store.read(table).inputFiles()) > 2 and ",".join(headings) == header
+    paths = sorted(Path(store.folder(f"{table}_csv")).glob("crawl_id=40/*.csv"))
+    lines = [line for path in paths for line in csv_lines(path)[1:]]
+    assert len(store.read(table).inputFiles()) > 2
+    assert {",".join(csv_lines(path)[0]) for path in paths} == {header}
     assert [int(line[0]) for line in lines] == sorted(int(line[0]) for line in lines)
     of_crawl = [row[1:] for row in expected if row[0] == 40]
     assert_same_rows(lines, [["" if v is None else as_text(v) for v in row] for row in of_crawl])
@@ -175,15 +178,15 @@ def test_hundreds_of_crawls_get_the_same_files_as_one(run, tmp_path):
     add_rows(data, "page_files", [c | {"file_id": c["crawl_id"], "content": b""} for c in crawls])
     add_rows(data, "cities", [])
     outputs = [
-        ("collect_url_list", "url_lists", "all_urls.txt", "1. https://a.example/firm/5\n"),
-        ("build_catalogue", "catalogue_csv", "catalogue.csv", "№,Название,Адрес,"),
-        ("build_contact_table", "contacts_csv", "contacts.csv", "№,Название,Адрес,"),
-        ("reparse_extra_fields", "extra_fields_csv", "extra_fields.csv", "№,Название,Email,"),
+        ("collect_url_list", "url_lists", ".txt", "1. https://a.example/firm/5\n"),
+        ("build_catalogue", "catalogue_csv", ".csv", "№,Название,Адрес,"),
+        ("build_contact_table", "contacts_csv", ".csv", "№,Название,Адрес,"),
+        ("reparse_extra_fields", "extra_fields_csv", ".csv", "№,Название,Email,"),
     ]
-    for job, output, name, start in outputs:
-        root = Path(run(job, data).folder(output))
-        files = {root / f"crawl_id={crawl['crawl_id']}/{name}" for crawl in crawls}
-        assert set(filter(Path.is_file, root.rglob("*"))) == files
+    for job, output, suffix, start in outputs:
+        files = list(Path(run(job, data).folder(output)).glob("*/*"))
+        expected = [(f"crawl_id={crawl['crawl_id']}", suffix) for crawl in crawls]
+        assert_same_rows([(file.parent.name, file.suffix) for file in files], expected)
         (text,) = {file.read_text(encoding="utf-8-sig") for file in files}
         assert text.startswith(start)
 
@@ -197,26 +200,28 @@ def test_a_reparse_takes_any_declared_fields(run):
         run("reparse_extra_fields", fields={"filename": element("a").text()})
 
 
-def test_any_text_survives_csv(spark, tmp_path):
-    pieces = ["a", ",", '"', "\\", "\n", "\r", " ", "#", "\0", "ё🍵", ""]
+@pytest.mark.parametrize("name", [None, "any.csv"])
+def test_any_text_survives_csv(spark, tmp_path, name):
+    pieces = ["a", ",", '"', "\\", "\n", "\r", " ", "#", "\0", "ё🍵", "\uffff", ""]
     texts = sorted({a + b + c for a in pieces for b in pieces for c in pieces} - {""})
     rows = [(n % 2, str(n), text, text) for n, text in enumerate([*texts, "x" * 100_000])]
     headers = {"id": "№", "name": "Название", "filename": "HTML файл"}
     table = frame(spark, rows, "crawl_id BIGINT, id STRING, name STRING, filename STRING")
-    exports.write_csv(table, headers, f"{tmp_path}/csv", "any.csv", position="bigint(id)")
-    assert_same_rows(rows_of(exports.read_csv(spark, headers, f"{tmp_path}/csv")), rows)
+    exports.write_csv(table, headers, f"{tmp_path}/csv", name=name)
+    reloaded = folders.read_csv(spark, headers, f"{tmp_path}/csv").drop("record_no")
+    assert_same_rows(rows_of(reloaded), rows)
 
-    lines = [line for path in tmp_path.glob("csv/*/any.csv") for line in csv_lines(path)[1:]]
+    lines = [line for path in tmp_path.glob("csv/*/*.csv") for line in csv_lines(path)[1:]]
     assert_same_rows(lines, [row[1:] for row in rows])
 
 
 def test_csv_needs_the_right_header_but_no_byte_order_mark(spark, tmp_path):
     (tmp_path / "crawl_id=3").mkdir()
     (tmp_path / "crawl_id=3/a.csv").write_text("№,Телефон\n1,+007\n", encoding="utf-8")
-    rows = exports.read_csv(spark, {"id": "№", "phone": "Телефон"}, str(tmp_path))
-    assert rows_of(rows) == [(3, "1", "+007")]
+    rows = folders.read_csv(spark, {"id": "№", "phone": "Телефон"}, str(tmp_path))
+    assert rows_of(rows) == [(3, "1", "+007", 1)]
     with pytest.raises(Exception, match="header does not conform"):
-        exports.read_csv(spark, {"id": "№", "name": "Название"}, str(tmp_path)).collect()
+        folders.read_csv(spark, {"id": "№", "name": "Название"}, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize("job", ["download_pages", "collect_and_download", "metadata_rebuild"])
