@@ -31,6 +31,17 @@ def filename_id(filename: Column | str, site: Site) -> Column:
     return first_group(filename, pattern).try_cast("bigint")
 
 
+def url_host(url: Column | str) -> Column:
+    """The URL's authority, lower-cased, with any user and port; null if it has none."""
+    return F.lower(first_group(url, rf"(?:{_SCHEME}|\A)//([^/?#]*)"))
+
+
+def url_route(url: Column | str) -> Column:
+    """The non-empty segments of the path that follows the URL's authority, as they are written."""
+    path = _part(url, rf"(?:{_SCHEME}|\A)//[^/?#]*+([^?#]*)")
+    return F.array_remove(F.split(path, "/"), "")
+
+
 def absolute_url(href: Column | str, page_url: Column | str) -> Column:
     """Resolve `href` against its page as RFC 3986 section 5.2 defines, changing nothing else.
 

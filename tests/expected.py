@@ -6,14 +6,14 @@ import duckdb
 
 import placemill
 from placemill.jobs import JOBS
-from tests.brute_force import crawling, handover, pages, places
+from tests.brute_force import crawling, discovery, handover, pages, places
 from tests.support import Tables
 
 _PACKAGE = Path(placemill.__file__).parent
 SQL_FILES = {path.stem: path for path in _PACKAGE.rglob("*.sql") if path.stem in JOBS}
 BRUTE_FORCE = {
     name: function
-    for module in (pages, crawling, places, handover)
+    for module in (pages, crawling, places, handover, discovery)
     for name, function in vars(module).items()
     if name in JOBS
 }
