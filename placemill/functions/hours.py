@@ -23,13 +23,17 @@ _MINUTES_PER_DAY = 24 * 60
 def hours_clauses(site: Site) -> Field:
     """The clauses of a page in order, which may span elements; null if none gives opening times."""
     day = rf"\b{any_word(site.weekday_words)}\b\.?"
-    days = rf"{day}(?:\s*+(?:,|{_DASH}|\p{{L}})\s*+{day}){{0,13}}+[\s:;—–-]*+{_FILLER}"
+    day_list = rf"{day}(?:\s*+(?:,|{_DASH}|\p{{L}})\s*+{day})*+"
+    days = rf"{day_list}[\s:;—–-]*+{_FILLER}"
     opening = rf"{_TIMES}(?:,?\s*+{_FILLER * 2}{_TIMES})*+|{any_word(site.always_open_words)}"
-    clause = F.lit(rf"(?iU)(?:{days})?(?:{opening})|{days}{any_word(site.closed_words)}")
+    clause = rf"(?:{days})?(?:{opening})|{days}{any_word(site.closed_words)}"
+    # A day list that starts no clause is stepped over whole, so that a long one is scanned once.
+    pattern = F.lit(f"(?iU)({clause})|{day_list}")
 
     def read(texts: Column) -> Column:
         text = F.array_join(texts, ";")
-        return F.when(text.rlike(f"(?iU){opening}"), F.regexp_extract_all(text, clause, 0))
+        clauses = F.array_remove(F.regexp_extract_all(text, pattern, 1), "")
+        return F.when(text.rlike(f"(?iU){opening}"), clauses)
 
     cues = ":", *site.weekday_words, *site.always_open_words, *site.closed_words
     return visible_text(mentions(*cues)).all_texts().then(read)
