@@ -11,6 +11,7 @@ from dataclasses import is_dataclass, replace
 from pathlib import Path
 from pkgutil import resolve_name
 
+from placemill.functions.css import SelectorError
 from placemill.jobs import JOBS
 from placemill.session import build_session
 from placemill.sources.store import job_store
@@ -40,12 +41,12 @@ def main(argv: Sequence[str] | None = None) -> int:
             else:
                 with job_store(spark, options.output, options.job).commit() as commit:
                     rows = commit.write(options.job, job(spark, options.input, **arguments))
-    except (InputError, NothingWritten) as problem:
+    except (InputError, NothingWritten, SelectorError) as problem:
         print(f"{options.job}: {problem}", file=sys.stderr)
         return 1
 
     store = job_store(spark, options.output, options.job)
-    summary = {"report": store.report, "outputs": {n: store.folder(n) for n in store.outputs}}
+    summary = {"report": store.report, "outputs": {n: store.folders(n) for n in store.outputs}}
     print(json.dumps(summary, ensure_ascii=False, indent=1))
     rows.show(_PREVIEW_ROWS, truncate=40)
     return 0

@@ -4,6 +4,7 @@ from placemill.models import bills, classifiers, segments
 from placemill.plans import (
     catalogue,
     competition,
+    discovery,
     downloads,
     end_to_end,
     fetching,
@@ -14,12 +15,16 @@ from placemill.plans import (
     markup_reports,
     metadata,
     node_store,
+    numbered_pages,
     page_fields,
+    page_store,
     place_graph,
     places,
     probes,
     quality,
+    refresh,
     searches,
+    selector_search,
     url_lists,
 )
 from placemill.streaming import fetches, result_pages, saved_pages
@@ -33,6 +38,8 @@ _ALL = (
     classifiers.page_kind_model,
     classifiers.category_model,
     competition.nearby_competitors,
+    discovery.pager_discovery,
+    discovery.link_pattern_discovery,
     downloads.collect_and_download,
     downloads.download_pages,
     downloads.download_summary,
@@ -71,6 +78,7 @@ _ALL = (
     metadata.metadata_rebuild,
     node_store.html_nodes,
     node_store.stored_node_search,
+    numbered_pages.fetch_numbered_pages,
     page_fields.title_name_address,
     page_fields.description_facts,
     page_fields.og_facts,
@@ -78,6 +86,7 @@ _ALL = (
     page_fields.body_address_schedule,
     page_fields.body_rating_price,
     page_fields.declared_fields_any_site,
+    page_store.bucket_saved_pages,
     place_graph.place_redirects,
     place_graph.place_networks,
     place_graph.link_discovery_depth,
@@ -101,6 +110,7 @@ _ALL = (
     quality.page_validation,
     quality.parser_agreement,
     quality.fact_conflicts,
+    refresh.catalogue_refresh,
     result_pages.stream_stall_alerts,
     result_pages.stream_new_places,
     saved_pages.stream_catalogue,
@@ -109,6 +119,7 @@ _ALL = (
     searches.listing_rank_moves,
     searches.search_overlap,
     segments.place_segments,
+    selector_search.css_selector_search,
     url_lists.url_list_load,
     url_lists.resume_download,
     url_lists.merged_url_list,
