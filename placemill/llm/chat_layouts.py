@@ -1,13 +1,12 @@
 """Turn chat records of many layouts into one list of (role, text) turns, in native Spark.
 
-A layout declares where its turns lie. Each record's nested field paths are listed, those that no
-layout mentions are set aside as metadata, and the hash of the rest selects the layout. So one pass
-converts a table in which every row may come from another dataset.
+A layout declares where its turns lie. Each record's nested field paths are listed and hashed as far
+as a layout requires them, and the first layout whose own fingerprint comes out is selected. So one
+pass converts a table in which every row may come from another dataset.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,16 +86,21 @@ LAYOUTS: Mapping[str, Layout] = {
     ],
     "instruction": [
         _SYSTEM,
-        Said("user", ["instruction", "input?"]),
+        Said("user", ["instruction", "input?", "context?"]),
         Said("assistant", ["output"]),
     ],
     "instruction_response": [
-        Said("user", ["instruction", "context?"]),
+        _SYSTEM,
+        Said("user", ["instruction", "input?", "context?"]),
         Said("assistant", ["response"]),
     ],
     "prompt_completion": [_SYSTEM, Said("user", ["prompt"]), Said("assistant", ["completion"])],
     "prompt_response": [_SYSTEM, Said("user", ["prompt"]), Said("assistant", ["response"])],
-    "question_answer": [Said("user", ["context?", "question"]), Said("assistant", ["answer"])],
+    "question_answer": [
+        _SYSTEM,
+        Said("user", ["context?", "question"]),
+        Said("assistant", ["answer"]),
+    ],
 }
 
 
@@ -105,31 +109,34 @@ def canonical_turns(
 ) -> DataFrame:
     """Add `field_paths`, `fingerprint`, `layout` and `turns` for JSON texts, variants or structs.
 
+    A layout fits if the record has the paths that it requires, whatever else the record has; if two
+    fit, the first wins. `fingerprint` is the hash of the record's paths that any layout mentions.
+
     A null role or text becomes empty. A record that is null, no valid JSON or of no known layout
-    stays, with null `layout` and `turns`; its `field_paths` show what to declare. If two layouts
-    fit, the first wins. Rows are converted one by one, so repeats stay and an empty table gives
-    none. New columns replace those of the same names.
+    stays, with null `layout` and `turns`; its `field_paths` show what to declare. Very long texts
+    stay whole, but a record beyond Spark's 128 MiB for a variant counts as no valid JSON. Rows are
+    converted one by one, so repeats stay and an empty table gives none. New columns replace those
+    of the same names.
     """
-    variants = {name: list(_path_sets(layout)) for name, layout in layouts.items()}
-    known = sorted({path for sets in variants.values() for paths in sets for path in paths})
+    declared = {name: {p for part in layouts[name] for p in part.paths()} for name in layouts}
+    known = sorted({path.rstrip("?") for paths in declared.values() for path in paths})
     depth = max(1 + path.count(".") + path.count("[") for path in known)
 
-    def select(fingerprint: Column) -> Column:
-        hashes = {name: [_hash(F.lit(p)) for p in sets] for name, sets in variants.items()}
-        return F.coalesce(*(F.when(fingerprint.isin(*hashes[name]), name) for name in layouts))
+    def fits(name: str, paths: Column) -> Column:
+        required = F.lit(sorted(path for path in declared[name] if not path.endswith("?")))
+        return _hash(F.array_intersect(paths, required)) == _hash(required)
 
     def convert(record: Column, paths: Column) -> Column:
-        def describe(fingerprint: Column) -> Column:
-            layout = select(fingerprint)
+        def describe(layout: Column) -> Column:
             mapped = (F.when(layout == name, _turns(layouts[name], record)) for name in layouts)
             return F.struct(
                 paths.alias("field_paths"),
-                fingerprint.alias("fingerprint"),
+                _hash(F.array_intersect(paths, F.lit(known))).alias("fingerprint"),
                 layout.alias("layout"),
                 F.coalesce(*mapped).alias("turns"),
             )
 
-        return bind(_hash(F.array_intersect(paths, F.lit(known))), describe)
+        return bind(F.coalesce(*(F.when(fits(name, paths), name) for name in layouts)), describe)
 
     def read(record: Column) -> Column:
         paths = F.sort_array(F.array_compact(_leaf_paths(record, F.lit(None), depth)))
@@ -172,15 +179,6 @@ def _hash(sorted_paths: Column) -> Column:
     return F.xxhash64(F.array_join(sorted_paths, ","))
 
 
-def _path_sets(layout: Layout) -> Iterator[list[str]]:
-    """Every set of paths that a record of the layout can have."""
-    paths = {path for part in layout for path in part.paths()}
-    required = {path for path in paths if not path.endswith("?")}
-    optional = sorted(path.rstrip("?") for path in paths - required)
-    for count in range(len(optional) + 1):
-        yield from (sorted(required.union(chosen)) for chosen in combinations(optional, count))
-
-
 def _leaf_paths(value: Column, path: Column, depth: int) -> Column:
     """The distinct paths below a variant, written as `a.b[].c`, down to `depth` steps."""
     leaf = F.array(path.cast("string"))

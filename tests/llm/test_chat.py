@@ -20,7 +20,8 @@ HEADERS = Template("<|start_header_id|>", "<|end_header_id|>\n\n", "<|eot_id|>")
 
 def converted(spark, records, **options):
     rows = [(r if r is None or isinstance(r, str) else json.dumps(r), 0) for r in records]
-    return canonical_turns(spark.createDataFrame(rows, "record STRING, turns INT"), **options)
+    clashing = spark.createDataFrame(rows, "record STRING, turns INT").selectExpr("*", "1 layout")
+    return canonical_turns(clashing, **options)
 
 
 def test_each_layout_is_recognised_by_its_paths(spark):
@@ -42,6 +43,17 @@ def test_each_layout_is_recognised_by_its_paths(spark):
             "question_answer",
             [("user", "C\n\nQ"), ("assistant", "42")],
         ),
+        ({"prompt": "P", "messages": messages}, "messages", EXCHANGE),
+        (
+            {"system": "S", "question": "Q", "answer": "A"},
+            "question_answer",
+            [("system", "S"), *EXCHANGE],
+        ),
+        (
+            {"instruction": "Q", "context": "C", "output": "A" * 17_000_000},
+            "instruction",
+            [("user", "Q\n\nC"), ("assistant", "A" * 17_000_000)],
+        ),
     ]
     strays = [None, "", "{cut", "null", "[1]", {}, {"messages": []}, {"prompt": {"completion": 1}}]
     cases += [(record, None, None) for record in strays]
