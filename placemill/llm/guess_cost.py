@@ -4,13 +4,16 @@ The model is that of Wheeler, "zxcvbn: Low-Budget Password Strength Estimation"
 charge per segment, which makes the search one linear pass.
 """
 
+import json
+import os
 import re
 import string
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, pairwise, product
 from math import inf, log2
+from pathlib import Path
 from typing import NamedTuple
 
 from placemill.session import ship_with_tasks
@@ -26,9 +29,15 @@ COMMON_WORDS = """
     golden black green blue red star moon tiger eagle horse dog cat apple banana cheese cookie
     coffee pepper ginger michael jennifer jordan thomas robert daniel andrew jessica charlie anna
     maria john david london paris berlin madrid bonjour soleil motdepasse passwort hallo geheim
-    hola clave amor change correct battery staple token key api private public my the new old one
+    hola clave amor change correct battery staple token key api private public
 """.split()
 
+# Words that join those into a password, but are none by themselves.
+_JOINING_WORDS = "my", "the", "new", "old", "one"
+
+# A byte-pair vocabulary of lower-case words, and the mark of its entries that end a word.
+_VOCABULARY_FILE, _WORD_END = "word_bpe_49k.json", "</w>"
+
 # The rows of a US keyboard, plain and shifted. Each row starts half a key right of the one above.
 _KEYBOARD = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _SHIFTED = ("!@#$%^&*()_+", "QWERTYUIOP{}", 'ASDFGHJKL:"', "ZXCVBNM<>?")
@@ -51,7 +60,6 @@ _DATES = [(re.compile(f"(?=({_YEAR}))"), log2(200))] + [
     for year in (_YEAR, r"\d\d")
     for parts in ((_DAY, _MONTH, year), (_MONTH, _DAY, year), (year, _MONTH, _DAY))
 ]
-_REPEAT = re.compile(r"(.)\1{2,}+|(.{2,16}?)\2++", re.DOTALL)
 
 _SEGMENT_BITS = 2.0
 _SHORTEST_WALK = 3
@@ -64,18 +72,42 @@ class Segment(NamedTuple):
     bits: float
 
 
-class Guesser:
-    """An attacker who tries `words` in order, then dates, repeats, walks and finally everything."""
+def read_vocabulary(folder: str | None = None) -> list[str]:
+    """Some 30,000 ordinary words and names, commonest first, from a public tokenizer's vocabulary.
 
-    def __init__(self, words: Iterable[str] = COMMON_WORDS) -> None:
-        plain = dict.fromkeys(word.translate(_PLAIN_LETTERS) for word in words if word)
-        self._ranks: Mapping[str, int] = {word: rank for rank, word in enumerate(plain, 1)}
-        self._lengths = sorted(set(map(len, plain)))
+    `folder` defaults to the environment's TOKENIZER_DIR. Without either there are no words.
+    """
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        return []
+    ranks = json.loads(Path(folder, _VOCABULARY_FILE).read_text("utf-8"))["model"]["vocab"]
+    entries = (re.fullmatch(f"([a-z]{{3,}}){_WORD_END}", e) for e in sorted(ranks, key=ranks.get))
+    return [entry[1] for entry in entries if entry]
 
-    def cheapest(self, value: str) -> tuple[float, list[str]]:
+
+class Guesser:
+    """An attacker who tries words, dates, repeats, walks and finally everything.
+
+    The ranked `words` are typical of passwords and make segments of the pattern 'word'. The ranked
+    `vocabulary` of ordinary language comes after them, as the pattern 'dictionary'.
+    """
+
+    def __init__(self, words: Iterable[str] = COMMON_WORDS, vocabulary: Iterable[str] = ()) -> None:
+        self._ranks: dict[str, int] = {}
+        self._learn(words)
+        self._typical = len(self._ranks)
+        self._learn(chain(_JOINING_WORDS, vocabulary))
+        self._lengths: dict[str, set[int]] = defaultdict(set)
+        for word in self._ranks:
+            self._lengths[word[:2]].add(len(word))
+
+    def segments(self, value: str, units: dict[str, float]) -> Iterator[Segment]:
+        """The parts of `value` that follow a pattern. `units` keeps the costs of repeated parts."""
+        return chain(self._words(value), _dates(value), self._repeats(value, units), _walks(value))
+
+    def cheapest(self, value: str, units: dict | None = None) -> tuple[float, list[str]]:
         """The least cost of `value` in bits, and the patterns of its segments in order."""
         ending_at = defaultdict(list)
-        for found in chain(self._words(value), _dates(value), self._repeats(value), _walks(value)):
+        for found in self.segments(value, {} if units is None else units):
             ending_at[found.end].append(found)
 
         # `forced` is the cheapest way here that ends inside a brute-force span, which may go on.
@@ -100,19 +132,59 @@ class Guesser:
             position = last_starts[position]
         return costs[-1], patterns[::-1]
 
+    def _learn(self, words: Iterable[str]) -> None:
+        for word in words:
+            self._ranks.setdefault(word.translate(_PLAIN_LETTERS), len(self._ranks) + 1)
+
     def _words(self, value: str) -> Iterator[Segment]:
         plain = value.translate(_PLAIN_LETTERS)
-        for length in self._lengths:
-            for start in range(len(value) - length + 1):
-                if rank := self._ranks.get(word := plain[start : start + length]):
-                    altered = sum(a != b for a, b in zip(word, value[start : start + length]))
-                    yield Segment(start, start + length, "word", log2(rank + 1) + altered)
-
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for match in _REPEAT.finditer(value):
-            unit = match[1] or match[2]
-            bits = self.cheapest(unit)[0] - _SEGMENT_BITS + log2(len(match[0]) / len(unit))
-            yield Segment(*match.span(), "repeat", bits)
+        for start in range(len(value)):
+            for end in (start + n for n in self._lengths.get(plain[start : start + 2], ())):
+                if end <= len(value) and (rank := self._ranks.get(word := plain[start:end])):
+                    altered = sum(a != b for a, b in zip(word, value[start:end]))
+                    pattern = "word" if rank <= self._typical else "dictionary"
+                    yield Segment(start, end, pattern, log2(rank + 1) + altered)
+
+    def _repeats(self, value: str, units: dict[str, float]) -> Iterator[Segment]:
+        for first, last, period in periodic_runs(value):
+            times = (last - first) // period
+            for start in {first, last - times * period} if times * period > 2 else ():
+                if (unit := value[start : start + period]) not in units:
+                    units[unit] = self.cheapest(unit, units)[0] - _SEGMENT_BITS
+                yield Segment(start, start + times * period, "repeat", units[unit] + log2(times))
+
+
+def periodic_runs(value: str) -> Iterator[tuple[int, int, int]]:
+    """(start, end, least period) of every longest stretch that holds a unit at least twice.
+
+    A stretch of period p covers two multiples of p, so O(n log n) places are tried in all.
+    """
+    size, backwards, seen = len(value), value[::-1], set()
+    run_at = [(0, 0, 1)] * size
+    for period in range(1, size // 2 + 1):
+        at = 0
+        while at + period < size:
+            if value[at] == value[at + period]:
+                _, end, shorter = run_at[at]
+                if period % shorter or at + period >= end:
+                    start = at - _agreement(backwards, size - at - period, size - at)
+                    end = at + period + _agreement(value, at, at + period)
+                    if end - start >= 2 * period and (start, end) not in seen:
+                        seen.add((start, end))
+                        run_at[start:end] = [(start, end, period)] * (end - start)
+                        yield start, end, period
+                at = (end // period - 1) * period
+            at += period
+
+
+def _agreement(text: str, one: int, later: int) -> int:
+    """For how many characters a text reads the same from two places."""
+    length, step = 0, 1
+    while step:
+        piece = text[later + length : later + length + step]
+        agrees = len(piece) == step and text.startswith(piece, one + length)
+        length, step = (length + step, step * 2) if agrees else (length, step // 2)
+    return length
 
 
 def _character_bits(character: str) -> float:

@@ -3,20 +3,21 @@
 The base kinds go by shape alone: `assign` is a long value assigned to a credential's name, `access`
 a cloud access key and `hex` a long hexadecimal run. Any other value in a credential's context is
 segmented by `guess_cost`. It is `strong` if it is expensive to guess, and `weak` if it is given as
-a password and built like one. A plain word, as in "password: required", is prose.
+a password. In quotes, right after '=' or in a URL, any value of any length is given as one; in a
+sentence, as in "password: required", ordinary words are prose.
 
-Each text is scanned where it is read, in linear time, without a shuffle.
+Each text is scanned where it is read, in nearly linear time, without a shuffle.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemill.llm.guess_cost import COMMON_WORDS, Guesser
+from placemill.llm.guess_cost import Guesser, read_vocabulary
 from placemill.llm.rows import per_row, with_fields
 from placemill.session import ship_with_tasks
 
@@ -54,11 +55,10 @@ _CONTEXTS = (
 # Variables, calls, paths, masks and sample values, which stand where a credential would.
 _PLACEHOLDER = re.compile(
     r"[<{\[%]|\$[{(]|\$(?-i:[A-Z_]+)$|[\w.]++[(\[]|[~.]{0,2}/[a-z]+/|https?:|[*x.#_-]++$"
-    r"|your[_-]|example|placeholder",
+    r"|your[_-]|example|placeholder|(?:null|nil|none|true|false|undefined|\W{1,3})$",
     _ANY_CASE,
 )
-_PROSE = re.compile(r"[^\W\d_]++(?:[ _.-][^\W\d_]++)*+[!?:]?")
-_SHORTEST_VALUE = 6
+_PROSE = re.compile(r"[^\W\d_]++(?:[ _.-][^\W\d_]++)*+[!?:]?|[0-9]{1,3}")
 
 _SECRETS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, bits: DOUBLE, shape: STRING>>"
 
@@ -72,29 +72,30 @@ class Secret(NamedTuple):
 
 
 def find_secrets(
-    docs: DataFrame, words: Iterable[str] = COMMON_WORDS, strong_bits: float = STRONG_BITS
+    docs: DataFrame, guesser: Guesser | None = None, strong_bits: float = STRONG_BITS
 ) -> DataFrame:
     """Add `secrets`, a list of (kind, start, end, bits, shape) for each row's whole `text`.
 
     A span covers the secret value without its name, in code points with the end excluded. Spans
     are ordered by start and then as in `KINDS`, and those of different kinds may overlap. `bits` is
-    the cost of guessing the value given the ranked `words`, and `shape` names its segments.
+    what the value costs the `guesser`, who by default knows `read_vocabulary`, and `shape` names
+    its segments.
 
     A null or empty text has none. Rows are scanned one by one, so repeats stay and an empty table
     gives no rows. An input column `secrets` is replaced.
     """
-    scan = per_row(partial(scan_text, Guesser(words), strong_bits), _SECRETS)
+    scan = per_row(partial(scan_text, guesser or _well_read(), strong_bits), _SECRETS)
     return with_fields(docs, F.struct(scan("text").alias("secrets")))
 
 
 def redact_secrets(
     docs: DataFrame,
     mask: str = "[SECRET]",
-    words: Iterable[str] = COMMON_WORDS,
+    guesser: Guesser | None = None,
     strong_bits: float = STRONG_BITS,
 ) -> DataFrame:
     """Replace each stretch of `text` that `find_secrets` marks by `mask`. All else is unchanged."""
-    guesser = Guesser(words)
+    guesser = guesser or _well_read()
 
     def redact(text: str | None) -> str | None:
         pieces, done = [], 0
@@ -119,16 +120,21 @@ def scan_text(guesser: Guesser, strong_bits: float, text: str | None) -> list[Se
         secrets.append(Secret(kind, *span, bits, "+".join(patterns)))
     for span, is_password in _context_spans(text):
         value = text[slice(*span)]
-        if span in known or len(value) < _SHORTEST_VALUE or _PLACEHOLDER.match(value):
+        if span in known or _PLACEHOLDER.match(value):
             continue
         known.add(span)
         bits, patterns = guesser.cheapest(value)
-        if not _is_prose(value, patterns) and (is_password or bits >= strong_bits):
+        is_literal = is_password and (text[span[0] - 1] in "\"'=" or text.startswith("@", span[1]))
+        if (is_literal or not _is_prose(value, patterns)) and (is_password or bits >= strong_bits):
             kind = "strong" if bits >= strong_bits else "weak"
             secrets.append(Secret(kind, *span, bits, "+".join(patterns)))
     return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 
+def _well_read() -> Guesser:
+    return Guesser(vocabulary=read_vocabulary())
+
+
 def _base_spans(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
     for kind, pattern, shortest in _BASE_PATTERNS:
         for match in pattern.finditer(text):
@@ -145,6 +151,7 @@ def _context_spans(text: str) -> Iterator[tuple[tuple[int, int], bool]]:
 
 
 def _is_prose(value: str, patterns: list[str]) -> bool:
-    """Ordinary words: only letters, cased as in a sentence, and no password pattern throughout."""
+    """Plainly cased words or a small number, unless typical of passwords throughout."""
     is_cased_plainly = value[1:] == value[1:].lower() or value.isupper() or value.istitle()
-    return "brute_force" in patterns and is_cased_plainly and bool(_PROSE.fullmatch(value))
+    is_ordinary = "brute_force" in patterns or "dictionary" in patterns
+    return is_ordinary and is_cased_plainly and bool(_PROSE.fullmatch(value))

@@ -4,11 +4,13 @@ import hashlib
 import random
 import re
 import time
+from itertools import pairwise, product
+from math import log2
 
 import pytest
 
 from placemill.llm import queries
-from placemill.llm.guess_cost import Guesser
+from placemill.llm.guess_cost import Guesser, periodic_runs, read_vocabulary
 from placemill.llm.secret_scan import (
     BASE_KINDS,
     STRONG_BITS,
@@ -18,7 +20,7 @@ from placemill.llm.secret_scan import (
 )
 from tests.llm.support import DOCUMENTS, by_id, plan_of, prose, stored
 
-GUESSER = Guesser()
+GUESSER = Guesser(vocabulary=read_vocabulary())
 ASSIGN = (
     "(?ai)(password|passwd|secret|token|api_?key)"
     r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -49,6 +51,7 @@ def found_in(text):
         ("anna24.12.1987", ["word", "date"]),
         ("zzzzzzzz", ["repeat"]),
         ("k9#Lk9#Lk9#L", ["repeat"]),
+        ("x8Kf2Vq9Zr#Lm3$Tb" * 4, ["repeat"]),
         ("1qazxsw2", ["keyboard"]),
         ("dragonqwertyuiop", ["word", "keyboard"]),
         ("abcdefghij", ["sequence"]),
@@ -70,6 +73,44 @@ def test_no_split_of_a_value_is_cheaper_than_the_whole():
     assert Guesser(["Zorblatt"]).cheapest("zorblatt")[0] < 5 < GUESSER.cheapest("zorblatt")[0]
 
 
+def test_the_cost_equals_a_search_of_all_segmentations():
+    def forced(part):
+        return sum(log2(10 if c.isdigit() else 26 if c.islower() else 52) for c in part)
+
+    choices = random.Random(0)
+    for _ in range(60):
+        value = "".join(choices.choices(["dog", "C4t", "1999", "qwe", "ab", "a", "#"], k=5))[:10]
+        segments, costs = list(GUESSER.segments(value, {})), []
+        for cuts in product([False, True], repeat=len(value) - 1):
+            borders = [0, *(at for at, is_cut in enumerate(cuts, 1) if is_cut), len(value)]
+            ways = (
+                [forced(value[slice(*span)]), *(s.bits for s in segments if s[:2] == span)]
+                for span in pairwise(borders)
+            )
+            costs.append(sum(2 + min(bits) for bits in ways))
+        assert GUESSER.cheapest(value)[0] == pytest.approx(min(costs))
+
+
+def test_repeats_of_every_period_are_found():
+    choices = random.Random(0)
+    for _ in range(300):
+        value = "".join(choices.choices(["a", "b", "ab", "aab"], k=7)) * choices.randint(1, 3)
+        expected = {}
+        for period in range(len(value) // 2, 0, -1):
+            same = "".join(str(int(a == b)) for a, b in zip(value, value[period:]))
+            stretches = re.finditer(f"1{{{period},}}", same)
+            expected |= {(found.start(), found.end() + period): period for found in stretches}
+        assert sorted(periodic_runs(value)) == sorted((*span, n) for span, n in expected.items())
+
+
+def test_a_tokenizer_s_vocabulary_makes_ordinary_words_cheap(tmp_path):
+    ranks = '{"li": 0, "starwars</w>": 2, "liverpool</w>": 1, "a</w>": 3}'
+    (tmp_path / "word_bpe_49k.json").write_text(f'{{"model": {{"vocab": {ranks}}}}}')
+    vocabulary = read_vocabulary(str(tmp_path))
+    assert vocabulary == ["liverpool", "starwars"]
+    assert Guesser(vocabulary=vocabulary).cheapest("St4rwars1999")[1] == ["dictionary", "date"]
+
+
 def test_base_spans_equal_the_plain_patterns_on_random_texts():
     pieces = "password ToKeN api_key apikey ſecret toKen = : \" ' AKIA /+. 😀".split()
     choices = random.Random(0)
@@ -83,6 +124,11 @@ def test_base_spans_equal_the_plain_patterns_on_random_texts():
     "text, expected",
     [
         ("My password is Summer2019.", [("weak", "Summer2019")]),
+        ("password=admin pwd=x1 password: root", [("weak", v) for v in ("admin", "x1", "root")]),
+        ('password = "starwars"', [("weak", "starwars")]),
+        ("'password': 'liverpool'", [("weak", "liverpool")]),
+        ('password = "xkqzrvbtmw"', [("strong", "xkqzrvbtmw")]),
+        ("The password is the key. A password is 8 letters. f(password=None) password == a", []),
         ("pwd: qwerty", [("weak", "qwerty")]),
         ("passphrase = 'x8#Kf2 Vq9!Zr'", [("strong", "x8#Kf2 Vq9!Zr")]),
         ("db://app:dragon123@host/db", [("weak", "dragon123")]),
