@@ -3,15 +3,17 @@
 A page alone can mislead: its comments or a long notice may outweigh a short article. But a host
 fills one template many times. So every page first votes for the generalised tag-class path of its
 best container, and Spark counts the votes per host. The same count shows which paths repeat a few
-texts around different articles, or hold comments. Each page is then read again with its host's
+texts around different articles, or hold comments. Each page is then judged again with its host's
 winning paths, and without those. It is given only the rules for paths that it has, so a host may
 have any number of them. Pages with the same paths have one layout, and share its row of rules.
+
+The HTML is parsed once, where it is read. Only a compressed outline of its boxes and text goes on.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemill.llm.page_layout import Page, paths_of
+from placemill.llm.page_layout import Outline, Page
 from placemill.llm.rows import per_row, settle, spare_name, with_fields
 from placemill.operators.joins import lookup
 from placemill.session import ship_with_tasks
@@ -30,7 +32,7 @@ _ARTICLES_PER_WORDING = 3
 
 
 def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) -> DataFrame:
-    """Add the main `text` of each (url, html), its `n_chars`, `container` and `by_consensus`.
+    """Replace the `html` beside each url by its main `text`, n_chars, container and by_consensus.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out.
     References are decoded, white space within a block becomes one space, and blocks are joined by
@@ -38,20 +40,22 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     may come from an earlier crawl; by default these pages vote.
 
     A page without a host, or without any of its host's winning paths, goes by its own best
-    container. Null or empty html, or nothing but furniture, gives an empty text. Every row stays,
-    repeats included, and an empty table gives none. New columns replace those of the same names.
+    container; of equally good ones the first in the page wins, also among paths with equal votes.
+    Null or empty html, or nothing but furniture, gives an empty text, and very long pages are read
+    whole. Every row stays, repeats included, and an empty table gives none. New columns replace
+    those of the same names.
     """
-    if host_paths is None:
-        read = settle(_first_reading(pages))
-        host_paths = _count_votes(read)
-    else:
-        read = _hosted(pages).select("host", _paths().alias("paths"))
-    host, layout, rules = spare_name(), spare_name(), spare_name()
+    host, layout, parsed, rules = (spare_name() for _ in range(4))
+    reading = per_row(_read, f"outline BINARY, paths {_PATHS}, ballot {_BALLOT}")("html")
+    outlined = settle(pages.withColumns({host: _host(), parsed: reading}).drop("html"))
+    read = outlined.select(F.col(host).alias("host"), f"{parsed}.*").where("host != ''")
+    host_paths = _count_votes(read) if host_paths is None else host_paths
     # Staged, so that Spark broadcasts the layouts only if they are few, and else splits hot ones.
     by_layout = settle(_rules_by_layout(read, host_paths).toDF(host, layout, rules))
-    keyed = pages.withColumns({host: _host(), layout: F.xxhash64(_paths())})
+    keyed = outlined.withColumn(layout, F.xxhash64(f"{parsed}.paths"))
     advised = keyed.join(by_layout, [host, layout], "left").drop(host, layout)
-    return with_fields(advised, per_row(_read_again, _MAIN_TEXT)("html", rules)).drop(rules)
+    main_text = per_row(_extract, _MAIN_TEXT)(f"{parsed}.outline", rules)
+    return with_fields(advised, main_text).drop(parsed, rules)
 
 
 def vote_on_paths(pages: DataFrame) -> DataFrame:
@@ -61,13 +65,9 @@ def vote_on_paths(pages: DataFrame) -> DataFrame:
     holds recurring texts or comments. Votes are added up before the shuffle, so a host may be of
     any size.
     """
-    return _count_votes(_first_reading(pages))
-
-
-def _first_reading(pages: DataFrame) -> DataFrame:
-    """(host, paths, ballot) of each page that has a host."""
-    reading = per_row(_read_first, f"paths {_PATHS}, ballot {_BALLOT}")("html")
-    return with_fields(_hosted(pages), reading).drop("html")
+    ballot = per_row(lambda html: _ballot(Page(Outline.read(html))), _BALLOT)("html")
+    hosted = pages.select(_host().alias("host"), "html").where("host != ''")
+    return _count_votes(hosted.withColumn("ballot", ballot))
 
 
 def _count_votes(read: DataFrame) -> DataFrame:
@@ -96,21 +96,13 @@ def _rules_by_layout(read: DataFrame, host_paths: DataFrame) -> DataFrame:
     return ruled.groupBy("host", "layout").agg(F.struct(winners, template).alias("rules"))
 
 
-def _hosted(pages: DataFrame) -> DataFrame:
-    return pages.select(_host().alias("host"), "html").where("host != ''")
-
-
 def _host() -> Column:
     return F.regexp_extract(F.lower("url"), _HOST, 1)
 
 
-def _paths() -> Column:
-    return per_row(paths_of, _PATHS)("html")
-
-
-def _read_first(html: str | None) -> tuple[list[int], list[tuple]]:
-    page = Page(html)
-    return page.paths, _ballot(page)
+def _read(html: str | None) -> tuple[bytes, list[int], list[tuple]]:
+    outline = Outline.read(html)
+    return outline.pack(), outline.paths(), _ballot(Page(outline))
 
 
 def _ballot(page: Page) -> list[tuple[int, int | None, int | None, str | None]]:
@@ -124,8 +116,8 @@ def _ballot(page: Page) -> list[tuple[int, int | None, int | None, str | None]]:
     return seen + [(path, None, None, None) for path in page.thread_paths()]
 
 
-def _read_again(html: str | None, rules: dict | None) -> tuple[str, int, str | None, bool]:
-    page = Page(html, set(rules["template"]) if rules else ())
+def _extract(outline: bytes, rules: dict | None) -> tuple[str, int, str | None, bool]:
+    page = Page(Outline.unpack(outline), set(rules["template"]) if rules else ())
     votes = {winner["path"]: winner["votes"] for winner in rules["winners"]} if rules else {}
     candidates = page.candidates()
     backed = [box for box in candidates if box.path in votes]

@@ -1,15 +1,19 @@
 """One page as a tree of containers over its text blocks, with a score for each container.
 
-This is the per-page step of `main_text`. It tolerates broken markup and takes linear time.
+This is the per-page step of `main_text`. It tolerates broken markup and takes linear time. Around
+the article, any hint marks a box as furniture. Inside it, text stays unless the evidence is strong.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from operator import attrgetter, ne
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -26,6 +30,8 @@ _FURNITURE = {"header", "footer", "nav", "aside", "form", "menu", "dialog", "sea
 _BLOCKS = _PROSE | _CONTAINERS | _FURNITURE
 _BLOCKS |= {"ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "tr", "th", "figure"}
 _BLOCKS |= {"figcaption", "details", "summary", "address", "fieldset", "hgroup"}
+_PANELS = {"div", "section", "article", "main"}
+_LISTS = {"ul", "ol", "dl", "table"}
 _WIDGETS = {"button", "select", "label", "svg", "object", "video", "audio", "canvas", "template"}
 _VOID = {"area", "base", "col", "embed", "img", "input", "link", "meta", "source", "track", "wbr"}
 _RAW_TEXT = "script", "style", "title", "textarea", "noscript", "iframe"
@@ -38,18 +44,33 @@ _ENDS_OPEN |= {"td": {"td", "th"}, "th": {"td", "th"}}
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 _HEADER_WORDS = {"header", "head"}
 _COMMENT_WORDS = {"comment", "comments", "reply", "replies", "respond", "responses", "disqus"}
-_FURNITURE_WORDS = _COMMENT_WORDS | set(
+_ADVERT_WORDS = set(
+    "ad ads advert adverts advertisement adsbygoogle dfp sponsor sponsored promo".split()
+)
+# These mean furniture in any name.
+_SURE_WORDS = {*_ADVERT_WORDS, "comment", "comments", "disqus", "newsletter", "sidebar", "footer"}
+_SURE_WORDS |= {"nav", "navbar", "breadcrumb", "breadcrumbs", "pagination", "subscribe", "signup"}
+# The others may also name a topic, as in `side-effects` or `cookie-dough`.
+_FURNITURE_WORDS = _SURE_WORDS | _COMMENT_WORDS
+_FURNITURE_WORDS |= set(
     """
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead skip
-    footer foot contentinfo copyright legal sidebar side aside rail widget complementary
-    related recommended popular trending teaser share sharing social tags byline
-    cookie cookies consent gdpr notice alert popup modal overlay dialog banner
-    ad ads advert adverts advertisement advertising adsbygoogle dfp sponsor sponsored promo
-    newsletter subscribe signup login search
+    navigation menu pager toolbar topbar masthead skip foot contentinfo copyright legal
+    side aside rail widget complementary related recommended popular trending teaser
+    share sharing social tags byline cookie cookies consent gdpr notice alert popup modal overlay
+    dialog banner advertising login search
     """.split()
 )
-# Words that go with those in a label such as "Share this post".
+# Only these take words out of a line.
+_INLINE_WORDS = _ADVERT_WORDS | {"share", "sharing", "skip"}
+# Words that go with furniture in a label such as "Share this post", or a name like `share-bar`.
 _LABEL_WORDS = _CONTENT_WORDS | {"this", "our", "to", "now", "posts", "articles", "links", "recent"}
+_LABEL_WORDS |= set(
+    """
+    area bar block box btn button buttons card col column container icons inline inner item items
+    link list media module panel section site slot stories text tools unit wrap wrapper
+    top bottom left right js
+    """.split()
+)
 # Classes such as `has-sidebar` and `tag-social` describe the page, not the element.
 _DESCRIPTIVE = "has-", "with-", "no-", "tag-", "category-"
 
@@ -60,6 +81,13 @@ _CAPTION = re.compile(
     r"|(?:related|more) (?:articles|links|posts|stories)|you (?:may|might) also like)[\s\d():]*",
     re.IGNORECASE,
 )
+# The headings under which an article lists links of its own.
+_SOURCES = re.compile(
+    r"(?:sources?|references|bibliography|(?:foot)?notes|further reading|quellen|fuentes):?",
+    re.IGNORECASE,
+)
+# The short line of a question or of a quotation's author, which signs no comment.
+_NO_SIGNATURE = re.compile(r"\?$|^[—–-]|^Q[:.]")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -71,6 +99,7 @@ _SELF_CLOSING = re.compile(r"""(?:^|["'\s])/$""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_COUNT = re.compile(r"\b[0-9]{1,3}(?=\W*$)")
 _SERIAL = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -86,16 +115,23 @@ class Box:
     tag: str
     step: str
     first: int
-    words: Collection[str] = ()
+    names: Collection[Collection[str]] = ()
     id_words: Collection[str] = ()
     hidden: bool = False
     inline: bool = False
     end: int = 0
     path: int = 0
+    links: int = 0
     children: list[Box] = field(default_factory=list)
+    paragraphs: list[int] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
-    links: int = 0
+    prose_chars: int = 0
+    holds_table: bool = False
+    in_table: bool = False
+    in_article: bool = False
+    amid_prose: bool = False
+    cited: bool = False
     holds_title: bool = False
     holds_main: bool = False
     holds_content: bool = False
@@ -103,9 +139,18 @@ class Box:
     dropped: bool = False
     score: float = 0.0
 
+    @property
+    def words(self) -> set[str]:
+        return set().union(*self.names)
+
     @property
     def named_as_content(self) -> bool:
-        return self.tag in _CONTENT_WORDS or not _CONTENT_WORDS.isdisjoint(self.words)
+        return self.tag in _CONTENT_WORDS or not all(map(_CONTENT_WORDS.isdisjoint, self.names))
+
+    def is_called(self, telling: set[str]) -> bool:
+        """Whether one whole name consists of `telling` words and words that only go with them."""
+        said = (set(name) - _LABEL_WORDS for name in self.names)
+        return any(words and words <= telling for words in said)
 
     def lineage(self) -> Iterator[Box]:
         box = self
@@ -117,19 +162,54 @@ class Box:
         return ">".join(reversed([box.step for box in self.lineage()]))
 
 
+# The fields of a box that the reader sets, in their order.
+_AS_READ = attrgetter(*"tag step first names id_words hidden inline end path links".split())
+
+
 class Block(NamedTuple):
     box: Box
     text: str
     link_chars: int
 
 
-class Page:
-    """A parsed page. Boxes on the `template` paths are dropped like any other furniture."""
+class Outline(NamedTuple):
+    """A page's boxes and blocks as they were read, before any is judged."""
+
+    boxes: list[Box]
+    blocks: list[Block]
 
-    def __init__(self, html: str | None, template: Collection[int] = ()) -> None:
+    @classmethod
+    def read(cls, html: str | None) -> Outline:
         reader = _Reader()
         reader.read(html or "")
-        self.boxes, self.blocks, self.paths = reader.boxes, reader.blocks, reader.paths()
+        return cls(reader.boxes, reader.blocks)
+
+    def paths(self) -> list[int]:
+        return sorted({box.path for box in self.boxes})
+
+    def pack(self) -> bytes:
+        numbers = {box: number for number, box in enumerate(self.boxes)}
+        boxes = [(numbers.get(box.parent), *_AS_READ(box)) for box in self.boxes]
+        blocks = [(numbers[box], *rest) for box, *rest in self.blocks]
+        text = json.dumps([boxes, blocks], ensure_ascii=False, default=sorted)
+        return zlib.compress(text.encode(), 1)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Outline:
+        listed_boxes, listed_blocks = json.loads(zlib.decompress(packed))
+        boxes: list[Box] = []
+        for parent, *as_read in listed_boxes:
+            boxes.append(box := Box(boxes[parent] if boxes else None, *as_read))
+            if box.parent:
+                box.parent.children.append(box)
+        return cls(boxes, [Block(boxes[number], *rest) for number, *rest in listed_blocks])
+
+
+class Page:
+    """Judges the boxes of an outline. Those on the `template` paths are dropped as furniture."""
+
+    def __init__(self, outline: Outline, template: Collection[int] = ()) -> None:
+        self.boxes, self.blocks = outline
         self._threads: set[int] = set()
         self._measure()
         self._drop_furniture(template)
@@ -195,10 +275,15 @@ class Page:
         return None
 
     def _measure(self) -> None:
-        for box, text, link_chars in self.blocks:
+        for at, (box, text, link_chars) in enumerate(self.blocks):
             box.chars += len(text)
             box.link_chars += link_chars
+            if box.tag == "p":
+                box.parent.paragraphs.append(at)
+                box.parent.prose_chars += len(text)
         for box in self.boxes[:0:-1]:
+            box.holds_table |= box.tag in ("table", "dl")
+            box.parent.holds_table |= box.holds_table
             box.holds_title |= box.tag == "h1"
             box.holds_main |= box.tag == "main"
             box.parent.holds_title |= box.holds_title
@@ -212,21 +297,56 @@ class Page:
         paragraphs = (at for at, block in enumerate(self.blocks) if block.box.tag == "p")
         first_paragraph = next(paragraphs, len(self.blocks))
         for box in self.boxes[1:]:
-            box.in_content = box.parent.in_content or box.named_as_content
-            box.dropped |= box.parent.dropped or box.path in template or self._is_furniture(box)
-            if not box.dropped and len(box.children) > 1:
+            self._locate(box)
+            # A table of facts repeats a few values from article to article, as a template does.
+            is_template = box.path in template and not box.in_table
+            box.dropped |= box.parent.dropped or is_template or self._is_furniture(box)
+            if box.dropped and box.tag in _LISTS and (heading := self._heading_of(box)):
+                heading.box.dropped |= not self._paragraph_follows(box) or _is_caption(heading.text)
+            if not (box.dropped or box.amid_prose) and len(box.children) > 1:
                 for thread in self._comments_in(box, after=first_paragraph):
                     thread.dropped = True
                     self._threads.add(thread.path)
 
+    def _locate(self, box: Box) -> None:
+        """Note where a box stands in relation to running prose, given that of its parent."""
+        outer = box.parent
+        box.in_content = outer.in_content or box.named_as_content
+        is_body = outer.tag not in ("", "body") and 3 * outer.prose_chars > outer.chars
+        box.in_article = outer.in_article or outer.in_content or is_body
+        if box.in_article:
+            around = outer.paragraphs
+            is_between = bool(around) and around[0] < box.first and box.end <= around[-1]
+            box.amid_prose = (is_between or outer.amid_prose) and not box.holds_title
+            box.in_table = box.holds_table or outer.in_table and outer.tag not in _PANELS
+            box.cited = outer.cited or self._is_cited(box)
+
+    def _is_cited(self, box: Box) -> bool:
+        """Whether links in the box would be the article's own: its sources, or a list within it."""
+        if not box.links:
+            return False
+        if box.tag not in _LISTS:
+            return bool(box.chars and _SOURCES.fullmatch(self._own_opening(box)))
+        heading = self._heading_of(box)
+        caption = heading.text if heading else ""
+        is_embedded = box.amid_prose and not _is_caption(caption)
+        return is_embedded or bool(_SOURCES.fullmatch(caption))
+
+    def _heading_of(self, box: Box) -> Block | None:
+        before = self.blocks[max(box.first - 1, 0) : box.first]
+        subheadings = (block for block in before if block.box.tag in _HEADINGS - {"h1"})
+        return next((block for block in subheadings if block.box.parent is box.parent), None)
+
     def _is_furniture(self, box: Box) -> bool:
         if box.hidden or box.inline:
             return True
         if self._wraps_article(box):
             return False
-        words = {*box.words} - {*box.id_words} if self._is_anchored_part(box) else box.words
+        words = box.words - {*box.id_words} if self._is_anchored_part(box) else box.words
         if not _FURNITURE_WORDS.isdisjoint(words):
-            return True
+            is_sure = not _SURE_WORDS.isdisjoint(words) or box.is_called(_FURNITURE_WORDS)
+            if is_sure or not box.in_article:
+                return True
         if box.tag == "header" or not _HEADER_WORDS.isdisjoint(words):
             beside_prose = box.parent.tag not in ("", "body") and self._paragraph_follows(box)
             return not (box.in_content or beside_prose)
@@ -241,7 +361,7 @@ class Page:
             return False
         spelled = _words_of(heading)
         is_topic = box is opener or not spelled <= _FURNITURE_WORDS | _LABEL_WORDS
-        return is_topic and spelled == box.id_words and not _CAPTION.fullmatch(heading)
+        return is_topic and spelled == {*box.id_words} and not _is_caption(heading)
 
     def _wraps_article(self, box: Box) -> bool:
         """Whether the article lies inside, whatever the box is called."""
@@ -257,9 +377,9 @@ class Page:
         if box.tag in _PROSE or box.holds_title or not box.chars:
             return False
         is_panel = box.tag in ("div", "section")
-        if box.link_chars > 0.7 * box.chars and (is_panel or box.links > 1):
+        if box.link_chars > 0.7 * box.chars and (is_panel or box.links > 1) and not box.cited:
             return self._share(box) < 0.5
-        return is_panel and bool(_CAPTION.fullmatch(self._own_opening(box)))
+        return is_panel and _is_caption(self._own_opening(box))
 
     def _share(self, box: Box) -> float:
         """The box's part of the page's text outside links."""
@@ -278,24 +398,38 @@ class Page:
     def _comments_in(self, box: Box, after: int) -> list[Box]:
         """Unnamed comments show by their form: a run of like boxes, each with a signature line.
 
-        Gives those that start beyond the block `after`, or `box` itself if it holds little else.
+        Gives those that start beyond the block `after` and beyond the box's own prose, or `box`
+        itself if it holds little else.
         """
         runs = defaultdict(list)
         for child in box.children:
             if child.tag in ("div", "article", "li") and child.first > after:
                 runs[child.step].append(child)
-        threads = (run for run in runs.values() if len(run) > 1 and all(map(self._is_signed, run)))
+        threads = (run for run in runs.values() if len(run) > 1 and self._is_thread(run, box))
         cards = [card for run in threads for card in run]
         is_thread = box.first > after and sum(card.chars for card in cards) > 0.8 * box.chars
         return [box] if is_thread and not box.holds_title else cards
 
-    def _is_signed(self, card: Box) -> bool:
-        if card.end - card.first < 2 or card.holds_title:
+    def _is_thread(self, cards: list[Box], box: Box) -> bool:
+        """Whether all cards are signed, and neither embedded in prose nor numbered like steps."""
+        if box.paragraphs and box.paragraphs[0] < cards[0].first < box.paragraphs[-1]:
             return False
+        lines = list(map(self._signature, cards))
+        if not all(lines):
+            return False
+        counted_on = (_COUNT.sub(lambda number: str(int(number[0]) + 1), line) for line in lines)
+        return lines[0] == lines[1] or any(map(ne, counted_on, lines[1:]))
+
+    def _signature(self, card: Box) -> str | None:
+        """The short line that is set apart at a card's start or end."""
+        if card.end - card.first < 2 or card.holds_title:
+            return None
         ends = self.blocks[card.first], self.blocks[card.end - 1]
         line, message = sorted(ends, key=lambda block: len(block.text))
         is_set_apart = line.box.step != message.box.step and line.box.tag not in {*_HEADINGS, "li"}
-        return is_set_apart and len(line.text) <= _SHORT_LINE
+        is_quotation = "blockquote" in (message.box.tag, message.box.parent.tag)
+        signs = len(line.text) <= _SHORT_LINE and not _NO_SIGNATURE.search(line.text)
+        return line.text if is_set_apart and signs and not is_quotation else None
 
     def _score(self) -> None:
         """Text counts in full for the nearest container, and half as much for each further one."""
@@ -316,7 +450,7 @@ class _Reader:
         self._never_ended: set[str] = set()
         self._pieces: list[str] = []
         self._link_chars = 0
-        self._in_link = self._after_break = False
+        self._in_link = self._after_break = self._has_text = False
 
     def read(self, html: str) -> None:
         position = 0
@@ -336,9 +470,6 @@ class _Reader:
         self._end_block()
         self._top.end = len(self.blocks)
 
-    def paths(self) -> list[int]:
-        return sorted({box.path for box in self.boxes})
-
     def _skip_raw_text(self, html: str, start: re.Match) -> int:
         """Where a script or the like ends. `<title/>` is empty in an SVG or without an end tag."""
         tag, closes_itself = start[2].lower(), _SELF_CLOSING.search(start[3])
@@ -356,11 +487,12 @@ class _Reader:
             self._owner = self._top
             self._link_chars += self._in_link and len(text.strip())
             self._after_break &= text.isspace()
+            self._has_text |= not text.isspace()
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append(Block(self._owner, text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._has_text = [], 0, False
 
     def _start_tag(self, tag: str, source: str) -> None:
         if tag == "br" and not self._after_break:
@@ -381,8 +513,9 @@ class _Reader:
         must_drop = tag in _WIDGETS or self._open[tag]
         if must_drop or source:
             box = self._box(tag, source)
-            # In a listing, a class such as `comment` only colours the code.
-            is_furniture = not (self._open["pre"] or _FURNITURE_WORDS.isdisjoint(box.words))
+            # Within a sentence or a listing, a class such as `legal` or `comment` is only a style.
+            in_line = self._top.tag in _RUNNING_TEXT or self._has_text
+            is_furniture = box.is_called(_INLINE_WORDS if in_line else _FURNITURE_WORDS)
             box.inline = must_drop or box.hidden or is_furniture
             if box.inline and not _SELF_CLOSING.search(source):
                 self._push(box)
@@ -406,14 +539,14 @@ class _Reader:
             found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
             listed = " ".join(found.get(name, "") for name in ("class", "id", "role")).split()
             names = [name for name in listed if not name.startswith(_DESCRIPTIVE)]
-            box.words = _words_of(" ".join(names))
+            box.names = [_words_of(name) for name in names]
             if "id" in found:
                 described = _words_of(f"{found.get('class', '')} {found.get('role', '')}")
                 box.id_words = box.words - described
             box.step = f"{tag}.{_SERIAL.sub('#', names[0])}" if names else tag
             box.hidden = "hidden" in found or found.get("aria-hidden") == "true"
             box.hidden |= bool(_INVISIBLE.search(found.get("style", "")))
-            box.hidden |= bool(_CAPTION.fullmatch(found.get("aria-label", "")))
+            box.hidden |= _is_caption(found.get("aria-label", ""))
         return box
 
     def _push(self, box: Box) -> None:
@@ -435,11 +568,8 @@ class _Reader:
         return box
 
 
-def paths_of(html: str | None) -> list[int]:
-    """A page's distinct `paths` in order, without the work of judging its boxes."""
-    reader = _Reader()
-    reader.read(html or "")
-    return reader.paths()
+def _is_caption(text: str) -> bool:
+    return bool(_CAPTION.fullmatch(text))
 
 
 def _words_of(names: str) -> set[str]:
