@@ -7,14 +7,16 @@ multi-index hashing (Norouzi et al., 2012): fingerprints within the radius diffe
 cosine, which is the similarity that SimHash estimates, then decides.
 
 A window can start at any word and have the length of any item. Only those are fingerprinted that
-hold enough of the benchmark's shingles to reach the threshold at all, which loses no match. No
-window is ever spelt out: a shingle adds to running sums where it enters the sliding window and
-takes from them where it leaves, so a leak costs its item's length and not the square of it.
+hold enough of the benchmark's shingles to reach the threshold at all, and they probe the blocks of
+only those items whose rarest shingles occur nearby. Neither step loses a match, and the work does
+not grow with a benchmark's unrelated items. No window is ever spelt out: a shingle adds to running
+sums where it enters the sliding window and takes from them where it leaves, so a leak costs its
+item's length and not the square of it.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations, pairwise
 
@@ -29,7 +31,7 @@ _FULL_WEIGHT = 16
 _WHOLE_ITEM = 1 << 30
 
 # The chance that a window right at the threshold may have of lying outside the default radius.
-_MISS_CHANCE = 1e-6
+_MISS_CHANCE = 1e-3
 
 # What a shingle adds to its set: its weight, the square of that, and its vote on each bit.
 _VOTES = {"total": "weight", "mass": "weight * weight"}
@@ -43,8 +45,8 @@ BROADCAST_ROWS = 2_000_000
 class Matching:
     """A window matches an item within `radius` bits and with a cosine of `least_similarity`.
 
-    A verbatim copy is always found. By default the radius follows from the similarity (30 bits at
-    0.8), so that it holds all but about one in a million of the windows right at the threshold. A
+    A verbatim copy is always found. By default the radius follows from the similarity (24 bits at
+    0.8), so that it holds all but under one in a thousand of the windows right at the threshold. A
     smaller `radius` saves work and loses matches. `blocks` changes the work, never the result.
     """
 
@@ -77,9 +79,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Gives doc_id, item_id, first_word (from 0; the earliest of equally good windows), n_words,
     distance (bits) and similarity. Words are runs of letters and digits in any case. A text or item
-    that is null or shorter than a shingle matches nothing; a text shorter than an item is one
-    window. Repeated rows count once, null ids are carried along, other columns are ignored, and
-    an empty table on either side gives no rows.
+    without words matches nothing. An item of fewer words than a shingle is one shingle of its own
+    width, so leave out any that are everyday phrases. A text shorter than an item is one window,
+    and very long texts and items are read whole. Repeated rows count once, null ids are carried
+    along, other columns are ignored, and an empty table on either side gives no rows.
     """
     return _leaks(docs, benchmark, matching).select("key.doc_id", "*").drop("key")
 
@@ -114,8 +117,10 @@ def drop_contaminated(
     return others.unionByName(suspects.join(leaking, key, "left_anti")).drop(key)
 
 
-def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """Join rows of equal `length` whose `fingerprint`s differ in at most `radius` bits, each once.
+def within_radius(
+    probes: DataFrame, indexed: DataFrame, radius: int, blocks: int, key: str = "length"
+) -> DataFrame:
+    """Join rows of equal `key` whose `fingerprint`s differ in at most `radius` bits, each once.
 
     The result has their `distance` and all other columns of both sides, whose names must differ.
     """
@@ -139,7 +144,7 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: in
     nearby = f"array({', '.join(flips(high - low) for low, high in borders)})[block]"
     index = by_block(indexed).withColumnRenamed("fingerprint", "indexed")
     index = index.withColumn("bits", F.expr(f"explode(transform({nearby}, flip -> flip ^ bits))"))
-    met = lookup(by_block(probes), index, ["length", "block", "bits"], "inner")
+    met = lookup(by_block(probes), index, [key, "block", "bits"], "inner")
     differing = F.col("fingerprint").bitwiseXOR(F.col("indexed"))
     is_close = F.transform(cut(differing), lambda bits: F.bit_count(bits) <= slack)
     first_meeting = met.where(F.array_position(is_close, True) == F.col("block") + 1)
@@ -148,7 +153,18 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: in
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    items = _items(benchmark, matching.shingle_words)
+    """The texts are searched once for each width of shingle that the items need."""
+    width = F.least(F.size("words"), F.lit(matching.shingle_words))
+    worded = benchmark.select("item_id", _words()).where("size(words) > 0")
+    widths = [row[0] for row in worded.select(width).distinct().take(matching.shingle_words)]
+    searches = (
+        _leaks_of(docs, _items(worded.where(width == n), n), replace(matching, shingle_words=n))
+        for n in widths or [matching.shingle_words]
+    )
+    return reduce(DataFrame.union, searches)
+
+
+def _leaks_of(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     distinct_items = items.dropDuplicates(["item"])
     found = distinct_items.select("item", "length", F.explode("shingles").alias("shingle"))
     weight = F.ceil(_FULL_WEIGHT / (1 + F.log2(F.count("*")))).alias("weight")
@@ -161,8 +177,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     item_votes = item_shingles.groupBy("item", "length").agg(
         *(F.expr(f"sum({vote}) AS {name}") for name, vote in _VOTES.items())
     )
-    fingerprints = _fingerprints(window_votes, "window"), _fingerprints(item_votes, "item")
-    candidates = settle(within_radius(*fingerprints, matching.search_radius, matching.blocks))
+    leads = lookup(spans, _rarest(item_shingles, matching), ["shingle", "length"], "inner")
+    leads = leads.select("stretch", "item").distinct()
+    probes = lookup(_fingerprints(window_votes, "window"), leads, ["stretch"], "inner")
+    indexed = _fingerprints(item_votes, "item").drop("length")
+    radius = matching.search_radius
+    candidates = settle(within_radius(probes, indexed, radius, matching.blocks, key="item"))
 
     measured = _with_similarity(candidates, spans, item_shingles)
     verified = measured.where(F.col("similarity") >= matching.least_similarity)
@@ -188,13 +208,21 @@ def _hashed_runs(width: int) -> Column:
     return F.transform(_runs(width), lambda run: F.xxhash64(run)).alias("runs")
 
 
-def _items(benchmark: DataFrame, width: int) -> DataFrame:
+def _items(worded: DataFrame, width: int) -> DataFrame:
     """(item_id, item, length, shingles); `item` is the same for items of the same words."""
-    hashed = benchmark.select("item_id", _words()).select("item_id", _hashed_runs(width))
+    hashed = worded.select("item_id", _hashed_runs(width))
     described = hashed.selectExpr(
         "item_id", "xxhash64(runs) AS item", "size(runs) AS length", "array_distinct(runs) shingles"
     )
-    return settle(described).where("length > 0")
+    return settle(described)
+
+
+def _rarest(item_shingles: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's rarest shingles: the commoner ones weigh too little to match by themselves."""
+    of_item = "sum(weight * weight) OVER (PARTITION BY item"
+    share = f"{of_item} ORDER BY weight, shingle) / {of_item}) AS share_so_far"
+    ranked = item_shingles.selectExpr("item", "length", "shingle", share)
+    return ranked.where(ranked.share_so_far >= matching.least_similarity**2 - 1 / _WHOLE_ITEM)
 
 
 def _promising_starts(docs: DataFrame, item_shingles: DataFrame, matching: Matching) -> DataFrame:
