@@ -6,13 +6,14 @@ reduced vocabulary, and the candidates are verified on the original strings (Boy
 methods for approximate dictionary searching", 2011).
 
 Short reduced words are few, so a large vocabulary would crowd them. But an edit leaves one half of
-a word as it was, and the letters of that half go into the join key too. No near pair is lost.
+a word as it was. Spark therefore sends each word to the part of the vocabulary that shares such a
+half with it, and the neighbourhoods are generated and joined there. No near pair is lost.
 """
 
 import string
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,29 +22,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.llm.rows import settle
+from placemill.llm.tiles import Side, apply_to_tiles
 from placemill.operators.graph import path_ends
-from placemill.operators.joins import lookup
 from placemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LETTER_RUN = r"[A-Za-zÀ-ÿ]+"
+LETTER_RUN = "[A-Za-z\u00c0-\u00ff]+"
 
-# Odd multipliers: of the polynomial hash, of a letter's symbol, and of a word's two halves.
+# A part of the vocabulary has about this many entries. One with twice as many is cut into tiles.
+PART_ENTRIES = 32_768
+
+# Odd multipliers: of the polynomial hash of a reduced word, and of a letter's symbol.
 _BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 _INVERSE_BASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SYMBOL_MIX = np.uint64(0x9E3779B97F4A7C15)
-_HEAD_MIX, _TAIL_MIX = np.uint64(0x165667B19E3779F9), np.uint64(0x27D4EB2F165667C5)
-
-_LETTERS_PER_BATCH = 100_000
 
-# SQL: past their first difference, at `fork`, the rest of two words is equal. Unlike `levenshtein`
-# this takes linear time on a run of any length.
-_FORK = "array_position(zip_with(split(word, ''), split(near, ''), (a, b) -> a <=> b), false)"
-_ONE_EDIT_APART = f"""
-    word != near AND exists(array(int({_FORK})), fork ->
-        substr(word, fork + int(length(word) >= length(near)))
-            = substr(near, fork + int(length(near) >= length(word))))"""
+_LETTERS_PER_STEP = 1 << 17
+_SUMMARY = "word STRING, n BIGINT, n_near BIGINT, near STRING, near_n BIGINT"
 
 
 def letter_runs(docs: DataFrame, pattern: str = LETTER_RUN) -> DataFrame:
@@ -80,21 +76,24 @@ def group_spellings(
         raise ValueError("dominance must exceed 1, or two words could be each other's form")
     counts = words.groupBy("word").agg(F.count("*").alias("n"))
     # As a condition of its own, the length would be pushed down and compute each word twice.
-    frequent = counts.where(f"if(length(word) >= {least_length}, n, -1) >= {least_count}")
-    vocabulary = settle(frequent.withColumn("word_no", F.monotonically_increasing_id()))
+    vocabulary = settle(counts.where(f"if(length(word) >= {least_length}, n, -1) >= {least_count}"))
 
     summaries = (
-        near_words(vocabulary, symbols)
-        .groupBy("word_no")
-        .agg(F.count("*").alias("n_near"), F.expr("min(struct(-near_n AS lack, near)) AS best"))
+        _near_words(vocabulary, symbols)
+        .unionByName(vocabulary.withColumn("n_near", F.lit(0)), allowMissingColumns=True)
+        .groupBy("word", "n")
+        .agg(
+            F.sum("n_near").alias("n_near"),
+            F.expr("min(struct(-near_n AS lack, near)) FILTER (WHERE n_near > 0) AS best"),
+        )
     )
     dominates = f"-best.lack >= {dominance} * n"
     formed = settle(
-        vocabulary.join(summaries, "word_no", "left").selectExpr(
+        summaries.selectExpr(
             "word",
             f"if({dominates}, best.near, NULL) AS form",
             "n",
-            "coalesce(n_near, 0) AS n_near",
+            "n_near",
             f"if({dominates}, -best.lack, NULL) AS form_n",
         )
     )
@@ -105,95 +104,117 @@ def group_spellings(
     )
 
 
-def near_words(vocabulary: DataFrame, symbols: int) -> DataFrame:
-    """(word_no, word, near, near_n), both ways round, for a stored table of (word_no, word, n)."""
-    candidates = candidate_words(vocabulary, symbols)
-    with_word = candidates.join(vocabulary.select("word_no", "word"), "word_no")
-    return with_word.where(_ONE_EDIT_APART).distinct()
-
-
-def candidate_words(vocabulary: DataFrame, symbols: int) -> DataFrame:
-    """(word_no, near, near_n) wherever a reduced neighbour of one word is another's reduction."""
-    # The vocabulary is small for the work that it causes, so its size must not set the tasks.
-    tasks = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = vocabulary.repartition(tasks, "word_no")
-    neighbours = spread.mapInArrow(partial(_neighbours, symbols), "key BIGINT, word_no BIGINT")
-    held = spread.mapInArrow(partial(_entries, symbols), "key BIGINT, near STRING, near_n BIGINT")
-    return lookup(neighbours, held, ["key"], "inner").drop("key")
-
-
-def _entries(symbols: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, words in _by_length(batches, symbols):
-        for keys in words.own_keys().view(np.int64).T:
-            yield pa.record_batch({"key": keys, "near": batch["word"], "near_n": batch["n"]})
-
-
-def _neighbours(symbols: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, words in _by_length(batches, symbols):
-        keys = np.sort(words.neighbour_keys().view(np.int64))
-        is_new = np.diff(keys, prepend=~keys[:, :1]) != 0
-        numbers = batch["word_no"].to_numpy().repeat(is_new.sum(axis=1))
-        yield pa.record_batch({"key": keys[is_new], "word_no": numbers})
+def _near_words(vocabulary: DataFrame, symbols: int) -> DataFrame:
+    """Rows of `_SUMMARY`: for each kind of edit of a word, how many words it gives, and the best.
 
-
-def _by_length(
-    batches: Iterator[pa.RecordBatch], symbols: int
-) -> Iterator[tuple[pa.RecordBatch, "_Words"]]:
-    for batch in batches:
-        lengths = pc.utf8_length(batch["word"]).to_numpy()
-        order = np.argsort(lengths)
-        distinct, firsts = np.unique(lengths[order], return_index=True)
-        for length, (first, end) in zip(distinct.tolist(), pairwise([*firsts, len(order)])):
-            step = _LETTERS_PER_BATCH // (length + 1) + 1
-            for start in range(first, end, step):
-                some = batch.take(order[start : min(start + step, end)])
-                yield some, _Words(some["word"].to_pylist(), length, symbols)
-
-
-class _Hashed:
-    """Rows of numbers, with the polynomial hash of any of their slices in constant time."""
-
-    def __init__(self, values: np.ndarray) -> None:
-        exponents = np.arange(values.shape[1] + 2, dtype=np.uint64)
-        self.powers, self._inverses = _BASE**exponents, _INVERSE_BASE**exponents
-        self._sums = np.pad((values * self.powers[:-2]).cumsum(axis=1), ((0, 0), (1, 0)))
-
-    def before(self, ends: np.ndarray) -> np.ndarray:
-        return self._sums[:, ends]
-
-    def onward(self, starts: np.ndarray) -> np.ndarray:
-        return (self._sums[:, -1:] - self._sums[:, starts]) * self._inverses[starts]
+    A cell holds the words with one length and one first or second half. A word lies in two cells,
+    and visits six: it may shrink, stay or grow, by an edit in either half.
+    """
+    visits = []
+    for growth, keeps_head in product((-1, 0, 1), (True, False)):
+        length = f"(length(word) + {growth})"
+        middle = f"shiftright({length}, 1)"
+        half = f"left(word, {middle})" if keeps_head else f"right(word, {length} - {middle})"
+        cell = f"xxhash64({length}, {keeps_head}, {half})"
+        visits.append(f"struct({growth} AS growth, {keeps_head} AS keeps_head, {cell} AS cell)")
+
+    parts = 2 * vocabulary.count() // PART_ENTRIES + 1
+    visitors = vocabulary.selectExpr("*", f"inline(array({', '.join(visits)}))")
+    visitors = visitors.selectExpr("*", f"pmod(cell, {parts}) AS part")
+    entries = visitors.where("growth = 0").select("word", "n", "cell", "part")
+    sides = Side(entries, 2 * PART_ENTRIES), Side(visitors, 6 * PART_ENTRIES)
+    return apply_to_tiles(partial(_join_tile, symbols), _SUMMARY, *sides, ["part"])
+
+
+def _join_tile(symbols: int, entries: pa.Table, visitors: pa.Table) -> pa.Table:
+    entries = entries.sort_by([("n", "descending"), ("word", "ascending")])
+    entry_lengths, lengths = (pc.utf8_length(t["word"]).to_numpy() for t in (entries, visitors))
+    growths, keeps_heads = visitors["growth"].to_numpy(), visitors["keeps_head"].to_numpy()
+
+    n_near, best = np.zeros(len(visitors), np.int64), np.full(len(visitors), len(entries))
+    for length in np.unique(entry_lengths).tolist():
+        held = np.flatnonzero(entry_lengths == length)
+        vocabulary = _Vocabulary(entries.take(held), length, symbols)
+        for growth, keeps_head in product((-1, 0, 1), (True, False)):
+            of_kind = (growths == growth) & (keeps_heads == keeps_head)
+            due, middle = np.flatnonzero(of_kind & (lengths == length - growth)), length // 2
+            places = np.arange(middle, length + (growth < 0)) if keeps_head else np.arange(middle)
+            for asking in _in_steps(due, np.full(len(due), length + 1)):
+                words = _Words(visitors.take(asking), length - growth, symbols)
+                for word, entry in vocabulary.near_pairs(words, places):
+                    np.add.at(n_near, asking[word], 1)
+                    np.minimum.at(best, asking[word], held[entry])
+
+    found = np.flatnonzero(n_near)
+    own, near = visitors.take(found), entries.take(best[found])
+    columns = own["word"], own["n"], n_near[found], near["word"], near["n"]
+    return pa.table(list(columns), ["word", "n", "n_near", "near", "near_n"])
+
+
+def _in_steps(items: np.ndarray, letters: np.ndarray) -> Iterator[np.ndarray]:
+    """Consecutive portions of `items`, each with a bounded sum of `letters`."""
+    steps = letters.cumsum() // _LETTERS_PER_STEP
+    return filter(len, np.split(items, np.flatnonzero(np.diff(steps)) + 1))
 
 
 class _Words:
-    """Words of one length. A key stands for a reduced word and the letters of one of its halves."""
-
-    def __init__(self, words: list[str], length: int, symbols: int) -> None:
-        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        letters = points.reshape(len(words), length).astype(np.uint64) + 1
-        self._length, self._symbols = length, symbols
-        self._letters = _Hashed(letters)
-        self._reduced = _Hashed((letters * _SYMBOL_MIX >> 32) % symbols + 1)
-
-    def own_keys(self) -> np.ndarray:
-        middle, whole = np.array([self._length // 2]), self._reduced.onward(np.array([0]))
-        head, tail = self._letters.before(middle), self._letters.onward(middle)
-        return whole + np.hstack([head * _HEAD_MIX, tail * _TAIL_MIX])
-
-    def neighbour_keys(self) -> np.ndarray:
-        """All deletions, replacements and insertions. A symbol may also replace itself."""
-        alphabet = range(1, self._symbols + 1)
-        written = (self._edited(removed, symbol) for removed in (0, 1) for symbol in alphabet)
-        return np.hstack([self._edited(1, 0), *written])
-
-    def _edited(self, removed: int, symbol: int) -> np.ndarray:
-        """The keys with `removed` symbols taken out at each place, and `symbol` put in unless 0."""
-        places, added = np.arange(self._length + 1 - removed), int(symbol > 0)
-        reduced = self._reduced
-        rest = reduced.onward(places + removed) * reduced.powers[places + added]
-        edited = reduced.before(places) + symbol * reduced.powers[places] + rest
-
-        middle = max(self._length + added - removed, 0) // 2
-        head = self._letters.before(np.array([middle]))
-        tail = self._letters.onward(np.clip([middle - added + removed], 0, self._length))
-        return edited + np.where(places >= middle, head * _HEAD_MIX, tail * _TAIL_MIX)
+    """Words of one length. A key is the polynomial hash of a reduced word, plus its cell."""
+
+    def __init__(self, rows: pa.Table, length: int, symbols: int) -> None:
+        points = np.frombuffer("".join(rows["word"].to_pylist()).encode("utf-32-le"), np.uint32)
+        self.letters, self.length = points.reshape(len(rows), length), length
+        self._alphabet = np.arange(1, symbols + 1, dtype=np.uint64)
+        self._cells = rows["cell"].to_numpy().view(np.uint64)[:, None]
+        self._powers = _BASE ** np.arange(length + 1, dtype=np.uint64)
+        reduced = self._alphabet[(self.letters * _SYMBOL_MIX >> 32) % symbols]
+        self._prefixes = np.pad((reduced * self._powers[:-1]).cumsum(axis=1), ((0, 0), (1, 0)))
+
+    def keys(self) -> np.ndarray:
+        return self._cells[:, 0] + self._prefixes[:, -1]
+
+    def neighbour_keys(self, growth: int, places: np.ndarray) -> np.ndarray:
+        """By word, place and symbol: the deletions, replacements or insertions, as `growth` says.
+
+        A symbol also replaces itself, since different letters share it.
+        """
+        rest = self._prefixes[:, -1:] - self._prefixes[:, places + (growth <= 0)]
+        moved = rest * (_INVERSE_BASE, np.uint64(1), _BASE)[growth + 1]
+        around = (self._cells + self._prefixes[:, places] + moved)[..., None]
+        return around if growth < 0 else around + self._powers[places, None] * self._alphabet
+
+
+class _Vocabulary(_Words):
+    """Words of one length, sorted by their keys."""
+
+    def __init__(self, rows: pa.Table, length: int, symbols: int) -> None:
+        super().__init__(rows, length, symbols)
+        self._order = np.argsort(self.keys())
+        self._keys, self._firsts, self._sizes = np.unique(
+            self.keys()[self._order], return_index=True, return_counts=True
+        )
+
+    def near_pairs(self, words: _Words, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The numbers of the near words and entries that first differ at one of `places`."""
+        neighbours = words.neighbour_keys(self.length - words.length, places)
+        neighbours = np.sort(neighbours.reshape(len(neighbours), -1))
+        at = np.searchsorted(self._keys[:-1], neighbours)
+        is_new = np.diff(neighbours, prepend=~neighbours[:, :1]) != 0
+        askers, columns = np.nonzero(is_new & (self._keys[at] == neighbours))
+        firsts, counts = self._firsts[at[askers, columns]], self._sizes[at[askers, columns]]
+        for hits in _in_steps(np.arange(len(askers)), counts * (self.length + 1)):
+            sizes = counts[hits]
+            offsets = (firsts[hits] - sizes.cumsum() + sizes).repeat(sizes)
+            word, entry = askers[hits].repeat(sizes), self._order[offsets + np.arange(len(offsets))]
+            place = _place_of_edit(words.letters[word], self.letters[entry])
+            is_near = (places[0] <= place) & (place <= places[-1])
+            yield word[is_near], entry[is_near]
+
+
+def _place_of_edit(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Where rows of letters first differ, if one edit there makes them equal; else -1."""
+    short, long = sorted((one, other), key=lambda letters: letters.shape[1])
+    width, extra = short.shape[1], long.shape[1] - short.shape[1]
+    place = np.logical_and.accumulate(short == long[:, :width], axis=1).sum(axis=1)
+    is_rest = np.arange(width) > place[:, None] - extra
+    rest_differs = (is_rest & (short != long[:, extra:])).any(axis=1)
+    return np.where(rest_differs | (place == width + extra), -1, place)

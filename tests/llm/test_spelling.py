@@ -8,8 +8,8 @@ from itertools import product
 
 import pytest
 
-from placemill.llm import queries
-from placemill.llm.spelling import candidate_words, group_spellings, letter_runs
+from placemill.llm import queries, spelling
+from placemill.llm.spelling import group_spellings, letter_runs
 from tests.llm.support import documents, lower_ascii, stored
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -82,9 +82,9 @@ def test_runs_of_odd_texts_and_empty_tables(spark):
         group_spellings(letter_runs(docs), dominance=1)
 
 
-def test_crowded_reduced_words_give_few_candidates(spark):
-    every = ["".join(letters) for letters in product("abcdefghijklm", repeat=5)]
-    words = [(n, word, 3) for n, word in enumerate(random.Random(0).sample(every, 10_000))]
-    vocabulary = frame(spark, words, "word_no BIGINT, word STRING, n BIGINT")
-    assert candidate_words(vocabulary, 4).count() < 15 * len(words)
-    assert candidate_words(vocabulary, 1).count() > 60 * len(words)
+def test_words_that_share_a_half_are_tiled_and_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "PART_ENTRIES", 100)
+    monkeypatch.setattr(spelling, "_LETTERS_PER_STEP", 500)
+    endings = ["".join(end) for size in (2, 3) for end in product("abcdefghi", repeat=size)]
+    counts = Counter({f"com{ending}": 3 + n % 7 for n, ending in enumerate(endings)})
+    assert_same_rows(rows_of(group_spellings(occurrences(spark, counts))), plain_groups(counts))
