@@ -9,7 +9,8 @@ its prefix is extended to make up for that. Sets that share a signature are then
 2. Sets whose prefix holds only shingles that no other set has are finished. That is most of them.
 3. The others get the frequency of each shingle, and from these their signatures.
 4. A signature's sets are compared with its most promising one, which joins a group of near copies
-   in linear time. After that only sets that still lie in different components are paired.
+   in linear time. After that only sets that still lie in different components are paired, in tiles,
+   and only if bitmaps of their shingles don't already differ too much (Sandes et al., 2020).
 
 Shingles are compared by 64-bit hashes. Nothing is capped, broadcast by force or collected.
 """
@@ -30,12 +31,19 @@ from pyspark.sql import functions as F
 from placemill.llm.rows import document_key, per_row, settle, spare_name
 from placemill.llm.shingles import SET_SUMMARY, count_private_shingles, shingle_set, summarise_set
 from placemill.operators.graph import connected_components
-from placemill.operators.joins import join_in_lanes, lookup, prune, split_off
+from placemill.operators.joins import lookup, prune, split_off
 from placemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _LINKS_PER_TASK = 500_000
+_BITMAP_WORDS = 8
+
+# SQL for the lanes into which a signature's sets are dealt. Each pair of lanes is compared apart.
+_LANES = {
+    "stray_lane": "ceil((members - largest.count) / 256)",
+    "member_lane": "ceil(members / least(16 * (members - largest.count), 256))",
+}
 
 
 @dataclass(frozen=True)
@@ -89,7 +97,7 @@ def similar_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> tuple[Dat
     members, classes = _equal_sets(docs, likeness)
     sets = _sets_with_shared_prefix(docs, classes, likeness)
     postings = _postings(sets, likeness)
-    apart = _pairs_across(postings.withColumn("component", F.col("set_id")))
+    apart = _pairs_across(postings.withColumn("component", F.col("set_id")), sets, likeness)
     links = _verified(_pairs_with_pivots(postings).union(apart), sets, likeness)
     for end in ("source", "target"):
         names = classes.selectExpr(f"set_id AS {end}", f"first.key.doc_id AS {end}_id")
@@ -150,7 +158,7 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
     placed = lookup(postings, stars, ["set_id"]).withColumn(
         "component", F.coalesce("component", "set_id")
     )
-    bridges = _verified(_pairs_across(placed), sets, likeness)
+    bridges = _verified(_pairs_across(placed, sets, likeness), sets, likeness)
     components = _components(bridges.select("source", "target").union(stars))
 
     named = lookup(classes, components, ["set_id"]).selectExpr(
@@ -175,15 +183,23 @@ def _equal_sets(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFra
 
 
 def _sets_with_shared_prefix(docs: DataFrame, classes: DataFrame, likeness: Likeness) -> DataFrame:
-    """(set_id, shingles) of the sets that share enough with all others to have links."""
+    """(set_id, shingles, bitmap) of the sets that share enough with all others to have links."""
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
     counted = classes.join(count_private_shingles(docs, likeness.width, total), "owner", "left")
     shared = f"100 * (n_shingles - coalesce(n_private, 0)) >= {likeness.percent} * n_shingles"
     wanted = settle(counted.where(shared).select("first.key", "set_id"))
     keyed = docs.select(document_key().alias("key"), "text")
     texts = prune(keyed, wanted, ["key"]).join(wanted, "key").dropDuplicates(["key"])
-    shingles = per_row(partial(shingle_set, width=likeness.width), "ARRAY<BIGINT>")
-    return settle(texts.select("set_id", shingles("text").alias("shingles")))
+    fields = "shingles ARRAY<BIGINT>, bitmap ARRAY<BIGINT>"
+    described = per_row(partial(_set_and_bitmap, likeness.width), fields)("text").alias("set")
+    return settle(texts.select("set_id", described)).select("set_id", "set.*")
+
+
+def _set_and_bitmap(width: int, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle flips one bit, so two bitmaps differ in no more bits than their sets do."""
+    shingles, bits = shingle_set(text, width), 64 * _BITMAP_WORDS
+    flips = np.bincount(shingles % bits, minlength=bits)
+    return shingles, np.packbits(flips % 2).view(np.int64)
 
 
 def _postings(sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -215,7 +231,7 @@ def _pairs_with_pivots(postings: DataFrame) -> DataFrame:
     return others.selectExpr("set_id", "pivot.set_id AS other_id")
 
 
-def _pairs_across(postings: DataFrame) -> DataFrame:
+def _pairs_across(postings: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Candidate pairs without a pivot whose sets lie in different components.
 
     Only sets outside a signature's largest component look for partners, so no pair inside that one
@@ -226,15 +242,28 @@ def _pairs_across(postings: DataFrame) -> DataFrame:
     buckets = parts.groupBy("signature").agg(
         F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("members")
     )
-    mixed = settle(lookup(rest, buckets.where("members > largest.count"), ["signature"], "inner"))
-    strays = mixed.where("component != largest.component")
-    other = F.struct("set_id", "size", "reach", "component").alias("other")
-    others = mixed.select("signature", "members", other)
-    met = join_in_lanes(strays, others, "signature", "members", "other.set_id")
-    return met.where(
-        "reach >= other.size AND other.reach >= size"
-        " AND (other.component = largest.component OR other.component < component)"
-    ).selectExpr("set_id", "other.set_id AS other_id")
+    mixed = lookup(rest, buckets.where("members > largest.count"), ["signature"], "inner")
+    mixed = settle(lookup(mixed, sets.select("set_id", "bitmap"), ["set_id"], "inner"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = f"pmod(xxhash64(set_id), {_LANES[own]}) AS {own}"
+        visiting = f"explode(sequence(0, {_LANES[other]} - 1)) AS {other}"
+        # The inputs' sizes say nothing about the work, so neither coalesce nor broadcast them.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.selectExpr("*", dealt, visiting).repartition(tasks, *tile).hint("merge")
+
+    tile = ["signature", *_LANES]
+    strays = tiled(mixed.where("component != largest.component"), "stray_lane", "member_lane")
+    other = F.struct("set_id", "size", "reach", "component", "bitmap").alias("other")
+    others = tiled(mixed, "member_lane", "stray_lane").select(*tile, other)
+    unlike = " + ".join(f"bit_count(bitmap[{n}] ^ other.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    met = strays.join(others, tile).where(
+        f"""reach >= other.size AND other.reach >= size
+            AND (other.component = largest.component OR other.component < component)
+            AND {100 + likeness.percent} * ({unlike})
+                <= {100 - likeness.percent}L * (size + other.size)"""
+    )
+    return met.selectExpr("set_id", "other.set_id AS other_id")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -243,7 +272,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, likeness: Likeness) -> Dat
     pairs = candidates.selectExpr(f"least({ends}) AS source", f"greatest({ends}) AS target")
     pairs = settle(pairs.distinct())
     for end in ("source", "target"):
-        pairs = lookup(pairs, sets.toDF(end, f"{end}_set"), [end], "inner")
+        pairs = lookup(pairs, sets.drop("bitmap").toDF(end, f"{end}_set"), [end], "inner")
     measured = pairs.selectExpr(
         "source",
         "target",

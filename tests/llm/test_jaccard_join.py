@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from placemill.llm import queries
+from placemill.llm import jaccard_join, queries
 from placemill.llm import shingles as hashing
 from placemill.llm.jaccard_join import (
     Likeness,
@@ -124,6 +124,24 @@ def test_pairs_and_membership_hold_every_link(spark):
     assert sorted(found) == sorted(brute_force(dict(enumerate(texts)))[0])
 
 
+def test_filled_in_templates_give_few_candidates(spark, monkeypatch):
+    def filled(choices):
+        words = prose("template", 200).split()
+        words[12::25] = (f"value{choices.randrange(12)}" for _ in range(8))
+        return " ".join(words)
+
+    def counting(candidates, *others, verify=jaccard_join._verified):
+        counts.append(candidates.distinct().count())
+        return verify(candidates, *others)
+
+    counts, texts = [], [filled(random.Random(n)) for n in range(400)]
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    found = near_duplicate_groups(documents(spark, texts))
+    links, groups = brute_force(dict(enumerate(texts)))
+    assert sorted(map(tuple, found.collect())) == groups
+    assert counts[-1] < 5 * len(links) < 2000
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     text, other = prose(1, 100), prose(2, 100)
     staying = [(4, text, "a", 1), (6, None, "d", 4), (7, "", "e", 5), (4, other, "f", 6)]
