@@ -2,10 +2,13 @@
 
 import re
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placemill.operators.joins import lookup
+from placemill.operators.picks import earliest
 from placemill.plans import catalogue
 from placemill.plans.metadata import ENTRY_KEY, ENTRY_VALUES, parse_entries, parse_sliced_files
 from placemill.plans.page_fields import IS_READABLE, PAGE_ERROR
@@ -26,6 +29,15 @@ _EXPORTED = """crawl_id BIGINT, path STRING, record_no BIGINT, id BIGINT, url ST
     filename STRING, name STRING, collected_at TIMESTAMP"""
 
 
+class _Found(NamedTuple):
+    """What the folders hold: slices of lists, parsed entries, pages, and all their crawl ids."""
+
+    lists: DataFrame
+    entries: DataFrame
+    pages: DataFrame
+    crawls: DataFrame
+
+
 def import_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw crawl folders into the tables url_lines, page_metadata and page_files.
 
@@ -34,18 +46,8 @@ def import_folders(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     `quarantine` with the reason. The store serves as the input of other jobs, and the result tells
     where each line, entry and file went.
     """
-    is_page = ~F.col("path").isin(LIST_FILE, METADATA_FILE)
-    if find_table(spark, data_dir, "folder_files"):
-        files = read_table(spark, data_dir, "folder_files").where("NOT contains(path, '/')")
-        described = files.where(files.path == METADATA_FILE).where(IS_READABLE)
-        entries = stage(parse_entries(folders.as_metadata_files(described)))
-        crawls = files.select("crawl_id")
-    else:
-        metadata_name = re.escape(METADATA_FILE)
-        files = folders.read_folder_files(spark, data_dir, rf"(?!{metadata_name}\z).*")
-        slices = folders.read_metadata_slices(spark, data_dir, metadata_name)
-        entries = parse_sliced_files(slices)
-        crawls = files.select("crawl_id").union(slices.select("crawl_id"))
+    is_table = find_table(spark, data_dir, "folder_files")
+    lists, entries, pages, crawls = (_in_table if is_table else _in_folders)(spark, data_dir)
     rejected = entries.where("status != 'ok'").selectExpr(
         "crawl_id",
         f"'{METADATA_FILE}' AS path",
@@ -53,12 +55,12 @@ def import_folders(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "if(status = 'corrupt', 'not a whole JSON array in UTF-8', 'not a valid entry') AS reason",
         "binary(source) AS content",
     )
-    unreadable = files.where(~is_page).where(f"{IS_READABLE} IS NOT true")
+    unreadable = earliest(lists.where(f"{IS_READABLE} IS NOT true"), ["crawl_id"], ["slice_no"])
     rejected = rejected.union(unreadable.selectExpr("crawl_id", "path", "0", PAGE_ERROR, "content"))
     tables = {
-        "url_lines": _lines_of(files.where(files.path == LIST_FILE).where(IS_READABLE)),
+        "url_lines": _lines_of(lookup(lists, unreadable, ["crawl_id"], "left_anti")),
         "page_metadata": entries.where("status = 'ok'").select(*ENTRY_KEY, *ENTRY_VALUES),
-        "page_files": folders.as_page_files(files.where(is_page)),
+        "page_files": folders.as_page_files(pages),
         "quarantine": rejected,
     }
 
@@ -134,14 +136,33 @@ def export_crawl_files(
     return records
 
 
-def _lines_of(lists: DataFrame) -> DataFrame:
+def _in_table(spark: SparkSession, data_dir: str) -> _Found:
+    files = read_table(spark, data_dir, "folder_files").where("NOT contains(path, '/')")
+    lists = files.where(files.path == LIST_FILE).withColumn("slice_no", F.lit(0))
+    described = folders.as_metadata_files(files.where(files.path == METADATA_FILE))
+    pages = files.where(~files.path.isin(LIST_FILE, METADATA_FILE))
+    return _Found(stage(lists), stage(parse_entries(described)), pages, files.select("crawl_id"))
+
+
+def _in_folders(spark: SparkSession, root: str) -> _Found:
+    list_name, metadata_name = re.escape(LIST_FILE), re.escape(METADATA_FILE)
+    pages = folders.read_folder_files(spark, root, rf"(?!(?:{list_name}|{metadata_name})\z).*")
+    lists = stage(folders.read_line_slices(spark, root, list_name))
+    described = folders.read_metadata_slices(spark, root, metadata_name)
+    crawls = (rows.select("crawl_id") for rows in (lists, described, pages))
+    return _Found(lists, parse_sliced_files(described), pages, reduce(DataFrame.union, crawls))
+
+
+def _lines_of(slices: DataFrame) -> DataFrame:
     # Each match is a line with its end, or else a last line that isn't empty.
     lines = F.regexp_extract_all(
         F.expr("string(content)"), F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)")
     )
-    return lists.select("crawl_id", F.posexplode(lines)).selectExpr(
-        "crawl_id", "pos + 1L AS line_no", "col AS line_text"
-    )
+    place = ["crawl_id", "slice_no"]
+    so_far = F.sum("lines").over(Window.partitionBy("crawl_id").orderBy("slice_no"))
+    counts = slices.select(*place, F.size(lines).alias("lines")).withColumn("so_far", so_far)
+    numbered = slices.join(counts, place).select("*", F.posexplode(lines))
+    return numbered.selectExpr("crawl_id", "so_far - lines + pos + 1 line_no", "col AS line_text")
 
 
 def _listed(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from placemill.operators.ordered import sort_evenly
 from placemill.session import ship_with_tasks
 from placemill.sources.filesystem import WITHOUT_CHECKSUMS
 from placemill.sources.named_files import NamedFile, write_named_files
+from placemill.sources.records import BYTE_ORDER_MARK
 
 ship_with_tasks(__name__)
 
@@ -46,9 +47,6 @@ _CSV = {
 # takes an extension, and leaves a line as it is if that holds no control character.
 _JSON_LINES_AS_THEY_ARE = {"extension": "json", "sep": "\x1f", "quote": "\x1e", "escape": "\x1e"}
 
-# Spreadsheet programs take a CSV file for UTF-8 only if it starts with this mark.
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 
 def list_line(number: str = "id") -> Column:
     """The line 'N. URL' of a numbered URL list."""
@@ -90,9 +88,12 @@ def write_csv(
     name: str | None = None,
     byte_order_mark: bool = True,
 ) -> None:
-    """Each crawl's rows from a stored table, with `headers` by column."""
+    """Each crawl's rows from a stored table, with `headers` by column.
+
+    Spreadsheet programs take a file for UTF-8 only if it has the `byte_order_mark`.
+    """
     first, *others = headers.values()
-    headings = [_BYTE_ORDER_MARK * byte_order_mark + first, *others]
+    headings = [BYTE_ORDER_MARK * byte_order_mark + first, *others]
     rows = _in_ranges(table, order, list(headers))
     if name:
         options = {key: str(value) for key, value in (_CSV | _UTC_TIMES).items()}

@@ -39,8 +39,12 @@ class Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
     def absolute_uri(self) -> str:
-        """The address of something that exists, with its scheme, and past any mount table."""
-        return self._fs.resolvePath(self._path).toUri().toASCIIString()
+        """The address with its scheme and full path, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
+    def resolved(self) -> "Location":
+        """Where something that exists really lies, past any mount table."""
+        return Location(self.spark, self._fs.resolvePath(self._path).toString())
 
     def qualified(self) -> str:
         """The address with its scheme and full path, unencoded."""

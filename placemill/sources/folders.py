@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from placemill.functions.text import first_group, sql_string
 from placemill.operators.ordered import Ordering, running_total
 from placemill.sources.filesystem import WITHOUT_CHECKSUMS, Location
-from placemill.sources.records import CSV, JSON_ARRAY, read_runs
+from placemill.sources.records import BYTE_ORDER_MARK, CSV, JSON_ARRAY, LINES, read_runs
 from placemill.sources.scans import crawl_folders, scan_folders
 from placemill.sources.tables import FILE_ID, InputError
 
@@ -79,7 +79,7 @@ def read_metadata_slices(
         f"make_valid_utf8({framed}) AS json_text",
         "saved_at AS written_at",
         "records_before AS entries_before",
-        f"balanced AND verbatim AND is_valid_utf8(text) AND NOT ({is_gap}) AS sound",
+        f"balanced AND is_valid_utf8(text) AND NOT ({is_gap}) AS sound",
     )
 
 
@@ -94,7 +94,8 @@ def read_csv(spark: SparkSession, headers: Mapping[str, str], root: str) -> Data
         return f"assert_true({condition}, concat(address, {sql_string(f': {problem}')})) IS NULL"
 
     runs = _with_crawl_and_path(read_runs(spark, root, _CSV_FILES, CSV))
-    lines = f"regexp_extract_all(concat(make_valid_utf8(text), '\\n'), {_CSV_RECORD})"
+    unmarked = f"if(records_before = 0, trim(LEADING '{BYTE_ORDER_MARK}' FROM text), text)"
+    lines = f"regexp_extract_all(concat(make_valid_utf8({unmarked}), '\\n'), {_CSV_RECORD})"
     records = (
         runs.where(holds("balanced", "a quote is never closed"))
         .selectExpr("address", "crawl_id", "records_before", f"posexplode({lines}) AS (pos, line)")
@@ -118,6 +119,16 @@ def read_csv(spark: SparkSession, headers: Mapping[str, str], root: str) -> Data
     return split.where(is_record).select("crawl_id", *values, "record_no")
 
 
+def read_line_slices(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
+    """The matching files as (crawl_id, path, slice_no, content), cut only after line feeds.
+
+    The numbers rise along a file. The content is null if the file can't be read.
+    """
+    runs = _with_crawl_and_path(read_runs(spark, root, name_pattern, LINES))
+    content = "if(balanced, binary(concat(text, if(is_last, '', '\\n'))), NULL) AS content"
+    return runs.selectExpr("crawl_id", "path", "records_before AS slice_no", content)
+
+
 def read_url_lines(spark: SparkSession, root: str, line_end: str | None = None) -> DataFrame:
     """The folders' text files as the `url_lines` table. By default LF, CRLF and CR end a line.
 

@@ -44,7 +44,8 @@ def write_named_files(records: DataFrame, root: str, file: NamedFile) -> None:
     pieces = placed.mapInArrow(partial(_join_runs, file.separator), schema)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_crawl = pieces.repartition(tasks, "crawl_id").sortWithinPartitions("crawl_id", "position")
-    by_crawl.mapInArrow(partial(_copy, *folder.for_tasks(), file), "crawl_id BIGINT").count()
+    copy = partial(_copy, *folder.resolved().for_tasks(), file)
+    by_crawl.mapInArrow(copy, "crawl_id BIGINT").count()
 
 
 def _join_runs(separator: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Read one large JSON array or CSV file with many tasks.
+"""Read one large JSON array, CSV file or list with many tasks.
 
 A task that starts in the middle of such a file can't tell whether it is inside quotes, or how deep
 inside brackets, so it can't tell where a record begins. It therefore sums up each of its chunks for
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from placemill.functions.text import sql_string
 from placemill.session import ship_with_tasks
 from placemill.sources.scans import scan_folders
 
@@ -25,18 +26,22 @@ ship_with_tasks(__name__)
 
 
 class Grammar(NamedTuple):
-    """Records end at each `separator` outside quotes, `depth` brackets deep.
+    """Records end at each `separator` that lies outside `quotes` and `depth` brackets deep.
 
     With a depth, brackets nest and a backslash escapes. Spark's reader may split at `cut_at`.
     """
 
     separator: str
+    quotes: bytes
     depth: int
     cut_at: str
 
 
-JSON_ARRAY = Grammar(separator=",", depth=1, cut_at="}")
-CSV = Grammar(separator="\n", depth=0, cut_at="\n")
+JSON_ARRAY = Grammar(separator=",", quotes=b'"', depth=1, cut_at="}")
+CSV = Grammar(separator="\n", quotes=b'"', depth=0, cut_at="\n")
+LINES = Grammar(separator="\n", quotes=b"", depth=0, cut_at="\n")
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A chunk as seen from one state: its change of depth, and the relative depth, the number and the
 # first offset of its shallowest separators. In a sound file, no others can end a record.
@@ -61,10 +66,9 @@ _PLACE = ["block_start", "number"]
 def read_runs(spark: SparkSession, root: str, name_pattern: str, grammar: Grammar) -> DataFrame:
     """The matching files of the crawl folders as runs of whole records, cut at separators.
 
-    A run has its file's address and modified_at, `records_before`, `is_last` and `text`, whose
-    bytes are unchecked. A file whose quotes or brackets don't close is not `balanced`, and gives
-    only its first bytes. It is not `verbatim` if the reader has dropped a byte order mark or a
-    final `cut_at`. An unreadable file reads as an empty one.
+    A run has its file's address and modified_at, `records_before`, `is_last` and `text`. Joined by
+    the separator, a file's texts are exactly its bytes, which need not be UTF-8. A file that can't
+    be read, or whose quotes or brackets don't close, is not `balanced`, and gives only its start.
     """
 
     def summed_up(pieces: DataFrame) -> DataFrame:
@@ -79,16 +83,21 @@ def read_runs(spark: SparkSession, root: str, name_pattern: str, grammar: Gramma
                  struct(runs_before + 1 AS run, borders_before + 1 AS records_before,
                         substr(content, cut + 2) AS piece)))"""
     pieces = "sort_array(collect_list(struct(block_start, number, string(piece) AS text)))"
+    # Spark's reader drops the three bytes of a leading mark, and one for a final `cut_at`.
+    text = f"""concat(
+        if(run = 0 AND dropped >= 3, '{BYTE_ORDER_MARK}', ''),
+        array_join({pieces}.text, ''),
+        if(run = last_run AND dropped % 3 = 1, {sql_string(grammar.cut_at)}, ''))"""
     return (
         contents.join(_settled(chunks, grammar), ["address", *_PLACE])
         .selectExpr("*", f"inline({halves})")
-        .groupBy("address", "modified_at", "balanced", "verbatim", "last_run", "run")
+        .groupBy("address", "modified_at", "balanced", "dropped", "last_run", "run")
         .agg(
             F.max("records_before").alias("records_before"),
             F.expr("run = last_run AS is_last"),
-            F.expr(f"array_join({pieces}.text, '') AS text"),
+            F.expr(text).alias("text"),
         )
-        .drop("run", "last_run")
+        .drop("dropped", "last_run", "run")
     )
 
 
@@ -105,14 +114,15 @@ def _settled(chunks: DataFrame, grammar: Grammar) -> DataFrame:
 
     view = F.when(before("quotes") % 2 == 0, F.col("outside")).otherwise(F.col("inside"))
     ends_records = before("view.deepens") + F.col("view.level") == grammar.depth
+    closes = (total("quotes") % 2 == 0) & (total("view.deepens") == 0)
     settled = (
         chunks.withColumn("view", view)
         .withColumn("borders", F.when(ends_records, F.col("view.separators")).otherwise(0))
         .select(
             "address",
             *_PLACE,
-            ((total("quotes") % 2 == 0) & (total("view.deepens") == 0)).alias("balanced"),
-            (total("bytes") == F.col("file_size")).alias("verbatim"),
+            (closes & total("bytes").isNotNull()).alias("balanced"),
+            (F.col("file_size") - total("bytes")).alias("dropped"),
             F.expr("if(borders > 0, view.first, NULL) AS cut"),
             before("bytes").alias("bytes_before"),
             before("borders").alias("borders_before"),
@@ -132,11 +142,14 @@ def _chunks(grammar: Grammar, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         blocks = batch.drop_columns("content")
         differs = [pc.not_equal(batch[n][1:], batch[n][:-1]) for n in ("address", "block_start")]
         borders = [0, *(np.flatnonzero(pc.or_(*differs)) + 1).tolist(), len(batch)]
-        pieces, chunks = batch["content"].fill_null(b"").to_pylist(), []
+        pieces, chunks = batch["content"].to_pylist(), []
         for block, (start, end) in zip(blocks.take(borders[:-1]).to_pylist(), pairwise(borders)):
             opens_file = block["block_start"] == 0 and block != previous
-            content = glue * (not opens_file) + glue.join(pieces[start:end])
-            chunks.append({**block, "number": next(numbers), **_summary(content, grammar)})
+            if pieces[start] is None:
+                summary = _summary(b"", grammar) | {"bytes": None}
+            else:
+                summary = _summary(glue * (not opens_file) + glue.join(pieces[start:end]), grammar)
+            chunks.append({**block, "number": next(numbers), **summary})
             previous = block
         yield pa.RecordBatch.from_pylist(chunks, _CHUNKS)
 
@@ -147,11 +160,11 @@ def _summary(content: bytes, grammar: Grammar) -> dict:
     steps, is_mark = np.zeros(256, np.int8), np.zeros(256, bool)
     if grammar.depth:
         steps[list(b"[{")], steps[list(b"]}")] = 1, -1
-    is_mark[[ord('"'), ord(grammar.separator), *np.flatnonzero(steps)]] = True
+    is_mark[[*grammar.quotes, ord(grammar.separator), *np.flatnonzero(steps)]] = True
 
     offsets = np.flatnonzero(is_mark[codes])
     marks = codes[offsets]
-    is_quote = marks == ord('"')
+    is_quote = np.isin(marks, list(grammar.quotes))
     flipped = is_quote.cumsum() % 2 == 1
 
     def view(unquoted: np.ndarray) -> tuple[int, int, int, int]:

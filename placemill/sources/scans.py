@@ -101,7 +101,7 @@ def _passed_over(top: Location, addresses: Sequence[str]) -> DataFrame:
         if (status := file.status()) and status.is_file:
             statuses.append((str(number), address, status.size, 1000 * status.modified_ms))
             if status.size:
-                links[number] = file.absolute_uri()
+                links[number] = file.resolved().absolute_uri()
 
     records = [dict(zip(_STATUSES.names, status)) for status in statuses]
     files = top.spark.createDataFrame(pa.Table.from_pylist(records, _STATUSES))

@@ -111,14 +111,32 @@ def test_json_files_read_in_slices_like_whole_ones(spark, tmp_path, small_splits
 
 @pytest.mark.parametrize("grammar", [JSON_ARRAY, CSV])
 def test_no_task_holds_a_large_file_whole(spark, tmp_path, grammar):
-    text = json.dumps([ENTRY] * 20_000) if grammar.depth else '1,"a\nb"\n' * 200_000
+    text = json.dumps([ENTRY] * 20_000) if grammar.depth else "\ufeff" + '1,"a\nb"\n' * 200_000
     root = put(tmp_path, "1/large", text)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
         blocks = scans.scan_folders(spark, root, "large", grammar.cut_at).select("block_start")
         read = read_runs(spark, root, "large", grammar)
     runs = sorted(rows_of(read.select("records_before", "text")))
     assert blocks.distinct().count() > 4 and max(len(run) for _, run in runs) < len(text) / 5
-    assert grammar.separator.join(run for _, run in runs) == text.removesuffix("\n")
+    assert grammar.separator.join(run for _, run in runs) == text
+
+
+def test_long_lists_import_like_the_table(spark, tmp_path, small_splits):
+    choices = Random(0)
+    lines = "".join(choices.choices(["1. еда", '"', "\n", "\n", "\r", "\r\n", "\u2028"], k=1500))
+    contents = [f"\ufeff{lines}\n\n".encode(), f"{lines}x".encode(), lines.encode() + b"\xff"]
+    for number, content in enumerate(contents):
+        root = put(tmp_path / "crawls", f"{number}/all_urls.txt", content)
+    files = [{"crawl_id": n, "path": "all_urls.txt", "content": c} for n, c in enumerate(contents)]
+    whole = Tables(add_rows(tmp_path / "data", "folder_files", files))
+    found = JOBS["import_folders"](spark, root)
+    assert_same_rows(rows_of(found), expected_rows("import_folders", whole))
+
+
+def test_files_of_other_names_are_never_opened(spark, tmp_path):
+    put(tmp_path, "1/page.gz", "Reading this as compressed text would fail.")
+    root = put(tmp_path, "1/a.csv", "№,URL\n1,a\n")
+    assert rows_of(folders.read_csv(spark, HEADERS, root)) == [(1, "1", "a", 1)]
 
 
 def test_csv_with_line_breaks_in_values_reads_in_order(spark, tmp_path, small_splits):

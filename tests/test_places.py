@@ -34,6 +34,8 @@ def test_opening_hours_read_all_ranges_of_the_visible_text(spark, tmp_path):
         "Сб и Вс с 9:00 до 13:00 и с 14:00 до 18:00": ("6,7", 540, 1080, 16),
         "<li>Ежедневно 8:00-20:00<li>Сб круглосуточно<li>Вс выходной": ("1,2,3,4,5,6", 0, 1440, 84),
         "<p>Пн–Пт 09:00–18:00<p>Доставка 11:00–23:00": office,
+        "Пн, " + "Вт, " * 20 + "Пт 10:00–18:00": ("1,2,5", 600, 1080, 24),
+        "Сб, " * 50_000 + "по записи. Пн–Пт 09:00–18:00": office,
         "Обновлено 10:00:00-03:00, вс выходной": None,
     }
     found = rows_of(JOBS["opening_hours"](spark, save_places(tmp_path, dict(enumerate(cases)))))
