@@ -22,22 +22,38 @@ from placemill.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, as null and empty texts do."""
+    """Drop the documents that fail a quality rule, as null and empty texts do.
+
+    Very long texts are measured whole, and repeated rows share their verdict. Other columns pass
+    through whatever their names, and an empty table stays empty.
+    """
     return keep_good_documents(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group. Texts without words form no groups."""
+    """Keep the document with the least id of each group. Null and empty texts form no groups.
+
+    Very long texts are compared whole, and of repeated rows one stays. Other columns pass through
+    whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's `benchmark`; null texts hold none."""
+    """Drop the documents that hold an item of the folder's `benchmark`.
+
+    Null and empty texts hold none, very long ones are searched whole, and repeated rows share their
+    verdict. Other columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in each text, and recount `n_chars` where there were any. All rows stay."""
+    """Mask the secrets in each whole text, and recount `n_chars` where there were any.
+
+    All rows stay, repeats and null or empty texts included. Other columns pass through whatever
+    their names, and an empty table stays empty.
+    """
     before = spare_name()
     masked = redact_secrets(docs.withColumn(before, F.xxhash64("text")))
     if "n_chars" in docs.columns:
@@ -47,7 +63,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, with a `copy_no`, for sources weighing 5, 2, 1 in turn."""
+    """Take each document up to twice, with a `copy_no`, for sources weighing 5, 2, 1 in turn.
+
+    Null is a source of its own, null and empty texts have no words, and very long ones are taken
+    whole. Repeated rows are documents of their own. Other columns pass through, except that a
+    `copy_no` is replaced, and an empty table stays empty.
+    """
     return mix_documents(docs, cycled_weights(docs))
 
 

@@ -33,7 +33,8 @@ def render_chats(
 
     A span is (start, end) in code points with the end excluded; an empty text has an empty span.
     A null role or text counts as empty, no turns give an empty text, and null turns give nulls.
-    Repeats stay, an empty table gives no rows, and new columns replace those of the same names.
+    Very long turns are rendered whole. Repeats stay, an empty table gives no rows, and new columns
+    replace those of the same names.
     """
 
     def piece(turn: Column) -> Column:

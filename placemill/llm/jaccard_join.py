@@ -72,7 +72,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     `component_id` is the least id that links lead to, the row's own included. A null or wordless
     text has no shingles and no links; one with fewer words than a shingle has one. Repeated rows
     each get a row. A null id takes part, but names no component that has another id. An empty table
-    gives no rows.
+    gives no rows. Very long texts are compared whole.
     """
     return _grouped(docs, likeness).select("key.doc_id", "n_shingles", "component_id")
 

@@ -59,7 +59,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
     A null text has no words. Null is a source like any other, and one without words or without a
     positive weight gives nothing. Repeated rows and null ids are documents of their own, other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. A very long text is counted and taken
+    whole.
     """
     plan = _planned(docs, weights, mix).withColumn("taken", F.expr("size * copies"))
     return plan.select("key.doc_id", "size", "source_size", "target", "taken", "copies", "origin.*")

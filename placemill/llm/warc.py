@@ -54,7 +54,7 @@ def write_archives(
     `least_revisit_bytes`, the least page_id is the response and the others revisit it; a null id
     comes last. Repeated rows each get a record, of the same type. Spaces and control characters in
     a URL are percent-encoded. Other columns are ignored, and an empty table gives an empty
-    manifest. `folder` must not hold archives yet.
+    manifest. A very long page is one whole record. `folder` must not hold archives yet.
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit("")).cast("binary")

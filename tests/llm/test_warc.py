@@ -1,4 +1,5 @@
 import gzip
+import hashlib
 import random
 from collections import Counter
 
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from placemill.llm import queries
 from placemill.llm.capture_index import index_captures, merge_runs, url_key
 from placemill.llm.warc import UNKNOWN_TIME, read_archives, restore_pages, write_archives
-from tests.llm.support import assert_equals_sql
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.llm.support import assert_equals_sql, stored
+from tests.support import add_rows, assert_same_rows, at, frame, rows_of
 
 PAGES = "page_id BIGINT, url STRING, captured_at TIMESTAMP, html STRING"
 
@@ -92,3 +93,16 @@ def test_the_index_is_globally_ordered_with_a_hot_url(spark):
 
 def test_the_corpus_reads_back_as_its_sql_says(spark, corpus):
     assert_equals_sql(queries.warc_index(spark, corpus), "warc_records.sql", corpus)
+
+
+def test_pages_with_copies_equal_a_plain_version(spark, corpus, tmp_path):
+    bodies = [None, "", "é" * 49, "é" * 50, *(page["html"] for page in stored(corpus, "pages")[:9])]
+    pages = list(enumerate(random.Random(0).choices(bodies, k=60)))
+    expected, firsts = [], {}
+    for page_id, html in pages:
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    data = add_rows(tmp_path, "pages", [{"page_id": n, "html": html} for n, html in pages])
+    assert_same_rows([row[:5] for row in rows_of(queries.warc_index(spark, data))], expected)
