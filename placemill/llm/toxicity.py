@@ -19,8 +19,6 @@ from placemill.llm.toxicity_model import ToxicityModel, Training, train
 # Bytes of text that a task splits into words at a time; a longer text goes whole.
 _BYTES_AT_ONCE = 1 << 20
 
-_SKETCH_SHINGLES = 16
-
 
 def fit_toxicity(
     docs: DataFrame,
@@ -28,13 +26,15 @@ def fit_toxicity(
     training: Training = Training(),
     rows_per_class: int = 2500,
     chars_per_class: int = 20_000_000,
+    sketch_shingles: int = 16,
 ) -> ToxicityModel:
     """Fit a model to the texts of (doc_id, text) that have a (doc_id, toxic) label of 0 or 1.
 
     Training reads a sample of whole texts, drawn by hash: per class at most `rows_per_class` of
-    them, with `chars_per_class` in all. Copies and near copies count once, lest the model learn
-    them by heart. Null ids, texts and labels are left out, and so are ids with both labels. With
-    one class or none, the model is constant. Nothing but the text is an input.
+    them, with `chars_per_class` in all. Copies count once, lest the model learn them by heart, and
+    so do texts that share most of their `sketch_shingles` least shingles; 0 keeps those. Null ids,
+    texts and labels are left out, and so are ids with both labels. With one class or none, the
+    model is constant. Nothing but the text is an input.
     """
     agreed = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("label"))
     sized = docs.select("doc_id", document_key().alias("key"), F.length("text").alias("chars"))
@@ -51,7 +51,8 @@ def fit_toxicity(
                 chosen.append(row)
     sample = F.broadcast(docs.sparkSession.createDataFrame(chosen, candidates.schema))
     found = docs.select(document_key().alias("key"), "text").join(sample, "key")
-    examples = _without_near_copies(sorted(found.select("text", "label").distinct().collect()))
+    drawn = sorted(found.select("text", "label").distinct().collect())
+    examples = _without_near_copies(drawn, sketch_shingles)
     return train([text for text, _ in examples], [label for _, label in examples], training)
 
 
@@ -74,11 +75,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, F.struct(F.arrow_udf(score, "double")("text").alias("score")))
 
 
-def _without_near_copies(examples: list[tuple[str, float]]) -> list[tuple[str, float]]:
+def _without_near_copies(examples: list[tuple], sketch_shingles: int) -> list[tuple]:
     """Leave out a text if earlier ones of its label have most of its least shingles."""
     kept, seen = [], set()
     for text, label in examples:
-        sketch = {(label, shingle) for shingle in shingle_set(text, 5)[:_SKETCH_SHINGLES].tolist()}
+        sketch = {(label, shingle) for shingle in shingle_set(text, 5)[:sketch_shingles].tolist()}
         if 2 * len(sketch & seen) <= len(sketch):
             kept.append((text, label))
         seen |= sketch

@@ -2,16 +2,15 @@
 
 Each word enters the network as an embedding of the word, the mean embedding of its character
 n-grams, and for both a log-count ratio from the training labels (Wang and Manning, 2012), which
-lets a few hundred labels go a long way. Labels belong to whole documents, so a document's logit is
-that of its worst window, in training as in scoring, less an allowance for how many windows had the
-chance to look bad.
+lets a few dozen labels go a long way. Some examples are shown without the ratios, so the embeddings
+have to learn the task themselves. Labels belong to whole documents, so a document's logit is that
+of its worst window, less an allowance for how many windows had the chance to look bad.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -37,22 +36,28 @@ _PRIOR_COUNT = 4.0
 # The allowance stops growing here, so that no length of text can hide a toxic passage.
 _LARGEST_ALLOWANCE = 2.0
 
-# The descent reads a text again and again, so a longer one gives it its most suspicious windows.
-_EXAMPLE_CHARS = 12_000
 
 
 @dataclass(frozen=True)
 class Training:
-    """Windows of `window` words start every `stride` words; the rest shapes network and descent."""
+    """Windows of `window` words start every `stride` words; the rest shapes network and descent.
+
+    A step scores the `hardest` windows of each of its texts, as last seen, and as many others drawn
+    from the whole text. `without_counts` is the share of examples that get no log-count ratios, and
+    at 1 the model has none at all. Another share, `without_embeddings`, gets nothing else.
+    """
 
     window: int = 64
     stride: int = 48
     embedding: int = 6
     hidden: int = 12
-    steps: int = 160
+    steps: int = 300
     batch: int = 32
+    hardest: int = 8
     rate: float = 0.02
-    embedding_rate: float = 0.02
+    embedding_rate: float = 0.6
+    without_counts: float = 0.25
+    without_embeddings: float = 0.1
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -133,11 +138,15 @@ class ToxicityModel:
         columns = (
             self.embeddings[words.features % _EMBEDDING_ROWS],
             np.add.reduceat(spelling, words.first_gram) / words.lengths[:, None],
-            self.evidence[words.features],
-            np.maximum.reduceat(self.evidence[words.grams].max(axis=0), words.first_gram),
+            self.ratios(words),
         )
         return np.column_stack(columns).astype(np.float32)
 
+    def ratios(self, words: Words) -> np.ndarray:
+        """Each word's own log-count ratio, and the largest of its n-grams."""
+        of_grams = np.maximum.reduceat(self.evidence[words.grams].max(axis=0), words.first_gram)
+        return np.column_stack([self.evidence[words.features], of_grams])
+
     def logits(self, inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
         cuts = range(_WINDOWS_AT_ONCE, windows.shape[1], _WINDOWS_AT_ONCE)
         parts = np.split(windows, cuts, axis=1)
@@ -154,7 +163,7 @@ def train(texts: Sequence[str], labels: Sequence[int], training: Training) -> To
     model = ToxicityModel(
         training,
         initial_weights(2 * training.embedding + 2, training.hidden, random),
-        np.zeros((_EMBEDDING_ROWS, training.embedding), np.float32),
+        random.normal(0, 0.01, (_EMBEDDING_ROWS, training.embedding)).astype(np.float32),
         np.zeros(1 << _FEATURE_BITS, np.float32),
     )
     classes = [
@@ -166,94 +175,99 @@ def train(texts: Sequence[str], labels: Sequence[int], training: Training) -> To
         model.weights["output_bias"][:] = 20 if classes[1] else -20
         return model
 
-    trainer = _Trainer(model, classes)
-    examples = [
-        [example for text in own if (example := trainer.example(text, label)).text]
-        for label, own in enumerate(classes)
-    ]
-    pools = [pool for pool in examples if pool] * (training.batch // 2)
-    for step in range(training.steps if pools else 0):
+    trainer = _Trainer(model, classes, random)
+    pools = [[trainer.example(text, label) for text in own] for label, own in enumerate(classes)]
+    pools *= training.batch // 2
+    for step in range(training.steps):
         trainer.step([pool[random.integers(len(pool))] for pool in pools], step / training.steps)
     return model
 
 
-class _Example(NamedTuple):
-    """A text, or an excerpt with its features' counts in the whole text and that text's total."""
+@dataclass
+class _Example:
+    """All windows of a text, with their words' two `ratios` and their `logits` as last seen."""
 
-    text: str
     label: int
-    whole: tuple[np.ndarray, float] | None = None
+    windows: list[str]
+    ratios: np.ndarray
+    logits: np.ndarray
 
 
 class _Trainer:
-    def __init__(self, model: ToxicityModel, classes: list[list[str]]) -> None:
-        self._model, self._optimiser = model, Adam(model.weights)
+    def __init__(
+        self, model: ToxicityModel, classes: list[list[str]], random: np.random.Generator
+    ) -> None:
+        self._model, self._optimiser, self._random = model, Adam(model.weights), random
         self._counts = np.zeros((2, len(model.evidence)), np.float32)
-        for label, texts in enumerate(classes):
+        for label, texts in enumerate(classes if model.training.without_counts < 1 else ()):
             for text in texts:
                 features, counts = Words([text]).feature_counts()
                 self._counts[label, features] += counts
         self._totals = self._counts.sum(axis=1, dtype=float)
         model.evidence[:] = _log_ratios(self._counts, self._totals)
+        self._largest_move = 1e-12
 
     def example(self, text: str, label: int) -> _Example:
-        """Windows of a long text are ranked by their highest log-count ratio, wherever they lie."""
-        if len(text) <= _EXAMPLE_CHARS:
-            return _Example(text, label)
-        words = Words([text])
-        ratios = self._unseen_inputs(words, _Example(text, label))[:, -2:].sum(axis=1)
-        windows = [window[window >= 0] for window in words.windows(self._model.training)[0].T]
-        excerpt = ""
-        for window in sorted(windows, key=lambda window: -ratios[window].max()):
-            if len(excerpt) + words.lengths[window].sum() <= _EXAMPLE_CHARS:
-                excerpt += " ".join(words.vocabulary[window]) + " "
-        features, counts = words.feature_counts()
-        quoted = pd.Index(features).get_indexer(Words([excerpt]).feature_counts()[0])
-        return _Example(excerpt, label, (counts[quoted], counts.sum()))
+        """The ratios leave out the text's own counts, so that they look like a new text's."""
+        model, words = self._model, Words([text])
+        features, own = words.feature_counts()
+        others, seen = self._counts[:, features], model.evidence[features]
+        others[label] -= own
+        totals = self._totals - own.sum() * (np.arange(2) == label)
+        model.evidence[features] = _log_ratios(others.clip(0), totals.clip(0))
+        windows = words.windows(model.training)[0]
+        ratios = (model.ratios(words)[windows] * (windows >= 0)[..., None]).astype(np.float16)
+        model.evidence[features] = seen
+        texts = [" ".join(words.vocabulary[window[window >= 0]]) for window in windows.T]
+        return _Example(label, texts, ratios, ratios.sum(axis=2).max(axis=0).astype(np.float32))
 
     def step(self, examples: list[_Example], progress: float) -> None:
-        """One descent on the worst window of each example."""
+        """One descent on the worst window that each example shows."""
         model, training = self._model, self._model.training
-        texts = [Words([example.text]) for example in examples]
-        labels = np.array([example.label for example in examples], np.float32)
-        inputs = np.concatenate([self._unseen_inputs(*pair) for pair in zip(texts, examples)])
-        firsts = np.cumsum([0, *(len(words.features) for words in texts)])
-        own = [words.windows(training)[0] for words in texts]
-        windows = np.hstack([np.where(w >= 0, w + first, -1) for w, first in zip(own, firsts)])
-
-        borders = np.cumsum([0, *(w.shape[1] for w in own)])
-        by_text = np.split(model.logits(inputs, windows), borders[1:-1])
-        worst = windows[:, [border + logits.argmax() for border, logits in zip(borders, by_text)]]
-        logits, backward = forward(model.weights, inputs[worst].mT, worst >= 0, training=True)
-        errors = (_probability(logits, np.diff(borders)) - labels).astype(np.float32)
-        gradients, by_input = backward(errors / len(labels))
+        drawn = [(example, self._draw(example)) for example in examples]
+        words = Words([example.windows[at] for example, places in drawn for at in places])
+        windows = words.windows(training)[0]
+        inputs = model.inputs(words)[windows]
+        sizes = [len(places) for _, places in drawn]
+        ratios = np.concatenate([example.ratios[:, places] for example, places in drawn], axis=1)
+        lots = self._random.random(len(examples)).repeat(sizes)[:, None]
+        inputs[..., -2:] = ratios * (lots >= training.without_counts)
+        inputs[..., :-2] *= lots < max(1 - training.without_embeddings, training.without_counts)
+
+        firsts = np.cumsum(sizes) - sizes
+        by_text = np.split(forward(model.weights, inputs.mT, windows >= 0)[0], firsts[1:])
+        for (example, places), logits in zip(drawn, by_text):
+            example.logits[places] += (logits - example.logits[places]) / 4
+        worst = firsts + [logits.argmax() for logits in by_text]
+        inputs, windows = inputs[:, worst], windows[:, worst]
+        logits, backward = forward(model.weights, inputs.mT, windows >= 0, training=True)
+        chances = _probability(logits, np.array([len(example.windows) for example in examples]))
+        errors = chances - [example.label for example in examples]
+        gradients, by_input = backward((errors / len(examples)).astype(np.float32))
 
         self._optimiser.step(gradients, training.rate * (1 - progress))
-        by_word = np.zeros_like(inputs)
-        np.add.at(by_word, worst, by_input.mT)
-        for words, gradient in zip(texts, np.split(by_word, firsts[1:-1])):
-            self._move_embeddings(words, gradient * (training.embedding_rate * (1 - progress)))
+        by_word = np.zeros((len(words.features), inputs.shape[-1]), np.float32)
+        np.add.at(by_word, windows, by_input.mT)
+        self._move_embeddings(words, by_word, training.embedding_rate * (1 - progress))
 
-    def _unseen_inputs(self, words: Words, example: _Example) -> np.ndarray:
-        """A text's inputs without its own counts, so that they look like those of a new text."""
-        features, own = words.feature_counts()
-        others, seen = self._counts[:, features], self._model.evidence[features]
-        own, own_total = example.whole or (own, own.sum())
-        others[example.label] -= own
-        totals = self._totals - own_total * (np.arange(2) == example.label)
-        self._model.evidence[features] = _log_ratios(others, totals)
-        inputs = self._model.inputs(words)
-        self._model.evidence[features] = seen
-        return inputs
-
-    def _move_embeddings(self, words: Words, moves: np.ndarray) -> None:
+    def _draw(self, example: _Example) -> np.ndarray:
+        count = self._model.training.hardest
+        others = self._random.integers(len(example.windows), size=count)
+        return np.union1d(np.argsort(example.logits)[-count:], others)
+
+    def _move_embeddings(self, words: Words, gradients: np.ndarray, rate: float) -> None:
+        """All rows share one scale, so that a feature moves as far as it has evidence."""
         table, width = self._model.embeddings, self._model.training.embedding
-        moved = np.flatnonzero(moves.any(axis=1))
-        lengths = words.lengths[moved]
-        np.subtract.at(table, words.features[moved] % _EMBEDDING_ROWS, moves[moved, :width])
+        moved = np.flatnonzero(gradients.any(axis=1))
+        gradients, lengths = gradients[moved, : 2 * width], words.lengths[moved]
+        self._largest_move = max(self._largest_move, float(np.linalg.norm(gradients)))
+        moves = gradients * (rate / self._largest_move)
         grams = words.grams[:, np.repeat(words.first_gram[moved], lengths) + _ranks(lengths)]
-        shares = np.repeat(moves[moved, width : 2 * width] / lengths[:, None], lengths, axis=0)
-        np.subtract.at(table, grams % _EMBEDDING_ROWS, shares[None].astype(np.float32))
+        shares = np.repeat(moves[:, width:] / lengths[:, None], lengths, axis=0)
+        features = np.concatenate([words.features[moved], *grams])
+        changes = np.concatenate([moves[:, :width], *[shares] * len(grams)])
+        index, rows = pd.factorize(features[features > 0] % _EMBEDDING_ROWS)
+        table[rows] -= np.column_stack([np.bincount(index, of) for of in changes[features > 0].T])
 
 
 def _probability(logits: np.ndarray, windows: np.ndarray) -> np.ndarray:

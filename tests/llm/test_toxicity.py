@@ -65,6 +65,41 @@ def test_new_spellings_are_caught_anywhere_in_odd_rows(spark, model):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+def test_scores_equal_a_plain_pass_over_each_window(spark, model):
+    weights, hidden = model.weights, model.training.hidden
+
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
+
+    def states(inputs, way):
+        state = np.zeros(hidden)
+        for word in inputs:
+            given = np.split(weights["input"][way] @ word + weights["gate_bias"][way, :, 0], 3)
+            recalled = np.split(weights["recurrent"][way] @ state, 3)
+            reset, update = (logistic(given[gate] + recalled[gate]) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+            yield state
+
+    def logit(inputs):
+        both = np.hstack([list(states(inputs, 0)), list(states(inputs[::-1], 1))[::-1]])
+        attention = np.exp(np.tanh(both @ weights["attention"].T) @ weights["query"])
+        return attention @ both / attention.sum() @ weights["output"] + weights["output_bias"][0]
+
+    texts = [prose(1, 5), prose(2, 200), insulting(3, 64), insulting(4, 300)]
+    for text, row in zip(texts, score_toxicity(documents(spark, texts), model).collect()):
+        inputs = np.concatenate([model.inputs(Words([word])) for word in text.split()])
+        logits = [logit(inputs[at : at + 64]) for at in range(0, max(len(inputs) - 16, 1), 48)]
+        assert row.score == pytest.approx(logistic(max(logits) - np.log(len(logits)) / 2), rel=1e-3)
+
+
+def test_the_network_learns_from_words_and_characters_alone():
+    texts = [prose(n, 40) for n in range(150)] + [insulting(-n, 40) for n in range(60)]
+    learnt = train(texts, [0] * 150 + [1] * 60, Training(steps=100, without_counts=1))
+    clean = learnt.scores([prose(f"new {n}", 40) for n in range(30)])
+    respelt = learnt.scores([insulting(f"new {n}", 40, endings=("ful", "o")) for n in range(30)])
+    assert not learnt.evidence.any() and (respelt[:, None] > clean).mean() > 0.95
+
+
 def test_very_long_texts_are_learnt_from_quickly_and_to_their_end():
     clean = [prose(n, 60_000) for n in range(4)] + ["é" * 200_000]
     toxic = [f"{prose(-n, 60_000)} {insulting(n, 30)}" for n in range(1, 5)]
