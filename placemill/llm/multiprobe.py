@@ -91,6 +91,6 @@ class HashTable:
         return slots.astype(np.int64) @ self._weights + _MIDDLE_SLOTS
 
 
-def cells_of(keys: np.ndarray) -> np.ndarray:
-    """The cell of each bucket."""
-    return keys >> _CELL_SHIFT
+def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each bucket, and its key within that cell."""
+    return (keys >> _CELL_SHIFT).astype(np.int32), keys.astype(np.int32)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemill.llm.multiprobe import HashTable, cells_of
+from placemill.llm.multiprobe import HashTable, split_keys
 from placemill.llm.rows import settle
 from placemill.llm.tiles import Side, apply_to_tiles
 from placemill.operators.picks import first_rows
@@ -29,8 +29,9 @@ from placemill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # A crowded cell is cut into tiles of about this many rows and queries, and a task holds one tile.
-TILE_ROWS = 4096
-TILE_QUERIES = 1024
+TILE_ROWS = 16_384
+TILE_QUERIES = 4096
+_SCORES_AT_ONCE = 1 << 20
 
 _BUCKET_ROWS = 64
 _WIDTH_PER_DISTANCE = 1.5
@@ -128,15 +129,15 @@ def _search(
         return settle(first_rows(scored, ["query_id"], [F.desc("score"), "vec_id"], k, "rank"))
 
     def with_place(rows: DataFrame, more: str) -> str:
-        return f"{rows.schema.toDDL()}, {more}, table INT, cell BIGINT"
+        return f"{rows.schema.toDDL()}, {more}, table INT, cell INT"
 
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     unsettled = queries.selectExpr("*", "double('-inf') AS bound", "1D AS miss")
     for number in range(len(_PROBES_BY_ROUND)):
         this = replace(first, number=number)
-        members = points.mapInArrow(partial(_index, this), with_place(points, "key BIGINT"))
+        members = points.mapInArrow(partial(_index, this), with_place(points, "key INT"))
         planned = unsettled.repartition(tasks, "query_id").mapInArrow(
-            partial(_plan_visits, this, risk), with_place(unsettled, "keys ARRAY<BIGINT>, band INT")
+            partial(_plan_visits, this, risk), with_place(unsettled, "keys ARRAY<INT>, band INT")
         )
         visits = settle(planned)
         best = merged(_meet(members, visits, first.dimensions, k))
@@ -172,8 +173,8 @@ def _index(this: _Round, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             height = np.sqrt(np.maximum(1 - np.square(inside).sum(axis=1), 0))
             lifted = np.column_stack([inside, height])
             for number, table in enumerate(this.hash_tables(band)):
-                keys = table.keys(lifted)
-                yield _extended(rows, key=keys, table=number, cell=cells_of(keys))
+                cells, keys = split_keys(table.keys(lifted))
+                yield _extended(rows, key=keys, table=number, cell=cells)
 
 
 def _plan_visits(
@@ -211,8 +212,8 @@ def _visit_band(
 
     queries = queries.drop_columns("miss").append_column("miss", pa.array(miss))
     for number, buckets in enumerate(probed):
-        keys, asker = np.concatenate(buckets), np.arange(len(miss)).repeat(list(map(len, buckets)))
-        cells = cells_of(keys)
+        cells, keys = split_keys(np.concatenate(buckets))
+        asker = np.arange(len(queries)).repeat(list(map(len, buckets)))
         starts = np.flatnonzero(np.diff([asker, cells], prepend=-1).any(axis=0))
         lists = pa.ListArray.from_arrays(np.append(starts, len(keys)), keys)
         visiting = queries.take(asker[starts])
@@ -233,15 +234,17 @@ def _score(members: pa.Table, visits: pa.Table, dimensions: int, k: int) -> pa.T
     firsts, ends = (np.searchsorted(probes, keys, side) for side in ("left", "right"))
     for bucket in np.flatnonzero(firsts < ends):
         held = slice(starts[bucket], starts[bucket] + sizes[bucket])
-        visitors = askers[firsts[bucket] : ends[bucket]]
-        # Unlike a matrix product, this sums every pair in the same order, so copies tie exactly.
-        scores = np.einsum("qd,rd->qr", asked[visitors], rows[held])
         ids, columns = np.unique(row_ids[held], return_index=True)
-        if len(ids) < sizes[bucket]:
-            scores = np.maximum.reduceat(scores, columns, axis=1)
-        wanted = (scores >= bounds[visitors, None]) & (query_ids[visitors, None] != ids)
-        visitor, column = np.nonzero(wanted & _among_best(scores, k + 1))
-        found.append((query_ids[visitors[visitor]], ids[column], scores[visitor, column]))
+        step = _SCORES_AT_ONCE // sizes[bucket] + 1
+        for first in range(firsts[bucket], ends[bucket], step):
+            visitors = askers[first : min(first + step, ends[bucket])]
+            # Unlike a matrix product, this sums every pair in one order, so copies tie exactly.
+            scores = np.einsum("qd,rd->qr", asked[visitors], rows[held])
+            if len(ids) < sizes[bucket]:
+                scores = np.maximum.reduceat(scores, columns, axis=1)
+            wanted = (scores >= bounds[visitors, None]) & (query_ids[visitors, None] != ids)
+            visitor, column = np.nonzero(wanted & _among_best(scores, k + 1))
+            found.append((query_ids[visitors[visitor]], ids[column], scores[visitor, column]))
 
     query_id, vec_id, score = map(np.concatenate, zip(*found))
     pairs = pa.table({"query_id": query_id, "vec_id": vec_id, "score": score})
