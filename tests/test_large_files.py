@@ -53,7 +53,7 @@ def test_several_tasks_write_a_hot_crawl_and_each_part_loads_alone(spark, tmp_pa
 
     def records(text):
         heading, *lines = csv.reader(io.StringIO(text, newline=""))
-        assert heading == ["﻿№", "Имя"]
+        assert heading == ["\ufeff№", "Имя"]
         return lines
 
     formats = {
@@ -95,7 +95,7 @@ def test_json_files_read_in_slices_like_whole_ones(spark, tmp_path, small_splits
     entries[5:9] = [None, [{"a": [1, {}]}, {}] * 9, "}" * 50, ENTRY | {"more": [{"a": {}}] * 20}]
     compact, spaced = json.dumps(entries, separators=(",", ":")), json.dumps(entries, indent=1)
     middle = compact.index(',{"id":20')
-    texts = [text or "" for text in JSON_TEXTS] + [compact, f" {spaced}\r\n", f"﻿{compact}"]
+    texts = [text or "" for text in JSON_TEXTS] + [compact, f" {spaced}\r\n", f"\ufeff{compact}"]
     texts += [compact[:middle] + fault + compact[middle:] for fault in (",", ", ", '"', "][", ",x")]
     texts += [compact[:middle], compact[:-1] + ",]", "[," + compact[1:], compact + "}"]
     for number, text in enumerate(texts):
@@ -144,7 +144,7 @@ def test_csv_with_line_breaks_in_values_reads_in_order(spark, tmp_path, small_sp
     for crawl_id, line_end in enumerate(["\n", "\r\n"]):
         text = io.StringIO()
         csv.writer(text, lineterminator=line_end).writerows([HEADERS.values(), *rows])
-        put(tmp_path, f"{crawl_id}/a.csv", "﻿" * crawl_id + text.getvalue() + line_end)
+        put(tmp_path, f"{crawl_id}/a.csv", "\ufeff" * crawl_id + text.getvalue() + line_end)
     expected = [(crawl_id, *row, n) for crawl_id in (0, 1) for n, row in enumerate(rows, 1)]
     assert_same_rows(rows_of(folders.read_csv(spark, HEADERS, str(tmp_path))), expected)
 
