@@ -3,6 +3,10 @@
 A clause is a list of days and day ranges followed by time ranges, or by a word for always open or
 for closed. Each weekday follows the first clause that names it. A page's very first clause may name
 no days, and then holds for all the others; later ones without days are about something else.
+
+A range that ends at or before its start runs into the next day, from Sunday into Monday. Ranges may
+come in any order and may touch or overlap; a minute that several cover is open once. Clauses that
+open on no day at all state no hours, and their rows are left out.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,19 +17,18 @@ from placemill.functions.text import any_word, sql_string
 from placemill.settings import Site
 
 _DASH = "[—–-]"
-_CLOCK = "(?<![0-9:])(?:[01]?[0-9]|2[0-4]):[0-5][0-9]"
-# Short words such as 'с', 'до' and 'и' may stand between the parts.
-_FILLER = r"(?:\p{L}{1,2}\s++)?"
-_TIMES = rf"{_CLOCK}\s*+(?:{_DASH}\s*+|\p{{L}}{{1,2}}\s++){_CLOCK}"
+_CLOCK = "(?<![0-9:])(?:(?:[01]?[0-9]|2[0-3]):[0-5][0-9]|24:00)"
 _MINUTES_PER_DAY = 24 * 60
+_NO_SPANS = "CAST(array() AS ARRAY<STRUCT<opens: INT, closes: INT>>)"
 
 
 def hours_clauses(site: Site) -> Field:
     """The clauses of a page in order, which may span elements; null if none gives opening times."""
     day = rf"\b{any_word(site.weekday_words)}\b\.?"
-    day_list = rf"{day}(?:\s*+(?:,|{_DASH}|\p{{L}})\s*+{day})*+"
-    days = rf"{day_list}[\s:;—–-]*+{_FILLER}"
-    opening = rf"{_TIMES}(?:,?\s*+{_FILLER * 2}{_TIMES})*+|{any_word(site.always_open_words)}"
+    day_list = rf"{day}(?:(?:\s*+(?:,|{_DASH}|\p{{L}})\s*+|\h++){day})*+"
+    filler, times = f"(?:{_short_word(site)})?", _time_range(site)
+    days = rf"{day_list}[\s:;—–-]*+{filler}"
+    opening = rf"{times}(?:,?\s*+{filler * 2}{times})*+|{any_word(site.always_open_words)}"
     clause = rf"(?:{days})?(?:{opening})|{days}{any_word(site.closed_words)}"
     # A day list that starts no clause is stepped over whole, so that a long one is scanned once.
     pattern = F.lit(f"(?iU)({clause})|{day_list}")
@@ -45,6 +48,60 @@ def with_week(rows: DataFrame, clauses: str, site: Site) -> DataFrame:
     Days are listed by number from Monday, as in '1,3,5'. The minutes are those of the week's
     earliest opening and latest closing, counted from the start of the day on which it opened.
     """
+    return _with_shifts(rows, clauses, site).selectExpr(
+        *(name for name in rows.columns if name != clauses),
+        "array_join(filter(sequence(1, 7), day -> size(week[day - 1]) > 0), ',') AS open_days",
+        "array_min(flatten(week).opens) AS opens_minute",
+        "array_max(transform(flatten(week), s -> s.opens + s.minutes)) AS closes_minute",
+        f"{weekly_hours(_timetable('week'))} AS weekly_hours",
+    )
+
+
+def with_timetable(rows: DataFrame, clauses: str, site: Site) -> DataFrame:
+    """Replace a column of `hours_clauses` by `timetable`: for each day from Monday, when it's open.
+
+    A day is a list of (opens, closes) in minutes from 0 to 1440, in order and with gaps between.
+    So two wordings of the same hours have equal timetables.
+    """
+    others = (name for name in rows.columns if name != clauses)
+    return _with_shifts(rows, clauses, site).selectExpr(*others, f"{_timetable('week')} timetable")
+
+
+def weekly_hours(timetable: str) -> str:
+    """SQL for the hours that a timetable is open in a week."""
+    return f"aggregate(flatten({timetable}), 0L, (n, span) -> n + span.closes - span.opens) / 60"
+
+
+def _short_word(site: Site) -> str:
+    """A word such as 'с', 'до' or 'и' between the parts of a clause. A day starts the next one."""
+    return rf"(?!{any_word(site.weekday_words)}\b)\p{{L}}{{1,2}}\s++"
+
+
+def _time_range(site: Site) -> str:
+    return rf"{_CLOCK}\s*+(?:{_DASH}\s*+|{_short_word(site)}){_CLOCK}"
+
+
+def _timetable(week: str) -> str:
+    """SQL that cuts a week's shifts at midnight and merges those of each day."""
+    ends = "s.opens + s.minutes"
+    own = f"""transform(
+        {week}[today], s -> struct(s.opens opens, least({ends}, {_MINUTES_PER_DAY}) closes))"""
+    overnight = f"""transform(
+        filter({week}[pmod(today - 1, 7)], s -> {ends} > {_MINUTES_PER_DAY}),
+        s -> struct(0 opens, {ends} - {_MINUTES_PER_DAY} closes))"""
+    last = "try_element_at(merged, -1)"
+    lengthened = f"""array_append(
+        slice(merged, 1, size(merged) - 1),
+        struct({last}.opens opens, greatest({last}.closes, span.closes) closes))"""
+    return f"""transform(sequence(0, 6), today -> aggregate(
+        sort_array(concat({overnight}, {own})),
+        {_NO_SPANS},
+        (merged, span) ->
+            if(span.opens <= {last}.closes, {lengthened}, array_append(merged, span))))"""
+
+
+def _with_shifts(rows: DataFrame, clauses: str, site: Site) -> DataFrame:
+    """Add `week`: for each day from Monday, the (opens, minutes) that its clause states."""
     week = f"array({', '.join(sql_string(word.lower()) for word in site.weekday_words)})"
     day = rf"\b{any_word(word.lower() for word in site.weekday_words)}\b"
 
@@ -57,7 +114,7 @@ def with_week(rows: DataFrame, clauses: str, site: Site) -> DataFrame:
     always = sql_string(f"(?iU){any_word(site.always_open_words)}")
     shifts = f"""transform(
         transform(
-            {found(f"regexp_replace(clause, {always}, ' 0:00-24:00')", _TIMES)},
+            {found(f"regexp_replace(clause, {always}, ' 0:00-24:00')", _time_range(site))},
             times -> CAST({found("times", "[0-9]+")} AS ARRAY<INT>)),
         t -> struct(
             t[0] * 60 + t[1] AS opens,
@@ -65,16 +122,8 @@ def with_week(rows: DataFrame, clauses: str, site: Site) -> DataFrame:
     names_day = "exists(rule.days, r -> pmod(day - r[0], 7) <= pmod(element_at(r, -1) - r[0], 7))"
     general = "if(size(rules[0].days) = 0, rules[0].shifts, array())"
     by_day = f"coalesce(get(filter(rules, rule -> {names_day}), 0).shifts, {general})"
-    return (
-        rows.selectExpr(
-            "*", f"transform({clauses}, clause -> struct({day_ranges} days, {shifts} shifts)) rules"
-        )
-        .selectExpr("*", f"transform(sequence(1, 7), day -> {by_day}) AS week")
-        .selectExpr(
-            *(name for name in rows.columns if name != clauses),
-            "array_join(filter(sequence(1, 7), day -> size(week[day - 1]) > 0), ',') AS open_days",
-            "array_min(flatten(week).opens) AS opens_minute",
-            "array_max(transform(flatten(week), s -> s.opens + s.minutes)) AS closes_minute",
-            "aggregate(flatten(week).minutes, 0L, (total, n) -> total + n) / 60 AS weekly_hours",
-        )
-    )
+    rules = f"transform({clauses}, clause -> struct({day_ranges} days, {shifts} shifts)) AS rules"
+    # A generator drops the rows, since a filter would be pushed down and read the clauses again.
+    weeks = f"array(transform(sequence(1, 7), day -> {by_day}))"
+    if_ever_open = f"explode(filter({weeks}, days -> size(flatten(days)) > 0)) AS week"
+    return rows.selectExpr("*", rules).selectExpr("*", if_ever_open)

@@ -25,6 +25,7 @@ from placemill.plans import (
     refresh,
     searches,
     selector_search,
+    timetables,
     url_lists,
 )
 from placemill.streaming import fetches, result_pages, saved_pages
@@ -120,6 +121,9 @@ _ALL = (
     searches.search_overlap,
     segments.place_segments,
     selector_search.css_selector_search,
+    timetables.weekly_timetables,
+    timetables.open_places_by_hour,
+    timetables.hours_changes,
     url_lists.url_list_load,
     url_lists.resume_download,
     url_lists.merged_url_list,

@@ -197,8 +197,9 @@ def place_coordinates(spark: SparkSession, data_dir: str, site: Site = DEFAULT_S
 
 def opening_hours(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Turn each place's latest opening hours into numbers: days, times and hours open per week."""
-    files = read_table(spark, data_dir, "page_files")
-    return with_week(latest_stated(files, site, hours_clauses(site)), "details", site)
+    pages = read_place_pages(spark, data_dir, site, clauses=hours_clauses(site))
+    weeks = with_week(pages.select("place_id", *PAGE_ORDER, "clauses"), "clauses", site)
+    return latest(weeks, ["place_id"], PAGE_ORDER).drop("saved_at")
 
 
 def review_growth(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -25,6 +25,8 @@ SCHEMAS = {
         fetched_at TIMESTAMP, logged_at TIMESTAMP""",
     "page_files": """file_id BIGINT, crawl_id BIGINT, filename STRING, content BINARY,
         saved_at TIMESTAMP""",
+    "hours_pages": """file_id BIGINT, crawl_id BIGINT, filename STRING, content BINARY,
+        saved_at TIMESTAMP""",
     "page_metadata": """crawl_id BIGINT, id BIGINT, filename STRING, url STRING,
         quick_name STRING, collected_at TIMESTAMP""",
     "metadata_files": "upload_id BIGINT, crawl_id BIGINT, json_text STRING, written_at TIMESTAMP",

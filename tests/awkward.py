@@ -161,6 +161,7 @@ def write_awkward_tables(folder, seed: int = 0) -> str:
         "metadata_files": maker.metadata_files(),
         "pages": [{"page_id": n, "html": maker.page() if n else None} for n in range(30)],
         "folder_files": maker.folder_files(),
+        "hours_pages": maker.hours_pages(),
     }
     for name, made in tables.items():
         rows = list(made)
@@ -183,6 +184,16 @@ class _Maker(Random):
         chosen = self.choices(parts, k=count)
         return [p.format(facts=self.choice(FACT_TEXTS), place=self.choice(PLACES)) for p in chosen]
 
+    def hours_pages(self):
+        days = ["", "Пн", "Сб–Вт", "Ср Чт", "ПТ, ВС:"]
+        times = ["9:00–13:00", "с 12:00 до 02:30", "13:00–24:00", "1:15–1:15", "10:00–25:00"]
+        for file_id in range(-60, 0):
+            ranges = [", ".join(self.sample(times[:-1], 2)), *times, "выходной", "по записи"]
+            hours = "; ".join(f"{self.choice(days)} {self.choice(ranges)}" for _ in range(3))
+            page = f'<link rel="canonical" href="{self.url()}"><p>{hours}'.encode()
+            content = self.choice([page] * 8 + [None, page + b"\xff"])
+            yield {"file_id": file_id, "crawl_id": 0, "content": content, "saved_at": self.time()}
+
     def url(self):
         return f"https://zorvia.example/t/firm/{self.choice(PLACES)}"
 

@@ -12,7 +12,7 @@ from types import SimpleNamespace
 from tests.brute_force.crawling import runs_of_searches, sightings
 from tests.brute_force.dom import first
 from tests.brute_force.pages import group, meta_content, or_else, place_of, readable, values
-from tests.support import grouped
+from tests.support import Tables, grouped
 
 TRACKED = "name address phone rating avg_check"
 
@@ -73,7 +73,7 @@ def place_coordinates(tables):
 def _clauses(text):
     """(days, shifts) for each statement of hours, read token by token."""
     week = "пн вт ср чт пт сб вс".split()
-    clock = r"(?<![0-9:])([01]?[0-9]|2[0-4]):([0-5][0-9])"
+    clock = r"(?<![0-9:])([01]?[0-9]|2[0-3]|24(?=:00)):([0-5][0-9])"
     text = text.lower().replace("круглосуточно", " 0:00-24:00 ")
     days, shifts, last = [], [], ""
     for token in re.finditer(rf"{clock}\s*(?:[—–-]|до)\s*{clock}|[^\W\d]+|[^\s.]|$", text):
@@ -102,15 +102,56 @@ def _week(page):
     return [first((shifts for days, shifts in clauses if day in days), general) for day in range(7)]
 
 
+def _open_minutes(week):
+    """Every minute from Monday's midnight in which some shift runs."""
+    shifts = ((day, *shift) for day, shifts in enumerate(week) for shift in shifts)
+    return {(day * 1440 + n) % 10080 for day, opens, closes in shifts for n in range(opens, closes)}
+
+
 def opening_hours(tables):
     for place, pages in pages_by_place(tables).items():
         for page, week in [(page, week) for page in pages if any(week := _week(page))][-1:]:
             opens, closes = zip(*sum(week, []))
             days = ",".join(str(day) for day, shifts in enumerate(week, 1) if shifts)
-            hours = (sum(closes) - sum(opens)) / 60
+            hours = len(_open_minutes(week)) / 60
             yield place, page.file_id, days, min(opens), max(closes), hours
 
 
+@cache
+def _stated_weeks(tables):
+    """For each place with hours, its (page, week) from both tables of pages, oldest first."""
+    both = Tables(tables.folder)
+    both.page_files = tables.page_files + tables.hours_pages
+    pages = (page for pages in pages_by_place(both).values() for page in pages)
+    stated = [(page, week) for page in pages if any(week := _week(page))]
+    return grouped(stated, lambda pair: pair[0].place_id)
+
+
+def weekly_timetables(tables):
+    for place, (*_, (page, week)) in _stated_weeks(tables).items():
+        numbered = enumerate(sorted(_open_minutes(week)))
+        for (day, _), run in groupby(numbered, lambda pair: (pair[1] // 1440, pair[1] - pair[0])):
+            minutes = [minute % 1440 for _, minute in run]
+            yield place, page.file_id, day + 1, minutes[0], minutes[-1] + 1
+
+
+def open_places_by_hour(tables):
+    weeks = [_open_minutes(stated[-1][1]) for stated in _stated_weeks(tables).values()]
+    for hour in range(168):
+        whole = set(range(60 * hour, 60 * hour + 60))
+        if any(minutes := [len(whole & week) for week in weeks]):
+            at_start = sum(60 * hour in week for week in weeks)
+            yield hour // 24 + 1, hour % 24, at_start, minutes.count(60), sum(minutes) / 60
+
+
+def hours_changes(tables):
+    for place, stated in _stated_weeks(tables).items():
+        for (old, before), (new, now) in pairwise((p, _open_minutes(week)) for p, week in stated):
+            if days := ",".join(sorted({str(minute // 1440 + 1) for minute in before ^ now})):
+                hours = len(before) / 60, len(now) / 60
+                yield place, new.file_id, new.saved_at, old.file_id, days, *hours
+
+
 def _metres(a, b):
     ends = [
         (math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat))

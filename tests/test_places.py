@@ -36,6 +36,11 @@ def test_opening_hours_read_all_ranges_of_the_visible_text(spark, tmp_path):
         "<p>Пн–Пт 09:00–18:00<p>Доставка 11:00–23:00": office,
         "Пн, " + "Вт, " * 20 + "Пт 10:00–18:00": ("1,2,5", 600, 1080, 24),
         "Сб, " * 50_000 + "по записи. Пн–Пт 09:00–18:00": office,
+        "Пн Вт Ср Чт Пт с 09:00 до 18:00": office,
+        "Сб\nПн–Пт 09:00–18:00; Вс 10:00–24:30": office,
+        "Пн–Пт 12:00–18:00, 09:00–13:00, 10:00–11:00": office,
+        "Вс 20:00–03:00; Пн 01:00–05:00": ("1,7", 60, 1620, 9),
+        "Пн 08:00–10:00, Вт 11:00–19:00\nСр с 18:00\nЧт 9:00–10:00": ("1,2,4", 480, 1140, 11),
         "Обновлено 10:00:00-03:00, вс выходной": None,
     }
     found = rows_of(JOBS["opening_hours"](spark, save_places(tmp_path, dict(enumerate(cases)))))
