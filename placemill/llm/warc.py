@@ -1,8 +1,9 @@
 """Write pages as WARC 1.1 archives, with revisit records for repeated payloads, and read them.
 
 Each record is a gzip member of its own, so an index can point at it. Tasks stream their files to
-and from any store that PyArrow can reach. A file gets a name of its own on every attempt and counts
-only once it is in the manifest, so a lost or repeated task never doubles or halves a record.
+and from any store that PyArrow can reach, also behind a mount table. A file gets a name of its own
+on every attempt and counts only once it is in the manifest, so a lost or repeated task never
+doubles or halves a record.
 """
 
 import gzip
@@ -70,7 +71,9 @@ def write_archives(
     # Pages without copies are written where they are read.
     suspects, unique = split_off(captures, copied, ["digest"])
     records = suspects.join(copied, "digest", "left").unionByName(unique, allowMissingColumns=True)
-    write = partial(_write_files, *Location(spark, folder).for_tasks(), file_bytes)
+    place = Location(spark, folder)
+    place.make_folder()
+    write = partial(_write_files, *place.resolved().for_tasks(), file_bytes)
     records.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
@@ -82,7 +85,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     """
     schema = StructType.fromDDL(RECORDS)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    store, path = Location(spark, folder).for_tasks()
+    store, path = Location(spark, folder).resolved().for_tasks()
     read = partial(_read_files, store, path, to_arrow_schema(schema), with_payload)
     return manifest.repartition(max(1, manifest.count())).mapInArrow(read, schema)
 

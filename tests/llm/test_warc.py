@@ -56,6 +56,12 @@ def test_a_cut_off_archive_is_refused_and_strays_are_ignored(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_archives_can_lie_behind_a_mount_table(spark, mounted):
+    rows = [(1, "http://a.test/", at(), "page")]
+    write_archives(frame(spark, rows, PAGES), f"{mounted}/archives")
+    assert rows_of(restore_pages(read_archives(spark, f"{mounted}/archives"))) == rows
+
+
 def test_no_pages_give_an_empty_index(spark, tmp_path):
     write_archives(frame(spark, [], PAGES), str(tmp_path))
     assert index_captures(read_archives(spark, str(tmp_path))).collect() == []
