@@ -13,6 +13,7 @@ from placemill.operators.joins import lookup
 _CONTAINER = "shiftright(id, 12)"
 _WORD_NO = "int(shiftright(id, 6) & 63)"
 _BIT_NO = "int(id & 63)"
+_WORD_KEY = ["group", "container", "word_no"]
 
 # Container numbers have 52 bits. A directory page spans 18 of them, which bounds its entries.
 _PAGE_BITS = 18
@@ -25,10 +26,7 @@ def build_bitmaps(ids: DataFrame) -> DataFrame:
     Each task sets the bits of its own rows, and only its words are shuffled and merged. The result
     has group, container, present, words, directory, and `size`, the ids in the whole group.
     """
-    placed = ids.selectExpr("*", f"{_CONTAINER} AS container", f"{_WORD_NO} AS word_no")
-    words = placed.groupBy("group", "container", "word_no").agg(
-        F.expr(f"bit_or(shiftleft(1L, {_BIT_NO})) AS word")
-    )
+    words = _words_of(ids)
     containers = words.groupBy("group", "container").agg(
         F.expr("bit_or(shiftleft(1L, word_no)) AS present"),
         F.expr("map_from_entries(collect_list(struct(word_no, word))) AS by_number"),
@@ -62,6 +60,31 @@ def with_ranks(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return found.select(*rows.columns, F.expr(rank).alias("rank"), "size")
 
 
+def ids_not_among(bitmaps: DataFrame, ids: DataFrame) -> DataFrame:
+    """(group, id, rank) of the ids that are set in `bitmaps`, but not among rows of (group, id).
+
+    The two sides are compared word by word, so only the ids that are lacking become rows.
+    """
+
+    def set_bits(bits: str) -> str:
+        return f"filter(sequence(0, 63), n -> getbit({bits}, n) = 1)"
+
+    slots = bitmaps.selectExpr("*", f"posexplode({set_bits('present')}) AS (slot, word_no)")
+    held = slots.selectExpr(*_WORD_KEY, "words[slot] AS held", "directory[slot] AS before")
+    compared = held.join(_words_of(ids), _WORD_KEY, "left")
+    lacking = compared.selectExpr("*", "held & ~coalesce(word, 0) AS gone").where("gone != 0")
+    return lacking.selectExpr("*", f"explode({set_bits('gone')}) AS bit_no").selectExpr(
+        "group",
+        "shiftleft(container, 12) + 64 * word_no + bit_no AS id",
+        "before + bit_count(held & ~shiftleft(-1L, bit_no)) AS rank",
+    )
+
+
+def _words_of(ids: DataFrame) -> DataFrame:
+    placed = ids.selectExpr("*", f"{_CONTAINER} AS container", f"{_WORD_NO} AS word_no")
+    return placed.groupBy(_WORD_KEY).agg(F.expr(f"bit_or(shiftleft(1L, {_BIT_NO})) AS word"))
+
+
 def _with_ids_before(entries: DataFrame, number: str, levels: int) -> DataFrame:
     """Add `before`, the `ids` of the group's entries with a lesser `number`, and their `size`."""
     page = f"page_{levels}"

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.llm.id_bitmaps import build_bitmaps, with_ranks
+from placemill.llm.id_bitmaps import build_bitmaps, ids_not_among, with_ranks
 from placemill.llm.rows import settle
 from placemill.operators.joins import lookup
 from placemill.operators.ordered import number_rows
@@ -102,6 +102,21 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     return proven.withColumn("verified", F.expr("(folded_root = root) IS true"))
 
 
+def missing_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    """The listed documents that `docs` lacks, which no check of the remaining rows would notice.
+
+    Each gives doc_id, group, rank, `listed_leaf` and the `proof` that it belonged. Only ids and
+    groups are read, no text, so an altered row counts as present; one that moved to another group
+    is missing from its own. Repeated and unlisted rows and those without a doc_id change nothing.
+    From an empty table every document is missing.
+    """
+    present = _leaves(docs, manifest.fields, manifest.group_by).drop("leaf").dropna(subset="id")
+    proven = _with_proofs(ids_not_among(manifest.bitmaps, present), manifest.tiles)
+    return proven.selectExpr(
+        "id AS doc_id", "group.name AS group", "rank", "listed AS listed_leaf", "proof"
+    )
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf and its proof imply; a step holds the sibling as `left` or `right`."""
 

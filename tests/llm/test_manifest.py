@@ -8,7 +8,13 @@ import pytest
 from placemill.llm import manifest as manifests
 from placemill.llm import queries
 from placemill.llm.id_bitmaps import build_bitmaps, with_ranks
-from placemill.llm.manifest import FIELDS, read_manifest, verify_documents, write_manifest
+from placemill.llm.manifest import (
+    FIELDS,
+    missing_documents,
+    read_manifest,
+    verify_documents,
+    write_manifest,
+)
 from tests.llm.support import assert_native, by_id, plan_of, stored
 from tests.support import assert_same_rows, frame, grouped, rows_of
 
@@ -103,6 +109,27 @@ def test_altered_unknown_repeated_and_nameless_rows(spark, tmp_path):
     )
 
 
+def test_deleted_and_moved_documents_are_missing_with_their_proofs(spark, tmp_path):
+    ids = [-(1 << 63), *range(-70, 70), 4095, 4096, (1 << 63) - 1]
+    rows = [(n, "a", "en" if n % 3 else None, 1, str(n)) for n in ids]
+    manifest = write_manifest(frame(spark, rows, COLUMNS), str(tmp_path))
+    lost = {ids[0], -65, -1, 0, 1, 63, 4096, ids[-1]}
+    altered, moved, nameless = (2, "a", "en", 1, "X"), (1, "a", "de", 1, "1"), (None, *rows[0][1:])
+    left = [row for row in rows if row[0] not in {*lost, 2}] + [altered, altered, moved, nameless]
+    docs = frame(spark, left, COLUMNS).selectExpr("*", "1 AS group", "2 AS id")
+
+    groups = grouped(rows, lambda row: row[2])
+    expected = [
+        (row[0], row[2], groups[row[2]].index(row), plain_leaf(row), manifest.root)
+        for row in rows
+        if row[0] in lost
+    ]
+    found = missing_documents(docs, manifest)
+    folded = found.withColumn("proof", manifests.fold_proof(found.listed_leaf, found.proof))
+    assert_same_rows(rows_of(folded), expected)
+    assert missing_documents(docs.limit(0), manifest).count() == len(rows)
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_no_document_has_no_root_and_a_lone_leaf_is_the_root(spark, tmp_path, count):
     docs = frame(spark, [row := (5, None, None, None, None)], COLUMNS)
