@@ -10,6 +10,7 @@ from placemill.plans import (
     fetching,
     folders,
     handover,
+    list_repair,
     listing,
     market,
     markup_reports,
@@ -60,6 +61,8 @@ _ALL = (
     folders.approx_distinct_places,
     handover.import_folders,
     handover.export_crawl_files,
+    list_repair.url_list_gaps,
+    list_repair.url_list_repair,
     listing.collect_url_list,
     listing.listing_links,
     listing.pagination_state,
