@@ -15,7 +15,7 @@ from placemill.llm.mixing import cycled_weights, plan_mix
 from placemill.llm.neighbours import nearest_neighbours
 from placemill.llm.quality import judge_quality
 from placemill.llm.rows import read_input
-from placemill.llm.secret_scan import BASE_KINDS, find_secrets
+from placemill.llm.secret_scan import BASE_KINDS, KINDS, find_secrets
 from placemill.llm.spelling import group_spellings, letter_runs
 from placemill.llm.toxicity import fit_toxicity, score_toxicity
 from placemill.llm.warc import read_archives, write_archives
@@ -70,13 +70,22 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's secrets by kind, and list their spans as `kind:start:end`."""
+    """Count each document's secrets by kind, and list their spans as `kind:start:end`.
+
+    A span is the whole match, so that of an assignment starts at the credential's name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def whole_match(secret: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), secret["kind"]).alias("rank")
+        rest = (secret[name].alias(name) for name in ("end", "kind"))
+        return F.struct(secret["match_start"].alias("start"), rank, *rest)
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        matches = F.sort_array(F.transform(secrets, whole_match))
+        spans = F.transform(matches, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
     return find_secrets(read_input(spark, data_dir, "documents")).select(

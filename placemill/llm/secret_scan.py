@@ -60,7 +60,8 @@ _PLACEHOLDER = re.compile(
 )
 _PROSE = re.compile(r"[^\W\d_]++(?:[ _.-][^\W\d_]++)*+[!?:]?|[0-9]{1,3}")
 
-_SECRETS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, bits: DOUBLE, shape: STRING>>"
+_SECRETS = """ARRAY<STRUCT<
+    kind: STRING, start: BIGINT, end: BIGINT, bits: DOUBLE, shape: STRING, match_start: BIGINT>>"""
 
 
 class Secret(NamedTuple):
@@ -69,17 +70,19 @@ class Secret(NamedTuple):
     end: int
     bits: float
     shape: str
+    match_start: int
 
 
 def find_secrets(
     docs: DataFrame, guesser: Guesser | None = None, strong_bits: float = STRONG_BITS
 ) -> DataFrame:
-    """Add `secrets`, a list of (kind, start, end, bits, shape) for each row's whole `text`.
+    """Add `secrets`, a list of (kind, start, end, bits, shape, match_start) for each whole `text`.
 
     A span covers the secret value without its name, in code points with the end excluded. Spans
     are ordered by start and then as in `KINDS`, and those of different kinds may overlap. `bits` is
     what the value costs the `guesser`, who by default knows `read_vocabulary`, and `shape` names
-    its segments.
+    its segments. An `assign` match includes the credential's name, which begins at `match_start`;
+    for the other kinds that equals `start`.
 
     A null or empty text has none. Rows are scanned one by one, so repeats stay and an empty table
     gives no rows. An input column `secrets` is replaced.
@@ -113,11 +116,11 @@ def scan_text(guesser: Guesser, strong_bits: float, text: str | None) -> list[Se
     """The secrets of one text, as `find_secrets` lists them."""
     text = text or ""
     base = list(_base_spans(text))
-    known = {span for _, span in base}
+    known = {span for _, span, _ in base}
     secrets = []
-    for kind, span in base:
+    for kind, span, match_start in base:
         bits, patterns = guesser.cheapest(text[slice(*span)])
-        secrets.append(Secret(kind, *span, bits, "+".join(patterns)))
+        secrets.append(Secret(kind, *span, bits, "+".join(patterns), match_start))
     for span, is_password in _context_spans(text):
         value = text[slice(*span)]
         if span in known or _PLACEHOLDER.match(value):
@@ -127,7 +130,7 @@ def scan_text(guesser: Guesser, strong_bits: float, text: str | None) -> list[Se
         is_literal = is_password and (text[span[0] - 1] in "\"'=" or text.startswith("@", span[1]))
         if (is_literal or not _is_prose(value, patterns)) and (is_password or bits >= strong_bits):
             kind = "strong" if bits >= strong_bits else "weak"
-            secrets.append(Secret(kind, *span, bits, "+".join(patterns)))
+            secrets.append(Secret(kind, *span, bits, "+".join(patterns), span[0]))
     return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 
@@ -135,11 +138,11 @@ def _well_read() -> Guesser:
     return Guesser(vocabulary=read_vocabulary())
 
 
-def _base_spans(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+def _base_spans(text: str) -> Iterator[tuple[str, tuple[int, int], int]]:
     for kind, pattern, shortest in _BASE_PATTERNS:
         for match in pattern.finditer(text):
             if len(match[1]) >= shortest:
-                yield kind, match.span(1)
+                yield kind, match.span(1), match.start()
 
 
 def _context_spans(text: str) -> Iterator[tuple[tuple[int, int], bool]]:

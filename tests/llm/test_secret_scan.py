@@ -27,10 +27,10 @@ ASSIGN = (
 )
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     rules = (ASSIGN, 2, 12), ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16)
     spans = sorted(
-        (match.start(group), kind, match.end(group))
+        (match.start(0 if whole_matches else group), kind, match.end(group))
         for kind, (pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -164,12 +164,28 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     assert find_secrets(docs.limit(0)).collect() == []
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    expected = {
+        '😀 "Api_Key" : "0123456789abcdef"': "assign:3:31,hex:15:31",
+        "AKIAQQQQQQQQQQTOKEN=Zk3Rw9Qp7Lm2": "access:0:19,assign:14:32",
+        "0123456789abcdeapikey=Zk3Rw9Qp7Lm2": "hex:0:16,assign:15:34",
+        "token=aaaaaaaaaaa": "",
+        None: "",
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_scan(spark, str(tmp_path)))
+    for doc_id, spans in enumerate(expected.values()):
+        assert found[doc_id].spans == spans
+        assert found[doc_id].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_the_corpus_is_scanned_once_without_a_shuffle(spark, corpus):
     scanned = queries.secret_scan(spark, corpus)
     assert "Exchange" not in plan_of(scanned) and plan_of(scanned).count("ArrowEvalPython") == 1
     found = by_id(scanned)
     for row in stored(corpus, "documents"):
-        spans, result = base_spans(row["text"]), found[row["doc_id"]]
+        spans, result = base_spans(row["text"], whole_matches=True), found[row["doc_id"]]
         listed = [":".join(map(str, span)) for span in spans]
         assert result.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert result[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
