@@ -73,10 +73,9 @@ class Location:
 
     def names_below(self, children: Sequence[str]) -> list[str]:
         """The entries of some of this folder's children, each as 'child/name'."""
-        folders = self.spark.sparkContext._gateway.new_array(self._path_class, len(children))
-        for number, child in enumerate(children):
-            folders[number] = self._path_class(f"{self.uri}/{child}")
-        return self._list(folders, depth=2)
+        strings = self.spark._jvm.org.apache.hadoop.util.StringUtils
+        uris = strings.getStrings("\0".join(f"{self.uri}/{child}" for child in children), "\0")
+        return self._list(strings.stringToPath(uris), depth=2) if children else []
 
     def _list(self, folders: object, depth: int) -> list[str]:
         """The names come from the JVM as one text, not by a call for each."""

@@ -14,7 +14,8 @@ from placemill.functions.text import first_group, sql_string
 from placemill.operators.ordered import Ordering, running_total
 from placemill.sources.filesystem import WITHOUT_CHECKSUMS, Location
 from placemill.sources.records import BYTE_ORDER_MARK, CSV, JSON_ARRAY, LINES, read_runs
-from placemill.sources.scans import crawl_folders, scan_folders
+from placemill.sources.scans import crawl_folders, scan_folders, small_files_session
+from placemill.sources.scratch import scratch_path
 from placemill.sources.tables import FILE_ID, InputError
 
 _CRAWL_NUMBER = "((?:(?<![^=/])-)?[0-9]+)"
@@ -136,7 +137,7 @@ def read_url_lines(spark: SparkSession, root: str, line_end: str | None = None)
     """
     if not Location(spark, root).exists():
         raise InputError(f"there is no folder of URL lists at {root}")
-    files = spark.read.options(**WITHOUT_CHECKSUMS).text(
+    files = small_files_session(spark).read.options(**WITHOUT_CHECKSUMS).text(
         root, lineSep=line_end, recursiveFileLookup=True, pathGlobFilter=_LIST_FILES
     )
     lines = files.select(
@@ -147,8 +148,10 @@ def read_url_lines(spark: SparkSession, root: str, line_end: str | None = None)
         _crawl_of(F.url_decode("_metadata.file_path")).alias("crawl_id"),
         F.make_valid_utf8("value").alias("line_text"),
     )
+    # Staged, because the sort samples its input and would open every file again.
+    lines.where("crawl_id IS NOT NULL").write.parquet(staged := scratch_path(spark))
     in_files = Ordering(["crawl_id"], ["file_path", "file_block_start", "read_order"])
-    sliced = in_files.slice(lines.where("crawl_id IS NOT NULL"))
+    sliced = in_files.slice(spark.read.schema(lines.schema).parquet(staged))
     return in_files.scan(sliced, line_no=running_total()).select("crawl_id", "line_no", "line_text")
 
 

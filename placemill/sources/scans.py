@@ -21,6 +21,8 @@ from placemill.sources.scratch import scratch_path
 FOLDERS_PER_SCAN = 5000
 FILES_PER_MOUNT = 500
 
+_LISTING_TASKS_PER_CORE = 2
+
 _STATUSES = pa.schema(
     {
         "alias": pa.string(),
@@ -36,6 +38,26 @@ def crawl_folders(spark: SparkSession, root: str) -> list[str]:
     return [name for name in Location(spark, root).child_names() if re.search(r"[0-9]\Z", name)]
 
 
+def small_files_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of `spark`, whose tasks each take many folders and small files.
+
+    By default Spark starts a task for every folder that it lists, and for every 32 files that it
+    reads. No reader option changes that, and `spark` stays as it is for the threads that share it.
+    """
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    tuned = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "32k",
+        # No listing is used twice.
+        "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
+    }
+    for name, value in (changed | tuned).items():
+        session.conf.set(name, value)
+    return session
+
+
 def scan_folders(
     spark: SparkSession,
     root: str,
@@ -58,9 +80,9 @@ def scan_folders(
         prepare(pieces).write.parquet(part := f"{staged}/{uuid.uuid4().hex}")
         return spark.read.schema(nothing.schema).parquet(part)
 
-    folders = crawl_folders(spark, root)
+    folders, in_bulk = crawl_folders(spark, root), Location(small_files_session(spark), root)
     for some in batched(folders, FOLDERS_PER_SCAN):
-        scanned = keep(_scan(top, some, cut_at).where(is_wanted)).select("address")
+        scanned = keep(_scan(in_bulk, some, cut_at).where(is_wanted)).select("address")
         names = pa.table({"address": pa.array(top.names_below(some), pa.string())})
         missed = spark.createDataFrame(names).where(is_wanted).join(scanned, "address", "left_anti")
         for rows in batched(missed.toLocalIterator(), FILES_PER_MOUNT):

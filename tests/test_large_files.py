@@ -90,6 +90,33 @@ def test_empty_hidden_and_oddly_named_files_are_read_on_any_file_system(
         assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "text", "read"),
+    [
+        ("all_urls.txt", "1. a\n", folders.read_url_lines),
+        ("metadata.json", "[]", folders.read_metadata_slices),
+        ("a.csv", "№,URL\n1,a\n", lambda spark, root: folders.read_csv(spark, HEADERS, root)),
+    ],
+)
+def test_many_small_folders_share_few_tasks(spark, tmp_path, name, text, read):
+    context, settings = spark.sparkContext, spark.conf.getAll
+    crawls = range(100 * context.defaultParallelism)
+    for crawl_id in crawls:
+        root = put(tmp_path, f"{crawl_id}/{name}", text)
+    context.setLocalProperty("spark.jobGroup.id", root)
+    try:
+        found = read(spark, root)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(root))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert 0 < sum(stage.numTasks for stage in stages) < len(crawls) / 2
+    assert sorted(rows_of(found.select("crawl_id"))) == [(crawl_id,) for crawl_id in crawls]
+    assert found.sparkSession is spark and spark.conf.getAll == settings
+
+
 def test_json_files_read_in_slices_like_whole_ones(spark, tmp_path, small_splits):
     entries = [ENTRY | {"id": n, "url": text} for n, text in enumerate(tricky_texts(30))]
     entries[5:9] = [None, [{"a": [1, {}]}, {}] * 9, "}" * 50, ENTRY | {"more": [{"a": {}}] * 20}]
