@@ -2,14 +2,20 @@
 
     <root>/crawl_id=7/part-00003-….csv, <root>/crawl_id=7/part-00004-….csv
 
-The rows are sorted across the cluster into even ranges and written by Spark's own writers, on any
-file system that they reach. So a small crawl is usually one part, and many tasks write a large one.
+The rows are sorted across the cluster into even ranges, and each task writes its range, on any file
+system that Spark reaches. So a small crawl is usually one part, and many tasks write a large one.
 A crawl's parts are in order when taken by name, and each is a complete file that loads on its own:
 a list, a JSON array, or a table with its header. The layout is the same at every size.
 
+On a mounted disk, Hadoop without its native library starts a `chmod` process for every folder and
+file, which takes far longer than a small crawl's rows. There the tasks create the parts themselves;
+everywhere else Spark's own writers do.
+
 Given a `name`, a writer instead makes one file of that name for each crawl; see `named_files`.
 """
 
+import csv
+import io
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain, pairwise
 
@@ -20,8 +26,8 @@ from pyspark.sql import functions as F
 
 from placemill.operators.ordered import sort_evenly
 from placemill.session import ship_with_tasks
-from placemill.sources.filesystem import WITHOUT_CHECKSUMS
-from placemill.sources.named_files import NamedFile, write_named_files
+from placemill.sources.filesystem import WITHOUT_CHECKSUMS, Location
+from placemill.sources.named_files import NamedFile, write_named_files, write_parts
 from placemill.sources.records import BYTE_ORDER_MARK
 
 ship_with_tasks(__name__)
@@ -60,6 +66,8 @@ def write_url_lists(
     lines = _in_ranges(entries, order, ["id", "url"]).select("crawl_id", list_line().alias("text"))
     if name:
         write_named_files(lines, root, NamedFile(name))
+    elif (folder := _new_folder(entries, root)).is_on_disk():
+        write_parts(lines, folder, NamedFile(".txt"))
     else:
         _by_crawl(lines).text(root)
 
@@ -74,8 +82,11 @@ def write_metadata(metadata: DataFrame, root: str, name: str | None = None) -> N
     keys = [key for key in METADATA_KEYS if key in metadata.columns]
     entry = F.to_json(F.struct(*keys), _UTC_TIMES).alias("text")
     entries = _in_ranges(metadata, keys, keys).select("crawl_id", entry)
+    file = NamedFile(name or ".json", "[\n", ",\n", "\n]\n")
     if name:
-        write_named_files(entries, root, NamedFile(name, "[\n", ",\n", "\n]\n"))
+        write_named_files(entries, root, file)
+    elif (folder := _new_folder(metadata, root)).is_on_disk():
+        write_parts(entries, folder, file)
     else:
         _by_crawl(_array_lines(entries)).options(lineSep="\n", **_JSON_LINES_AS_THEY_ARE).csv(root)
 
@@ -95,15 +106,32 @@ def write_csv(
     first, *others = headers.values()
     headings = [BYTE_ORDER_MARK * byte_order_mark + first, *others]
     rows = _in_ranges(table, order, list(headers))
+    options = {key: str(value) for key, value in (_CSV | _UTC_TIMES).items()}
+    records = rows.select("crawl_id", F.to_csv(F.struct(*headers), options).alias("text"))
+    file = NamedFile(name or ".csv", _header_line(headings))
     if name:
-        options = {key: str(value) for key, value in (_CSV | _UTC_TIMES).items()}
-        records = rows.select("crawl_id", F.to_csv(F.struct(*headers), options).alias("text"))
-        write_named_files(records, root, NamedFile(name, ",".join(headings) + "\n"))
+        write_named_files(records, root, file)
+    elif (folder := _new_folder(table, root)).is_on_disk():
+        write_parts(records, folder, file)
     else:
         headed = rows.select("crawl_id", *headers).toDF("crawl_id", *headings)
         _by_crawl(headed).options(header=True, **_CSV, **_UTC_TIMES).csv(root)
 
 
+def _header_line(headings: Sequence[str]) -> str:
+    csv.writer(line := io.StringIO(), lineterminator="\n").writerow(headings)
+    return line.getvalue()
+
+
+def _new_folder(rows: DataFrame, root: str) -> Location:
+    """The place for the parts of `rows`, which must not mix with those of an earlier write."""
+    folder = Location(rows.sparkSession, root)
+    if folder.exists():
+        raise FileExistsError(f"{root} already exists")
+    folder.make_folder()
+    return folder
+
+
 def _in_ranges(table: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     # The work grows with the number of files too, so small ranges are not coalesced.
     tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -113,7 +141,7 @@ def _in_ranges(table: DataFrame, order: Sequence[str], columns: Sequence[str]) -
 
 def _by_crawl(rows: DataFrame) -> DataFrameWriter:
     """The rows already come by crawl, so the writer adds no sort that could disturb their order."""
-    return rows.write.partitionBy("crawl_id").options(**WITHOUT_CHECKSUMS)
+    return rows.write.mode("append").partitionBy("crawl_id").options(**WITHOUT_CHECKSUMS)
 
 
 def _array_lines(entries: DataFrame) -> DataFrame:

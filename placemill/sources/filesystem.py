@@ -46,6 +46,10 @@ class Location:
         """Where something that exists really lies, past any mount table."""
         return Location(self.spark, self._fs.resolvePath(self._path).toString())
 
+    def is_on_disk(self) -> bool:
+        """Whether something that exists lies on a local or mounted disk."""
+        return self.resolved().uri.startswith("file:")
+
     def qualified(self) -> str:
         """The address with its scheme and full path, unencoded."""
         return self._fs.makeQualified(self._path).toString()

@@ -5,17 +5,21 @@
 A file has one writer. But Spark sorts and formats the records across the cluster, and they travel
 in large pieces, which the task that writes the file only copies. Spark's writers can't name a file,
 so these tasks write through PyArrow: to a mount, S3, GCS or HDFS, also behind a mount table.
+
+`write_parts` copies the same pieces where they are made, to one file for each crawl and task.
 """
 
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,9 @@ from placemill.sources.filesystem import Location
 
 ship_with_tasks(__name__)
 
+# What Spark calls a null value in the name of a partition's folder.
+_NO_CRAWL = "__HIVE_DEFAULT_PARTITION__"
+
 
 class NamedFile(NamedTuple):
     """A file's name, and what stands before, between and after its records."""
@@ -39,8 +46,8 @@ def write_named_files(records: DataFrame, root: str, file: NamedFile) -> None:
     spark = records.sparkSession
     folder = Location(spark, root)
     folder.make_folder()
-    placed = records.withColumn("position", F.monotonically_increasing_id())
-    schema = "crawl_id BIGINT, position BIGINT, text STRING"
+    placed = _as_bytes(records).withColumn("position", F.monotonically_increasing_id())
+    schema = "crawl_id BIGINT, position BIGINT, text BINARY"
     pieces = placed.mapInArrow(partial(_join_runs, file.separator), schema)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_crawl = pieces.repartition(tasks, "crawl_id").sortWithinPartitions("crawl_id", "position")
@@ -48,33 +55,59 @@ def write_named_files(records: DataFrame, root: str, file: NamedFile) -> None:
     by_crawl.mapInArrow(copy, "crawl_id BIGINT").count()
 
 
+def write_parts(records: DataFrame, folder: Location, file: NamedFile) -> None:
+    """Write such rows as ordered parts, whose names end with the name of `file`.
+
+    A task that runs again replaces its own parts. `_SUCCESS` appears once all are whole.
+    """
+    files, root = folder.resolved().for_tasks()
+    ending = f"{uuid.uuid4()}{file.name}"
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = file._replace(name=f"part-{TaskContext.get().partitionId():05d}-{ending}")
+        return _copy(files, root, part, _join_runs(file.separator, batches), drafts_beside=True)
+
+    _as_bytes(records).mapInArrow(write, "crawl_id BIGINT").count()
+    files.open_output_stream(f"{root}/_SUCCESS").close()
+
+
+def _as_bytes(records: DataFrame) -> DataFrame:
+    return records.selectExpr("bigint(crawl_id) AS crawl_id", "binary(text) AS text")
+
+
 def _join_runs(separator: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make one piece of the records that a batch holds of each crawl."""
     for batch in filter(len, batches):
-        crawls, positions = (batch[name].to_numpy() for name in ("crawl_id", "position"))
-        breaks = np.flatnonzero(np.diff(crawls)) + 1
-        borders, texts = np.concatenate([[0], breaks, [len(batch)]]), batch["text"].to_pylist()
-        yield pa.record_batch(
-            {
-                "crawl_id": crawls[borders[:-1]],
-                "position": positions[borders[:-1]],
-                "text": [separator.join(texts[start:end]) for start, end in pairwise(borders)],
-            }
-        )
+        runs, texts = pc.run_end_encode(batch["crawl_id"]), batch["text"]
+        borders = np.concatenate([[0], runs.run_ends])
+        glue = pa.scalar(separator.encode(), texts.type)
+        joined = pc.binary_join(pa.ListArray.from_arrays(borders, texts), glue)
+        yield batch.drop_columns("text").take(borders[:-1]).append_column("text", joined)
 
 
 def _copy(
-    files: FileSystem, root: str, file: NamedFile, batches: Iterable[pa.RecordBatch]
+    files: FileSystem,
+    root: str,
+    file: NamedFile,
+    batches: Iterable[pa.RecordBatch],
+    drafts_beside: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    """Write each crawl's pieces to a draft that takes the file's name once it is whole."""
+    """Write each crawl's pieces to a draft that takes the file's name once it is whole.
+
+    Drafts in `root` keep a failed attempt out of the crawls' folders. With `drafts_beside` their
+    files, tasks wait less for each other.
+    """
+    written = []
     pieces = (piece for batch in batches for piece in batch.to_pylist())
     for crawl_id, own in groupby(pieces, lambda piece: piece["crawl_id"]):
-        draft, folder = f"{root}/.draft-{uuid.uuid4().hex}", f"{root}/crawl_id={crawl_id}"
+        folder = f"{root}/crawl_id={_NO_CRAWL if crawl_id is None else crawl_id}"
+        draft = f"{folder if drafts_beside else root}/.draft-{uuid.uuid4().hex}"
+        files.create_dir(folder)
         with files.open_output_stream(draft, compression=None) as output:
             for number, piece in enumerate(own):
                 before = file.separator if number else file.opening
-                output.write((before + piece["text"]).encode())
+                output.write(before.encode() + piece["text"])
             output.write(file.closing.encode())
-        files.create_dir(folder)
         files.move(draft, f"{folder}/{file.name}")
-        yield pa.record_batch({"crawl_id": [crawl_id]})
+        written.append(crawl_id)
+    yield pa.record_batch({"crawl_id": pa.array(written, pa.int64())})
