@@ -6,6 +6,8 @@ Supported are tags, `*`, `#id`, `.class`, `[attribute]` with `=`, `~=`, `|=`, `^
 the flags `i` and `s`, `:first-child`, `:nth-child()`, `:not()` of steps without combinators, the
 combinators ` `, `>`, `+` and `~`, and lists with commas. Anything else raises `SelectorError`.
 
+The parser lists each step's candidates by tag and attribute, and only those are put to its test.
+
 No tree is walked. Every combinator says that a number of one element lies in an interval that
 belongs to another: a descendant's `pos` lies within its ancestor's span, and a later sibling's
 place within the rest of the family. So a step merges sorted points with sorted interval ends, and a
@@ -84,23 +86,24 @@ class _Chains(Selector):
         return own + (self.scope.conditions() if self.scope else [])
 
     def _anywhere(self) -> str:
+        if [len(chain) for chain in self.chains] == [1]:
+            return _chain_ends(self.chains[0])
         ends = f"concat({', '.join(map(_chain_ends, self.chains))})"
         once = "filter(found, (node, n) -> NOT node.pos <=> get(found, n - 1).pos)"
         return f"transform(array({_sorted(ends, 'node.pos')}), found -> {once})[0]"
 
     def _all_needs(self, subtree: bool) -> tuple[Need, ...]:
-        return (FAMILY, *super()._all_needs(subtree))
+        earlier = (step.need for chain in self.chains for step in chain[:-1])
+        needs = (*earlier, *super()._all_needs(subtree))
+        # Without relations between elements, the parser can leave out all that don't match.
+        is_related = any(len(chain) > 1 or chain[0].need.family for chain in self.chains)
+        return (FAMILY, *needs) if is_related else needs
 
 
 def css(selector: str) -> Selector:
     """The elements that match a CSS selector, each once, in source order."""
     chains = _Reader(selector).chains()
-    steps = [step for chain in chains for step in chain]
-    if len(steps) > len(chains) or any(step.need.family for step in steps):
-        return _Chains("", (), chains=chains)
-    # Without relations between elements, the parser can leave out all that don't match.
-    condition = " OR ".join(f"({step.condition})" for step in steps)
-    return Selector(condition, tuple(step.need for step in steps))
+    return _Chains("", tuple(chain[-1].need for chain in chains), chains=chains)
 
 
 def as_field(declared: Field | str) -> Field:
@@ -115,7 +118,7 @@ def _chain_ends(chain: tuple[_Step, ...]) -> str:
     """The steps are data for one fold, so the expression is no deeper for a longer chain."""
 
     def found(step: _Step) -> str:
-        return f"filter(nodes, node -> {step.condition})"
+        return f"filter({step.need.column}, node -> {step.condition})"
 
     first, *later = chain
     if not later:
@@ -193,12 +196,14 @@ class _Reader:
         start, named = self._at, self._take(rf"\*|{_NAME}")
         tag = _unescaped(named[0]).lower() if named and named[0] != "*" else None
         tests = [f"node.tag = {sql_string(tag)}" if tag else "node.tag IS NOT NULL"]
-        need = Need(tag)
+        need = Need(tag, listed=True)
         while sign := self._take(r"[#.\[:]"):
             test, needed = self._pseudo_class() if sign[0] == ":" else self._attribute(sign[0])
             tests.append(test)
-            if needed.family or (needed.attribute and not need.family):
-                need = needed._replace(tag=tag)
+            if needed.family:
+                need = need._replace(family=True)
+            elif needed.attribute:
+                need = need._replace(attribute=needed.attribute, fragments=needed.fragments)
         if self._at == start:
             self._fail("a tag, class, id, attribute or pseudo-class")
         return _Step(combinator, " AND ".join(tests), need)

@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placemill.functions.text import any_word, sql_string
-from placemill.operators.markup import ALL_NODES, Need
+from placemill.operators.markup import NUMBERING, Need
 
 # SQL for `node` and the nodes inside it. Unlike `slice`, this doesn't unpack the whole page.
 SUBTREE = "transform(sequence(node.pos - 1, node.pos - 1 + node.span), n -> nodes[n])"
@@ -206,7 +206,7 @@ class Selector:
         return _field(Search(sql, self._all_needs(subtree=text), self))
 
     def _numbered(self, sql: str) -> Field:
-        return _field(Search(sql, (*ALL_NODES, *self._all_needs(subtree=True)), self))
+        return _field(Search(sql, (*NUMBERING, *self._all_needs(subtree=True)), self))
 
 
 def element(tag: str | None = None, **attributes: Match) -> Selector:

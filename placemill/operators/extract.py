@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.css import as_field
 from placemill.functions.selectors import Field, Search
-from placemill.operators.markup import parse_html
+from placemill.operators.markup import listed_needs, parse_html
 
 
 def extract(pages: DataFrame, fields: Mapping[str, Field | str], trim: bool = True) -> DataFrame:
@@ -49,7 +49,10 @@ def extract_stored(nodes: DataFrame, key: str, fields: Mapping[str, Field]) -> D
     matching = matching.where(" OR ".join(["coalesce(node.pos, 1) = 1", *sorted(wanted)]))
     in_order = F.expr("array_sort(collect_list(node), (a, b) -> a.pos - b.pos) AS nodes")
     searches = {name: F.expr(search.sql) for search, name in names.items()}
-    searched = matching.groupBy(key).agg(in_order).withColumns(searches)
+    # These nodes are already narrowed down, so they stand in for each of the parser's lists.
+    needs = (need for search in names for need in search.needs)
+    lists = dict.fromkeys(listed_needs(needs), F.col("nodes"))
+    searched = matching.groupBy(key).agg(in_order).withColumns(lists).withColumns(searches)
     return _with_fields(searched, names, fields, [key])
 
 

@@ -6,8 +6,10 @@ from random import Random
 import pytest
 
 from placemill.functions.css import SelectorError, css
+from placemill.functions.selectors import element
 from placemill.jobs import JOBS
 from placemill.operators.extract import extract
+from placemill.operators.markup import listed_needs, parse_html
 from placemill.plans.selector_search import find_matches
 from placemill.sources.store import job_store
 from tests.brute_force.dom import parse
@@ -92,6 +94,37 @@ def test_random_selectors_equal_a_tree_walk(spark):
     assert sum(map(any, zip(*found))) > 35
 
 
+def test_a_step_tests_only_its_candidates(spark):
+    (search,) = css("ul > li.on:first-child").all_located().searches
+    assert "filter(nodes" not in search.sql
+    pages = [(0, "<p class=on>x</p><ul><li class=ON></li><li></li><li class='on a'>"), (1, None)]
+    parsed = parse_html(frame(spark, pages, "n INT, html STRING"), search.needs)
+    lists = parsed.select("n", "nodes.pos", *(f"{name}.pos" for name in listed_needs(search.needs)))
+    expected = [(0, [None, None, 3, 4, None, 6], [3], [4, 6]), (1, [], [], [])]
+    assert sorted(rows_of(lists)) == expected
+
+
+def test_candidates_are_found_by_any_attribute_value(spark):
+    values = ["Straße", "İx", "ǅ", "ς", "(1+1)*", "a|b", "🍵", "A", "a", ""]
+    encoded = ["".join(f"&#{ord(letter)};" for letter in value) for value in values]
+    pages = ["".join(f'<p TITLE="{value}"/>' for value in form) for form in (values, encoded)]
+    found = positions(spark, [*pages, "text", None], [f'[title="{value}"]' for value in values])
+    assert found == [[[n + 1] for n in range(len(values))]] * 2 + [[[]] * len(values)] * 2
+
+
+def test_repeated_null_and_empty_pages_are_searched_like_any_other(spark, tmp_path):
+    pages = [(1, 1, "<p><a>x"), (None, None, "<p><a>y"), (1, 2, None), (1, 3, "")] * 2
+    listing = [dict(zip(("crawl_id", "page_no", "html"), page)) for page in pages]
+    add_rows(tmp_path, "listing_pages", listing)
+    files = [{"file_id": 7, "content": b"<p><a>z"}, {"file_id": 8, "content": b"<p><a>\xff"}] * 2
+    data, out = add_rows(tmp_path, "page_files", files), str(tmp_path / "out")
+
+    found = JOBS["css_selector_search"](spark, data, out, selectors=["b", "p > a"])
+    texts = [("listing", 1, 1, "x"), ("listing", None, None, "y"), *[("file", None, 7, "z")] * 2]
+    assert_same_rows(rows_of(found), [(*page, 2, 1, 2, "a", None, text) for *page, text in texts])
+    assert job_store(spark, out, "css_selector_search").report["unreadable"] == 2
+
+
 def test_long_chains_and_huge_pages_stay_cheap(spark):
     deep, wide = "<div>" * 20_000 + "<b>", "<i></i>" * 20_000 + "<b>"
     began = time.monotonic()
@@ -143,6 +176,12 @@ def test_strings_declare_fields_and_look_inside_every_scope(spark):
     assert rows_of(found) == [("one", "/2", None, 2)]
 
 
+def test_strings_share_a_parse_with_other_fields(spark):
+    page = "<h1>Menu</h1><ul><li><a>one</a></ul>"
+    fields = {"text": "ul a", "heading": element("h1").text(), "at": element("li").position()}
+    assert rows_of(extract(frame(spark, [(page,)], "html STRING"), fields)) == [("one", "Menu", 4)]
+
+
 def test_strings_give_the_same_fields_from_pages_and_from_stored_nodes(spark, awkward):
     reparsed = JOBS["reparse_extra_fields"](spark, awkward.folder, fields={"name": "h1"})
     expected = [(*row[:3], row[-1]) for row in expected_rows("reparse_extra_fields", awkward)]

@@ -21,7 +21,7 @@ from placemill.functions.selectors import (
     string,
 )
 from placemill.operators.extract import extract
-from placemill.operators.markup import ALL_NODES, Need, parse_html, parse_pages
+from placemill.operators.markup import ALL_NODES, FAMILY, NUMBERING, Need, parse_html, parse_pages
 from tests.brute_force.dom import first, first_text, parse
 from tests.support import NBSP, assert_same_rows, rows_of
 
@@ -92,6 +92,26 @@ def test_nodes_equal_those_of_the_standard_parser(html):
     assert found == expected
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.lists(st.lists(st.sampled_from([*PIECES, "<a b='", "<!--"]), max_size=40).map("".join)),
+    st.booleans(),
+)
+def test_listed_nodes_are_those_of_the_whole_page(sources, trim):
+    pages = pa.array([None, *map(str.encode, sources), b"<p>\xff"], pa.binary())
+    needs = Need("div", subtree=True, listed=True), Need(None, "href", ("tel:",), listed=True)
+    nodes, errors, phones, divs = parse_pages(pages, (*NUMBERING, FAMILY, *needs), trim)
+    whole, whole_errors = parse_pages(pages, (*ALL_NODES, FAMILY), trim)
+    assert errors == whole_errors
+    for n, page in enumerate(whole.to_pylist()):
+        blocks = [at for at, node in enumerate(page) if node["tag"] == "div"]
+        links = [at for at, node in enumerate(page) if ("href", "tel:1") in (node["attrs"] or ())]
+        kept = {*links, *(at + step for at in blocks for step in range(page[at]["span"] + 1))}
+        kept = {at for at in kept if page[at]["kind"] != "code"}
+        assert (divs[n].as_py(), phones[n].as_py()) == (blocks, links)
+        assert nodes[n].as_py() == [node if at in kept else None for at, node in enumerate(page)]
+
+
 @pytest.mark.parametrize("piece", ["<p>x</b>", "<a ", "<!--", '<a b="', "<script>", "< ", "&"])
 @pytest.mark.parametrize("needs", [ALL_NODES, (Need("p", subtree=True),)])
 def test_hostile_pages_take_linear_time(piece, needs):
