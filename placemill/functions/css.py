@@ -11,7 +11,8 @@ The parser lists each step's candidates by tag and attribute, and only those are
 No tree is walked. Every combinator says that a number of one element lies in an interval that
 belongs to another: a descendant's `pos` lies within its ancestor's span, and a later sibling's
 place within the rest of the family. So a step merges sorted points with sorted interval ends, and a
-page of n nodes costs O(n log n) for each step, however it is nested.
+page of n nodes costs O(n log n) for each step, however it is nested. Where either side has only a
+few elements, they are compared directly.
 """
 
 import re
@@ -62,6 +63,9 @@ _RELATIONS = {
     "~": _Relation(_PLACE, f"{_PLACE} + 1", f"{_FAMILY_START} + {(1 << 30) - 1}"),
 }
 
+# A merge goes over its elements about this many times, so up to here comparing pairs costs less.
+_FEW = 12
+
 
 class SelectorError(ValueError):
     """A selector is malformed, or uses a form that is not supported."""
@@ -124,29 +128,34 @@ def _chain_ends(chain: tuple[_Step, ...]) -> str:
     if not later:
         return found(first)
 
-    def of_step(part: str) -> str:
-        used = dict.fromkeys(step.combinator for step in later)
-        cases = (f"WHEN '{sign}' THEN bigint({getattr(_RELATIONS[sign], part)})" for sign in used)
-        return f"CASE step.combinator {' '.join(cases)} END"
+    used = dict.fromkeys(step.combinator for step in later)
+    cases = " ".join(f"WHEN '{sign}' THEN {_related(_RELATIONS[sign])}" for sign in used)
+    steps = (f"struct('{step.combinator}' AS combinator, {found(step)} AS found)" for step in later)
+    onward = f"(reached, step) -> if(size(reached) = 0, reached, CASE step.combinator {cases} END)"
+    folded = f"aggregate(array({', '.join(steps)}), start, {onward})"
+    return f"transform(array({found(first)}), start -> if(size(start) = 0, start, {folded}))[0]"
+
+
+def _related(relation: _Relation) -> str:
+    """The elements of `step.found` that are related to one of `reached`, in source order."""
+    point = relation.point
+    low, high = (border.replace("node.", "other.") for border in (relation.low, relation.high))
+    test = f"{point} = {low}" if low == high else f"{point} >= {low} AND {point} <= {high}"
+    compared = f"filter(step.found, node -> exists(reached, other -> {test}))"
 
     def places_among(border: str) -> str:
         """Where each point stands once it is merged with the borders; points are made odd."""
-        points = f"transform(step.found, node -> 2 * {of_step('point')} + 1)"
-        merged = f"sort_array(concat({points}, transform(reached, node -> 2 * ({border}))))"
+        points = f"transform(found, node -> 2L * {point} + 1)"
+        merged = f"sort_array(concat({points}, transform(reached, other -> 2L * ({border}))))"
         return f"filter(transform({merged}, (n, at) -> if(n % 2 = 1, at, -1)), at -> at >= 0)"
 
     # A point lies in some interval if more of them have begun before it than have ended.
-    begun, ended = places_among(of_step("low")), places_among(f"{of_step('high')} + 1")
+    begun, ended = places_among(low), places_among(f"{high} + 1")
     covered = f"zip_with({begun}, {ended}, (begun, ended) -> begun > ended)"
-    kept = f"zip_with(step.found, {covered}, (node, is_covered) -> if(is_covered, node, NULL))"
-    onward = f"if(size(reached) = 0, reached, filter({kept}, node -> node IS NOT NULL))"
-    steps = (
-        f"struct('{step.combinator}' AS combinator,"
-        f" {_sorted(found(step), _RELATIONS[step.combinator].point)} AS found)"
-        for step in later
-    )
-    folded = f"aggregate(array({', '.join(steps)}), start, (reached, step) -> {onward})"
-    return f"transform(array({found(first)}), start -> if(size(start) = 0, start, {folded}))[0]"
+    kept = f"zip_with(found, {covered}, (node, is_covered) -> if(is_covered, node, NULL))"
+    in_order = _sorted(f"filter({kept}, node -> node IS NOT NULL)", "node.pos")
+    merged = f"transform(array({_sorted('step.found', point)}), found -> {in_order})[0]"
+    return f"if(least(size(reached), size(step.found)) <= {_FEW}, {compared}, {merged})"
 
 
 def _sorted(nodes: str, point: str) -> str:

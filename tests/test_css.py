@@ -1,6 +1,7 @@
 """CSS selector strings against a walk of the tree. The markup is made up."""
 
 import time
+from itertools import product
 from random import Random
 
 import pytest
@@ -94,6 +95,18 @@ def test_random_selectors_equal_a_tree_walk(spark):
     assert sum(map(any, zip(*found))) > 35
 
 
+@pytest.mark.parametrize("few", [0, 1000], ids=["merged", "compared"])
+def test_short_and_long_lists_are_related_alike(spark, monkeypatch, few):
+    monkeypatch.setattr("placemill.functions.css._FEW", few)
+    choices = Random(2)
+    pairs = product(RELATIVES, repeat=2)
+    chains = [[(">", "P", ""), (one, "*", ""), (two, "*", "")] for one, two in pairs]
+    pages = [None, "", *("".join(choices.choices(MARKUP, k=70)) for _ in range(15))]
+    for page, matches in zip(pages, positions(spark, pages, list(map(written, chains)))):
+        elements = [(pos, node) for pos, node in enumerate(parse(page).nodes, 1) if node.tag]
+        assert matches == [[pos for pos, node in elements if selects(c, node)] for c in chains]
+
+
 def test_a_step_tests_only_its_candidates(spark):
     (search,) = css("ul > li.on:first-child").all_located().searches
     assert "filter(nodes" not in search.sql
