pager_discovery: look only at elements whose text is a number

Symptom: pager_discovery took 2,862 CPU seconds per GB of result pages.
Evidence: The scan stage held 35 of 41 task seconds: every node was decoded and handed to Spark, which joined the text of every element, up to the whole body, to test it for digits.
Fix: The parser finds the elements that spell a number from one running sum of text lengths, and hands over only those and their contents.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 892 -> 449 s, shuffle 0.22 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 62 -> 33 s, peak JVM execution memory of a task 573 -> 38 MB; at 6 GB of input CPU 3899 -> 1720 s, shuffle 1.32 -> 0.32 GB, spill 1.35 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 213 -> 87 s, peak JVM execution memory of a task 1720 -> 151 MB; with hot keys, at 1 GB of input CPU 854 -> 458 s, shuffle 0.22 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 59 -> 31 s, peak JVM execution memory of a task 573 -> 38 MB.

@@ -87,8 +87,9 @@ class Need(NamedTuple):
     `strings` asks instead for the runs and comments that hold one of `fragments`. With `family`,
     every node also has its `parent` and `child_no`.
 
-    Elements that are `listed` are sought in a `column` of their own, not among all the nodes. Nodes
-    that are only `counted` give others their numbers, and may themselves be null.
+    Elements that are `listed` are sought in a `column` of their own, not among all the nodes; with
+    `digits`, only those whose text is one to that many ASCII digits have to be in it. Nodes that
+    are only `counted` give others their numbers, and may themselves be null.
     """
 
     tag: str | None = None
@@ -98,12 +99,13 @@ class Need(NamedTuple):
     strings: bool = False
     family: bool = False
     listed: bool = False
+    digits: int = 0
     counted: bool = False
 
     @property
     def column(self) -> str:
         """The name of the list, which is the same for all needs of the same elements."""
-        elements = repr((self.tag, self.attribute, self.fragments))
+        elements = repr((self.tag, self.attribute, self.fragments, self.digits))
         return f"_listed_{sha256(elements.encode()).hexdigest()[:16]}"
 
 
@@ -290,6 +292,8 @@ class _Outline:
         lists, reach = [], np.zeros_like(self._ends)
         for need in needs:
             found = self._found(need)
+            if need.digits:
+                found = self._numbers_among(found, need.digits)
             ends = self._ends[found] if need.subtree else found + 1
             reach[found] = np.maximum(reach[found], ends)
             indexes = positions[self._nodes[found]] - 1
@@ -327,6 +331,16 @@ class _Outline:
         is_met[numbers] = True
         return np.flatnonzero(self._each(is_met, bool))
 
+    def _numbers_among(self, elements: np.ndarray, digits: int) -> np.ndarray:
+        """The elements whose text is 1 to `digits` digits. A run of other text counts as more."""
+        lengths = [0] * len(self._meanings)
+        for number, (_, kind, _, _, text) in enumerate(self._meanings):
+            if kind == "text" and text:
+                lengths[number] = len(text) if text.isascii() and text.isdigit() else digits + 1
+        so_far = self._each(lengths, np.int64).cumsum()
+        inside = so_far[self._ends[elements] - 1] - so_far[elements]
+        return elements[(inside >= 1) & (inside <= digits)]
+
     def _each(self, of_meanings: list | np.ndarray, dtype: type) -> np.ndarray:
         """A value for each piece, given one for each distinct piece."""
         return np.asarray(of_meanings, dtype).take(self._pieces)

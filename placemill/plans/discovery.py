@@ -13,12 +13,14 @@ from placemill.functions.text import trimmed
 from placemill.functions.urls import absolute_url, url_host, url_route
 from placemill.operators.extract import extract
 from placemill.operators.joins import lookup
-from placemill.operators.markup import FAMILY, parse_html
+from placemill.operators.markup import FAMILY, Need, parse_html
 from placemill.operators.routes import route_patterns
 from placemill.plans.listing import PAGE_KEY
 from placemill.sources.scratch import stage
 from placemill.sources.tables import read_either, read_table
 
+_NUMBERS = Need(subtree=True, listed=True, digits=9)
+
 
 def pager_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each result page's pager by its structure, with its next link and its class names."""
@@ -71,15 +73,15 @@ def find_pagers(pages: DataFrame) -> DataFrame:
 
 def _numbered_elements(pages: DataFrame) -> DataFrame:
     """A row for each numbered element with its first `link`; a page without any gives nulls."""
-    number = rf"int(regexp_substr({NODE_TEXT}, '\\A[0-9]{{1,9}}\\z'))"
+    number = rf"int(regexp_substr({NODE_TEXT}, '\\A[0-9]{{1,{_NUMBERS.digits}}}\\z'))"
     links = f"filter({SUBTREE}, part -> part.tag = 'a' AND part.attrs['href'] IS NOT NULL)"
     link = "struct(part.attrs['href'] AS href, part.attrs['class'] AS class)"
-    numbered = f"""transform(
-        filter(nodes, node -> node.tag IS NOT NULL AND {number} IS NOT NULL),
-        node -> struct(
+    numbered = f"""filter(
+        transform({_NUMBERS.column}, node -> struct(
             node.pos, node.parent, node.child_no, {number} AS number, node.attrs['class'] AS class,
-            get(transform({links}, part -> {link}), 0) AS link))"""
-    parsed = parse_html(pages.select(*PAGE_KEY, "url", "html"), [FAMILY])
+            get(transform({links}, part -> {link}), 0) AS link)),
+        item -> item.number IS NOT NULL)"""
+    parsed = parse_html(pages.select(*PAGE_KEY, "url", "html"), [FAMILY, _NUMBERS])
     # This is the only shuffle: all later steps group by the page.
     distinct = parsed.selectExpr(*PAGE_KEY, "url", f"{numbered} numbered").dropDuplicates(PAGE_KEY)
     return distinct.selectExpr(*PAGE_KEY, "url", "inline_outer(numbered)")

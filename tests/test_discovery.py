@@ -32,6 +32,21 @@ def test_the_longest_linked_run_names_the_pager(spark, tmp_path):
     ]
 
 
+def test_repeated_pages_and_null_keys_give_one_pager_each(spark, tmp_path):
+    pager, url = "<b class=on>1</b><a href=?p=2>2</a>", "https://shop.example/"
+    pages = [(1, 1, url, pager), (None, None, url, pager), (1, None, None, pager)]
+    pages += [(1, 2, url, None), (1, 3, "./x", ""), (1, 4, url, "<a href>1</a><b>2</b>")]
+    rows = [dict(zip(("crawl_id", "page_no", "url", "html"), page)) for page in pages * 2]
+    found = JOBS["pager_discovery"](spark, add_rows(tmp_path, "listing_pages", rows))
+    expected = [
+        *((key, key, True, 1, 2, f"{url}?p=2", "on", None) for key in (1, None)),
+        (1, None, True, 1, 2, None, "on", None),
+        *((1, page_no, False, None, None, None, None, None) for page_no in (2, 3)),
+        (1, 4, True, 2, 2, None, None, None),
+    ]
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_random_pagers_equal_brute_force(spark, tmp_path):
     choices = Random(0)
     forms = ["<a href=/{0} class=l{1}>{0}</a>", "<b class=c{1}>{0}</b>", "<i><a href>{0}</a></i>"]

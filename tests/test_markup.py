@@ -112,6 +112,22 @@ def test_listed_nodes_are_those_of_the_whole_page(sources, trim):
         assert nodes[n].as_py() == [node if at in kept else None for at, node in enumerate(page)]
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<p>page <i> 1 <b>&#50;</b><!-- x --><script>y</script></i></p>3", ["i", "b"]),
+        ("<p><i>12</i><b>34</b><br>", ["i", "b"]),
+        ("<p>1234</p><i>1 2</i><b>٣</b><u>²</u><s> </s>", []),
+        ("", []),
+    ],
+)
+def test_only_elements_that_spell_a_number_are_listed(html, expected):
+    needs = FAMILY, Need(listed=True, digits=3)
+    (nodes,), _, (listed,) = (part.to_pylist() for part in parse_pages(pa.array([html]), needs))
+    assert [nodes[at]["tag"] for at in listed] == expected
+    assert [node["tag"] for node in nodes if node] == expected
+
+
 @pytest.mark.parametrize("piece", ["<p>x</b>", "<a ", "<!--", '<a b="', "<script>", "< ", "&"])
 @pytest.mark.parametrize("needs", [ALL_NODES, (Need("p", subtree=True),)])
 def test_hostile_pages_take_linear_time(piece, needs):
