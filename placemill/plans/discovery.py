pager_discovery: pick each page's pager before the shuffle

Symptom: pager_discovery shuffled more bytes than it read, and its last stage held 143 MB in a task.
Evidence: All numbered elements of a page were shuffled with its URL, exploded, and put through five windows and two more sorts, although a pager depends on its own page only.
Fix: The longest linked run is chosen where the page is parsed, among elements that have a numbered sibling, and only the result row is shuffled to drop repeated captures.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 892 -> 449 s, shuffle 0.22 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 62 -> 33 s, peak JVM execution memory of a task 573 -> 38 MB; at 6 GB of input CPU 3899 -> 1720 s, shuffle 1.32 -> 0.32 GB, spill 1.35 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 213 -> 87 s, peak JVM execution memory of a task 1720 -> 151 MB; with hot keys, at 1 GB of input CPU 854 -> 458 s, shuffle 0.22 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 59 -> 31 s, peak JVM execution memory of a task 573 -> 38 MB.

@@ -3,9 +3,7 @@
 They know no class name, URL form or word of any site.
 """
 
-from operator import and_
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.selectors import NODE_TEXT, SUBTREE, contains, element
@@ -36,55 +34,62 @@ def find_pagers(pages: DataFrame) -> DataFrame:
     item without a link is the active page, by default 1, and the link of the next number leads on.
     Without a run, `found` is false and the rest null.
     """
-    family = [*PAGE_KEY, "parent"]
-    siblings, page = Window.partitionBy(family).orderBy("child_no"), Window.partitionBy(PAGE_KEY)
-    rises = (F.col(name) - F.lag(name).over(siblings) == 1 for name in ("child_no", "number"))
-    starts_run = F.when(and_(*rises), 0).otherwise(1)
-    run = Window.partitionBy(*family, "run_no")
-    length, has_link = F.count("*").over(run), F.count("link").over(run) > 0
-    merit = F.when((length >= 2) & has_link, F.struct(-length, "pos", "parent"))
-    unlinked = F.expr("if(is_item AND link IS NULL, struct(pos, number, class), NULL)")
-    leads_on = "number = active_page + 1 AND link IS NOT NULL"
-    items = (
+    pagers = (
         _numbered_elements(pages)
-        .withColumn("starts_run", starts_run)
-        .withColumn("run_no", F.sum("starts_run").over(siblings))
-        .withColumn("merit", merit)
-        .withColumn("is_item", F.col("parent") == F.min("merit").over(page)["parent"])
-        .withColumn("active", F.min(unlinked).over(page))
-        .withColumn("active_page", F.expr("if(is_item, coalesce(active.number, 1), NULL)"))
-    )
-    pagers = items.groupBy(PAGE_KEY).agg(
-        F.expr("max(active_page) AS active_page"),
-        F.expr("max(number) FILTER (WHERE is_item) AS highest_page"),
-        F.expr(f"min(struct(pos, link, url)) FILTER (WHERE {leads_on}) AS next"),
-        F.expr("max(active.class) AS active_class"),
-    )
-    return pagers.select(
-        *PAGE_KEY,
-        F.isnotnull("active_page").alias("found"),
-        "active_page",
-        "highest_page",
-        absolute_url(trimmed("next.link.href"), "next.url").alias("next_url"),
-        "active_class",
-        F.col("next.link.class").alias("next_class"),
+        .withColumn("items", _pager_items())
+        .withColumn("linked", F.expr("filter(items, item -> item.link IS NOT NULL)"))
+        .withColumn("active", F.expr("get(filter(items, item -> item.link IS NULL), 0)"))
+        .withColumn("active_page", F.expr("if(size(items) > 0, coalesce(active.number, 1), NULL)"))
+        .withColumn("next_at", F.expr("int(array_position(linked.number, active_page + 1)) - 1"))
+        .withColumn("next", F.expr("get(linked.link, next_at)"))
     )
+    results = {
+        "active_page": F.col("active_page"),
+        "highest_page": F.array_max("items.number"),
+        "next_url": absolute_url(trimmed("next.href"), "url"),
+        "active_class": F.col("active.class"),
+        "next_class": F.col("next.class"),
+    }
+    # The only shuffle drops repeated captures, once each has shrunk to its results.
+    distinct = pagers.withColumns(results).select(*PAGE_KEY, *results).dropDuplicates(PAGE_KEY)
+    return distinct.select(*PAGE_KEY, F.isnotnull("active_page").alias("found"), *results)
 
 
 def _numbered_elements(pages: DataFrame) -> DataFrame:
-    """A row for each numbered element with its first `link`; a page without any gives nulls."""
-    number = rf"int(regexp_substr({NODE_TEXT}, '\\A[0-9]{{1,{_NUMBERS.digits}}}\\z'))"
+    """Each page's `numbered` elements, family by family, with their first `link`.
+
+    An element that has no numbered sibling is in no pager, so its contents aren't read.
+    """
+    digits = rf"'\\A[0-9]{{1,{_NUMBERS.digits}}}\\z'"
+    number = f"try_cast(regexp_extract({NODE_TEXT}, {digits}, 0) AS INT)"
     links = f"filter({SUBTREE}, part -> part.tag = 'a' AND part.attrs['href'] IS NOT NULL)"
     link = "struct(part.attrs['href'] AS href, part.attrs['class'] AS class)"
+    families = f"""array_sort({_NUMBERS.column}, (one, other) ->
+        if(one.parent = other.parent, one.pos - other.pos, one.parent - other.parent))"""
+    siblings = """filter(families, (node, n) ->
+        node.parent = get(families, n - 1).parent OR node.parent = get(families, n + 1).parent)"""
     numbered = f"""filter(
-        transform({_NUMBERS.column}, node -> struct(
+        transform({siblings}, node -> struct(
             node.pos, node.parent, node.child_no, {number} AS number, node.attrs['class'] AS class,
             get(transform({links}, part -> {link}), 0) AS link)),
         item -> item.number IS NOT NULL)"""
     parsed = parse_html(pages.select(*PAGE_KEY, "url", "html"), [FAMILY, _NUMBERS])
-    # This is the only shuffle: all later steps group by the page.
-    distinct = parsed.selectExpr(*PAGE_KEY, "url", f"{numbered} numbered").dropDuplicates(PAGE_KEY)
-    return distinct.selectExpr(*PAGE_KEY, "url", "inline_outer(numbered)")
+    ordered = parsed.withColumn("families", F.expr(families))
+    return ordered.selectExpr(*PAGE_KEY, "url", f"{numbered} AS numbered")
+
+
+def _pager_items() -> Column:
+    """The `numbered` elements in the family of the longest, then earliest, run with a link."""
+    goes_on = """get(numbered, n).parent = get(numbered, n - 1).parent
+        AND get(numbered, n).child_no = get(numbered, n - 1).child_no + 1
+        AND get(numbered, n).number = get(numbered, n - 1).number + 1"""
+    borders = f"filter(sequence(0, size(numbered)), n -> ({goes_on}) IS NOT true)"
+    runs = f"""zip_with({borders}, array_remove({borders}, 0), (start, stop) -> if(
+        stop - start >= 2 AND exists(sequence(start, stop - 1), n -> numbered[n].link IS NOT NULL),
+        struct(start - stop AS shortness, numbered[start].pos, numbered[start].parent AS parent),
+        NULL))"""
+    family = "best -> filter(numbered, item -> item.parent = best.parent)"
+    return F.expr(f"transform(array(array_min({runs})), {family})[0]")
 
 
 def link_pattern_discovery(

@@ -47,6 +47,18 @@ def test_repeated_pages_and_null_keys_give_one_pager_each(spark, tmp_path):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_pager_may_be_huge_or_lie_inside_a_number(spark, tmp_path):
+    huge = "".join(f"<a href=/{n}>{n}</a>" for n in range(30_000) if n % 1000 != 999)
+    nested = "<a href=/a>11</a><p><b>1</b><a href=/b>2</a></p>"
+    tables = result_pages(tmp_path, [huge, nested, nested.replace("11", "10")])
+    found = JOBS["pager_discovery"](spark, tables.folder)
+    assert sorted(rows_of(found.select("page_no", "highest_page", "next_url"))) == [
+        (0, 29_998, "https://shop.example/2"),
+        (1, 12, None),
+        (2, 2, "https://shop.example/b"),
+    ]
+
+
 def test_random_pagers_equal_brute_force(spark, tmp_path):
     choices = Random(0)
     forms = ["<a href=/{0} class=l{1}>{0}</a>", "<b class=c{1}>{0}</b>", "<i><a href>{0}</a></i>"]

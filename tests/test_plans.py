@@ -39,6 +39,11 @@ def test_groups_are_cut_before_their_window(plan_of, job):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(job))
 
 
+def test_pagers_are_found_before_the_only_shuffle(plan_of):
+    after_shuffle, _ = plan_of("pager_discovery").split("Exchange hashpartitioning")
+    assert not re.search("Window|Generate|lambdafunction", after_shuffle)
+
+
 @pytest.mark.parametrize("job", ["folder_reconcile", "place_redirects", "approx_fetch_quantiles"])
 def test_page_bodies_are_read_only_when_needed(plan_of, job):
     assert not re.search("ReadSchema.*(content|body):", plan_of(job))
