@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placemill.functions.listing_fields import pager_fields, place_links
@@ -25,14 +25,29 @@ SIGHTING_ORDER = ("captured_at", "crawl_id", "page_no", "link_no")
 
 
 def read_links(
-    pages: DataFrame, site: Site, keep: Sequence[str] = PAGE_KEY, pager: Sequence[str] = ()
+    pages: DataFrame,
+    site: Site,
+    keep: Sequence[str] = PAGE_KEY,
+    pager: Sequence[str] = (),
+    summary: bool = False,
 ) -> DataFrame:
-    """Each page's columns `keep`, its absolute place links as `links`, and any pager fields."""
+    """Each page's columns `keep`, its absolute place links as `links`, and any pager fields.
+
+    `summary` adds `first_link` and `link_count`. They aren't derived from `links`, so a job that
+    doesn't read that column resolves only one link per page.
+    """
     fields = {name: pager_fields(site)[name] for name in pager}
-    fields["hrefs"] = place_links(site).all_attrs("href").then(F.transform, trimmed)
+    fields["hrefs"] = place_links(site).all_attrs("href")
     parsed = extract(pages.selectExpr(*keep, "url AS page_url", "html"), fields)
-    links = F.transform("hrefs", lambda href: absolute_url(href, "page_url"))
-    return parsed.withColumn("links", links).drop("page_url", "hrefs")
+    columns = {"links": _resolved("hrefs")}
+    if summary:
+        columns["first_link"] = F.get(_resolved(F.slice("hrefs", 1, 1)), 0)
+        columns["link_count"] = F.size("hrefs")
+    return parsed.withColumns(columns).drop("page_url", "hrefs")
+
+
+def _resolved(hrefs: Column | str) -> Column:
+    return F.transform(F.transform(hrefs, trimmed), lambda href: absolute_url(href, "page_url"))
 
 
 def link_sightings(pages: DataFrame, site: Site) -> DataFrame:
@@ -55,8 +70,7 @@ def read_walks(spark: SparkSession, data_dir: str, site: Site, limits: WalkLimit
 
 def page_summaries(pages: DataFrame, site: Site) -> DataFrame:
     """One row per captured page with what the stop rules look at."""
-    parsed = read_links(pages, site, pager=["active_page", "can_advance"])
-    summaries = parsed.selectExpr("*", "get(links, 0) AS first_link", "size(links) AS link_count")
+    summaries = read_links(pages, site, pager=["active_page", "can_advance"], summary=True)
     return summaries.dropDuplicates(PAGE_KEY)
 
 
